@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from starloom.declarations import BUNDLED, Declarations
-from starloom.jobs import backfill, clean, daily, extract, history, load, model, validate
+from starloom.jobs import backfill, clean, daily, extract, history, load, model, report, validate
 from starloom.plans import calendar, merge_rules
 from starloom.quality.gate import Verdict
 from starloom.session import build_session
 from starloom.sources.snapshot import Snapshot
+from starloom.streaming import launch
 
 _FLAG = {"action": "store_true"}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -38,6 +39,9 @@ _OPTIONS = {
     "--until": {"metavar": "STAGE", "help": "stop after this stage"},
     "--start-over": {**_FLAG, "help": "redo all stages, even if the date is loaded"},
     "--keep-versions": {"type": int, "default": 7, "help": "the number of latest versions that readers may still use"},
+    "--inbox": {"required": True, "metavar": "FOLDER", "help": "where Parquet files land, in one folder per table"},
+    "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "the most files of a feed that one batch takes"},
 }
 
 Arguments = argparse.Namespace
@@ -46,17 +50,17 @@ Arguments = argparse.Namespace
 def _daily(spark: SparkSession, args: Arguments) -> dict:
     """Run or resume the whole job for one date."""
     options = daily.RunOptions(**{field.name: getattr(args, field.name) for field in fields(daily.RunOptions)})
-    report = daily.run_day(
+    run = daily.run_day(
         spark, _source(spark, args), args.root, args.date, args.declarations, options, args.until, args.start_over
     )
     return {
-        "ok": not report.stopped_at_gate,
-        "executed": report.executed,
-        "failures": [str(each) for each in (*report.source_verdict.failures, *report.gold_verdict.failures)],
-        "gold_rows": report.gold_rows,
-        "quarantined_rows": report.quarantined_rows,
-        "staged_rows": report.staged_rows,
-        "version": report.version,
+        "ok": not run.stopped_at_gate,
+        "executed": run.executed,
+        "failures": [str(each) for each in (*run.source_verdict.failures, *run.gold_verdict.failures)],
+        "gold_rows": run.gold_rows,
+        "quarantined_rows": run.quarantined_rows,
+        "staged_rows": run.staged_rows,
+        "version": run.version,
     }
 
 
@@ -84,6 +88,27 @@ def _validate(spark: SparkSession, args: Arguments) -> dict:
     return _summary(validate.validate(spark, args.root, args.date, args.declarations))
 
 
+def _load(spark: SparkSession, args: Arguments) -> dict:
+    """Stage the date's gold tables, merge them into the warehouse as one transaction, and drop staging."""
+    rules = daily.RunOptions(idempotent=args.idempotent, guard_day=args.guard_day).rules
+    accounts = load.load_day(spark, args.root, args.date, args.declarations, rules)
+    return {"merged": [account._asdict() for account in accounts]}
+
+
+def _report(spark: SparkSession, args: Arguments) -> dict:
+    """Write reports and predictions from the date's silver and gold tables."""
+    return {"rows": report.write_reports(spark, args.root, args.date, args.names, args.declarations)}
+
+
+def _stream(spark: SparkSession, args: Arguments) -> dict:
+    """Start or resume a streaming job. Without an interval it works off its inbox and stops."""
+    job, query = launch.launch(
+        spark, args.job, args.root, args.inbox, _source(spark, args), args.interval, args.files_per_batch
+    )
+    query.awaitTermination()
+    return {"folder": job.folder, "rows": job.result().count()}
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> dict:
     """Load the orders of the days that no run has loaded."""
     warehouse = load.open_warehouse(spark, args.root, args.declarations)
@@ -149,12 +174,17 @@ def _parser() -> argparse.ArgumentParser:
     command("clean", _clean, "--date", "--count-units")
     command("model", _model, "--date", "--stable-keys")
     command("validate", _validate, "--date")
+    command("load", _load, "--date", "--idempotent", "--guard-day")
     command("backfill", _backfill, "--first", "--last", "--guard-day", reads_source=True)
     command("history", _history, "--date")
     command("status", _status, "--keep-versions")
     dates = command("calendar", _calendar)
     dates.add_argument("--first", **_DAY, default=calendar.FIRST_DAY)
     dates.add_argument("--last", **_DAY, default=calendar.LAST_DAY)
+    reports = command("report", _report, "--date")
+    reports.add_argument("names", nargs="+", choices=report.REPORTS, metavar="name", help="any of: %(choices)s")
+    streams = command("stream", _stream, "--inbox", "--interval", "--files-per-batch", reads_source=True)
+    streams.add_argument("job", choices=launch.JOBS)
     return parser
 
 

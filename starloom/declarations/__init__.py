@@ -55,6 +55,12 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def definition(self) -> str:
+        """The columns and the partitioning, as they would stand in a CREATE TABLE statement."""
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in self.schema)
+        return f"({columns})" + (f" PARTITIONED BY ({self.partition})" if self.partition else "")
+
     def require_columns(self, rows: DataFrame) -> None:
         missing = sorted(set(self.columns) - set(rows.columns))
         if missing:

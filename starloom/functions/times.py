@@ -42,7 +42,8 @@ def utc_text(instant: Column | str) -> Column:
 
 def date_key(day: Column | str) -> Column:
     """A date as the number yyyyMMdd, the key of the calendar dimension."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
+    # Doubles hold these numbers exactly, and spare every row the overflow checks of integer arithmetic.
+    return (F.year(day) * 1e4 + F.month(day) * 1e2 + F.day(day)).try_cast("int")
 
 
 def month_start(day: Column | str) -> Column:

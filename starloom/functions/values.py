@@ -1,8 +1,9 @@
-"""Missing values, money, whole-text matching and lists of names."""
+"""Missing values, money, comparing text, and lists of names."""
 
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,12 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def normalized(column: str) -> Column:
+    """Text without outer spaces and with A to Z in lower case, under its own name; null if nothing remains."""
+    lowered = F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.trim(column) != "", lowered).alias(column)
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern covers the text from first to last character; ``$`` would allow a final line break."""
     return text.rlike(rf"\A(?:{pattern})\z")

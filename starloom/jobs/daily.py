@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from starloom.declarations import BUNDLED, Declarations
 from starloom.jobs import clean, extract, load, model, validate
 from starloom.jobs.journal import Journal
+from starloom.operators.merge import MergeRule
 from starloom.plans import merge_rules
 from starloom.quality.gate import Verdict
 from starloom.session import run_together
@@ -58,6 +59,12 @@ class RunOptions:
     idempotent: bool = False
     guard_day: date = merge_rules.GUARD_DAY
 
+    @property
+    def rules(self) -> dict[str, MergeRule]:
+        """How each gold table is merged."""
+        guarded = merge_rules.guarded_fact_rule(self.guard_day)
+        return merge_rules.star_rules(merge_rules.idempotent_fact_rule() if self.idempotent else guarded)
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -165,10 +172,7 @@ class _Run:
         extract.extract(self.spark, self.source, self.root, self.day, self.declared, self.options.incremental)
 
     def _draft(self, stored: StoredTable) -> Draft:
-        options, name = self.options, stored.table.name
-        guarded = merge_rules.guarded_fact_rule(options.guard_day)
-        rules = merge_rules.star_rules(merge_rules.idempotent_fact_rule() if options.idempotent else guarded)
-        return stored.merge(self.staging.read(name), rules[name])
+        return stored.merge(self.staging.read(stored.table.name), self.options.rules[stored.table.name])
 
     def _prepare(self, name: str) -> dict:
         return asdict(self._draft(self.warehouse.current()[name]))

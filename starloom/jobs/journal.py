@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from starloom.sources import files
 
+FIRST_ATTEMPT = 1
+
 
 class Journal:
     """One numbered attempt at a run. A stage is recorded only after all its output is written."""
@@ -17,7 +19,7 @@ class Journal:
 
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> Journal:
-        return cls(spark, folder, max(map(int, files.children(spark, folder)), default=1))
+        return cls(spark, folder, max(map(int, files.children(spark, folder)), default=FIRST_ATTEMPT))
 
     def next_attempt(self) -> Journal:
         return Journal(self._spark, self._folder, self.attempt + 1)

@@ -9,14 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.declarations import BUNDLED, Declarations
+from starloom.jobs.journal import FIRST_ATTEMPT
 from starloom.jobs.model import read_gold
 from starloom.operators.merge import AmbiguousMerge, MergeRule, conflicts
 from starloom.plans.merge_rules import star_rules
 from starloom.quality.checks import any_broken
-from starloom.session import run_together
+from starloom.session import run_together, small_frame
 from starloom.sources.snapshot import Tables
 from starloom.sources.staging import Staging
-from starloom.sources.stored_table import Draft, StoredTable
+from starloom.sources.stored_table import DayChange, Draft, StoredTable
 from starloom.sources.warehouse import Commit, Warehouse
 from starloom.sources.zones import warehouse_folder
 
@@ -85,25 +86,52 @@ def merge_or_list_conflicts(
     return conflicts(source.limit(0), source, rule)
 
 
-def merge_staging(
-    warehouse: Warehouse, staging: Staging, rules: Mapping[str, MergeRule] | None = None
+def load_day(
+    spark: SparkSession,
+    root: str,
+    day: date,
+    declared: Declarations = BUNDLED,
+    rules: Mapping[str, MergeRule] | None = None,
 ) -> list[MergeAccount]:
-    """Merge all staging tables, account for their rows against the published tables, and drop staging."""
-    staged = {name: staging.read(name) for name in staging.tables}
-    commit = merge(warehouse, staged, rules)
-
-    def account(name: str) -> MergeAccount:
-        draft, staged_rows = commit.drafts[name], staged[name].count()
-        return MergeAccount(
-            table_name=name,
-            rows_before=warehouse.version(draft.base)[name].row_count,
-            staged_rows=staged_rows,
-            matched_rows=staged_rows - draft.total.inserted,
-            changed_rows=draft.total.updated + draft.total.moved_in,
-            inserted_rows=draft.total.inserted,
-            rows_after=commit.version[name].scan().count(),
-        )
-
-    accounts = run_together(warehouse.spark, account, staged)
-    staging.drop()
-    return list(accounts.values())
+    """Stage a day's gold tables, merge them as one transaction, account for their rows, and drop staging.
+
+    This is the end of the daily run for those who start its stages one by one. A day that the warehouse already
+    holds is left alone and gives no accounts.
+    """
+    warehouse, staging = open_warehouse(spark, root, declared), Staging(spark, root, declared.gold)
+    if warehouse.current().holds(day_load(day), FIRST_ATTEMPT):
+        return []
+    try:
+        staged_rows = stage(spark, root, day, staging, declared)
+        staged = {name: staging.read(name) for name in staged_rows}
+        commit = merge(warehouse, staged, rules, {day_load(day): FIRST_ATTEMPT})
+    finally:
+        staging.drop()
+    return list(run_together(spark, lambda name: _account(commit, name, staged_rows[name]), commit.drafts).values())
+
+
+def changed_days(commit: Commit, name: str) -> DataFrame:
+    """What a merge did to each day of a partitioned table that it changed."""
+    draft, stored = commit.drafts[name], commit.version[name]
+
+    def described(day: str, change: DayChange) -> tuple:
+        after = draft.layout[day].rows if day in draft.layout else 0
+        return day, after - change.growth, change.inserted, change.updated, change.moved_in, change.moved_out, after
+
+    counts = ("rows_before", "inserted_rows", "updated_rows", "moved_in", "moved_out", "rows_after")
+    schema = ", ".join(["day string", *(f"{count} bigint" for count in counts)])
+    days = small_frame(stored.spark, (described(day, change) for day, change in draft.changes.items()), schema)
+    return days.selectExpr(f"try_cast(day AS date) AS `{stored.table.partition}`", *counts)
+
+
+def _account(commit: Commit, name: str, staged_rows: int) -> MergeAccount:
+    draft, version = commit.drafts[name], commit.version
+    return MergeAccount(
+        table_name=name,
+        rows_before=version.warehouse.version(draft.base)[name].row_count,
+        staged_rows=staged_rows,
+        matched_rows=staged_rows - draft.total.inserted,
+        changed_rows=draft.total.updated + draft.total.moved_in,
+        inserted_rows=draft.total.inserted,
+        rows_after=version[name].scan().count(),
+    )

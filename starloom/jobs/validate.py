@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from starloom.declarations import BUNDLED, Declarations
 from starloom.jobs.model import read_gold
 from starloom.quality.checks import any_broken, broken_checks
-from starloom.quality.gate import Verdict, run_suites, type_checks
+from starloom.quality.gate import Verdict, run_suites, schema_checks
 from starloom.session import run_together
 from starloom.sources import parquet
 from starloom.sources.zones import DayZones
@@ -17,7 +17,7 @@ from starloom.sources.zones import DayZones
 
 def validate(spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED) -> Verdict:
     """Check every row of the day's gold tables against their suites, and every column against its declared type."""
-    suites = {name: (*declared.suites[name], *type_checks(table)) for name, table in declared.gold.items()}
+    suites = {name: (*declared.suites[name], *schema_checks(table)) for name, table in declared.gold.items()}
     return run_suites(spark, read_gold(spark, root, day, declared), suites)
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import DAY
-from starloom.functions.values import finite, or_zero
-from starloom.models.fitting import spelling
+from starloom.functions.values import finite, normalized, or_zero
 from starloom.operators.joins import lookup
 from starloom.reports.common import with_product
 from starloom.sources.scratch import stored
@@ -38,8 +37,8 @@ def estimated_costs(products: DataFrame, source_products: DataFrame, folds: int
             "product_id",
             "cost",
             "retail_price",
-            spelling("category"),
-            spelling("brand"),
+            normalized("category"),
+            normalized("brand"),
             F.pmod(F.xxhash64("product_id"), F.lit(folds)).cast("int").alias("fold"),
         )
     )

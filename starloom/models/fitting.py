@@ -20,11 +20,6 @@ from starloom.sources.scratch import stored
 _RIDGE = 1e-3
 
 
-def spelling(column: str) -> Column:
-    """Text without its case and padding, so that a model learns one effect for all ways of writing a name."""
-    return F.lower(F.trim(column)).alias(column)
-
-
 def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import geo
-from starloom.functions.values import finite, or_zero
-from starloom.models.fitting import fit_linear, fit_log_odds, probability, spelling, with_effects
+from starloom.functions.values import finite, normalized, or_zero
+from starloom.models.fitting import fit_linear, fit_log_odds, probability, with_effects
 from starloom.operators.joins import lookup
 from starloom.plans.silver import LINE_KEY
 from starloom.reports.common import with_product
@@ -25,12 +25,12 @@ def return_risk(lines: DataFrame, products: DataFrame, users: DataFrame, cutoff:
     buyer then shifts their odds.
     """
     delivered = lines.where("delivered_at IS NOT NULL AND created_at IS NOT NULL")
-    buyers = users.select("user_id", spelling("traffic_source"), F.expr("if(age BETWEEN 0 AND 119, age, NULL) AS age"))
+    buyers = users.select("user_id", normalized("traffic_source"), F.expr("if(age BETWEEN 0 AND 119, age, NULL) AS age"))
     rows = stored(
         with_product(lookup(delivered, buyers, "user_id"), products, "category").select(
             *LINE_KEY,
             *buyers.columns,
-            spelling("category"),
+            normalized("category"),
             F.log(finite("sale_price")).alias("log_price"),
             F.isnotnull("returned_at").alias("returned"),
             F.when(F.col("created_at") < cutoff, F.isnotnull("returned_at").cast("int")).alias("label"),
@@ -62,7 +62,7 @@ def delivery_time(
     """
     timed = lines.withColumn("actual_days", F.datediff("delivered_at", "created_at")).where("actual_days >= 0")
     origins = lookup(products, centers.select(_CENTER, geo.position().alias("origin")), _CENTER)
-    destinations = users.select("user_id", spelling("country"), geo.position().alias("destination"))
+    destinations = users.select("user_id", normalized("country"), geo.position().alias("destination"))
     km = geo.distance_km(F.col("origin"), F.col("destination"))
     rows = stored(
         with_product(lookup(timed, destinations, "user_id"), origins, _CENTER, "origin").select(

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.models.fitting import spelling
+from starloom.functions.values import normalized
 from starloom.operators.joins import lookup
 from starloom.operators.running import running_totals
 from starloom.sources.scratch import stored
@@ -29,7 +29,7 @@ def recommendations(lines: DataFrame, products: DataFrame, cutoff: date, count:
     """
     bought = lines.where(F.col("created_at") < cutoff).where("user_id IS NOT NULL")
     history = stored(bought.select("user_id", "product_id").distinct())
-    traits = products.select("product_id", spelling("department"), spelling("category"))
+    traits = products.select("product_id", normalized("department"), normalized("category"))
     catalogue = stored(
         history.groupBy("product_id")
         .agg(F.count("*").alias("buyers"))

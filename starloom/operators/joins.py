@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, to a ``table`` with one row per key.
+    """Join ``rows``, in which a key may be very frequent, to a ``table`` with one or a few rows per key.
 
-    Nothing is hinted: Spark broadcasts ``table`` if it measures it as small, and otherwise splits the partitions
-    of frequent keys over many tasks. It can only split when both sides come straight from a shuffle, which a table
-    that was just grouped by its key does not. ``greatest(key, key)`` hides that grouping from the planner.
+    ``how`` is left, inner or left_semi. Nothing is hinted: Spark broadcasts ``table`` if it measures it as small,
+    and otherwise splits the partitions of frequent keys over many tasks. It declines to split when a step before or
+    after the join shares its partitioning, such as a grouping by the same key. Joining on ``greatest(key, key)``,
+    which equals the key, gives the join a partitioning of its own.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    theirs = {key: f"_{key}_found" for key in ([keys] if isinstance(keys, str) else keys)}
+    same = " AND ".join(f"greatest(`{a}`, `{a}`) = greatest(`{b}`, `{b}`)" for a, b in theirs.items())
+    if how != "left":
+        same += "".join(f" AND `{key}` IS NOT NULL" for key in theirs)
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

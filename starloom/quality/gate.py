@@ -72,9 +72,10 @@ class Verdict:
         return small_frame(spark, self.outcomes, _OUTCOME_SCHEMA)
 
 
-def type_checks(table: Table) -> list[Check]:
-    """A check of every column's type against the table's declaration."""
-    return [Check("type", field.name, {"type": field.dataType.simpleString()}) for field in table.schema]
+def schema_checks(table: Table) -> list[Check]:
+    """The checks that follow from a declaration: every column's type, and no nulls in a required column."""
+    types = [Check("type", field.name, {"type": field.dataType.simpleString()}) for field in table.schema]
+    return types + [Check("not_null", field.name) for field in table.schema if not field.nullable]
 
 
 def run_suites(spark: SparkSession, tables: Tables, suites: Mapping[str, Sequence[Check]]) -> Verdict:

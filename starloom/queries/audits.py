@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.declarations import BUNDLED
+from starloom.jobs import load
 from starloom.operators.joins import union_all
 from starloom.plans import gold
 from starloom.quality import source_audits, warehouse_audits
@@ -66,5 +67,6 @@ def unmatchable_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged warehouse against the latest source, month by month."""
-    merged = merges.upsert_fact_order_items(spark, data_dir)
-    return warehouse_audits.reconcile(merged, dataset.shop(spark, data_dir).fact)
+    warehouse, source = merges.fact_before_merge(spark, data_dir)
+    merged = load.merge(warehouse, {gold.FACT: source}).version[gold.FACT].scan()
+    return warehouse_audits.reconcile(merged, source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from starloom.declarations import BUNDLED
 from starloom.jobs import history, load
 from starloom.operators import changes
 from starloom.plans import gold, merge_rules
+from starloom.plans.shop import Shop
 from starloom.queries import dataset
 from starloom.queries.dataset import EARLIER_DAY, LATEST_DAY
-from starloom.session import small_frame
+from starloom.session import run_together
 from starloom.sources.scratch import stored
-from starloom.sources.stored_table import DayFiles
 from starloom.sources.warehouse import Warehouse
 
 # How a comparison of two snapshots reads once the later is merged into the earlier, which deletes nothing.
@@ -24,28 +25,22 @@ _MERGE_ACTIONS = {changes.INSERT: "inserted", changes.UPDATE: "updated", changes
 
 def upsert_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the standard merge."""
-    warehouse = earlier_warehouse(spark, data_dir)
-    return load.merge(warehouse, _latest_fact(spark, data_dir)).version[gold.FACT].scan()
+    warehouse, source = fact_before_merge(spark, data_dir)
+    return load.merge(warehouse, {gold.FACT: source}).version[gold.FACT].scan()
 
 
 def upsert_fact_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after merging the same snapshot twice under the rule that makes the second merge a no-op."""
-    warehouse, source = earlier_warehouse(spark, data_dir), _latest_fact(spark, data_dir)
+    warehouse, source = fact_before_merge(spark, data_dir)
     rules = merge_rules.star_rules(merge_rules.idempotent_fact_rule())
-    load.merge(warehouse, source, rules)
-    return load.merge(warehouse, source, rules).version[gold.FACT].scan()
+    load.merge(warehouse, {gold.FACT: source}, rules)
+    return load.merge(warehouse, {gold.FACT: source}, rules).version[gold.FACT].scan()
 
 
 def upsert_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the standard merge does to each day it changes. The files of all other days stay untouched."""
-    draft = load.merge(earlier_warehouse(spark, data_dir), _latest_fact(spark, data_dir)).drafts[gold.FACT]
-    days = []
-    for day, change in draft.changes.items():
-        after = draft.layout.get(day, DayFiles([], 0)).rows
-        days.append((day, after - change.growth, change.inserted, change.updated, change.moved_in, change.moved_out, after))
-    counts = ("rows_before", "inserted_rows", "updated_rows", "moved_in", "moved_out", "rows_after")
-    report = small_frame(spark, days, ", ".join(["day string", *(f"{name} bigint" for name in counts)]))
-    return report.select(F.col("day").try_cast("date").alias(gold.FACT_DAY), *counts)
+    warehouse, source = fact_before_merge(spark, data_dir)
+    return load.changed_days(load.merge(warehouse, {gold.FACT: source}), gold.FACT)
 
 
 def upsert_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +61,8 @@ def upsert_dim_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_users_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user dimension under keys that survive changes, with the ``action`` that the merge took."""
     users = gold.USERS
-    warehouse = _holding(users.name, dataset.shop(spark, data_dir, EARLIER_DAY).dimension(users, stable_keys=True))
+    warehouse, source = _before_merge(spark, data_dir, users.name, lambda shop: shop.dimension(users, stable_keys=True))
     target = warehouse.current()[users.name].read()
-    source = stored(dataset.shop(spark, data_dir).dimension(users, stable_keys=True))
     merged = load.merge(warehouse, {users.name: source}).version[users.name].read()
     actions = changes.compare(target, source, [users.key]).select(F.coalesce("after", "before")[users.key], "action")
     named = actions.toDF(users.key, "action").replace(_MERGE_ACTIONS, subset="action")
@@ -95,17 +89,29 @@ def earlier_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return _holding(gold.FACT, dataset.shop(spark, data_dir, EARLIER_DAY).fact)
 
 
-def _holding(name: str, rows: DataFrame) -> Warehouse:
-    warehouse = Warehouse(rows.sparkSession, dataset.new_root(rows.sparkSession), [BUNDLED.gold[name]])
-    load.merge(warehouse, {name: rows})
-    return warehouse
+def fact_before_merge(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    """A new warehouse that holds the earlier fact, and the latest fact, stored and ready to be merged."""
+    return _before_merge(spark, data_dir, gold.FACT, lambda shop: shop.fact)
+
+
+def _before_merge(
+    spark: SparkSession, data_dir: str, name: str, build: Callable[[Shop], DataFrame]
+) -> tuple[Warehouse, DataFrame]:
+    def prepare(day: date) -> Warehouse | DataFrame:
+        rows = build(dataset.shop(spark, data_dir, day))
+        return _holding(name, rows) if day == EARLIER_DAY else stored(rows)
 
+    sides = run_together(spark, prepare, (EARLIER_DAY, LATEST_DAY))
+    return sides[EARLIER_DAY], sides[LATEST_DAY]
 
-def _latest_fact(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {gold.FACT: stored(dataset.shop(spark, data_dir).fact)}
+
+def _holding(name: str, rows: DataFrame) -> Warehouse:
+    table = BUNDLED.gold[name]
+    warehouse = Warehouse(rows.sparkSession, dataset.new_root(rows.sparkSession), [table])
+    load.merge(warehouse, {name: stored(rows) if table.partition else rows})
+    return warehouse
 
 
 def _merged_dimension(spark: SparkSession, data_dir: str, dimension: gold.Dimension) -> DataFrame:
-    warehouse = _holding(dimension.name, dataset.shop(spark, data_dir, EARLIER_DAY).dimension(dimension))
-    source = stored(dataset.shop(spark, data_dir).dimension(dimension))
+    warehouse, source = _before_merge(spark, data_dir, dimension.name, lambda shop: shop.dimension(dimension))
     return load.merge(warehouse, {dimension.name: source}).version[dimension.name].read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,17 +110,15 @@ def model_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the latest snapshot's gold files: one row per declared check, and per column of a wrong type."""
-    root = dataset.new_root(spark)
-    model.write_gold(spark, dataset.shop(spark, data_dir).star, root, LATEST_DAY)
+    root = _modelled_root(spark, data_dir, [LATEST_DAY])
     outcomes = validate.validate(spark, root, LATEST_DAY).to_frame(spark).where("check_name != 'type' OR NOT success")
     return outcomes.select("table_name", "column_name", "check_name", "row_count", "failed_rows", "success")
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the earlier and then the latest gold tables; the rows that staging holds per table and day."""
-    root = dataset.new_root(spark)
+    root = _modelled_root(spark, data_dir, RUN_DAYS)
     staging = Staging(spark, root, BUNDLED.gold)
-    run_together(spark, lambda day: model.write_gold(spark, dataset.shop(spark, data_dir, day).star, root, day), RUN_DAYS)
     for day in RUN_DAYS:
         load.stage(spark, root, day, staging)
 
@@ -137,14 +136,11 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged latest snapshot into a warehouse that holds the earlier one, and account for every row."""
-    root = dataset.new_root(spark)
-    warehouse, staging = load.open_warehouse(spark, root), Staging(spark, root, BUNDLED.gold)
-    load.merge(warehouse, dataset.shop(spark, data_dir, EARLIER_DAY).star)
-    model.write_gold(spark, dataset.shop(spark, data_dir).star, root, LATEST_DAY)
-    load.stage(spark, root, LATEST_DAY, staging)
+    root = _modelled_root(spark, data_dir, RUN_DAYS)
+    load.merge(load.open_warehouse(spark, root), model.read_gold(spark, root, EARLIER_DAY))
     name, *counts = load.MergeAccount._fields
     schema = ", ".join([f"{name} string", *(f"{count} bigint" for count in counts)])
-    return small_frame(spark, load.merge_staging(warehouse, staging), schema)
+    return small_frame(spark, load.load_day(spark, root, LATEST_DAY), schema)
 
 
 def backfill_missed_days(
@@ -175,6 +171,12 @@ def _cleaned_root(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
+def _modelled_root(spark: SparkSession, data_dir: str, days: Iterable[date]) -> str:
+    root = dataset.new_root(spark)
+    run_together(spark, lambda day: model.write_gold(spark, dataset.shop(spark, data_dir, day).star, root, day), days)
+    return root
+
+
 def _fact_by_day(version: Version) -> DataFrame:
     return version[gold.FACT].scan().groupBy(gold.FACT_DAY).agg(
         F.count("*").alias("fact_rows"),

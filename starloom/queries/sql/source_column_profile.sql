@@ -1,5 +1,5 @@
 SELECT table_name, column_name, count(content) AS row_count, count(content) - count(value) AS null_count,
-    count(DISTINCT if(column_type = 'DOUBLE' AND value = '-0.0', '0.0', value)) AS distinct_count,
+    count(DISTINCT value) AS distinct_count,
     if(column_type = 'VARCHAR', count(*) FILTER (trim(value, ' ') = ''), NULL) AS blank_count,
     if(column_type = 'VARCHAR', max(length(value)), NULL)::INTEGER AS max_length
 FROM ${source_columns} LEFT JOIN ${source_cells} USING (table_name, column_name)

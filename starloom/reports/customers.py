@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import string
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.times import month_start, utc_date
-from starloom.functions.values import cents, or_zero
+from starloom.functions.values import cents, normalized, or_zero
 from starloom.operators.components import components
 from starloom.operators.running import running_totals
 from starloom.reports.common import with_product
@@ -142,16 +141,11 @@ def signup_conversion(lines: DataFrame, users: DataFrame, within_days: int = 30)
 
 def identity_clusters(users: DataFrame) -> DataFrame:
     """Group the accounts that chains of shared emails or full addresses connect; the smallest id names a group."""
-    email = _normalized("email")
-    address = F.array(*map(_normalized, ("street_address", "postal_code", "country")))
+    email = normalized("email")
+    address = F.array(*map(normalized, ("street_address", "postal_code", "country")))
     labels = F.array(F.when(email.contains("@"), F.array(email)), F.when(F.forall(address, F.isnotnull), address))
     memberships = users.select(F.col("user_id").alias("node"), F.explode(labels).alias("label"))
     linked = components(memberships.where("label IS NOT NULL")).withColumnRenamed("node", "user_id")
     return users.join(linked, "user_id", "left").selectExpr(
         "user_id", "coalesce(component, user_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
-
-
-def _normalized(column: str) -> Column:
-    """Text without outer spaces and with A to Z in lower case; null if nothing remains."""
-    return F.nullif(F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase), F.lit(""))

@@ -13,6 +13,9 @@ from starloom.sources import files
 
 # Up to this many rows fit one task, even if they all fall on the same day.
 SMALL_WRITE_ROWS = 500_000
+# On a local disk Hadoop pairs every file with a checksum file, which nearly doubles the time to write many small
+# days. Parquet pages carry checksums of their own. Other file systems aren't affected.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def require_finished(spark: SparkSession, path: str) -> None:
@@ -26,8 +29,10 @@ def require_finished(spark: SparkSession, path: str) -> None:
 def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A table with the given schema, or with that of its files."""
     require_finished(spark, path)
+    if schema is None:
+        return spark.read.parquet(path)
     with _listing(spark):
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return spark.read.schema(schema).parquet(path)
 
 
 def read_partitions(spark: SparkSession, base: str, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -49,7 +54,9 @@ def write(rows: DataFrame, path: str, partition: str | None = None, row_count: i
         rows = rows.hint("rebalance", partition)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition)
+    if partition:
+        writer = writer.options(**_NO_CHECKSUM_FILES).partitionBy(partition)
+    writer.parquet(path, mode="overwrite")
     return written.get["rows"]
 
 

@@ -144,23 +144,14 @@ class StoredTable:
         identity = [name for name in self.table.columns if name in {*keys, self.table.partition}]
         before = F.struct(*(f"before.`{name}`" for name in identity)).alias("before")
         with Scratch(self.spark) as scratch:
-            changes = scratch.store(changes.where(F.col("action") != UNCHANGED).select("action", before, "after"))
-            by_day = self._count_by_day(changes)
-            rewritten = {
-                day
-                for day in by_day.keys() & self.layout.keys()
-                if not by_day[day].only_adds or len(self.layout[day].writes) >= MAX_WRITES_PER_DAY
-            }
-            rows = changes.where(F.col("action") != DELETE).select("after.*")
-            if rewritten:
-                outdated = changes.where(F.col("action") != INSERT).select("before.*")
-                rows = rows.unionByName(join_on_values(self.scan(rewritten), outdated, identity, "left_anti"))
-            layout = self._write(rows, by_day, rewritten) if by_day else self.layout
-        return Draft(self.version, layout, by_day)
+            effective = changes.where(F.col("action") != UNCHANGED).select("action", before, "after")
+            return self._draft(scratch.store(effective))
 
     def append(self, rows: DataFrame) -> Draft:
-        """Draft the table with ``rows`` added."""
-        return self.apply(inserts(self.table.conform(rows)), self.table.columns[:1])
+        """Draft the table with ``rows`` added. They are read twice, so they should be stored."""
+        if not self.layout and not self.table.partition:
+            return self.replace(rows)
+        return self._draft(inserts(self.table.conform(rows)))
 
     def replace(self, rows: DataFrame) -> Draft:
         """Draft a table without partitions to hold exactly ``rows``, which may be computed from its present rows."""
@@ -171,28 +162,44 @@ class StoredTable:
         change = DayChange(inserted=written, deleted=self.row_count)
         return Draft(self.version, {NO_DAY: DayFiles([write], written)}, {NO_DAY: change})
 
+    def _draft(self, changes: DataFrame) -> Draft:
+        """Days that only gain rows keep their files. The others are rewritten without the rows named ``before``."""
+        by_day = self._count_by_day(changes)
+        if not by_day:
+            return Draft(self.version, self.layout, by_day)
+        altered = {day for day, change in by_day.items() if not change.only_adds}
+        crowded = {day for day in by_day.keys() & self.layout if len(self.layout[day].writes) >= MAX_WRITES_PER_DAY}
+        rewritten = (altered | crowded) & self.layout.keys()
+
+        rows = changes.where(F.col("action") != DELETE).select("after.*")
+        if rewritten:
+            kept = self.scan(rewritten)
+            if altered:
+                outdated = changes.where(F.col("action") != INSERT).select("before.*")
+                kept = join_on_values(kept, outdated, outdated.columns, "left_anti")
+            rows = rows.unionByName(kept)
+        return Draft(self.version, self._write(rows, by_day, rewritten), by_day)
+
     def _count_by_day(self, changes: DataFrame) -> dict[str, DayChange]:
-        old, new = (
-            day_name(F.col(side)[self.table.partition]) if self.table.partition else F.lit(NO_DAY)
-            for side in ("before", "after")
-        )
-        action = F.col("action")
+        partition, action = self.table.partition, F.col("action")
+        old, new = (F.col(side)[partition] if partition else F.lit(None).cast("date") for side in ("before", "after"))
         effects = (
             F.when(action == INSERT, F.create_map(F.lit("inserted"), new))
             .when(action == DELETE, F.create_map(F.lit("deleted"), old))
-            .when(old == new, F.create_map(F.lit("updated"), new))
+            .when(old.eqNullSafe(new), F.create_map(F.lit("updated"), new))
             .otherwise(F.create_map(F.lit("moved_out"), old, F.lit("moved_in"), new))
         )
-        counts = (F.count_if(F.col("effect") == effect) for effect in DayChange._fields)
+        counts = (F.expr(f"count_if(effect = '{effect}')") for effect in DayChange._fields)
         per_day = changes.select(F.explode(effects).alias("effect", "day")).groupBy("day").agg(*counts)
-        return {day: DayChange(*numbers) for day, *numbers in per_day.collect()}
+        named = per_day.withColumn("day", day_name(F.col("day")))
+        return {day: DayChange(*numbers) for day, *numbers in named.collect()}
 
     def _write(self, rows: DataFrame, by_day: Mapping[str, DayChange], rewritten: set[str]) -> dict[str, DayFiles]:
         write = files.unique_name()
         expected = sum(self.layout[day].rows for day in rewritten) + sum(change.growth for change in by_day.values())
         written = parquet.write(rows, files.join(self.folder, f"write={write}"), self.table.partition, expected)
         if written != expected:
-            raise RuntimeError(f"{self.table.name}: the changes account for {expected} rows, but {written} were written")
+            raise RuntimeError(f"{self.table.name}: the changes account for {expected} rows, not the {written} written")
 
         layout = dict(self.layout)
         for day, change in by_day.items():

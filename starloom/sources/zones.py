@@ -27,6 +27,9 @@ class DayZones:
     def quarantine(self, table: str) -> str:
         return self._path("quarantine", f"{table}.parquet")
 
+    def report(self, name: str) -> str:
+        return self._path("reports", f"{name}.parquet")
+
     def runs(self) -> str:
         return self._path("runs")
 
@@ -38,5 +41,9 @@ def staging_folder(root: str) -> str:
     return files.join(root, "staging")
 
 
+def stream_folder(root: str, job: str) -> str:
+    return files.join(root, "streams", job)
+
+
 def warehouse_folder(root: str) -> str:
     return files.join(root, "warehouse")
