@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starloom.session import build_session
+from tests.odd_shop import write_odd_shop
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +33,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def datasets(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The smallest of the given datasets, and one made of special cases."""
+    odd = tmp_path_factory.mktemp("odd_shop")
+    write_odd_shop(odd)
+    return {"plain": str(data_root / "sf0.001"), "odd": str(odd)}
+
+
+@pytest.fixture
+def root(tmp_path: Path) -> str:
+    """An empty storage root."""
+    return str(tmp_path / "lake")
