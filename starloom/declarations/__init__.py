@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from starloom.declarations.interchange import check_from_expectation, table_from_definition
 from starloom.quality.checks import Check
 
 TYPES = {
@@ -90,19 +91,28 @@ class Declarations:
 
     @classmethod
     def load(cls, folder: str | Path | None = None) -> Declarations:
-        """Read the bundled files; a file of the same name in ``folder`` replaces the bundled one."""
+        """Read the bundled files; a file of the same name in ``folder`` replaces the bundled one.
+
+        An expectation suite at ``<folder>/expectations/<table>.json`` replaces that table's checks.
+        """
         if folder is not None and not Path(folder).is_dir():
             raise FileNotFoundError(f"no folder of declarations at {folder}")
 
-        def document(name: str) -> dict:
+        def document(name: str) -> dict | list:
             replaced = folder is not None and Path(folder, name).is_file()
             home = Path(folder) if replaced else resources.files(__name__)
             return json.loads(home.joinpath(name).read_text(encoding="utf-8"))
 
         def layer(name: str) -> dict[str, Table]:
-            return {table: Table.parse(table, columns) for table, columns in document(f"{name}.json").items()}
-
-        suites = {table: tuple(map(Check.parse, checks)) for table, checks in document("suites.json").items()}
+            tables = document(f"{name}.json")
+            if isinstance(tables, list):
+                tables = {each["table_name"]: table_from_definition(each) for each in tables}
+            return {table: Table.parse(table, declaration) for table, declaration in tables.items()}
+
+        checks = document("suites.json")
+        for path in Path(folder, "expectations").glob("*.json") if folder else ():
+            checks[path.stem] = map(check_from_expectation, document(f"expectations/{path.name}")["expectations"])
+        suites = {table: tuple(map(Check.parse, declared)) for table, declared in checks.items()}
         return cls(layer("source"), layer("silver"), layer("gold"), suites)
 
 

@@ -25,7 +25,8 @@ def return_risk(lines: DataFrame, products: DataFrame, users: DataFrame, cutoff:
     buyer then shifts their odds.
     """
     delivered = lines.where("delivered_at IS NOT NULL AND created_at IS NOT NULL")
-    buyers = users.select("user_id", normalized("traffic_source"), F.expr("if(age BETWEEN 0 AND 119, age, NULL) AS age"))
+    plausible_age = F.expr("if(age BETWEEN 0 AND 119, age, NULL) AS age")
+    buyers = users.select("user_id", normalized("traffic_source"), plausible_age)
     rows = stored(
         with_product(lookup(delivered, buyers, "user_id"), products, "category").select(
             *LINE_KEY,

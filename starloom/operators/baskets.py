@@ -54,18 +54,32 @@ def frequent_sets(lines: DataFrame, min_baskets: int, max_size: int | None = Non
 def neighbour_counts(sized: DataFrame) -> DataFrame:
     """Per ``item``, how many ``neighbours`` share a basket with it. ``sized`` comes from ``with_sizes``.
 
-    An item's largest basket, its anchor, counts by its size alone. Only its other baskets are searched, for the
-    neighbours that the anchor lacks.
+    Items that lie in the same huge baskets form a circle, whose reach is worked out once for all of them: its
+    largest basket, the anchor, counts by its size alone, and the others are searched for what the anchor lacks.
+    Baskets that fit one tile then add the neighbours beyond that reach.
     """
-    largest = sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("top"))
-    anchors = stored(largest.selectExpr("item", "top.basket AS anchor", "top.size AS reach"))
-    searched = lookup(sized, anchors.drop("reach"), "item", "inner").where("basket != anchor")
-    met = _pair_up(searched, sized, ["basket"]).where("item != partner").select("item", "anchor", "partner").distinct()
-    anchored = sized.selectExpr("basket AS anchor", "item AS partner")
-    further = met.join(anchored, ["anchor", "partner"], "left_anti").groupBy("item").count()
-    return anchors.join(further, "item", "left").select(
-        "item", (F.col("reach") - 1 + or_zero("count")).alias("neighbours")
-    )
+    scratch = Scratch(sized.sparkSession)
+    huge, ordinary = sized.where(F.col("size") > TILE_ITEMS), sized.where(F.col("size") <= TILE_ITEMS)
+    # 128 bits stand for the set of baskets, which for a best seller is too large to gather.
+    circle = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))).alias("circle")
+    largest = F.max(F.struct("size", "basket"))
+    anchor = (largest["basket"].alias("anchor"), largest["size"].alias("anchored"))
+    members = scratch.store(huge.groupBy("item").agg(circle, *anchor))
+
+    def outside_anchor(pairs: DataFrame) -> DataFrame:
+        return pairs.join(huge.selectExpr("basket AS anchor", "item AS partner"), ["anchor", "partner"], "left_anti")
+
+    delegates = members.groupBy("circle", "anchor").agg(F.min("item").alias("item"))
+    searched = lookup(huge, delegates, "item", "inner").where("basket != anchor")
+    reached = _pair_in_tiles(searched, huge, ["basket"]).select("circle", "anchor", "partner").distinct()
+    further = scratch.store(outside_anchor(reached).drop("anchor"))
+
+    met = _pair_up(ordinary, ordinary, ["basket"]).select("item", "partner").distinct()
+    beyond = outside_anchor(lookup(met, members, "item")).join(further, ["circle", "partner"], "left_anti")
+    within = lookup(members, further.groupBy("circle").count(), "circle")
+    counts = [within.selectExpr("item", "anchored + coalesce(count, 0) AS count"), beyond.groupBy("item").count()]
+    # Every item has met itself once.
+    return union_all(counts).groupBy("item").agg((F.sum("count") - 1).alias("neighbours"))
 
 
 def page_rank(sized: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -103,23 +117,25 @@ def _shared_baskets(holders: DataFrame, min_baskets: int, scratch: Scratch) -> D
     shares is held back by neither item, so pairing the rest finds the pair. The held baskets are then only looked
     up. This is the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins" (2006).
     """
-    sized = scratch.store(with_sizes(holders, ["stem", "basket"]))
-    bulk, line = sized.where(F.col("size") > SMALL_BASKET), ["stem", "item", "basket"]
+    group, line = ["stem", "basket"], ["stem", "item", "basket"]
+    sized = scratch.store(with_sizes(holders, group))
+    bulk, small = sized.where(F.col("size") > SMALL_BASKET), sized.where(F.col("size") <= SMALL_BASKET)
 
-    def paired(rows: DataFrame) -> DataFrame:
-        return _pair_up(rows, rows, ["stem", "basket"]).where("item < partner").select(*_PAIR, "basket")
+    def once(pairs: DataFrame) -> DataFrame:
+        return pairs.where("item < partner").select(*_PAIR, "basket")
 
     def as_partner(rows: DataFrame) -> DataFrame:
         return rows.select(*line).withColumnRenamed("item", "partner")
 
+    met = once(_pair_up(small, small, group))
     if bulk.isEmpty():
-        return paired(sized)
+        return met
 
     largest_first = Window.partitionBy("stem", "item").orderBy(F.desc("size"), "basket")
     ranked = bulk.withColumn("rank", F.row_number().over(largest_first))
     held = scratch.store(ranked.where(F.col("rank") < min_baskets).select(*line))
     exposed = bulk.join(held, line, "left_anti")
-    met = scratch.store(paired(sized.where(F.col("size") <= SMALL_BASKET).unionByName(exposed)))
+    met = scratch.store(met.unionByName(once(_pair_in_tiles(exposed, exposed, group))))
 
     candidates = met.select(*_PAIR).distinct()
     held_by_item = candidates.join(held, ["stem", "item"]).join(as_partner(bulk), ["stem", "partner", "basket"], "semi")
@@ -128,9 +144,23 @@ def _shared_baskets(holders: DataFrame, min_baskets: int, scratch: Scratch) -> D
 
 
 def _pair_up(rows: DataFrame, partners: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Give each row every ``partner`` of its basket, spreading a large basket over a square of tiles."""
-    tiles = F.ceil(F.col("size") / TILE_ITEMS)
-    own, every = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))
-    left = rows.select("*", own.alias("_across"), every.alias("_down"))
-    right = partners.select(*group, F.col("item").alias("partner"), every.alias("_across"), own.alias("_down"))
-    return left.join(right, [*group, "_across", "_down"]).drop("_across", "_down")
+    """Give each row every ``partner`` of its group, whose size must be bounded.
+
+    The join always shuffles. Its work is far larger than its inputs, by which Spark would decide to broadcast.
+    """
+    return rows.join(partners.select(*group, F.col("item").alias("partner")).hint("merge"), list(group))
+
+
+def _pair_in_tiles(rows: DataFrame, partners: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Pair groups of any size, each on a grid of tiles as wide as its rows need and as high as its partners do."""
+
+    def tiles(side: DataFrame, axis: str) -> DataFrame:
+        return side.groupBy(*group).agg(F.ceil(F.count("*") / TILE_ITEMS).alias(axis))
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        one, every = F.pmod(F.xxhash64("item"), own), F.expr(f"explode(sequence(0L, {other} - 1))")
+        return lookup(side, grids, group, "inner").withColumns({own: one, other: every})
+
+    grids = tiles(rows, "_across").join(tiles(partners, "_down"), list(group))
+    sides = placed(rows, "_across", "_down"), placed(partners, "_down", "_across")
+    return _pair_up(*sides, [*group, "_across", "_down"]).drop("_across", "_down")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from itertools import product
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -15,7 +17,7 @@ from starloom.session import small_frame
 from starloom.sources.scratch import Scratch, stored
 
 # Up to this many sites travel with the query plan, and the points aren't shuffled at all.
-MAX_INLINE_SITES = 512
+MAX_INLINE_SITES = 4096
 # Grid cell widths on the unit sphere, from about 200 metres to its whole diameter.
 _CELL_WIDTHS = tuple(2.0**power for power in range(-15, 2, 2))
 # Distances are compared in steps of a few micrometres, so that floating-point noise doesn't decide a tie.
@@ -41,10 +43,22 @@ class Sites:
         return self._search_grid(points) if self._inline is None else self._search_inline(points)
 
     def _search_inline(self, points: DataFrame) -> DataFrame:
-        sites = F.from_json(F.lit(json.dumps(self._inline)), ArrayType(self.frame.schema))
-        here = F.col("position")
-        ranked = F.transform(sites, lambda site: _ranked(here, site["site_id"], site["position"]))
-        return points.withColumn("nearest", F.when(here.isNotNull(), F.array_min(ranked)))
+        """Compare whole batches of points with one site after the other."""
+        sites = sorted(self._inline, key=lambda site: site["site_id"])
+        vectors = [[site["position"][axis] for axis in "xyz"] for site in sites]
+
+        @F.pandas_udf("int")
+        def nearest_index(positions: pd.DataFrame) -> pd.Series:
+            x, y, z = (positions[axis].to_numpy(dtype=float) for axis in "xyz")
+            best, fewest_steps = np.full(len(x), -1, dtype=np.int32), np.full(len(x), np.inf)
+            for index, (a, b, c) in enumerate(vectors):
+                steps = np.rint(np.sqrt((x - a) ** 2 + (y - b) ** 2 + (z - c) ** 2) * _STEPS_PER_UNIT)
+                best[steps < fewest_steps] = index
+                fewest_steps = np.minimum(steps, fewest_steps)
+            return pd.Series(best)
+
+        listed = F.from_json(F.lit(json.dumps(sites)), ArrayType(self.frame.schema))
+        return points.withColumn("nearest", F.get(listed, nearest_index("position")))
 
     def _search_grid(self, points: DataFrame) -> DataFrame:
         """Look in the cells around each place, in ever wider grids. A site within one cell width can't be beaten."""
@@ -57,7 +71,7 @@ class Sites:
         for width in _CELL_WIDTHS:
             around = F.zip_with(_cell(F.col("site"), width), "shift", lambda cell, shift: cell + shift)
             candidates = open_places.withColumn("cell", _cell(F.col("position"), width)).join(
-                sites.withColumn("cell", around), "cell", "left"
+                sites.withColumn("cell", around).hint("merge"), "cell", "left"
             )
             candidate = F.when(F.isnotnull("site_id"), _ranked(F.col("position"), F.col("site_id"), F.col("site")))
             best = scratch.store(candidates.groupBy("position").agg(F.min(candidate).alias("nearest")))

@@ -38,7 +38,12 @@ class Dimension:
         """Silver rows with their key added."""
         return rows.withColumn(self.key, hashed_key(rows, [self.id] if stable_keys else self.hashed))
 
+    def keys(self, rows: DataFrame, stable_keys: bool = False) -> DataFrame:
+        """The id and the key of each silver row."""
+        return self.keyed(rows, stable_keys).select(self.id, self.key)
+
     def build(self, rows: DataFrame, stable_keys: bool = False) -> DataFrame:
+        """The dimension table of the silver rows."""
         return self.keyed(rows, stable_keys).select(*BUNDLED.gold[self.name].columns)
 
 
@@ -88,10 +93,14 @@ class FactKeys:
 
     @classmethod
     def of(cls, silver: Tables, stable_keys: bool = False) -> FactKeys:
-        products, users, centers = (each.keyed(silver[each.silver], stable_keys) for each in DIMENSIONS)
-        # Centers join the products rather than the lines, which spares the largest table a shuffle.
-        sourced = lookup(products, centers.select(CENTERS.id, CENTERS.key), CENTERS.id)
-        return cls(sourced.select(PRODUCTS.id, PRODUCTS.key, CENTERS.key, "cost"), users.select(USERS.id, USERS.key))
+        products = product_keys(silver[PRODUCTS.silver], silver[CENTERS.silver], stable_keys)
+        return cls(products, USERS.keys(silver[USERS.silver], stable_keys))
+
+
+def product_keys(products: DataFrame, centers: DataFrame, stable_keys: bool = False) -> DataFrame:
+    """Each product's key, center key and cost. Joining the centers here spares the lines a shuffle."""
+    sourced = lookup(PRODUCTS.keyed(products, stable_keys), CENTERS.keys(centers, stable_keys), CENTERS.id)
+    return sourced.select(PRODUCTS.id, PRODUCTS.key, CENTERS.key, "cost")
 
 
 def tables(silver: Tables, stable_keys: bool = False) -> dict[str, DataFrame]:
@@ -102,10 +111,19 @@ def tables(silver: Tables, stable_keys: bool = False) -> dict[str, DataFrame]:
 
 def fact(lines: DataFrame, keys: FactKeys, keep: tuple[str, ...] = ()) -> DataFrame:
     """One fact per line; a key that can't be found is null. ``keep`` names further line columns to carry along."""
-    linked = lookup(lookup(lines, keys.users, USERS.id), keys.products, PRODUCTS.id)
+    facts = fact_without_buyer(lookup(lines, keys.users, USERS.id), keys.products)
+    return facts.select(*BUNDLED.gold[FACT].columns, *keep)
+
+
+def fact_without_buyer(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Give the lines date keys, totals and the columns of ``products``, which has one row and a cost per product."""
+    return with_totals(with_date_keys(lookup(lines, products, PRODUCTS.id)))
+
+
+def with_date_keys(lines: DataFrame) -> DataFrame:
+    """Turn the lines' dates into keys of the calendar, and keep the order date as the day to partition by."""
     dates = {name: date_key(name) for name in ("created_at", "shipped_at", "delivered_at", "returned_at")}
-    dated = linked.withColumns({FACT_DAY: F.col("created_at"), **dates})
-    return with_totals(dated).select(*BUNDLED.gold[FACT].columns, *keep)
+    return lines.withColumns({FACT_DAY: F.to_date("created_at"), **dates})
 
 
 def with_totals(lines: DataFrame) -> DataFrame:

@@ -44,6 +44,11 @@ class Shop:
     def fact(self) -> DataFrame:
         return gold.fact(self.lines, self.fact_keys)
 
+    @cached_property
+    def fact_without_buyer(self) -> DataFrame:
+        """For reports that don't ask for the user key, and so need not join the users."""
+        return gold.fact_without_buyer(self.lines, gold.product_keys(self.products, self.centers))
+
     @cached_property
     def star(self) -> dict[str, DataFrame]:
         """The four gold tables by name."""

@@ -13,7 +13,7 @@ from starloom.functions.values import matches_whole, names_where
 # What each kind of check must be told.
 PARAMETERS = {
     "columns": {"names"},
-    "type": {"column", "type"},
+    "type": {"column", "types"},
     "unique": {"column"},
     "not_null": {"column"},
     "between": {"column", "low", "high"},
@@ -26,6 +26,8 @@ ROW_KINDS = ("not_null", "between", "in_set", "regex")
 
 @dataclass(frozen=True)
 class Check:
+    """One rule about a column, or about a table's set of columns."""
+
     kind: str
     column: str | None = None
     parameters: Mapping = field(default_factory=dict)
@@ -37,8 +39,8 @@ class Check:
         kind = parameters.pop("check", None)
         if kind not in PARAMETERS:
             raise ValueError(f"unknown check {kind!r}; known are {list(PARAMETERS)}")
-        if parameters.keys() != PARAMETERS[kind]:
-            raise ValueError(f"a {kind} check takes {sorted(PARAMETERS[kind])}, not {sorted(parameters)}")
+        if parameters.keys() != PARAMETERS[kind] or None in parameters.values():
+            raise ValueError(f"a {kind} check takes values for {sorted(PARAMETERS[kind])}, not {parameters}")
         return cls(kind, parameters.pop("column", None), parameters)
 
     @property
@@ -51,8 +53,8 @@ class Check:
         if self.kind == "not_null":
             holds = value.isNotNull()
         elif self.kind == "between":
-            number = value.try_cast("double")
-            holds = value.isNull() | (number.isNotNull() & number.between(self.parameters["low"], self.parameters["high"]))
+            within = value.try_cast("double").between(self.parameters["low"], self.parameters["high"])
+            holds = value.isNull() | within.eqNullSafe(True)
         elif self.kind == "in_set":
             holds = value.cast("string").isin([F.lit(each).cast("string") for each in self.parameters["values"]])
         elif self.kind == "regex":

@@ -74,7 +74,7 @@ class Verdict:
 
 def schema_checks(table: Table) -> list[Check]:
     """The checks that follow from a declaration: every column's type, and no nulls in a required column."""
-    types = [Check("type", field.name, {"type": field.dataType.simpleString()}) for field in table.schema]
+    types = [Check("type", field.name, {"types": [field.dataType.simpleString()]}) for field in table.schema]
     return types + [Check("not_null", field.name) for field in table.schema if not field.nullable]
 
 
@@ -101,7 +101,7 @@ def run_suite(name: str, rows: DataFrame, suite: Sequence[Check]) -> list[Outcom
             success = not missing and not unexpected
             return Outcome(*subject, success, column_count=len(rows.columns), missing=missing, unexpected=unexpected)
         if check.kind == "type":
-            return Outcome(*subject, kinds.get(check.column) == check.parameters["type"])
+            return Outcome(*subject, kinds.get(check.column) in check.parameters["types"])
         if index not in failed:
             return Outcome(*subject, False)
         return Outcome(*subject, failed[index] == 0, row_count, failed[index])

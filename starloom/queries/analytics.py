@@ -12,14 +12,16 @@ from starloom.sources.scratch import stored
 
 
 def profit_by_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units, revenue, cost and profit by month and category, from the star schema."""
+    """Units, revenue, cost and profit of the sales fact by calendar month and product category."""
     shop = dataset.shop(spark, data_dir)
-    return sales.profit_by_month_category(shop.fact, shop.dimension(gold.PRODUCTS), calendar.dim_date(spark))
+    # The join that brings a fact its cost brings the category too, so no second one by product key is needed.
+    facts = gold.fact_without_buyer(shop.lines, shop.products)
+    return sales.monthly_profit(facts, calendar.dim_date(spark))
 
 
 def calendar_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole calendar dimension, with the lines ordered, shipped, delivered and returned on each day."""
-    return sales.calendar_activity(dataset.shop(spark, data_dir).fact, calendar.dim_date(spark))
+    return sales.calendar_activity(gold.with_date_keys(dataset.shop(spark, data_dir).lines), calendar.dim_date(spark))
 
 
 def sales_calendar_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

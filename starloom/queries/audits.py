@@ -62,7 +62,7 @@ def snapshot_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatchable_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the standard merge inserts again on every run, by reason."""
-    return warehouse_audits.match_prospects(dataset.shop(spark, data_dir).fact)
+    return warehouse_audits.match_prospects(dataset.shop(spark, data_dir).fact_without_buyer)
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,5 +5,6 @@ WITH gaps AS (
     WHERE user_id IS NOT NULL AND order_id IS NOT NULL AND created_at IS NOT NULL
 )
 SELECT user_id, min(created_at) AS first_at, max(created_at) AS last_at, count(DISTINCT order_id) AS order_count
-FROM (SELECT *, count(*) FILTER (gap > 1_800_000_000) OVER (PARTITION BY user_id ORDER BY created_at) AS burst FROM gaps)
+FROM (SELECT *, count(*) FILTER (gap > 1_800_000_000) OVER (PARTITION BY user_id ORDER BY created_at) AS burst
+    FROM gaps)
 GROUP BY user_id, burst

@@ -25,11 +25,15 @@ _MILESTONES = {"created_at": "ordered", "shipped_at": "shipped", "delivered_at":
 
 
 def profit_by_month_category(fact: DataFrame, dim_products: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Units, orders, revenue, cost and profit of the facts that are dated within the calendar."""
+    """``monthly_profit`` of a star schema; a fact without a product has no category."""
+    return monthly_profit(lookup(fact, dim_products.select("product_key", "category"), "product_key"), dim_date)
+
+
+def monthly_profit(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Units, orders, revenue, cost and profit per month and ``category`` of the facts dated within the calendar."""
     months = dim_date.select(F.col("date_key").alias("created_at"), "yyyy_mm")
-    dated = lookup(fact, months, "created_at", "inner")
     return (
-        lookup(dated, dim_products.select("product_key", "category"), "product_key")
+        lookup(facts, months, "created_at", "inner")
         .groupBy("yyyy_mm", "category")
         .agg(
             F.sum("item_quantity").alias("units"),

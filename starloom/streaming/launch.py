@@ -51,5 +51,7 @@ def launch(
     """Start or resume a job under ``<root>/streams/<name>``. Tables that it doesn't stream come from ``source``."""
     feeds, build = JOBS[name]
     job = build(spark, zones.stream_folder(root, name), Shop(source))
-    streams = (read_feed(spark, files.join(inbox, feed), BUNDLED.source[feed].schema, files_per_batch) for feed in feeds)
+    streams = [
+        read_feed(spark, files.join(inbox, feed), BUNDLED.source[feed].schema, files_per_batch) for feed in feeds
+    ]
     return job, job.start(*streams, interval=interval)

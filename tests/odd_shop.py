@@ -22,7 +22,7 @@ ORDER_IDS = [*range(1, 31), 1, 1, 1, -1, WIDE_ID, None]
 PRODUCT_IDS = [*range(9), 1, 1, 1, 2, 2, 2, 3, 3, WIDE_ID, None]
 USER_IDS = [*range(1, 25), 1, 1, 1, 1, WIDE_ID, None]
 CENTER_IDS = [1, 2, 3, 4, 5, 6, WIDE_ID, None]
-TEXTS = [None, "", " ", "a", "A", " a ", "a,b", 'q"q', "back\\", "two\nlines", "cr\r\nlf", "null", "\uffee", "\U0001f455"]
+TEXTS = [None, "", " ", "a", "A", " a ", "a,b", 'q"q', "back\\", "l\nf", "cr\r\nlf", "null", "\uffee", "\U0001f455"]
 NAMES = [None, "", "Jeans", "Jeans", "jeans ", "Socks"]
 MONEY = [None, math.nan, 0.0, -0.0, 0.125, -0.125, 5e-4, 1.25e7, 19.99, 19.99, 7.5, 40.0, 12.0]
 LATITUDES = [None, math.nan, 0.0, 1e-5, 90.0, 91.0, 48.1, -36.8, 40.7, 35.6]

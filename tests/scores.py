@@ -46,10 +46,11 @@ def recommendation_hit_ratio(result: pd.DataFrame, data_dir: str) -> float:
     """Users who went on to buy a recommended product, over those for whom a best seller would have done."""
     lines = product_lines(data_dir).dropna(subset="user_id")
     is_past = lines.created_at < date(2025, 4, 1)
-    owned, wanted = (part.groupby("user_id").product_id.agg(set).to_dict() for part in (lines[is_past], lines[~is_past]))
-    popular = lines[is_past].groupby("product_id").user_id.nunique().sort_values(ascending=False, kind="stable").index
+    past, later = lines[is_past], lines[~is_past]
+    owned, wanted = (part.groupby("user_id").product_id.agg(set).to_dict() for part in (past, later))
+    popular = past.groupby("product_id").user_id.nunique().sort_values(ascending=False, kind="stable").index
     best_sellers = {
-        user: [product for product in popular[: len(own) + 10] if product not in own][:10] for user, own in owned.items()
+        user: [each for each in popular[: len(own) + 10] if each not in own][:10] for user, own in owned.items()
     }
 
     def hits(offers: dict) -> int:

@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 import json
+from importlib import resources
 
 import pytest
 
 from starloom.declarations import BUNDLED, Declarations, SchemaMismatch, Table
+from starloom.declarations.interchange import check_from_expectation
+from starloom.jobs import load
+from starloom.jobs.daily import run_day
+from starloom.plans.gold import FACT, FACT_DAY
+from starloom.quality.checks import Check
+from starloom.quality.gate import run_suite
 from starloom.session import small_frame
-from tests.support import rows_of
+from tests.small_shop import DAY, GOLD_ROWS, ROWS
+from tests.support import rows_of, source_of
+
+
+def expect(kind: str, **arguments) -> dict:
+    return {"expectation_type": f"expect_{kind}", "kwargs": arguments}
 
 
 def test_columns_have_a_type_and_a_mode():
@@ -41,6 +53,57 @@ def test_own_files_replace_only_their_namesakes(tmp_path):
         Declarations.load(tmp_path / "absent")
 
 
+def test_an_expectation_suite_runs_as_checks(spark, tmp_path):
+    verdicts = [
+        (expect("table_columns_to_match_set", column_set=["code", "size"], exact_match=True), True),
+        (expect("column_values_to_be_of_type", column="size", type_="float64"), True),
+        (expect("column_values_to_be_of_type", column="code", type_="int32"), False),
+        (expect("column_values_to_be_unique", column="code"), True),
+        (expect("column_values_to_not_be_null", column="size"), False),
+        (expect("column_values_to_be_between", column="size", min_value=1, max_value=3), True),
+        (expect("column_values_to_be_in_set", column="size", value_set=[1, 2]), False),
+        (expect("column_values_to_match_regex", column="code", regex="[0-9]"), True),
+        (expect("column_values_to_match_regex", column="code", regex="^[0-9]"), False),
+    ]
+    (tmp_path / "expectations").mkdir()
+    (tmp_path / "expectations" / "hats.json").write_text(json.dumps({"expectations": [each for each, _ in verdicts]}))
+    hats = small_frame(spark, [("a1b", 3), ("2", None)], "code string, size int")
+    outcomes = run_suite("hats", hats, Declarations.load(tmp_path).suites["hats"])
+    assert [outcome.success for outcome in outcomes] == [passes for _, passes in verdicts]
+
+
+@pytest.mark.parametrize(
+    "expectation",
+    [
+        expect("column_values_to_be_increasing", column="id"),
+        expect("column_values_to_be_unique", column="id", mostly=0.9),
+        expect("column_values_to_be_between", column="id", min_value=0, max_value=None),
+        expect("table_columns_to_match_set", column_set=["id"], exact_match=False),
+    ],
+)
+def test_expectations_without_an_equivalent_are_refused(expectation):
+    with pytest.raises(ValueError, match="check"):
+        Check.parse(check_from_expectation(expectation))
+
+
+def test_a_run_follows_own_schemas_with_narrow_ids_and_timestamps_for_dates(spark, root, tmp_path):
+    def narrowed(layer: str) -> str:
+        return resources.files("starloom.declarations").joinpath(layer).read_text().replace("BIGINT", "INTEGER")
+
+    gold = json.loads(narrowed("gold.json"))
+    by_day = {"type": "DAY", "field": FACT_DAY, "require_filter": True}
+    definitions = [{"table_name": FACT, "schema": gold.pop(FACT)["columns"], "partitioning": by_day}]
+    definitions += [{"table_name": name, "schema": table["columns"]} for name, table in gold.items()]
+    (tmp_path / "gold.json").write_text(json.dumps(definitions))
+    (tmp_path / "silver.json").write_text(narrowed("silver.json").replace('"DATE"', '"TIMESTAMP"'))
+    (tmp_path / "source.json").write_text(narrowed("source.json").replace("DOUBLE", "FLOAT"))
+
+    declared = Declarations.load(tmp_path)
+    assert run_day(spark, source_of(spark, **ROWS), root, DAY, declared).staged_rows == GOLD_ROWS
+    fact = load.open_warehouse(spark, root, declared).current()[FACT].read(DAY, DAY)
+    assert fact.dtypes[0] == ("order_id", "int") and rows_of(fact, "order_id", "created_at") == [(2, 20250630)] * 2
+
+
 def test_bundled_suites_agree_with_the_schemas():
     for name, table in BUNDLED.source.items():
         assert [check.parameters["names"] for check in BUNDLED.suites[name]] == [table.columns]

@@ -79,7 +79,8 @@ def contents(monkeypatch) -> list[set[int]]:
     draw = random.Random(3)
     items = [*range(-3, 22), 2**40]
     small = [{0, *draw.sample(items[:9], draw.randrange(4))} for _ in range(40)]
-    return [*small, *(set(draw.sample(items, size)) for size in (7, 8, 10, 10, 12)), set(items), {99}]
+    bulk = [set(draw.sample(items, size)) for size in (7, 8, 10, 10, 12)]
+    return [*small, *bulk, set(items[2:]), set(range(15, 30)), {99}]
 
 
 def basket_lines(spark, contents: list[set[int]]):
