@@ -96,7 +96,7 @@ def _load(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _report(spark: SparkSession, args: Arguments) -> dict:
-    """Write reports and predictions from the date's silver and gold tables."""
+    """Write reports, audits and predictions from the tables of a modelled date."""
     return {"rows": report.write_reports(spark, args.root, args.date, args.names, args.declarations)}
 
 

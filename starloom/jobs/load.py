@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from starloom.sources.stored_table import DayChange, Draft, StoredTable
 from starloom.sources.warehouse import Commit, Warehouse
 from starloom.sources.zones import warehouse_folder
 
+log = logging.getLogger(__name__)
+
 
 class MergeAccount(NamedTuple):
     """Where a table's staged rows went. ``changed_rows`` are the matched rows in which a value changed."""
@@ -56,7 +59,9 @@ def stage(
     tables = read_gold(spark, root, day, declared)
     if passing_only:
         tables = {name: rows.where(~any_broken(declared.suites[name])) for name, rows in tables.items()}
-    return run_together(spark, lambda name: staging.load(name, tables[name]), tables)
+    loaded = run_together(spark, lambda name: staging.load(name, tables[name]), tables)
+    log.info("%s: staged %s", day, loaded)
+    return loaded
 
 
 def merge(

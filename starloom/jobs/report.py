@@ -1,22 +1,27 @@
-"""The reporting job: reports and predictions over a day's silver and gold tables, written to its reports folder."""
+"""The reporting job: reports, audits and predictions over a day's tables, written to its reports folder."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.declarations import BUNDLED, Declarations
 from starloom.functions.times import DAY
 from starloom.jobs.clean import read_silver
+from starloom.jobs.extract import read_raw
+from starloom.jobs.history import read_product_history
+from starloom.jobs.load import open_warehouse
 from starloom.jobs.model import read_gold
 from starloom.models import buyers, catalogue, fulfilment, recommend
 from starloom.plans import calendar, gold
-from starloom.quality import warehouse_audits
+from starloom.quality import silver_audits, source_audits, warehouse_audits
 from starloom.reports import customers, estimates, logistics, products, sales
 from starloom.session import run_together
 from starloom.sources import parquet
+from starloom.sources.snapshot import Tables
 from starloom.sources.zones import DayZones
 
 FORECAST_SPAN = 30 * DAY
@@ -26,17 +31,29 @@ SCORED_SPAN = 180 * DAY
 
 
 class DayTables:
-    """What reports read: the tables that cleaning and modelling wrote for one date, and the calendar."""
+    """What reports read: the tables that a date's run wrote, the calendar, and the warehouse as it is now."""
 
     def __init__(self, spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED):
-        silver = read_silver(spark, root, day, declared)
+        self._spark, self._root, self.declared = spark, root, declared
         self.day, self.next_day = day, day + DAY
-        self.lines, self.products = silver["order_items"], silver["products"]
-        self.users, self.centers = silver["users"], silver["distribution_centers"]
-        self.star = read_gold(spark, root, day, declared)
+        self.silver, self.star = read_silver(spark, root, day, declared), read_gold(spark, root, day, declared)
+        self.lines, self.products = self.silver["order_items"], self.silver["products"]
+        self.users, self.centers = self.silver["users"], self.silver["distribution_centers"]
         self.fact, self.dim_products = self.star[gold.FACT], self.star[gold.PRODUCTS.name]
         self.dim_date = calendar.dim_date(spark)
 
+    @cached_property
+    def raw(self) -> Tables:
+        return read_raw(self._spark, self._root, self.day, self.declared)
+
+    @cached_property
+    def warehouse_fact(self) -> DataFrame:
+        return open_warehouse(self._spark, self._root, self.declared).current()[gold.FACT].scan()
+
+    @cached_property
+    def product_history(self) -> DataFrame:
+        return read_product_history(self._spark, self._root)
+
 
 REPORTS: dict[str, Callable[[DayTables], DataFrame]] = {
     "profit_by_month_category": lambda t: sales.profit_by_month_category(t.fact, t.dim_products, t.dim_date),
@@ -44,6 +61,7 @@ REPORTS: dict[str, Callable[[DayTables], DataFrame]] = {
     "calendar_subtotals": lambda t: sales.calendar_subtotals(t.lines),
     "daily_trend": lambda t: sales.daily_trend(t.lines, t.products),
     "year_over_year": lambda t: sales.weekly_year_over_year(t.lines, t.products),
+    "profit_at_historic_cost": lambda t: sales.profit_at_historic_cost(t.lines, t.product_history),
     "top_products": lambda t: products.top_per_category(t.lines, t.products),
     "abc_classes": lambda t: products.abc_classes(t.lines, t.products),
     "bought_together": lambda t: products.bought_together(t.lines),
@@ -64,12 +82,22 @@ REPORTS: dict[str, Callable[[DayTables], DataFrame]] = {
     "buyer_sketches": lambda t: estimates.buyer_sketches(t.lines, t.products),
     "active_buyers": lambda t: estimates.rolling_active_buyers(t.lines),
     "price_quantiles": lambda t: estimates.price_quantiles(t.lines, t.products),
+    "hot_keys": lambda t: estimates.hot_keys(t.raw["order_items"], ("product_id", "user_id", "order_id")),
+    "column_profile": lambda t: source_audits.column_profile(t.raw),
+    "repeated_ids": lambda t: source_audits.repeated_ids(t.raw),
+    "dangling_links": lambda t: source_audits.dangling_links(t.raw),
+    "order_disagreements": lambda t: source_audits.order_disagreements(t.raw["orders"], t.raw["order_items"]),
+    "implausible_lines": lambda t: silver_audits.implausible_lines(t.lines),
+    "spelling_variants": lambda t: silver_audits.spelling_variants(t.silver),
+    "rejected_users": lambda t: warehouse_audits.rejects(t.star["dim_users"], t.declared.suites["dim_users"]),
+    "reconciliation": lambda t: warehouse_audits.reconcile(t.warehouse_fact, t.fact),
     "star_links": lambda t: warehouse_audits.star_links(t.star),
     "match_prospects": lambda t: warehouse_audits.match_prospects(t.fact),
     "return_risk": lambda t: fulfilment.return_risk(t.lines, t.products, t.users, t.day - SCORED_SPAN),
     "delivery_time": lambda t: fulfilment.delivery_time(t.lines, t.products, t.users, t.centers, t.day - SCORED_SPAN),
     "repeat_purchase": lambda t: buyers.repeat_purchase(t.lines, t.users, t.next_day, t.day + REPEAT_PURCHASE_SPAN),
     "segments": lambda t: buyers.segments(customers.rfm_measures(t.lines, t.users, t.day)),
+    "estimated_costs": lambda t: catalogue.estimated_costs(t.products, t.raw["products"]),
     "demand_forecast": lambda t: catalogue.demand_forecast(t.lines, t.products, t.next_day, t.day + FORECAST_SPAN),
     "recommendations": lambda t: recommend.recommendations(t.lines, t.products, t.next_day),
 }

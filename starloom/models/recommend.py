@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.values import normalized
@@ -60,7 +60,7 @@ def recommendations(lines: DataFrame, products: DataFrame, cutoff: date, count:
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(_each_place(reach, F.col("start"), F.col("end")), shelf, "place", "inner")
+        lookup(_each_place(reach), shelf, "place", "inner")
         .groupBy("user_id", "product_id")
         .agg(F.max(F.col("share") * F.col("lift")).alias("score"))
         .join(history, ["user_id", "product_id"], "left_anti")
@@ -70,8 +70,8 @@ def recommendations(lines: DataFrame, products: DataFrame, cutoff: date, count:
     )
 
 
-def _each_place(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    """One row per ``place`` from start to end, unfolded in blocks so that a long range is never one array."""
-    blocks = rows.withColumn("_block", F.explode(F.sequence(start, end, F.lit(_BLOCK))))
-    places = F.sequence("_block", F.least(end, F.col("_block") + _BLOCK - 1))
-    return blocks.withColumn("place", F.explode(places)).drop("_block")
+def _each_place(ranges: DataFrame) -> DataFrame:
+    """One row per ``place`` from ``start`` to ``end``. A reseller's long range is dealt out to many tasks in blocks."""
+    blocks = ranges.withColumn("start", F.explode(F.sequence("start", "end", F.lit(_BLOCK))))
+    places = F.sequence("start", F.least("end", F.col("start") + _BLOCK - 1))
+    return blocks.repartition("user_id", "start").withColumn("place", F.explode(places))

@@ -32,6 +32,7 @@ class MergeRule:
     replace_by: tuple[str, ...] = ()
 
     def can_match(self) -> Column:
+        """Whether a row meets ``matchable``; never null."""
         return F.expr(f"({self.matchable}) <=> true") if self.matchable else F.lit(True)
 
 
@@ -59,17 +60,12 @@ def refuse_ambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> N
 
 
 def merge_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The change set of a merge, matches that change nothing included. Target rows without a match aren't in it.
-
-    Unmatchable rows go around the join, so null keys never gather in one task.
-    """
-    source = source.select(*target.columns)
-    parts = [_matched_changes(target.where(rule.can_match()), source.where(rule.can_match()), rule)]
-    if rule.replace_by:
-        parts.append(_replacements(target.where(~rule.can_match()), source.where(~rule.can_match()), rule.replace_by))
-    elif rule.matchable:
-        parts.append(inserts(source.where(~rule.can_match())))
-    return union_all(parts)
+    """The change set of a merge, matches that change nothing included. Target rows that stay alone aren't in it."""
+    source, matchable = source.select(*target.columns), rule.can_match()
+    if not rule.replace_by:
+        return _upserts(target, source, rule)
+    replaced = _replacements(target.where(~matchable), source.where(~matchable), rule.replace_by)
+    return union_all([_upserts(target, source.where(matchable), rule), replaced])
 
 
 def join_on_values(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
@@ -83,12 +79,13 @@ def _repeated_keys(source: DataFrame, rule: MergeRule) -> DataFrame:
     return counted.where("source_rows > 1")
 
 
-def _matched_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+def _upserts(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     def fields(side: str, names: Sequence[str]) -> Column:
         return F.struct(*(f"{side}.`{name}`" for name in names))
 
     same_key = " AND ".join(f"offered.`{key}` <=> before.`{key}`" for key in rule.keys)
-    pairs = packed(source, "offered").join(packed(target, "before"), F.expr(same_key), "left")
+    offers = source.select(F.struct("*").alias("offered"), rule.can_match().alias("matchable"))
+    pairs = offers.join(packed(target.where(rule.can_match()), "before"), F.expr(f"{same_key} AND matchable"), "left")
 
     merged = F.struct(*(f"{'before' if name in rule.frozen else 'offered'}.`{name}`" for name in target.columns))
     differs = ~merged.eqNullSafe(F.col("before"))

@@ -1,0 +1,32 @@
+"""Narrow a large table to the ids of a smaller one, with a filter that reaches the file scan."""
+
+from __future__ import annotations
+
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_RANGES = 16
+# Ids are summarized in buckets about 1% wide, of which 64-bit numbers can fill some 8,000.
+_BUCKETS_PER_DOUBLING = 64
+
+
+def covering_ranges(rows: DataFrame, column: str, max_ranges: int = MAX_RANGES) -> Column:
+    """A condition of a few ranges that every value of the whole-number ``column`` meets, nulls included.
+
+    Ids mostly grow with time, so those of one day lie close together, and Parquet's statistics let a scan skip
+    nearly all other days. The ranges part at the widest gaps, so that a stray id doesn't spoil this.
+    """
+    value = f"`{column}`"
+    bucket = F.expr(f"signum({value}) * ceil(log2(abs(double({value})) + 1) * {_BUCKETS_PER_DOUBLING})")
+    found = rows.groupBy(bucket).agg(F.min(column), F.max(column)).collect()
+    spans = sorted((low, high) for _, low, high in found if low is not None)
+
+    gaps = sorted(((a[1], b[0]) for a, b in pairwise(spans)), key=lambda gap: gap[1] - gap[0], reverse=True)
+    inner_ends = [end for gap in sorted(gaps[: max_ranges - 1]) for end in gap]
+    ends = [spans[0][0], *inner_ends, spans[-1][1]] if spans else []
+    conditions = [f"{value} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2], strict=True)]
+    if len(spans) < len(found):
+        conditions.append(f"{value} IS NULL")
+    return F.expr(" OR ".join(conditions) or "false")

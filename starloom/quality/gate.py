@@ -49,6 +49,8 @@ class GateFailed(ValueError):
 
 @dataclass(frozen=True)
 class Verdict:
+    """The outcomes of a gate, which is passed only if every check is."""
+
     outcomes: Sequence[Outcome] = ()
 
     @classmethod

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.declarations import BUNDLED
 from starloom.jobs import load
 from starloom.operators.joins import union_all
-from starloom.plans import gold
-from starloom.quality import source_audits, warehouse_audits
+from starloom.plans import gold, silver
+from starloom.quality import silver_audits, source_audits, warehouse_audits
 from starloom.queries import dataset, merges
 from starloom.queries.dataset import EARLIER_DAY
 
@@ -39,6 +39,16 @@ def id_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_audits.overflowing_integers(dataset.shop(spark, data_dir).source)
 
 
+def implausible_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose dates, status or price cannot be right, and which distort lead times and revenue."""
+    return silver_audits.implausible_lines(dataset.shop(spark, data_dir).lines)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories, brands, statuses and other names that reports split in two because of case or padding."""
+    return silver_audits.spelling_variants(silver.tables(dataset.shop(spark, data_dir).source))
+
+
 def dim_users_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that fail the gold checks, with the failing columns."""
     users = dataset.shop(spark, data_dir).dimension(gold.USERS)

@@ -67,6 +67,19 @@ def daily_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("order_id", *ids, "status", gold.FACT_DAY, "total_sale_price", "profit")
 
 
+def daily_run_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both days with counted units, stable keys and the idempotent merge; the resulting fact by day.
+
+    A changed product or an old date no longer makes a second fact. Only a line that was loaded before its product
+    was listed can still stand beside its keyed successor.
+    """
+    root = dataset.new_root(spark)
+    options = RunOptions(OnFailure.LOG, count_units=True, stable_keys=True, idempotent=True)
+    for day in RUN_DAYS:
+        run_day(spark, dataset.source(spark, data_dir, day), root, day, options=options)
+    return _fact_by_day(load.open_warehouse(spark, root).current())
+
+
 def overlapping_runs_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let both runs draft their merges at once, and show what readers see who open the warehouse in between.
 

@@ -5,6 +5,6 @@ SELECT order_id, product_id, units AS item_quantity, sale_price,
 FROM ${product_lines}
 JOIN (
     SELECT order_id, product_id, count(*)::INTEGER AS units
-    FROM (SELECT DISTINCT order_id, product_id, id FROM shop_order_items)
+    FROM (SELECT DISTINCT order_id, product_id, id FROM ${snapshot}_order_items)
     GROUP BY ALL
 ) USING (order_id, product_id)

@@ -39,4 +39,6 @@ def read(spark: SparkSession, path: str, table: Table) -> DataFrame:
         header = [name.strip('"') for name in first_line.value.split(",")]
         if header != table.columns:
             raise SchemaMismatch(f"{path} has the header {header}, but {table.name} declares {table.columns}")
-    return spark.read.options(**_DIALECT).csv(path, table.schema, header=True, enforceSchema=False, multiLine=True)
+    # Unless told otherwise, the parser takes the NUL character for an escape and drops it from quoted text.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.csv(path, table.schema, header=True, enforceSchema=False, multiLine=True)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from starloom.declarations import Table
 from starloom.operators.changes import DELETE, INSERT, UNCHANGED, inserts
 from starloom.operators.merge import MergeRule, join_on_values, merge_changes, refuse_ambiguous
+from starloom.operators.ranges import covering_ranges
 from starloom.session import small_frame
 from starloom.sources import files, parquet
 from starloom.sources.scratch import Scratch
@@ -26,6 +27,8 @@ from starloom.sources.scratch import Scratch
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 # A day that only gains rows gains a folder; once it has this many, it is rewritten into one.
 MAX_WRITES_PER_DAY = 8
+# Up to this many rows are read faster than a source can be searched for its ids.
+SMALL_TABLE_ROWS = 500_000
 
 
 class RangeRequired(ValueError):
@@ -33,6 +36,8 @@ class RangeRequired(ValueError):
 
 
 class DayFiles(NamedTuple):
+    """The writes that make up one day, and their rows."""
+
     writes: list[str]
     rows: int
 
@@ -89,6 +94,8 @@ def distinct_days(rows: DataFrame, column: str) -> list[str]:
 
 @dataclass(frozen=True)
 class StoredTable:
+    """A table as one version holds it. Its changing methods return a ``Draft`` for ``Warehouse.commit``."""
+
     spark: SparkSession
     folder: str
     table: Table
@@ -124,14 +131,11 @@ class StoredTable:
         return [self._day_folder(write, day) for day in sorted(wanted) for write in self.layout[day].writes]
 
     def merge(self, source: DataFrame, rule: MergeRule) -> Draft:
-        """Draft a merge, or raise ``AmbiguousMerge``. ``source`` is read several times, so it should be stored.
-
-        If the partition column is one of the keys, only the source's days are read.
-        """
+        """Draft a merge, or raise ``AmbiguousMerge``. ``source`` is read several times, so it should be stored."""
         if not self.layout:
             return self.append(source)
         source = self.table.conform(source)
-        target = self.scan(distinct_days(source, self.table.partition) if self.table.partition in rule.keys else None)
+        target = self._within_reach(source, rule)
         refuse_ambiguous(target, source, rule)
         return self.apply(merge_changes(target, source, rule), rule.keys)
 
@@ -162,6 +166,15 @@ class StoredTable:
         change = DayChange(inserted=written, deleted=self.row_count)
         return Draft(self.version, {NO_DAY: DayFiles([write], written)}, {NO_DAY: change})
 
+    def _within_reach(self, source: DataFrame, rule: MergeRule) -> DataFrame:
+        """The stored rows that a source could affect, so that a small merge doesn't shuffle a large table."""
+        shared = [key for key in rule.keys if key in (rule.replace_by or rule.keys)]
+        target = self.scan(distinct_days(source, self.table.partition) if self.table.partition in shared else None)
+        ids = [key for key in shared if isinstance(self.table.schema[key].dataType, T.IntegralType)]
+        if ids and self.row_count > SMALL_TABLE_ROWS:
+            return target.where(covering_ranges(source, ids[0]))
+        return target
+
     def _draft(self, changes: DataFrame) -> Draft:
         """Days that only gain rows keep their files. The others are rewritten without the rows named ``before``."""
         by_day = self._count_by_day(changes)

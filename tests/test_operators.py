@@ -17,6 +17,7 @@ from starloom.operators.components import components
 from starloom.operators.dedup import greatest_per_key
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.nearest import Sites
+from starloom.operators.ranges import covering_ranges
 from starloom.operators.running import fill_days, running_totals
 from starloom.session import small_frame
 from starloom.sources.scratch import stored
@@ -45,6 +46,22 @@ def test_comparing_names_what_changed(spark):
     assert rows_of(found) == [("delete", []), ("insert", []), ("update", ["name", "size"])]
 
 
+@pytest.mark.parametrize(
+    ("ids", "also_covered"),
+    [
+        ([], []),
+        ([None], []),
+        ([0], []),
+        ([5, *range(900, 950), 2**40, None], []),
+        ([-(2**63), -7, 3, 900, 2**63 - 1], range(-6, 3)),
+    ],
+)
+def test_ranges_cover_every_id_and_part_at_the_widest_gaps(spark, ids, also_covered):
+    candidates = small_frame(spark, zip({*range(-20, 1000), *ids, None}), "id bigint")
+    condition = covering_ranges(small_frame(spark, zip(ids), "id bigint"), "id", max_ranges=4)
+    assert set(rows_of(candidates.where(condition))) == set(zip([*ids, *also_covered]))
+
+
 def test_running_totals_continue_across_ranges(spark):
     amounts = random.Random(1).choices(range(-5, 50), k=400)
     rows = small_frame(spark, enumerate(amounts), "id int, amount bigint")
@@ -73,14 +90,15 @@ def test_components_follow_long_chains_and_large_groups(spark):
 
 @pytest.fixture
 def contents(monkeypatch) -> list[set[int]]:
-    """Small baskets around a best seller, and overlapping bulk baskets that span several tiles."""
+    """Small baskets around a best seller, a bundle of four, and overlapping bulk baskets that span several tiles."""
     monkeypatch.setattr(baskets, "SMALL_BASKET", 4)
     monkeypatch.setattr(baskets, "TILE_ITEMS", 5)
     draw = random.Random(3)
     items = [*range(-3, 22), 2**40]
     small = [{0, *draw.sample(items[:9], draw.randrange(4))} for _ in range(40)]
     bulk = [set(draw.sample(items, size)) for size in (7, 8, 10, 10, 12)]
-    return [*small, *bulk, set(items[2:]), set(range(15, 30)), {99}]
+    bundles = [{40, 41, 42, 43, *extra} for extra in ([], [], [0], [15, 29], [1, 2, 3])]
+    return [*small, *bulk, *bundles, set(items), set(range(15, 30)), {0, 50}, {99}]
 
 
 def basket_lines(spark, contents: list[set[int]]):
@@ -98,7 +116,7 @@ def test_frequent_sets_are_all_found_and_counted_exactly(spark, contents, min_ba
         level = [(*a, b[-1]) for a, b in combinations(frequent, 2) if a[:-1] == b[:-1]]
     found = baskets.frequent_sets(basket_lines(spark, contents), min_baskets, max_size)
     assert rows_of(union_all(found)) == sorted(expected)
-    assert max(len(items) for items, _ in expected) >= (max_size or 3)
+    assert max(len(items) for items, _ in expected) >= (max_size or 4)
 
 
 def test_neighbours_and_page_rank_equal_those_of_the_explicit_graph(spark, contents):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.declarations import BUNDLED
 from starloom.operators import baskets
 from starloom.operators.joins import lookup, union_all
+from starloom.operators.ranges import covering_ranges
 from starloom.plans import extracts
 from starloom.plans.shop import Shop
 from starloom.queries import analytics, audits, dataset, raw_zone, star
@@ -101,6 +102,12 @@ def test_the_day_filter_reaches_the_scan(spark, datasets, plan):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at.*LessThan\(created_at", plan(orders))
 
 
+def test_id_ranges_reach_the_scan(spark, datasets, plan):
+    wanted = covering_ranges(spark.range(7, 9).toDF("order_id"), "order_id", max_ranges=1)
+    explained = plan(dataset.source(spark, datasets["plain"])["orders"].where(wanted))
+    assert "GreaterThanOrEqual(order_id,7), LessThanOrEqual(order_id,8)" in explained
+
+
 def test_lines_read_only_the_columns_they_need(spark, datasets, plan):
     schemas = re.findall(r"ReadSchema: (.*)", plan(star.silver_order_items(spark, datasets["plain"])))
     assert len(schemas) == 2 and "struct<order_id:bigint,created_at:timestamp>" in schemas

@@ -32,7 +32,7 @@ def test_zones_are_dated_folders():
 def test_csv_gives_back_every_value(spark, root):
     draw = random.Random(1)
     texts = ["null", "NA", "007", '""', "#", "\\N", "x" * 70_000]
-    texts += ["".join(draw.choices('a ,"\\\r\n\t\'é👕', k=draw.randint(1, 6))) for _ in range(1500)]
+    texts += ["".join(draw.choices('a ,"\\\r\n\t\0\x85\ufeff\'é👕', k=draw.randint(1, 6))) for _ in range(1500)]
     amounts = [0.1 + 0.2, -0.0, 5e-324, math.inf, -math.inf, None]
     instants = [at("2025-03-30 02:30:00.000001"), at("1969-12-31 23:59:59.5"), at("9999-12-31 23:59:59"), None]
     rows = [(2**62 + n, text, draw.choice(amounts), draw.choice(instants)) for n, text in enumerate(texts)]

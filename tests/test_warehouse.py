@@ -11,7 +11,7 @@ from starloom.jobs import history, load
 from starloom.operators.merge import AmbiguousMerge
 from starloom.plans import merge_rules
 from starloom.plans.gold import FACT, FACT_DAY
-from starloom.sources import stored_table
+from starloom.sources import parquet, stored_table
 from starloom.sources.warehouse import CommitConflict, Warehouse
 from tests.support import assert_same_rows, rows_of, table_of
 
@@ -21,7 +21,10 @@ MONDAY, TUESDAY, WEDNESDAY = (date(2025, 6, day) for day in (2, 3, 4))
 
 
 @pytest.fixture
-def warehouse(spark, root) -> Warehouse:
+def warehouse(spark, root, monkeypatch) -> Warehouse:
+    """An empty warehouse that merges the way a large one does."""
+    monkeypatch.setattr(stored_table, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(parquet, "SMALL_WRITE_ROWS", 0)
     return load.open_warehouse(spark, root)
 
 
