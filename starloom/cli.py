@@ -1,4 +1,4 @@
-"""The command line: ``python -m starloom <command>``. It prints JSON and exits with 1 when a gate fails."""
+"""The command line: ``python -m starloom <command>``. It prints JSON and exits with 1 when a job is refused."""
 
 from __future__ import annotations
 
@@ -11,12 +11,15 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from starloom.declarations import BUNDLED, Declarations
+from starloom.declarations import BUNDLED, Declarations, SchemaMismatch
 from starloom.jobs import backfill, clean, daily, extract, history, load, model, report, validate
+from starloom.operators.merge import AmbiguousMerge
 from starloom.plans import calendar, merge_rules
 from starloom.quality.gate import Verdict
 from starloom.session import build_session
+from starloom.sources.files import MissingInput
 from starloom.sources.snapshot import Snapshot
+from starloom.sources.warehouse import CommitConflict
 from starloom.streaming import launch
 
 _FLAG = {"action": "store_true"}
@@ -127,7 +130,7 @@ def _calendar(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _status(spark: SparkSession, args: Arguments) -> dict:
-    """Show the warehouse's version, rows and loads, and the folders that only old versions use."""
+    """Show the warehouse's version, rows and loads, and the folders that it no longer needs."""
     warehouse = load.open_warehouse(spark, args.root, args.declarations)
     version = warehouse.current()
     return {
@@ -135,6 +138,7 @@ def _status(spark: SparkSession, args: Arguments) -> dict:
         "rows": {name: version[name].row_count for name in warehouse.tables},
         "loads": sorted(version.loads),
         "superseded": warehouse.superseded_folders(args.keep_versions),
+        "abandoned": warehouse.abandoned_folders(),
     }
 
 
@@ -189,9 +193,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    result = args.handler(spark or build_session(), args)
+    try:
+        result = args.handler(spark or build_session(), args)
+    except (MissingInput, SchemaMismatch, AmbiguousMerge, CommitConflict) as refusal:
+        result = {"ok": False, "error": str(refusal)}
     print(json.dumps(result, default=str, indent=2))
     return 0 if result.get("ok", True) else 1

@@ -21,8 +21,14 @@ def clean(
     spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED, count_units: bool = False
 ) -> dict[str, int]:
     """Replace the day's four silver tables and return their row counts. Nothing is written if an input is missing."""
+    return write_silver(spark, silver.tables(read_raw(spark, root, day, declared), count_units), root, day, declared)
+
+
+def write_silver(
+    spark: SparkSession, tables: Tables, root: str, day: date, declared: Declarations = BUNDLED
+) -> dict[str, int]:
+    """Replace the day's silver tables with ``tables`` in their declared shape, and return their row counts."""
     zones = DayZones(root, day)
-    tables = silver.tables(read_raw(spark, root, day, declared), count_units)
     return run_together(
         spark, lambda name: parquet.write(declared.silver[name].conform(tables[name]), zones.clean(name)), tables
     )

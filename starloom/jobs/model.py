@@ -23,6 +23,7 @@ def model(
 
 
 def write_gold(spark: SparkSession, tables: Tables, root: str, day: date) -> dict[str, int]:
+    """Replace the day's gold tables with ``tables`` and return their row counts."""
     zones = DayZones(root, day)
     return run_together(spark, lambda name: parquet.write(tables[name], zones.modeling(name)), tables)
 

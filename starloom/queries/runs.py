@@ -13,7 +13,7 @@ from starloom.functions.times import DAY
 from starloom.jobs import backfill, clean, extract, load, model, validate
 from starloom.jobs.daily import OnFailure, RunOptions, RunReport, run_day
 from starloom.operators.joins import lookup, union_all
-from starloom.plans import gold
+from starloom.plans import gold, silver
 from starloom.quality.warehouse_audits import star_links
 from starloom.queries import dataset
 from starloom.queries.dataset import EARLIER_DAY, LATEST_DAY
@@ -111,12 +111,16 @@ def overlapping_runs_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and clean the latest snapshot; per table, the records read, dropped and kept."""
-    return clean.losses(spark, _cleaned_root(spark, data_dir), LATEST_DAY)
+    root = dataset.new_root(spark)
+    extract.extract(spark, dataset.shop(spark, data_dir).source, root, LATEST_DAY)
+    clean.clean(spark, root, LATEST_DAY)
+    return clean.losses(spark, root, LATEST_DAY)
 
 
 def model_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model the latest snapshot from its silver files; per dimension, how the written facts link to it."""
-    root = _cleaned_root(spark, data_dir)
+    root = dataset.new_root(spark)
+    clean.write_silver(spark, silver.tables(dataset.shop(spark, data_dir).source), root, LATEST_DAY)
     model.model(spark, root, LATEST_DAY)
     return star_links(model.read_gold(spark, root, LATEST_DAY)).drop("dangling_facts")
 
@@ -177,13 +181,6 @@ def _run(
     return run_day(spark, dataset.source(spark, data_dir, day), root, day, options=RunOptions(on_failure), until=until)
 
 
-def _cleaned_root(spark: SparkSession, data_dir: str) -> str:
-    root = dataset.new_root(spark)
-    extract.extract(spark, dataset.shop(spark, data_dir).source, root, LATEST_DAY)
-    clean.clean(spark, root, LATEST_DAY)
-    return root
-
-
 def _modelled_root(spark: SparkSession, data_dir: str, days: Iterable[date]) -> str:
     root = dataset.new_root(spark)
     run_together(spark, lambda day: model.write_gold(spark, dataset.shop(spark, data_dir, day).star, root, day), days)

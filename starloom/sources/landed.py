@@ -24,7 +24,7 @@ OK, REORDERED, REPEATED, MISMATCH, STRAY = "ok", "reordered", "repeated", "misma
 
 
 def check_headers(landed: DataFrame, tables: Mapping[str, Table] = BUNDLED.source) -> DataFrame:
-    """Judge each file: is its path ``raw/YYYY/MM/DD/<table>.csv``, and may its fields be bound by position?"""
+    """Check each file: is its path ``raw/YYYY/MM/DD/<table>.csv``, and may its fields be bound by position?"""
     return _judged(landed, tables).drop("header")
 
 

@@ -22,7 +22,10 @@ def require_finished(spark: SparkSession, path: str) -> None:
     """Raise ``MissingInput`` if there is nothing at ``path``, or only the remains of an unfinished write."""
     if not files.exists(spark, path):
         raise files.MissingInput(f"{path} does not exist; run the job that writes it first")
-    if files.exists(spark, files.join(path, "_temporary")) and not files.exists(spark, files.join(path, "_SUCCESS")):
+    if not files.is_folder(spark, path) or files.exists(spark, files.join(path, "_SUCCESS")):
+        return
+    # A write that was killed leaves its working folder behind, and one that failed leaves nothing.
+    if files.exists(spark, files.join(path, "_temporary")) or not files.children(spark, path):
         raise files.MissingInput(f"{path} was never finished; run the job that writes it again")
 
 

@@ -2,6 +2,7 @@
 
 Data files never change. Each write goes to a new folder, ``<table>/write=<name>/<partition column>=<day>/``, and a
 table's layout says which writes make up each day. A table without a partition column is a single day, ``NO_DAY``.
+A write's name begins with the number of the version that it is meant for.
 """
 
 from __future__ import annotations
@@ -106,6 +107,10 @@ class StoredTable:
     def row_count(self) -> int:
         return sum(day.rows for day in self.layout.values())
 
+    @property
+    def writes(self) -> set[str]:
+        return {write for day in self.layout.values() for write in day.writes}
+
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows of the days ``first`` to ``last``, both included. Files of other days aren't even listed."""
         if self.table.require_range and (first is None or last is None):
@@ -130,6 +135,11 @@ class StoredTable:
         wanted = self.layout.keys() if days is None else self.layout.keys() & set(days)
         return [self._day_folder(write, day) for day in sorted(wanted) for write in self.layout[day].writes]
 
+    def abandoned_folders(self, published: set[str]) -> list[str]:
+        """The folders of writes that aren't ``published`` although the version they were meant for exists."""
+        writes = {name.removeprefix("write=") for name in files.children(self.spark, self.folder)} - published
+        return [self._write_folder(write) for write in sorted(writes) if int(write.partition("-")[0]) <= self.version]
+
     def merge(self, source: DataFrame, rule: MergeRule) -> Draft:
         """Draft a merge, or raise ``AmbiguousMerge``. ``source`` is read several times, so it should be stored."""
         if not self.layout:
@@ -161,7 +171,7 @@ class StoredTable:
         """Draft a table without partitions to hold exactly ``rows``, which may be computed from its present rows."""
         if self.table.partition:
             raise ValueError(f"{self.table.name} is partitioned; change it with merge or apply")
-        write = files.unique_name()
+        write = self._new_write()
         written = parquet.write(self.table.conform(rows), self._day_folder(write, NO_DAY))
         change = DayChange(inserted=written, deleted=self.row_count)
         return Draft(self.version, {NO_DAY: DayFiles([write], written)}, {NO_DAY: change})
@@ -208,9 +218,9 @@ class StoredTable:
         return {day: DayChange(*numbers) for day, *numbers in named.collect()}
 
     def _write(self, rows: DataFrame, by_day: Mapping[str, DayChange], rewritten: set[str]) -> dict[str, DayFiles]:
-        write = files.unique_name()
+        write = self._new_write()
         expected = sum(self.layout[day].rows for day in rewritten) + sum(change.growth for change in by_day.values())
-        written = parquet.write(rows, files.join(self.folder, f"write={write}"), self.table.partition, expected)
+        written = parquet.write(rows, self._write_folder(write), self.table.partition, expected)
         if written != expected:
             raise RuntimeError(f"{self.table.name}: the changes account for {expected} rows, not the {written} written")
 
@@ -222,6 +232,12 @@ class StoredTable:
                 layout[day] = DayFiles([*kept, write], earlier.rows + change.growth)
         return layout
 
+    def _new_write(self) -> str:
+        return f"{self.version + 1}-{files.unique_name()}"
+
+    def _write_folder(self, write: str) -> str:
+        return files.join(self.folder, f"write={write}")
+
     def _day_folder(self, write: str, day: str) -> str:
-        folder = files.join(self.folder, f"write={write}")
+        folder = self._write_folder(write)
         return files.join(folder, f"{self.table.partition}={day}") if self.table.partition else folder

@@ -43,7 +43,8 @@ def test_the_stages_one_by_one_load_the_day_once(run, source):
     assert {table["table_name"]: table["inserted_rows"] for table in run("load", DATE)["merged"]} == GOLD_ROWS
     assert run("load", DATE)["merged"] == []
     assert run("backfill", f"--first={DAY}", f"--last={DAY}", source)["days"] == []
-    assert run("status") == {"version": 1, "rows": GOLD_ROWS, "loads": [f"day/{DAY}"], "superseded": []}
+    unneeded = {"superseded": [], "abandoned": []}
+    assert run("status") == {"version": 1, "rows": GOLD_ROWS, "loads": [f"day/{DAY}"], **unneeded}
     assert [run("history", DATE)["applied"] for _ in range(2)] == [True, False]
 
 
@@ -61,6 +62,10 @@ def test_a_failed_gate_from_own_declarations_exits_with_one(run, source, tmp_pat
     assert printed["failures"] == ["orders.user_id unique: 2 of 2 rows fail"]
 
 
+def test_a_missing_input_is_reported(run):
+    assert "raw/2025/06/30/orders.csv does not exist" in run("clean", DATE, status=1)["error"]
+
+
 def test_the_calendar_is_replaced(run):
     assert run("calendar")["rows"] == 5479
     assert run("calendar", "--first=2024-02-01", "--last=2024-02-29")["rows"] == 29

@@ -67,9 +67,12 @@ def test_a_csv_header_in_another_order_is_refused(spark, tmp_path):
 def test_missing_and_half_written_tables_are_clear_errors(spark, root):
     with pytest.raises(files.MissingInput, match="does not exist"):
         parquet.read(spark, root)
-    Path(root, "_temporary").mkdir(parents=True)
-    with pytest.raises(files.MissingInput, match="never finished"):
-        parquet.read(spark, root)
+    for remains in ("", "_temporary", "day=2025-06-30"):
+        Path(root, remains).mkdir()
+        with pytest.raises(files.MissingInput, match="never finished"):
+            parquet.read(spark, root)
+        with pytest.raises(files.MissingInput, match="never finished"):
+            csv.read(spark, root, NOTES)
 
 
 def test_of_many_writers_exactly_one_creates_a_record(spark, root):

@@ -58,6 +58,7 @@ def test_copies_are_dropped_however_late_they_come(spark, root):
     assert rows_of(deliver(job, order_items=[first, first, {}]), "id", "status") == [(None, None), (1, None)]
     stored = deliver(job, crash=True, order_items=[first, second, {}])
     assert rows_of(stored, "id", "status") == [(None, None), (1, None), (1, "Shipped")]
+    assert "RocksDB" in Path(root, "progress", "offsets", "0").read_text()
 
 
 def test_a_late_older_state_does_not_overwrite_a_fact(spark, root, shop):

@@ -138,6 +138,14 @@ def test_a_writer_who_comes_second_merges_again(spark, root, warehouse):
     assert reader["dim_products"].read().isEmpty()
 
 
+def test_a_draft_is_abandoned_only_once_another_has_taken_its_version(spark, warehouse):
+    table = warehouse.current()["dim_products"]
+    table.append(products(spark, p="Cap")["dim_products"])
+    assert warehouse.abandoned_folders() == []
+    load.merge(warehouse, products(spark, q="Sock"))
+    assert rows_of(spark.read.parquet(*warehouse.abandoned_folders()), "name") == [("Cap",)]
+
+
 def test_tables_are_created_as_declared_and_cannot_be_opened_otherwise(spark, warehouse):
     version = load.merge(warehouse, products(spark, p="Cap")).version
     assert version.definitions.keys() == BUNDLED.gold.keys()
