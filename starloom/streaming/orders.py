@@ -91,7 +91,8 @@ class OrderBursts(MergingJob):
         def draft_bursts(bursts: StoredTable) -> Draft:
             # A burst lies in the period of its end, so none before the batch's reach can grow.
             reach = period_start(_shifted(F.min("created_at"), -self._gap), self._period_days)
-            known = _sharing(bursts.read(first=rows.agg(reach).first()[0]), rows, "user_id")
+            within_reach = F.unix_date("period") >= F.lit(rows.agg(F.unix_date(reach)).first()[0])
+            known = _sharing(bursts.scan().where(within_reach), rows, "user_id")
             spans = union_all([known, slot_spans(rows, "user_id", "created_at", self._gap)])
             chains = chain_spans(spans, "user_id", self._gap, F.expr("bool_or(order_count IS NULL) AS has_grown"))
             grown = scratch.store(chains.where("has_grown").drop("has_grown"))

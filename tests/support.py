@@ -66,6 +66,8 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
+        # Parquet's statistics leave out NaN, from which DuckDB would conclude that a column has none.
+        database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(statement))

@@ -119,3 +119,9 @@ def test_a_late_order_joins_two_bursts(spark, root):
     bursts = deliver(job, crash=True, orders=[orders[1]])
     assert rows_of(bursts) == [(5, times[0], times[2], 2), (5, times[3], times[3], 1)]
     assert rows_of(deliver(job, orders=[{"order_id": 7}])) == rows_of(bursts)
+
+
+def test_placeholder_dates_at_the_ends_of_the_calendar_are_bursts_too(spark, root):
+    times = [at("0001-01-01"), at("9999-12-31 23:59:59")]
+    orders = [{"order_id": 1, "user_id": 5, "created_at": time} for time in times]
+    assert rows_of(deliver(OrderBursts(spark, root), orders=orders)) == [(5, time, time, 1) for time in times]
