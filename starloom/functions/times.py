@@ -20,6 +20,7 @@ def time_slot(instant: Column | str, width: timedelta) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The date of an instant in UTC. A plain cast would use the session's time zone."""
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
@@ -56,6 +57,7 @@ def month_label(day: Column | str) -> Column:
 
 
 def iso_year(day: Column | str) -> Column:
+    """The year that a date's ISO week belongs to."""
     return F.extract(F.lit("YEAROFWEEK"), day)
 
 

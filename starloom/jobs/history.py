@@ -25,6 +25,7 @@ def record_products(spark: SparkSession, products: DataFrame, root: str, day: da
 
 
 def read_product_history(spark: SparkSession, root: str) -> DataFrame:
+    """All recorded versions of all products; none before the first snapshot is applied."""
     return _store(spark, root).current()[PRODUCT_HISTORY.name].read()
 
 

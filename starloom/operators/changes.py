@@ -22,11 +22,13 @@ def packed(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def inserts(rows: DataFrame) -> DataFrame:
+    """The change set that adds ``rows``."""
     absent = F.lit(None).cast(rows.schema)
     return rows.select(F.lit(INSERT).alias("action"), absent.alias("before"), F.struct("*").alias("after"))
 
 
 def deletes(rows: DataFrame) -> DataFrame:
+    """The change set that removes ``rows``."""
     absent = F.lit(None).cast(rows.schema)
     return rows.select(F.lit(DELETE).alias("action"), F.struct("*").alias("before"), absent.alias("after"))
 

@@ -15,6 +15,7 @@ LAST_DAY = date(2030, 12, 31)
 
 
 def in_calendar(day: str) -> Column:
+    """Whether a date has a row in the default calendar."""
     return F.col(day).between(FIRST_DAY, LAST_DAY)
 
 

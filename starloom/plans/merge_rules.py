@@ -27,6 +27,7 @@ def idempotent_fact_rule() -> MergeRule:
 
 
 def dimension_rule(dimension: Dimension) -> MergeRule:
+    """A known key takes the source's values and a new one is inserted; no version is ever deleted."""
     return MergeRule((dimension.key,), f"{dimension.key} IS NOT NULL")
 
 

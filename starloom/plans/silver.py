@@ -77,6 +77,7 @@ def order_lines(items: DataFrame, dated_orders: DataFrame, count_units: bool = F
 
 
 def products(source: DataFrame) -> DataFrame:
+    """One row per product, without the list price. A null cost or an unknown center is kept as it is."""
     return _one_row_per_id(
         source,
         "id AS product_id",
@@ -91,6 +92,7 @@ def products(source: DataFrame) -> DataFrame:
 
 
 def users(source: DataFrame) -> DataFrame:
+    """One row per user, with a username in place of the two names. Implausible values are left to the gold checks."""
     return _one_row_per_id(
         source,
         "id AS user_id",
@@ -111,6 +113,7 @@ def users(source: DataFrame) -> DataFrame:
 
 
 def centers(source: DataFrame) -> DataFrame:
+    """One row per distribution center, without the geometry text that repeats its coordinates."""
     return _one_row_per_id(
         source, "id AS distribution_center_id", "name", "float(latitude) AS latitude", "float(longitude) AS longitude"
     )

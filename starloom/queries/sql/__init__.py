@@ -17,6 +17,7 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str, **parameters: str) -> str:
+    """The complete SQL of the file ``<name>.sql``."""
     return expand(resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"), **parameters)
 
 

@@ -14,7 +14,8 @@ from starloom.streaming.base import StreamJob
 def read_feed(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(inbox)
+    # By default Spark silently passes over a file that was written a week before the newest one.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(inbox)
 
 
 class Feed:

@@ -1,4 +1,4 @@
-"""The plans that matter on a cluster: hot keys are split, scans are narrow, and nothing pairs all rows."""
+"""What matters on a cluster: hot keys are split, scans are narrow, nothing pairs all rows, and tasks may fail."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from starloom.declarations import BUNDLED
 from starloom.operators import baskets
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.ranges import covering_ranges
+from starloom.operators.running import running_totals
 from starloom.plans import extracts
 from starloom.plans.shop import Shop
 from starloom.queries import analytics, audits, dataset, raw_zone, star
@@ -97,6 +99,18 @@ def test_the_pairs_of_huge_baskets_are_never_listed(spark):
     assert rows_of(neighbours.groupBy("neighbours").count()) == [(299_999, 300_000)]
 
 
+def test_counts_and_ranks_are_exact_when_every_task_fails_once(spark, root):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    rows = spark.range(1000, numPartitions=2).mapInArrow(fail_at_first, "id bigint")
+    assert parquet.write(rows, root) == parquet.read(spark, root).count() == 1000
+    ranked, _ = running_totals(rows, [F.asc("id")], {"position": F.lit(1)})
+    assert rows_of(ranked) == [(n, n + 1) for n in range(1000)]
+
+
 def test_the_day_filter_reaches_the_scan(spark, datasets, plan):
     orders = extracts.sales(dataset.source(spark, datasets["plain"]), date(2025, 6, 30))["orders"]
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at.*LessThan\(created_at", plan(orders))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import date
 from pathlib import Path
 
@@ -61,6 +62,14 @@ def test_copies_are_dropped_however_late_they_come(spark, root):
     assert "RocksDB" in Path(root, "progress", "offsets", "0").read_text()
 
 
+def test_a_file_written_long_before_it_lands_is_not_passed_over(spark, root):
+    job, held_up = DistinctItems(spark, root), Path(root, "inbox", "order_items", "held_up.parquet")
+    deliver(job, order_items=[{"id": 1}])
+    write_rows(held_up, SCHEMAS["order_items"], [{"id": 2}])
+    os.utime(held_up, (at("2020-01-01").timestamp(),) * 2)
+    assert rows_of(deliver(job, order_items=[{"id": 3}]), "id") == [(1,), (2,), (3,)]
+
+
 def test_a_late_older_state_does_not_overwrite_a_fact(spark, root, shop):
     job = LiveFact(spark, root, shop)
     first, second = {"order_id": 1, "product_id": 10}, {"order_id": 2, "product_id": 404}
