@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import Latest
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -19,14 +19,14 @@ def components(memberships: DataFrame) -> DataFrame:
     Returns ``node``, its ``component`` (the smallest node in it) and the component's ``size``, for every node that
     is connected to another.
     """
-    scratch = Scratch(memberships.sparkSession)
-    memberships = scratch.store(memberships)
+    state = Latest()
+    memberships = state.store(memberships)
     # The holders of a label are tied to the smallest of them, not to each other.
     hubs = memberships.groupBy("label").agg(F.min("node").alias("low"), F.count("*").alias("holders"))
     spokes = lookup(memberships, hubs.where("holders > 1"), "label", "inner").selectExpr("node AS high", "low")
-    edges = scratch.store(spokes.where("high > low").distinct())
+    edges = state.store(spokes.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = scratch.store(_small_star(_large_star(edges)))
+        edges = state.store(_small_star(_large_star(edges)))
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     leaves = lookup(edges, sizes, "low").selectExpr("high AS node", "low AS component", "size")

@@ -55,6 +55,28 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"cannot move {source} to {destination}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark would assume for it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        raise MissingInput(f"{path} does not exist")
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def read_record(spark: SparkSession, path: str) -> dict | None:
     """The content that ``create_record`` put at ``path``, or None."""
     envelope = _read_envelope(spark, path)

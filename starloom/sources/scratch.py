@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +39,29 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def __enter__(self) -> Scratch:
+    def remove(self) -> None:
+        self._folder.remove()
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception) -> None:
-        self._folder.remove()
+        self.remove()
+
+
+class Latest:
+    """The state of a loop, of which only the newest iteration is kept on disk."""
+
+    def __init__(self) -> None:
+        self._scratch: Scratch | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, then free the table stored before, which must not be read again."""
+        earlier, self._scratch = self._scratch, Scratch(rows.sparkSession)
+        rows = self._scratch.store(rows)
+        if earlier:
+            earlier.remove()
+        return rows
 
 
 def stored(rows: DataFrame) -> DataFrame:
