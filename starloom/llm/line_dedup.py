@@ -6,7 +6,10 @@ through union-find, and of each component only the line that comes first in the
 
 A bucket isn't expanded into its pairs. Its lines are verified against one of them, the hub, which connects a family
 of variants with as many comparisons as it has lines. After that, only lines of one bucket that still lie in
-different components are compared. The components are those that verifying every pair in every bucket would give.
+different components are compared, in tiles of bounded size whose intersections are one matrix product each. The
+components are those that verifying every pair in every bucket would give.
+
+The price of that is work, though no rows, quadratic in a family of lines that share buckets without being alike.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,9 @@ from starloom.llm.workers import Batches, Steps, gathered, map_batches, slices
 from starloom.operators.joins import lookup
 
 KEYS_AT_ONCE = 1 << 20
+# A tile has about so many lines, or fewer if they would exceed so many bytes.
+TILE_LINES, TILE_BYTES = 512, 1 << 19
+_SHINGLES_AT_ONCE = 2048
 _NO_SHINGLE = np.iinfo(np.uint32).max
 
 
@@ -64,6 +71,24 @@ class LineLikeness:
 
         return np.fromiter(map(jaccard, left, right), float, len(left)) >= self.threshold
 
+    def alike_across(self, lines: Sequence[str], chosen: np.ndarray) -> np.ndarray:
+        """``alike`` for each of the ``chosen`` lines and every line, from a matrix of the shingles that lines share."""
+        hashes, counts = self._shingles(lines)
+        shingles, _ = pd.factorize(hashes)
+        cells = np.sort(shingles * len(lines) + np.repeat(np.arange(len(lines)), counts))
+        shingles, owners = np.divmod(cells[text.first_of_runs(cells)], len(lines))
+        sizes, common = np.bincount(owners), np.bincount(shingles)[shingles] > 1
+        columns, owners = np.cumsum(text.first_of_runs(shingles[common])) - 1, owners[common]
+
+        shared, width = np.zeros((len(chosen), len(lines))), columns.max(initial=-1) + 1
+        for first in range(0, width, _SHINGLES_AT_ONCE):
+            part = slice(*np.searchsorted(columns, [first, first + _SHINGLES_AT_ONCE]))
+            matrix = np.zeros((len(lines), min(_SHINGLES_AT_ONCE, width - first)), np.float32)
+            matrix[owners[part], columns[part] - first] = 1
+            shared += matrix[chosen] @ matrix.T
+        shared[np.arange(len(chosen)), chosen] = sizes[chosen]
+        return shared / (sizes[chosen, None] + sizes - shared) >= self.threshold
+
     def _shingles(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of all shingles, line after line, and how many each line has."""
         padded = [line.ljust(self.shingle_chars, "\n") for line in lines]
@@ -133,8 +158,9 @@ def first_lines(documents: DataFrame, likeness: LineLikeness = LineLikeness()) -
         hubs = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
         spokes = steps.store(lookup(members, hubs, "bucket").where("node != other"))
         roots = union_find.roots(_verified(spokes, texts, likeness))
-        rest = _unconnected_pairs(spokes.where("size > 2").select("bucket", "node"), roots, steps)
-        roots = union_find.roots(_verified(rest, texts, likeness).unionByName(roots))
+        tiles = _split_buckets(spokes.where("size > 2").select("bucket", "node"), texts, roots, steps)
+        further = map_batches(tiles, partial(_link_tiles, likeness), union_find.STARS)
+        roots = union_find.roots(further.unionByName(roots))
 
         places = lookup(lines.drop("line"), roots, "node").groupBy(F.coalesce("root", "node"))
         return Steps(spark).store(places.agg(F.min("place").alias("place")).select("place.*"))
@@ -189,14 +215,38 @@ def _unpack_shared(packs: pa.Table) -> pa.Table:
     return pa.table({"bucket": buckets[shared], "node": nodes[shared]})
 
 
-def _unconnected_pairs(members: DataFrame, roots: DataFrame, steps: Steps) -> DataFrame:
-    """Lines of one bucket in different components. The bucket's largest component is never joined with itself."""
-    members = steps.store(lookup(members, roots, "node").withColumn("root", F.coalesce("root", "node")))
-    parts = members.groupBy("bucket", "root").count().groupBy("bucket")
-    split = parts.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("parts"))
-    members = steps.store(lookup(members, split.where("parts > 1"), "bucket", "inner"))
-    strays = members.where("root != largest").selectExpr("bucket", "node AS other", "root AS other_root")
-    return lookup(members, strays, "bucket", "inner").where("root = largest OR root < other_root")
+def _split_buckets(members: DataFrame, texts: DataFrame, roots: DataFrame, steps: Steps) -> DataFrame:
+    """Lists of ``lines`` such that any two of one bucket and of different components share a list.
+
+    The lines outside a bucket's largest component, its strays, fill the first tiles and the others the rest. A list
+    is a tile of strays with any second tile, so the largest component is never paired with itself.
+    """
+    share = F.greatest(F.lit(1 / TILE_LINES), F.octet_length("line") / TILE_BYTES).alias("share")
+    nodes = lookup(texts.select("node", share), roots, "node").withColumn("root", F.coalesce("root", "node"))
+    members = steps.store(lookup(members, nodes, "node"))
+    parts = members.groupBy("bucket", "root").agg(F.sum("share").alias("share")).groupBy("bucket")
+    split = parts.agg(F.max(F.struct("share", "root")).alias("largest"), F.sum("share").alias("total"))
+    split = split.where("total > largest.share").selectExpr(
+        "bucket", "largest.root AS largest", "ceil(total - largest.share) AS first", "ceil(largest.share) AS rest"
+    )
+    placed = lookup(lookup(members, split, "bucket", "inner"), texts, "node", "inner").selectExpr(
+        "bucket",
+        "struct(node, line, root != largest AS stray) AS line",
+        "if(root != largest, pmod(xxhash64(node), first), first + pmod(xxhash64(node), rest)) AS own",
+        "explode(sequence(0L, if(root != largest, first + rest, first) - 1)) AS other",
+    )
+    tiles = placed.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    return tiles.agg(F.collect_list("line").alias("lines")).select("lines")
+
+
+def _link_tiles(likeness: LineLikeness, batches: Batches) -> Batches:
+    def links(tile: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+        nodes, lines, stray = tile.values.flatten()
+        nodes, strays = nodes.to_numpy(), np.flatnonzero(stray)
+        chosen, others = np.nonzero(likeness.alike_across(text.as_strings(lines), strays))
+        return nodes[strays[chosen]], nodes[others]
+
+    return union_find.local_stars(links(tile) for batch in batches for tile in batch["lines"])
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: LineLikeness) -> DataFrame:
