@@ -5,7 +5,7 @@ few least numbered k-mers are selected, put back into their order in the text, a
 agree on a tuple only if they select the same k-mers and hold them in the same order, so moved and repeated passages
 lower the likeness, which plain MinHash can't see (Marçais et al., "Locality-sensitive hashing for the edit
 distance", 2019). As in one-permutation hashing, each order's range is cut into bins that give a tuple each, so that
-64 tuples cost four sorts.
+64 tuples cost two sorts.
 
 A k-mer is held in one long: 32 bits of its hash, then its position.
 """
@@ -25,8 +25,8 @@ _POSITION, _HASH = (1 << 32) - 1, -(1 << 32)
 class OrderMinHash:
     kmer_words: int = 2
     tuple_size: int = 2
-    orders: int = 4
-    bins: int = 16
+    orders: int = 2
+    bins: int = 32
 
     def signature(self, text: Column | str) -> Column:
         """``orders * bins`` tuple hashes, null where a bin got no k-mer. It depends on the text alone.
