@@ -52,7 +52,9 @@ def encode(documents: DataFrame, tokenizer: MergesFile, with_decoded: bool = Fal
     assemble = column_function(spark, partial(_assemble, tokenizers, with_decoded), "ids array<int>, decoded string")
     rows = lookup(rows, known, "key").select("row", assemble("packed", "chunks").alias("result"))
     row = F.col("row").withField("ids", F.col("result.ids")).dropFields("text")
-    return rows.select(F.inline(F.array(row.withField("decoded", F.col("result.decoded")) if with_decoded else row)))
+    if with_decoded:
+        row = row.withField("decoded", F.col("result.decoded"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def decode(rows: DataFrame, tokenizer: MergesFile) -> DataFrame:

@@ -144,7 +144,7 @@ def dedup_lines(
     row = F.col("row").withField("text", F.when(F.isnotnull("lines"), F.array_join("left", "\n")))
     if count_as:
         row = row.withField(count_as, F.zeroifnull(F.array_size("lines") - F.array_size(F.array_compact("left"))))
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def first_lines(documents: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
