@@ -26,8 +26,9 @@ from starloom.llm.workers import Batches, Steps, column_function, map_batches
 from starloom.operators.joins import lookup
 
 # In characters: what the rolling hash sees, the shortest chunk, and the mean distance from there to the next cut.
-HASH_WINDOW, MIN_CHUNK, CUT_SPACING = 48, 256, 512
+HASH_WINDOW, MIN_CHUNK, CUT_SPACING = 32, 256, 512
 FIRST_REACH = 8
+_HASH_BASE = 0x9E3779B1
 
 # A word ends before a space or line feed. Splitting patterns, Unicode composition and special tokens stop there.
 _LAST_WORD_END, _NEXT_WORD_END = re.compile(r"(?s).*\S(?=[ \n])"), re.compile(r"\S(?=[ \n])")
@@ -69,11 +70,8 @@ def decode(rows: DataFrame, tokenizer: MergesFile) -> DataFrame:
 
 def chunks(content: str) -> Iterator[str]:
     """Cut where the rolling hash is small and its window holds a word's end, which keeps the repair short."""
-    scrambled = text.code_points(content) * np.uint32(0x9E3779B1)
-    sums = np.cumsum(scrambled ^ (scrambled >> np.uint32(15)), dtype=np.uint32)
-    rolling = (sums[HASH_WINDOW:] - sums[:-HASH_WINDOW]) * np.uint32(0x85EBCA6B)
     start = 0
-    for cut in (np.flatnonzero(rolling < (1 << 32) // CUT_SPACING) + HASH_WINDOW).tolist():
+    for cut in (np.flatnonzero(_rolling_hashes(content)[:-1] < (1 << 32) // CUT_SPACING) + HASH_WINDOW).tolist():
         if cut - start >= MIN_CHUNK and _NEXT_WORD_END.search(content, cut - HASH_WINDOW, cut):
             yield content[start:cut]
             start = cut
@@ -89,6 +87,15 @@ def encode_text(content: str, tokenizer: MergesFile, known: Mapping[bytes, bytes
     return ids
 
 
+def _rolling_hashes(content: str) -> np.ndarray:
+    """The polynomial hash of every window. Each step joins two neighbouring windows into one of twice the width."""
+    hashes, width = text.code_points(content) * np.uint32(_HASH_BASE), 1
+    while width < HASH_WINDOW:
+        hashes = hashes[:-width] * np.uint32(pow(_HASH_BASE, width, 1 << 32)) + hashes[width:]
+        width *= 2
+    return hashes
+
+
 def _append(ids: bytearray, more: bytes, content: str, cut: int, end: int, tokenizer: MergesFile) -> None:
     """Turn the ``ids`` of ``content[:cut]`` into those of ``content[:end]``, given ``more`` for the part between."""
     if cut == 0:
