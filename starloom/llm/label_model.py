@@ -27,12 +27,18 @@ class LabelModel:
     parents: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, iterations: int = 30) -> LabelModel:
-        """``votes`` has a row of booleans for each pattern, and ``known`` its label or NaN."""
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, iterations: int = 200) -> LabelModel:
+        """``votes`` has a row of booleans for each pattern, and ``counts`` its rows with label 0, 1 and none.
+
+        A pattern's unlabelled rows are expected to be like its labelled ones, with the model's own opinion worth one
+        more. Otherwise a kind of toxic text that the tree describes badly could drift into the other class.
+        """
+        negatives, positives, unlabelled = counts.T
         posterior = np.where(votes.any(axis=1), 0.9, 0.01)
         for _ in range(iterations):
-            posterior = np.where(np.isnan(known), posterior, known)
-            joint = np.stack([_pair_counts(votes, counts * share) for share in (1 - posterior, posterior)])
+            expected = unlabelled * (positives + posterior) / (negatives + positives + 1)
+            weights = (negatives + unlabelled - expected, positives + expected)
+            joint = np.stack([_pair_counts(votes, each) for each in weights])
             model = cls(joint, _strongest_tree(joint))
             posterior = model.posterior(votes)
         return model

@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.label_model import LabelModel, sigmoid
-from starloom.llm.voters import Terms, Voters
+from starloom.llm.voters import TermIndex, Terms, Voters
 from starloom.llm.workers import Batches, Steps, column_function, gathered, map_batches, slices
 
-# The label model is fitted on at most three counts for each pattern of votes.
+# The label model is fitted on three counts for each pattern of votes.
 MAX_VOTERS = 20
 # A term tells of toxicity if at least this share of its texts is toxic and chance explains that with at most e^-8.
 MIN_PRECISION, MIN_EVIDENCE, MAX_CANDIDATES = 0.6, 8.0, 50_000
@@ -56,7 +56,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The probability that a text is toxic. One without any of the terms, null and empty too, gets the least."""
-        terms, weights, bias = pd.Index(self.terms), self.weights, self.bias
+        terms, weights, bias = TermIndex(self.terms), self.weights, self.bias
 
         def of_slice(texts: pa.Array) -> np.ndarray:
             owners, places = Terms(texts).among(terms)
@@ -136,7 +136,7 @@ def _telling_terms(examples: DataFrame, per_text: int, limit: int) -> np.ndarray
     evidence = sum(seen * F.log(F.greatest(seen, F.lit(1e-9)) / expected) for seen, expected in outcomes)
     candidates = counts.where((toxic >= texts * max(MIN_PRECISION, share)) & (evidence >= MIN_EVIDENCE))
     candidates = candidates.orderBy(F.round(toxic / (texts + 2), 9).desc(), "term").limit(MAX_CANDIDATES)
-    candidates = pd.Index(candidates.toArrow()["term"].to_numpy())
+    candidates = TermIndex(candidates.toArrow()["term"].to_numpy())
 
     def surest(batches: Batches) -> Batches:
         for part in slices(batches, "text"):
@@ -145,7 +145,7 @@ def _telling_terms(examples: DataFrame, per_text: int, limit: int) -> np.ndarray
 
     credits = map_batches(examples.where("toxic >= 0.5"), surest, "place bigint").groupBy("place").count().collect()
     taken = sorted(credits, key=lambda row: (-row["count"], row["place"]))[:limit]
-    return candidates.to_numpy()[sorted(row["place"] for row in taken)]
+    return candidates.places.to_numpy()[sorted(row["place"] for row in taken)]
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -161,25 +161,26 @@ def _count_terms(batches: Batches) -> Batches:
 def _fit_label_model(rows: DataFrame, voters: Voters) -> LabelModel:
     bits = 1 << np.arange(len(voters.names))
     pattern = _by_slices(rows.sparkSession, lambda texts: voters.votes(texts) @ bits, "bigint")
-    counts = rows.select(pattern("text").alias("pattern"), "toxic").groupBy("pattern", "toxic").count().toArrow()
-    patterns, known, counts = (column.to_numpy() for column in counts.columns)
-    return LabelModel.fit(patterns[:, None] & bits != 0, counts, known)
+    by_label = (F.count_if(F.col("toxic").eqNullSafe(label)) for label in (0, 1, None))
+    counts = rows.select(pattern("text").alias("pattern"), "toxic").groupBy("pattern").agg(*by_label)
+    patterns, *counts = (column.to_numpy() for column in counts.toArrow().sort_by("pattern").columns)
+    return LabelModel.fit(patterns[:, None] & bits != 0, np.stack(counts, axis=1))
 
 
 def _fit_classifier(examples: DataFrame, terms: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
     """Weights and bias of least cross-entropy. Weights aren't negative, so added text can't hide abuse."""
-    wanted = pd.Index(terms)
+    wanted = TermIndex(terms)
 
     def features(batches: Batches) -> Batches:
         for part in slices(batches, "text"):
             owners, places = Terms(part["text"]).among(wanted)
             offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(part)))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, places[np.argsort(owners, kind="stable")].astype(np.int32))
+            lists = pa.ListArray.from_arrays(offsets, places.astype(np.int32))
             yield pa.record_batch({"places": lists, "toxic": part["toxic"]})
 
     # Examples with the same terms, above all those with none, are one weighted row.
     grouped = map_batches(examples, features, "places array<int>, toxic double").groupBy("places")
-    lists, texts, toxic = grouped.agg(F.count("*"), F.sum("toxic")).toArrow().columns
+    lists, texts, toxic = grouped.agg(F.count("*"), F.round(F.sum("toxic"), 6)).toArrow().columns
     columns = (pc.list_flatten(lists), pc.list_value_length(lists), texts, toxic)
     places, sizes, texts, toxic = (column.to_numpy() for column in columns)
     owners = np.repeat(np.arange(len(sizes)), sizes)

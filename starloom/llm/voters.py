@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,12 +29,22 @@ PATTERNS = {
     "shouting": r"\b[A-Z]{3,} [A-Z]{3,}!!",
 }
 STEM_CHARS = (4, 6)
-# A term is a hash whose low bits are free for the index of its text within a slice.
+# A term leaves this many bits free for the index of its text within a slice. Its own lowest bit means "repeated".
 _TEXT_BITS = 18
 
 
+class TermIndex:
+    """Distinct terms in a given order, ready to be looked for."""
+
+    def __init__(self, terms: np.ndarray):
+        self.places, self.unrepeated = pd.Index(terms), pd.Index(np.unique(terms & ~1))
+
+
 class Terms:
-    """The words of a slice of texts and their stems, which stand for all words that begin alike."""
+    """The words of a slice of texts, and their stems, which stand for all words that begin alike.
+
+    A word or stem that a text has more than once also gives a second term that says so.
+    """
 
     def __init__(self, texts: pa.Array):
         words = text.Words(text.as_strings(texts))
@@ -48,10 +59,14 @@ class Terms:
         """Each pair of a text's index and a term of it, once."""
         return _distinct_pairs(self._owner, self._terms)
 
-    def among(self, wanted: np.ndarray | pd.Index) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a text's index and the place of one of its terms in ``wanted``, once, ordered by place."""
-        places = (wanted if isinstance(wanted, pd.Index) else pd.Index(wanted)).get_indexer(self._terms)
-        return _distinct_pairs(self._owner[places >= 0], places[places >= 0])
+    def among(self, wanted: TermIndex) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a text's index and the place of one of its terms in ``wanted``, once and in order."""
+        possible = wanted.unrepeated.get_indexer(self._terms) >= 0
+        owners, terms = _distinct_pairs(self._owner[possible], self._terms[possible])
+        places = wanted.places.get_indexer(terms)
+        order = np.lexsort([places, owners])
+        order = order[places[order] >= 0]
+        return owners[order], places[order]
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,26 +85,31 @@ class Voters:
     def names(self) -> list[str]:
         return [*self.lexicons, *self.patterns]
 
-    @property
+    @cached_property
     def terms(self) -> np.ndarray:
         return np.unique(np.concatenate([np.empty(0, np.int64), *self.lexicons.values()]))
 
     def votes(self, texts: pa.Array) -> np.ndarray:
         """For each text of a slice, whether each voter fires."""
-        votes, terms = np.zeros((len(texts), len(self.names)), bool), self.terms
-        owners, places = Terms(texts).among(terms)
+        votes = np.zeros((len(texts), len(self.names)), bool)
+        owners, places = Terms(texts).among(self._index)
         for voter, lexicon in enumerate(self.lexicons.values()):
-            votes[owners[np.isin(terms[places], lexicon)], voter] = True
+            votes[owners[np.isin(self.terms[places], lexicon)], voter] = True
         for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
             votes[:, voter] = pc.match_substring_regex(texts, pattern).fill_null(False)
         return votes
 
+    @cached_property
+    def _index(self) -> TermIndex:
+        return TermIndex(self.terms)
+
 
 def _term(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(_TEXT_BITS + 1)).astype(np.int64)
+    return (hashes >> np.uint64(_TEXT_BITS + 1)).astype(np.int64) & ~1
 
 
-def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(values << _TEXT_BITS | owners)
+def _distinct_pairs(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(terms << _TEXT_BITS | owners)
+    pairs[~text.first_of_runs(pairs)] |= 1 << _TEXT_BITS
     pairs = pairs[text.first_of_runs(pairs)]
     return pairs & ((1 << _TEXT_BITS) - 1), pairs >> _TEXT_BITS
