@@ -1,25 +1,19 @@
-"""The exact nearest site for every point on the globe."""
+"""The exact nearest of a bounded number of sites, for every point on the globe."""
 
 from __future__ import annotations
 
 import json
-from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from starloom.functions.geo import chord
-from starloom.operators.joins import union_all
 from starloom.session import small_frame
-from starloom.sources.scratch import Scratch, stored
 
-# Up to this many sites travel with the query plan, and the points aren't shuffled at all.
-MAX_INLINE_SITES = 4096
-# Grid cell widths on the unit sphere, from about 200 metres to its whole diameter.
-_CELL_WIDTHS = tuple(2.0**power for power in range(-15, 2, 2))
+# Sites travel with the query plan, so that the points aren't shuffled at all. More than these are refused.
+MAX_SITES = 10_000
 # Distances are compared in steps of a few micrometres, so that floating-point noise doesn't decide a tie.
 _STEPS_PER_UNIT = 1e12
 
@@ -27,25 +21,18 @@ _STEPS_PER_UNIT = 1e12
 class Sites:
     """Sites with a ``site_id`` and a non-null ``position`` (see ``functions.geo``), ready to be searched."""
 
-    def __init__(self, sites: DataFrame, max_inline: int = MAX_INLINE_SITES):
-        few = [row.asDict(recursive=True) for row in sites.limit(max_inline + 1).collect()]
-        self._inline = few if len(few) <= max_inline else None
-        if self._inline is None:
-            self.frame = stored(sites)
-        else:
-            self.frame = small_frame(sites.sparkSession, (site.values() for site in few), sites.schema)
+    def __init__(self, sites: DataFrame):
+        self._sites = [row.asDict(recursive=True) for row in sites.orderBy("site_id").limit(MAX_SITES + 1).collect()]
+        if len(self._sites) > MAX_SITES:
+            raise ValueError(f"there are more than {MAX_SITES} sites, and every point would be compared with each")
+        self.frame = small_frame(sites.sparkSession, (site.values() for site in self._sites), sites.schema)
 
     def with_nearest(self, points: DataFrame) -> DataFrame:
-        """Add the struct ``nearest`` (``site_id``, ``position``) to points with a ``position``.
+        """Add the struct ``nearest``, with all columns of that site, to points with a ``position``.
 
         The lowest id wins a tie. It is null if the point has no position or there is no site.
         """
-        return self._search_grid(points) if self._inline is None else self._search_inline(points)
-
-    def _search_inline(self, points: DataFrame) -> DataFrame:
-        """Compare whole batches of points with one site after the other."""
-        sites = sorted(self._inline, key=lambda site: site["site_id"])
-        vectors = [[site["position"][axis] for axis in "xyz"] for site in sites]
+        vectors = [[site["position"][axis] for axis in "xyz"] for site in self._sites]
 
         @F.pandas_udf("int")
         def nearest_index(positions: pd.DataFrame) -> pd.Series:
@@ -57,36 +44,5 @@ class Sites:
                 fewest_steps = np.minimum(steps, fewest_steps)
             return pd.Series(best)
 
-        listed = F.from_json(F.lit(json.dumps(sites)), ArrayType(self.frame.schema))
+        listed = F.from_json(F.lit(json.dumps(self._sites)), ArrayType(self.frame.schema))
         return points.withColumn("nearest", F.get(listed, nearest_index("position")))
-
-    def _search_grid(self, points: DataFrame) -> DataFrame:
-        """Look in the cells around each place, in ever wider grids. A site within one cell width can't be beaten."""
-        scratch = Scratch(points.sparkSession)
-        shifts = F.from_json(F.lit(json.dumps(list(product((-1, 0, 1), repeat=3)))), "array<array<bigint>>")
-        sites = self.frame.groupBy(F.col("position").alias("site")).agg(F.min("site_id").alias("site_id"))
-        sites = scratch.store(sites).withColumn("shift", F.explode(shifts))
-
-        settled, open_places = [], points.select("position").where("position IS NOT NULL").distinct()
-        for width in _CELL_WIDTHS:
-            around = F.zip_with(_cell(F.col("site"), width), "shift", lambda cell, shift: cell + shift)
-            candidates = open_places.withColumn("cell", _cell(F.col("position"), width)).join(
-                sites.withColumn("cell", around).hint("merge"), "cell", "left"
-            )
-            candidate = F.when(F.isnotnull("site_id"), _ranked(F.col("position"), F.col("site_id"), F.col("site")))
-            best = scratch.store(candidates.groupBy("position").agg(F.min(candidate).alias("nearest")))
-            certain = (F.col("nearest.steps") < width * _STEPS_PER_UNIT - 1) | F.lit(width == _CELL_WIDTHS[-1])
-            settled.append(best.where(certain))
-            open_places = best.where(~certain.eqNullSafe(True)).select("position")
-            if open_places.isEmpty():
-                break
-        return points.join(union_all(settled), "position", "left")
-
-
-def _ranked(place: Column, site_id: Column, site: Column) -> Column:
-    steps = F.rint(chord(place, site) * _STEPS_PER_UNIT)
-    return F.struct(steps.alias("steps"), site_id.alias("site_id"), site.alias("position"))
-
-
-def _cell(place: Column, width: float) -> Column:
-    return F.array(*(F.floor(place[axis] / width) for axis in "xyz"))

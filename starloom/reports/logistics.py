@@ -11,7 +11,7 @@ from starloom.functions import geo
 from starloom.functions.times import DAY
 from starloom.functions.values import or_zero
 from starloom.operators.joins import lookup, union_all
-from starloom.operators.nearest import MAX_INLINE_SITES, Sites
+from starloom.operators.nearest import Sites
 from starloom.reports.common import with_product
 from starloom.sources.scratch import stored
 
@@ -142,9 +142,9 @@ def distance_by_lane(lines: DataFrame, products: DataFrame, users: DataFrame, ce
     )
 
 
-def nearest_centers(users: DataFrame, centers: DataFrame, max_inline: int = MAX_INLINE_SITES) -> DataFrame:
+def nearest_centers(users: DataFrame, centers: DataFrame) -> DataFrame:
     """Every user's nearest center and its distance; both are null without a usable position."""
-    sites = Sites(_center_sites(centers), max_inline)
+    sites = Sites(_center_sites(centers))
     return sites.with_nearest(users.select("user_id", geo.position().alias("position"))).select(
         "user_id",
         F.col("nearest.site_id").alias(CENTER),
@@ -152,9 +152,7 @@ def nearest_centers(users: DataFrame, centers: DataFrame, max_inline: int = MAX_
     )
 
 
-def site_placement(
-    users: DataFrame, centers: DataFrame, iterations: int = 10, max_inline: int = MAX_INLINE_SITES
-) -> DataFrame:
+def site_placement(users: DataFrame, centers: DataFrame, iterations: int = 10) -> DataFrame:
     """Move each center, again and again, to the middle of the users nearest to it: k-means on the sphere."""
     # Users at one spot are searched for once.
     places = stored(_placed(users, "position").groupBy("position").count())
@@ -164,10 +162,10 @@ def site_placement(
     moved = F.when(strength > _NO_DIRECTION * F.col("served"), direction).otherwise(F.col("position"))
     next_state = ("site_id", moved.alias("position"), or_zero("served").alias("user_count"))
 
-    sites = Sites(_center_sites(centers).withColumn("user_count", F.lit(0).cast("bigint")), max_inline)
+    sites = Sites(_center_sites(centers).withColumn("user_count", F.lit(0).cast("bigint")))
     for _ in range(iterations):
         served = sites.with_nearest(places).groupBy("nearest.site_id").agg(pull, F.sum("count").alias("served"))
-        sites = Sites(sites.frame.join(served, "site_id", "left").select(*next_state), max_inline)
+        sites = Sites(sites.frame.join(served, "site_id", "left").select(*next_state))
     return sites.frame.select(
         F.col("site_id").alias(CENTER),
         geo.latitude_of(F.col("position")).alias("latitude"),
