@@ -6,14 +6,14 @@ no ``before``, a delete no ``after``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import names_where
 
-INSERT, UPDATE, DELETE, UNCHANGED = "insert", "update", "delete", "unchanged"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
 def packed(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -33,6 +33,17 @@ def deletes(rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(DELETE).alias("action"), F.struct("*").alias("before"), absent.alias("after"))
 
 
+def updates(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """The change set that gives ``rows`` new values in some columns."""
+    after = F.struct(*(values.get(name, F.col(f"`{name}`")).alias(name) for name in rows.columns))
+    return rows.select(F.lit(UPDATE).alias("action"), F.struct("*").alias("before"), after.alias("after"))
+
+
+def row_digest(values: Iterable[Column]) -> Column:
+    """64 bits that tell two versions of one row apart. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+
+
 def compare(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The change set that turns ``earlier`` into ``later``. Both have one row per key, and no null key."""
     pairs = packed(earlier, "before", keys).join(packed(later, "after", keys), list(keys), "full")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.changes import INSERT, UNCHANGED, UPDATE, deletes, inserts, packed
+from starloom.operators.changes import INSERT, UPDATE, deletes, inserts, packed, row_digest
 from starloom.operators.joins import union_all
 
 
@@ -20,7 +20,6 @@ class MergeRule:
         keys: Rows match when these columns are equal, null equal to null.
         matchable: A SQL condition that both rows must meet to match. Other source rows are inserted.
         frozen: Columns that a match never updates.
-        newer: If given, a match updates only when the source is greater in these columns, compared in turn.
         replace_by: If given, unmatchable source rows aren't simply inserted. They replace the target's
             unmatchable rows with the same values in these columns, so that merging twice adds nothing.
     """
@@ -28,7 +27,6 @@ class MergeRule:
     keys: tuple[str, ...]
     matchable: str | None = None
     frozen: tuple[str, ...] = ()
-    newer: tuple[str, ...] = ()
     replace_by: tuple[str, ...] = ()
 
     def can_match(self) -> Column:
@@ -59,13 +57,43 @@ def refuse_ambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> N
         raise AmbiguousMerge(found, example.asDict())
 
 
-def merge_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The change set of a merge, matches that change nothing included. Target rows that stay alone aren't in it."""
-    source, matchable = source.select(*target.columns), rule.can_match()
+def changing_values(target: DataFrame, source: DataFrame, rule: MergeRule, column: str) -> DataFrame:
+    """The values that ``column``, such as a day, has before and after each of the ``matched_changes``, with repeats.
+
+    Only keys, that column and a digest are shuffled. Narrowing both sides to these values changes no result.
+    """
+    digest = row_digest(F.col(f"`{name}`") for name in target.columns if name not in rule.frozen)
+
+    def narrow(rows: DataFrame, side: str) -> DataFrame:
+        return rows.where(rule.can_match()).select(*rule.keys, F.struct(column, digest.alias("_digest")).alias(side))
+
+    same_key = " AND ".join(f"mine.`{key}` <=> theirs.`{key}`" for key in rule.keys)
+    offers, held = narrow(source, "offered").alias("mine"), narrow(target, "held").alias("theirs")
+    differing = offers.join(held, F.expr(same_key), "left").where("NOT offered <=> held")
+    return differing.select(F.inline(F.array_compact(F.array("offered", "held")))).select(column)
+
+
+def matched_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The inserts and updates that the source's matchable rows make. A match that changes nothing makes none."""
+    offers = packed(source.where(rule.can_match()).select(*target.columns), "offered")
+    same_key = " AND ".join(f"offered.`{key}` <=> before.`{key}`" for key in rule.keys)
+    pairs = offers.join(packed(target.where(rule.can_match()), "before"), F.expr(same_key), "left")
+
+    merged = F.struct(*(f"{'before' if name in rule.frozen else 'offered'}.`{name}`" for name in target.columns))
+    is_new = F.isnull("before")
+    return pairs.where(~merged.eqNullSafe(F.col("before"))).select(
+        F.when(is_new, INSERT).otherwise(UPDATE).alias("action"),
+        "before",
+        F.when(is_new, F.col("offered")).otherwise(merged).alias("after"),
+    )
+
+
+def unmatchable_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """What the source's other rows do. Unless they replace rows, they are inserted without meeting the target."""
+    source = source.where(~rule.can_match()).select(*target.columns)
     if not rule.replace_by:
-        return _upserts(target, source, rule)
-    replaced = _replacements(target.where(~matchable), source.where(~matchable), rule.replace_by)
-    return union_all([_upserts(target, source.where(matchable), rule), replaced])
+        return inserts(source)
+    return _replacements(target.where(~rule.can_match()), source, rule.replace_by)
 
 
 def join_on_values(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
@@ -79,26 +107,6 @@ def _repeated_keys(source: DataFrame, rule: MergeRule) -> DataFrame:
     return counted.where("source_rows > 1")
 
 
-def _upserts(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    def fields(side: str, names: Sequence[str]) -> Column:
-        return F.struct(*(f"{side}.`{name}`" for name in names))
-
-    same_key = " AND ".join(f"offered.`{key}` <=> before.`{key}`" for key in rule.keys)
-    offers = source.select(F.struct("*").alias("offered"), rule.can_match().alias("matchable"))
-    pairs = offers.join(packed(target.where(rule.can_match()), "before"), F.expr(f"{same_key} AND matchable"), "left")
-
-    merged = F.struct(*(f"{'before' if name in rule.frozen else 'offered'}.`{name}`" for name in target.columns))
-    differs = ~merged.eqNullSafe(F.col("before"))
-    if rule.newer:
-        differs &= fields("offered", rule.newer) > fields("before", rule.newer)
-    is_new = F.isnull("before")
-    return pairs.select(
-        F.when(is_new, INSERT).when(differs, UPDATE).otherwise(UNCHANGED).alias("action"),
-        "before",
-        F.when(is_new, F.col("offered")).when(differs, merged).otherwise(F.col("before")).alias("after"),
-    )
-
-
 def _replacements(target: DataFrame, source: DataFrame, group: Sequence[str]) -> DataFrame:
     """Swap the target's rows for the source's in each group that the source has, unless they are the same rows."""
     signed = union_all([source.withColumn("_copies", F.lit(1)), target.withColumn("_copies", F.lit(-1))])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,6 @@ from pyspark.sql.types import StructType
 from starloom.session import scoped_settings
 from starloom.sources import files
 
-# Up to this many rows fit one task, even if they all fall on the same day.
-SMALL_WRITE_ROWS = 500_000
-# On a local disk Hadoop pairs every file with a checksum file, which nearly doubles the time to write many small
-# days. Parquet pages carry checksums of their own. Other file systems aren't affected.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def require_finished(spark: SparkSession, path: str) -> None:
     """Raise ``MissingInput`` if there is nothing at ``path``, or only the remains of an unfinished write."""
@@ -44,26 +39,25 @@ def read_partitions(spark: SparkSession, base: str, folders: Sequence[str], sche
         return spark.read.schema(schema).option("basePath", base).parquet(*folders)
 
 
-def write(rows: DataFrame, path: str, partition: str | None = None, row_count: int | None = None) -> int:
+def write(rows: DataFrame, path: str, partition: str | None = None) -> int:
     """Replace the whole table at ``path`` and return the number of rows written.
 
     With a ``partition`` column the rows are rebalanced first: Spark splits a busy day over many files and gives a
-    quiet day a single one. If ``row_count`` shows the table to be small, the time goes into creating files rather
-    than filling them, so the days are dealt out to all cores instead.
+    quiet day a single one.
     """
-    if partition and row_count is not None and row_count <= SMALL_WRITE_ROWS:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
-    elif partition:
-        rows = rows.hint("rebalance", partition)
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
-    if partition:
-        writer = writer.options(**_NO_CHECKSUM_FILES).partitionBy(partition)
-    writer.parquet(path, mode="overwrite")
+    rows = (rows.hint("rebalance", partition) if partition else rows).observe(written, F.count("*").alias("rows"))
+    with many_files(rows.sparkSession) if partition else nullcontext():
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition)
     return written.get["rows"]
 
 
-def _listing(spark: SparkSession):
+def many_files(spark: SparkSession) -> AbstractContextManager:
+    """A file takes time however few rows it gets, so Spark must not leave cores idle to make tasks larger."""
+    return scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
+def _listing(spark: SparkSession) -> AbstractContextManager:
     """List partition folders with one task per core, where Spark would start one per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)
     return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

@@ -23,8 +23,7 @@ class Staging:
     def load(self, name: str, rows: DataFrame) -> int:
         """Replace a staging table whole with the declared columns of ``rows``; return the number of rows loaded."""
         table = self.tables[name]
-        row_count = rows.count() if table.partition else None
-        return parquet.write(table.conform(rows), self._path(name), table.partition, row_count)
+        return parquet.write(table.conform(rows), self._path(name), table.partition)
 
     def read(self, name: str) -> DataFrame:
         table = self.tables[name]

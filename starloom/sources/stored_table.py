@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.declarations import Table
-from starloom.operators.changes import DELETE, INSERT, UNCHANGED, inserts
-from starloom.operators.merge import MergeRule, join_on_values, merge_changes, refuse_ambiguous
-from starloom.operators.ranges import covering_ranges
+from starloom.operators import merge
+from starloom.operators.changes import DELETE, INSERT, inserts, row_digest
+from starloom.operators.merge import MergeRule
 from starloom.session import small_frame
 from starloom.sources import files, parquet
 from starloom.sources.scratch import Scratch
@@ -28,8 +28,6 @@ from starloom.sources.scratch import Scratch
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 # A day that only gains rows gains a folder; once it has this many, it is rewritten into one.
 MAX_WRITES_PER_DAY = 8
-# Up to this many rows are read faster than a source can be searched for its ids.
-SMALL_TABLE_ROWS = 500_000
 
 
 class RangeRequired(ValueError):
@@ -144,22 +142,30 @@ class StoredTable:
         """Draft a merge, or raise ``AmbiguousMerge``. ``source`` is read several times, so it should be stored."""
         if not self.layout:
             return self.append(source)
-        source = self.table.conform(source)
-        target = self._within_reach(source, rule)
-        refuse_ambiguous(target, source, rule)
-        return self.apply(merge_changes(target, source, rule), rule.keys)
+        return self.apply(self.merge_changes(source, rule), rule.keys)
+
+    def merge_changes(self, source: DataFrame, rule: MergeRule) -> DataFrame:
+        """The change set of a merge. A narrow join finds the days that change, and only these meet at full width."""
+        source, target, partition = self.table.conform(source), self.scan(), self.table.partition
+        merge.refuse_ambiguous(target, source, rule)
+        changing = F.lit(True)
+        if partition:
+            days = distinct_days(merge.changing_values(target, source, rule, partition), partition)
+            changing = F.expr(f"coalesce(string(`{partition}`), '{NO_DAY}') IN ({', '.join(map(repr, ['', *days]))})")
+        matched = merge.matched_changes(target.where(changing), source.where(changing), rule)
+        return matched.unionByName(merge.unmatchable_changes(target, source, rule))
 
     def apply(self, changes: DataFrame, keys: Iterable[str]) -> Draft:
         """Draft the table after a change set, writing only the days that change.
 
-        ``keys`` and the partition column identify the stored rows that a change replaces. Where they fit several
-        rows, the change set must have a change for each.
+        A change replaces the stored row that equals its ``before``, found by ``keys``, day and a digest. Rows that
+        are stored several times need as many changes.
         """
-        identity = [name for name in self.table.columns if name in {*keys, self.table.partition}]
-        before = F.struct(*(f"before.`{name}`" for name in identity)).alias("before")
+        old = {name: F.col("before")[name] for name in self.table.columns}
+        identity = (value.alias(name) for name, value in old.items() if name in {*keys, self.table.partition})
+        before = F.struct(*identity, row_digest(old.values()).alias("_digest"))
         with Scratch(self.spark) as scratch:
-            effective = changes.where(F.col("action") != UNCHANGED).select("action", before, "after")
-            return self._draft(scratch.store(effective))
+            return self._draft(scratch.store(changes.select("action", before.alias("before"), "after")))
 
     def append(self, rows: DataFrame) -> Draft:
         """Draft the table with ``rows`` added. They are read twice, so they should be stored."""
@@ -199,7 +205,8 @@ class StoredTable:
             kept = self.scan(rewritten)
             if altered:
                 outdated = changes.where(F.col("action") != INSERT).select("before.*")
-                kept = join_on_values(kept, outdated, outdated.columns, "left_anti")
+                kept = kept.withColumn("_digest", row_digest(kept[name] for name in self.table.columns))
+                kept = merge.join_on_values(kept, outdated, outdated.columns, "left_anti").drop("_digest")
             rows = rows.unionByName(kept)
         return Draft(self.version, self._write(rows, by_day, rewritten), by_day)
 
@@ -220,7 +227,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, by_day: Mapping[str, DayChange], rewritten: set[str]) -> dict[str, DayFiles]:
         write = self._new_write()
         expected = sum(self.layout[day].rows for day in rewritten) + sum(change.growth for change in by_day.values())
-        written = parquet.write(rows, self._write_folder(write), self.table.partition, expected)
+        written = parquet.write(rows, self._write_folder(write), self.table.partition)
         if written != expected:
             raise RuntimeError(f"{self.table.name}: the changes account for {expected} rows, not the {written} written")
 

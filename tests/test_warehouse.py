@@ -11,7 +11,7 @@ from starloom.jobs import history, load
 from starloom.operators.merge import AmbiguousMerge
 from starloom.plans import merge_rules
 from starloom.plans.gold import FACT, FACT_DAY
-from starloom.sources import parquet, stored_table
+from starloom.sources import stored_table
 from starloom.sources.warehouse import CommitConflict, Warehouse
 from tests.support import assert_same_rows, rows_of, table_of
 
@@ -21,10 +21,7 @@ MONDAY, TUESDAY, WEDNESDAY = (date(2025, 6, day) for day in (2, 3, 4))
 
 
 @pytest.fixture
-def warehouse(spark, root, monkeypatch) -> Warehouse:
-    """An empty warehouse that merges the way a large one does."""
-    monkeypatch.setattr(stored_table, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(parquet, "SMALL_WRITE_ROWS", 0)
+def warehouse(spark, root) -> Warehouse:
     return load.open_warehouse(spark, root)
 
 
@@ -77,11 +74,24 @@ def test_only_changed_days_are_written(spark, warehouse):
     assert warehouse.superseded_folders(keep_versions=2) == []
 
 
-def test_a_day_that_keeps_growing_is_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_WRITES_PER_DAY", 2)
-    tables = [load.merge(warehouse, facts(spark, (order, "p", MONDAY))).version[FACT] for order in range(3)]
-    assert [len(table.folders()) for table in tables] == [1, 2, 1]
-    assert rows_of(tables[-1].scan(), "order_id") == [(0,), (1,), (2,)]
+def test_a_day_that_keeps_growing_is_compacted(spark, warehouse):
+    orders = range(stored_table.MAX_WRITES_PER_DAY + 1)
+    tables = [load.merge(warehouse, facts(spark, (order, None, MONDAY))).version[FACT] for order in orders]
+    assert [len(table.folders()) for table in tables] == [*orders[1:], 1]
+    assert rows_of(tables[-1].scan(), "order_id") == list(zip(orders))
+
+
+def test_a_value_that_moves_to_the_next_column_is_a_change(spark, warehouse):
+    line = {"order_id": 1, "product_key": "p", FACT_DAY: MONDAY}
+    for column in ("shipped_at", "delivered_at"):
+        merged = load.merge(warehouse, {FACT: table_of(spark, BUNDLED.gold[FACT], line | {column: 20250603})})
+    assert rows_of(merged.version[FACT].scan(), "shipped_at", "delivered_at") == [(None, 20250603)]
+
+
+def test_of_two_stored_rows_with_one_key_only_the_differing_one_is_replaced(spark, warehouse):
+    load.merge(warehouse, facts(spark, (1, "p", MONDAY, "old"), (1, "p", MONDAY, "new")))
+    commit = load.merge(warehouse, facts(spark, (1, "p", MONDAY, "new")))
+    assert rows_of(commit.version[FACT].scan(), "status") == [("new",)] * 2 and commit.drafts[FACT].total.updated == 1
 
 
 def test_the_fact_is_read_by_range_only(spark, warehouse):
