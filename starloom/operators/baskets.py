@@ -1,26 +1,30 @@
-"""Exact analysis of items that share baskets, without listing the pairs of a huge basket.
+"""Exact analysis of items that share baskets, without listing the pairs of large baskets.
 
 All functions take distinct rows of ``basket`` and ``item``. A basket of n items has about n * n / 2 pairs, so one
-bulk order can outweigh all others together. Each function gets around that in its own exact way, and whatever
-pairing remains is cut into tiles of bounded size.
+bulk order can outweigh all others together. Therefore baskets are ranked, the largest first, and an item's first few
+are its *leading* ones. Within a basket, the items with the same leading baskets up to that one form a *circle*. What
+two circles share, all their items share, so circles are paired instead of items, and a pair of circles is expanded
+only if its items belong in the result. An item is paired directly only in its remaining, smallest baskets.
+
+The cost is still quadratic in a basket whose items nearly all lie in different sets of larger baskets. Such pairing
+is cut into tiles of bounded size, and is aggregated before anything is stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, union_all
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import Latest, Scratch, stored
 
-# Baskets of up to this many items are paired directly: at most half as many pairs per row.
-SMALL_BASKET = 32
-# One join key pairs about this many items with as many others.
-TILE_ITEMS = 512
+LEADING_BASKETS = 16
+# One join key pairs about this many rows with as many others.
+TILE_ROWS = 512
 
-_PAIR = ["stem", "item", "partner"]
+_BASKET, _PAIR = ["stem", "basket"], ["stem", "item", "partner"]
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int, max_size: int | None = None) -> list[DataFrame]:
@@ -31,54 +35,44 @@ def frequent_sets(lines: DataFrame, min_baskets: int, max_size: int | None = Non
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
-    scratch = Scratch(lines.sparkSession)
+    results, state = Scratch(lines.sparkSession), Latest()
     enough = F.col("baskets") >= min_baskets
 
-    singles = scratch.store(lines.groupBy("item").agg(F.count("*").alias("baskets")).where(enough))
+    singles = results.store(lines.groupBy("item").agg(F.count("*").alias("baskets")).where(enough))
     levels = [singles.select(F.array("item").alias("items"), "baskets")]
     holders = lookup(lines, singles, "item", "left_semi").withColumn("stem", F.slice(F.array("item"), 1, 0))
 
     while len(levels) != max_size:
-        shared = _shared_baskets(holders, min_baskets, scratch)
-        pairs = scratch.store(shared.groupBy(*_PAIR).agg(F.count("*").alias("baskets")).where(enough))
+        meetings = _meetings(state.store(_with_circles(state.store(with_sizes(holders, _BASKET)))), min_baskets)
+        pairs = meetings.groupBy(*_PAIR).agg((F.max(F.size("leading")) + F.count("basket")).alias("baskets"))
+        pairs = results.store(pairs.where(enough))
         levels.append(pairs.select(F.concat("stem", F.array("item", "partner")).alias("items"), "baskets"))
         if len(levels) == max_size or pairs.groupBy("stem", "item").count().where("count > 1").isEmpty():
             break
-        holders = lookup(shared, pairs, _PAIR, "left_semi").select(
-            F.array_append("stem", F.col("item")).alias("stem"), F.col("partner").alias("item"), "basket"
+        holders = lookup(meetings, pairs, _PAIR, "left_semi").selectExpr(
+            "array_append(stem, item) AS stem",
+            "partner AS item",
+            "explode(array_compact(array_append(leading, basket))) AS basket",
         )
+        holders = holders.distinct()
     return levels
 
 
 def neighbour_counts(sized: DataFrame) -> DataFrame:
     """Per ``item``, how many ``neighbours`` share a basket with it. ``sized`` comes from ``with_sizes``.
 
-    Items that lie in the same huge baskets form a circle, whose reach is worked out once for all of them: its
-    largest basket, the anchor, counts by its size alone, and the others are searched for what the anchor lacks.
-    Baskets that fit one tile then add the neighbours beyond that reach.
+    Two circles that have only their own basket in common meet there first, and are credited with each other's size.
     """
-    scratch = Scratch(sized.sparkSession)
-    huge, ordinary = sized.where(F.col("size") > TILE_ITEMS), sized.where(F.col("size") <= TILE_ITEMS)
-    # 128 bits stand for the set of baskets, which for a best seller is too large to gather.
-    circle = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))).alias("circle")
-    largest = F.max(F.struct("size", "basket"))
-    anchor = (largest["basket"].alias("anchor"), largest["size"].alias("anchored"))
-    members = scratch.store(huge.groupBy("item").agg(circle, *anchor))
-
-    def outside_anchor(pairs: DataFrame) -> DataFrame:
-        return pairs.join(huge.selectExpr("basket AS anchor", "item AS partner"), ["anchor", "partner"], "left_anti")
-
-    delegates = members.groupBy("circle", "anchor").agg(F.min("item").alias("item"))
-    searched = lookup(huge, delegates, "item", "inner").where("basket != anchor")
-    reached = _pair_in_tiles(searched, huge, ["basket"]).select("circle", "anchor", "partner").distinct()
-    further = scratch.store(outside_anchor(reached).drop("anchor"))
-
-    met = _pair_up(ordinary, ordinary, ["basket"]).select("item", "partner").distinct()
-    beyond = outside_anchor(lookup(met, members, "item")).join(further, ["circle", "partner"], "left_anti")
-    within = lookup(members, further.groupBy("circle").count(), "circle")
-    counts = [within.selectExpr("item", "anchored + coalesce(count, 0) AS count"), beyond.groupBy("item").count()]
-    # Every item has met itself once.
-    return union_all(counts).groupBy("item").agg((F.sum("count") - 1).alias("neighbours"))
+    ranked = stored(_with_circles(sized.withColumn("stem", F.lit(0))))
+    credits = _circle_pairs(ranked, 1).selectExpr(
+        "stack(2, circle, partner_members, partner_circle, if(item = partner, -1L, members)) AS (circle, met)"
+    )
+    by_circle = lookup(ranked, credits.groupBy("circle").agg(F.sum("met").alias("met")), "circle", "inner")
+
+    others = _direct_pairs(ranked).where("NOT arrays_overlap(leading, partner_leading)")
+    others = others.selectExpr("least(item, partner) AS low", "greatest(item, partner) AS high").distinct()
+    counts = [by_circle.select("item", "met"), others.selectExpr("explode(array(low, high)) AS item", "1L AS met")]
+    return union_all(counts).groupBy("item").agg(F.sum("met").alias("neighbours"))
 
 
 def page_rank(sized: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -87,9 +81,9 @@ def page_rank(sized: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     The graph is never built. Through each of its baskets, an item receives what all its items pay per unit of
     weight, less its own part, so an iteration is linear in the rows. ``sized`` comes from ``with_sizes``.
     """
-    scratch = Scratch(sized.sparkSession)
+    state = Latest()
     per_item = (F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
-    nodes = scratch.store(sized.groupBy("item").agg(*per_item))
+    nodes = state.store(sized.groupBy("item").agg(*per_item))
     even_share = 1 / max(nodes.count(), 1)
     lines, rate = sized.select("basket", "item"), F.col("score") / F.col("weight")
 
@@ -99,7 +93,7 @@ def page_rank(sized: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         pots = paid.groupBy("basket").agg(F.sum("rate").alias("pot"))
         drawn = lookup(lines, pots, "basket", "inner").groupBy("item").agg(F.sum("pot").alias("drawn"))
         score = (1 - damping) * even_share + damping * (F.col("drawn") - F.col("baskets") * rate)
-        scores = scratch.store(scores.join(drawn, "item").select(*nodes.columns, score.alias("score")))
+        scores = state.store(scores.join(drawn, "item").select(*nodes.columns, score.alias("score")))
     return scores.select("item", "score")
 
 
@@ -109,57 +103,67 @@ def with_sizes(lines: DataFrame, group: Sequence[str] = ("basket",)) -> DataFram
     return lookup(lines, sizes, group, "inner")
 
 
-def _shared_baskets(holders: DataFrame, min_baskets: int, scratch: Scratch) -> DataFrame:
-    """Rows of ``stem``, ``item``, ``partner`` and ``basket``, complete for every pair that can be frequent.
+def _with_circles(sized: DataFrame) -> DataFrame:
+    """Give each row its item's ``leading`` baskets and its ``circle``: those up to its own, or none if that is later.
 
-    Each item holds back its ``min_baskets - 1`` largest bulk baskets. The smallest basket that a frequent pair
-    shares is held back by neither item, so pairing the rest finds the pair. The held baskets are then only looked
-    up. This is the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins" (2006).
+    Spark applies the limit on the rank within every task, so a best seller's baskets are never gathered.
     """
-    group, line = ["stem", "basket"], ["stem", "item", "basket"]
-    sized = scratch.store(with_sizes(holders, group))
-    bulk, small = sized.where(F.col("size") > SMALL_BASKET), sized.where(F.col("size") <= SMALL_BASKET)
-
-    def once(pairs: DataFrame) -> DataFrame:
-        return pairs.where("item < partner").select(*_PAIR, "basket")
+    largest_first = Window.partitionBy("stem", "item").orderBy(F.desc("size"), "basket")
+    first = sized.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= LEADING_BASKETS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "basket")))["basket"]
+    ranked = lookup(sized.drop("size"), first.groupBy("stem", "item").agg(in_order.alias("leading")), ["stem", "item"])
+    return ranked.withColumn("circle", F.expr("slice(leading, 1, int(array_position(leading, basket)))"))
 
-    def as_partner(rows: DataFrame) -> DataFrame:
-        return rows.select(*line).withColumnRenamed("item", "partner")
 
-    met = once(_pair_up(small, small, group))
-    if bulk.isEmpty():
-        return met
+def _meetings(ranked: DataFrame, min_baskets: int) -> DataFrame:
+    """Pairs of ``item`` and a greater ``partner``, with the baskets that are ``leading`` for both.
 
-    largest_first = Window.partitionBy("stem", "item").orderBy(F.desc("size"), "basket")
-    ranked = bulk.withColumn("rank", F.row_number().over(largest_first))
-    held = scratch.store(ranked.where(F.col("rank") < min_baskets).select(*line))
-    exposed = bulk.join(held, line, "left_anti")
-    met = scratch.store(met.unionByName(once(_pair_in_tiles(exposed, exposed, group))))
+    A pair has a row for each other ``basket`` that it shares, and one with a null basket if the leading ones suffice.
+    """
+    close = _circle_pairs(ranked, min_baskets).select("stem", "circle", "partner_circle")
+    close = lookup(ranked.drop("basket"), close, ["stem", "circle"], "inner")
+    close = lookup(close, _as_partners(ranked).drop("basket"), ["stem", "partner_circle"], "inner")
+    return union_all([close.where("circle != partner_circle OR item < partner"), _direct_pairs(ranked)]).selectExpr(
+        "stem",
+        "least(item, partner) AS item",
+        "greatest(item, partner) AS partner",
+        "array_intersect(leading, partner_leading) AS leading",
+        "basket",
+    )
 
-    candidates = met.select(*_PAIR).distinct()
-    held_by_item = candidates.join(held, ["stem", "item"]).join(as_partner(bulk), ["stem", "partner", "basket"], "semi")
-    held_by_partner_only = candidates.join(as_partner(held), ["stem", "partner"]).join(exposed, line, "semi")
-    return union_all([met, held_by_item, held_by_partner_only])
 
+def _circle_pairs(ranked: DataFrame, shared: int) -> DataFrame:
+    """Once each, the pairs of circles, a circle with itself too, whose basket is the ``shared``-th that they share."""
+    circles = ranked.where(F.size("circle") >= shared).groupBy(*_BASKET, "circle")
+    circles = circles.agg(F.min("item").alias("item"), F.count("*").alias("members"))
+    return _pair_in_tiles(circles, F.lit(True)).where(F.size(F.array_intersect("circle", "partner_circle")) == shared)
 
-def _pair_up(rows: DataFrame, partners: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Give each row every ``partner`` of its group, whose size must be bounded.
 
-    The join always shuffles. Its work is far larger than its inputs, by which Spark would decide to broadcast.
-    """
-    return rows.join(partners.select(*group, F.col("item").alias("partner")).hint("merge"), list(group))
+def _direct_pairs(ranked: DataFrame) -> DataFrame:
+    """Once each, the pairs of items in a basket that isn't leading for both."""
+    return _pair_in_tiles(ranked, F.size("circle") == 0).where("item != partner")
 
 
-def _pair_in_tiles(rows: DataFrame, partners: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Pair groups of any size, each on a grid of tiles as wide as its rows need and as high as its partners do."""
+def _pair_in_tiles(rows: DataFrame, active: Column) -> DataFrame:
+    """Pair the ``active`` rows of each basket with all its rows, themselves included, and no two rows twice.
 
-    def tiles(side: DataFrame, axis: str) -> DataFrame:
-        return side.groupBy(*group).agg(F.ceil(F.count("*") / TILE_ITEMS).alias(axis))
+    A basket gets a grid of tiles as wide as its active rows need and as high as all do. The join always shuffles:
+    its work is far larger than its inputs, by which Spark would decide to broadcast.
+    """
+    rows = rows.withColumn("active", active)
+    sides = (F.ceil(F.count_if("active") / TILE_ROWS).alias("across"), F.ceil(F.count("*") / TILE_ROWS).alias("down"))
+    rows = lookup(rows, rows.groupBy(*_BASKET).agg(*sides).where("across > 0"), _BASKET, "inner")
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         one, every = F.pmod(F.xxhash64("item"), own), F.expr(f"explode(sequence(0L, {other} - 1))")
-        return lookup(side, grids, group, "inner").withColumns({own: one, other: every})
+        return side.withColumns({own: one, other: every})
+
+    tile = [*_BASKET, "across", "down"]
+    partners = _as_partners(placed(rows, "down", "across"), tile).hint("merge")
+    pairs = placed(rows.where("active"), "across", "down").join(partners, tile)
+    return pairs.where("item <= partner OR NOT partner_active").drop("across", "down", "active", "partner_active")
+
 
-    grids = tiles(rows, "_across").join(tiles(partners, "_down"), list(group))
-    sides = placed(rows, "_across", "_down"), placed(partners, "_down", "_across")
-    return _pair_up(*sides, [*group, "_across", "_down"]).drop("_across", "_down")
+def _as_partners(rows: DataFrame, shared: Sequence[str] = tuple(_BASKET)) -> DataFrame:
+    names = {name: f"partner_{name}" for name in rows.columns if name not in shared}
+    return rows.withColumnsRenamed(names | {"item": "partner"})

@@ -16,8 +16,7 @@ from starloom.operators import baskets, changes, timeline
 from starloom.operators.components import components
 from starloom.operators.dedup import greatest_per_key
 from starloom.operators.joins import lookup, union_all
-from starloom.operators.nearest import Sites
-from starloom.operators.ranges import covering_ranges
+from starloom.operators.nearest import MAX_SITES, Sites
 from starloom.operators.running import fill_days, running_totals
 from starloom.session import small_frame
 from starloom.sources.scratch import stored
@@ -46,22 +45,6 @@ def test_comparing_names_what_changed(spark):
     assert rows_of(found) == [("delete", []), ("insert", []), ("update", ["name", "size"])]
 
 
-@pytest.mark.parametrize(
-    ("ids", "also_covered"),
-    [
-        ([], []),
-        ([None], []),
-        ([0], []),
-        ([5, *range(900, 950), 2**40, None], []),
-        ([-(2**63), -7, 3, 900, 2**63 - 1], range(-6, 3)),
-    ],
-)
-def test_ranges_cover_every_id_and_part_at_the_widest_gaps(spark, ids, also_covered):
-    candidates = small_frame(spark, zip({*range(-20, 1000), *ids, None}), "id bigint")
-    condition = covering_ranges(small_frame(spark, zip(ids), "id bigint"), "id", max_ranges=4)
-    assert set(rows_of(candidates.where(condition))) == set(zip([*ids, *also_covered]))
-
-
 def test_running_totals_continue_across_ranges(spark):
     amounts = random.Random(1).choices(range(-5, 50), k=400)
     rows = small_frame(spark, enumerate(amounts), "id int, amount bigint")
@@ -89,13 +72,11 @@ def test_components_follow_long_chains_and_large_groups(spark):
 
 
 @pytest.fixture
-def contents(monkeypatch) -> list[set[int]]:
-    """Small baskets around a best seller, a bundle of four, and overlapping bulk baskets that span several tiles."""
-    monkeypatch.setattr(baskets, "SMALL_BASKET", 4)
-    monkeypatch.setattr(baskets, "TILE_ITEMS", 5)
+def contents() -> list[set[int]]:
+    """Overlapping bulk baskets, a bundle of four, and so many small baskets that they can't all be leading ones."""
     draw = random.Random(3)
     items = [*range(-3, 22), 2**40]
-    small = [{0, *draw.sample(items[:9], draw.randrange(4))} for _ in range(40)]
+    small = [{0, *draw.sample(items[:9], draw.randrange(4))} for _ in range(120)]
     bulk = [set(draw.sample(items, size)) for size in (7, 8, 10, 10, 12)]
     bundles = [{40, 41, 42, 43, *extra} for extra in ([], [], [0], [15, 29], [1, 2, 3])]
     return [*small, *bulk, *bundles, set(items), set(range(15, 30)), {0, 50}, {99}]
@@ -135,8 +116,12 @@ def test_neighbours_and_page_rank_equal_those_of_the_explicit_graph(spark, conte
     assert_same_rows(rows_of(baskets.page_rank(sized, 3)), list(scores.items()))
 
 
-@pytest.mark.parametrize("max_inline", [100, 0], ids=["few sites", "many sites"])
-def test_the_nearest_site_is_exact_and_the_lowest_id_wins(spark, max_inline):
+def test_more_sites_than_the_bound_are_refused(spark):
+    with pytest.raises(ValueError, match="more than"):
+        Sites(spark.range(MAX_SITES + 1).toDF("site_id"))
+
+
+def test_the_nearest_site_is_exact_and_the_lowest_id_wins(spark):
     draw = random.Random(4)
 
     def anywhere(count: int) -> list[tuple[float, float]]:
@@ -151,7 +136,7 @@ def test_the_nearest_site_is_exact_and_the_lowest_id_wins(spark, max_inline):
 
     sites = [(0.0, 1.0), (0.0, -1.0), (0.0, 1.0), (5.0, -179.9), *anywhere(20)]
     points = [(0.0, 0.0), (0.0, 1.0), (5.0, 179.9), (90.0, 0.0), *anywhere(80)]
-    found = Sites(placed(sites, "site_id"), max_inline).with_nearest(placed([*points, (91.0, 0.0)], "id"))
+    found = Sites(placed(sites, "site_id")).with_nearest(placed([*points, (91.0, 0.0)], "id"))
     assert rows_of(found.select("id", "nearest.site_id")) == list(enumerate([*map(nearest, points), None]))
 
 
