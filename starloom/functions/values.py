@@ -39,6 +39,12 @@ def cents(price: str) -> Column:
     return F.when(F.abs(exact) < math.inf, whole).otherwise(0)
 
 
+def total_cents(price: str) -> Column:
+    """An aggregate: the exact sum of ``cents``. A price or a sum beyond 64 bits is held at their limit."""
+    total = F.sum(cents(price).cast("decimal(19)"))
+    return F.greatest(F.least(total, F.lit(2**63 - 1)), F.lit(-(2**63))).cast("bigint")
+
+
 def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 

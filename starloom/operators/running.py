@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,15 +23,18 @@ def running_totals(
     ranged = stored(rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), **amounts}))
 
     # One row per shuffle partition, however large the table is.
-    sums = sorted(ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in amounts)).collect())
+    sums = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in amounts))
     totals, offsets = dict.fromkeys(amounts, 0), []
-    for part in sums:
-        offsets.append((part["_range"], list(totals.values())))
-        totals = {name: total + part[name] for name, total in totals.items()}
-    starts = small_frame(rows.sparkSession, offsets, "_range int, _starts array<bigint>")
+    for part in sorted(sums.collect()):
+        offsets.append((part["_range"], list(map(Decimal, totals.values()))))
+        totals = {name: total + int(part[name]) for name, total in totals.items()}
+    starts = small_frame(rows.sparkSession, offsets, "_range int, _starts array<decimal(30)>")
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: F.col("_starts")[index] + F.sum(name).over(so_far) for index, name in enumerate(amounts)}
+    running = {
+        name: F.col("_starts")[index].cast(sums.schema[name].dataType) + F.sum(name).over(so_far)
+        for index, name in enumerate(amounts)
+    }
     return ranged.join(F.broadcast(starts), "_range").withColumns(running).drop("_range", "_starts"), totals
 
 

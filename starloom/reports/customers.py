@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.times import month_start, utc_date
-from starloom.functions.values import cents, normalized, or_zero
+from starloom.functions.values import normalized, or_zero, total_cents
 from starloom.operators.components import components
 from starloom.operators.running import running_totals
 from starloom.reports.common import with_product
@@ -68,7 +68,7 @@ def rfm_measures(lines: DataFrame, users: DataFrame, as_of: date) -> DataFrame:
         .agg(
             F.datediff(F.lit(as_of), F.max("created_at")).alias("recency_days"),
             F.count_distinct("order_id").alias("order_count"),
-            F.sum(cents("sale_price")).alias("spend_cents"),
+            total_cents("sale_price").alias("spend_cents"),
         )
         .join(users.select("user_id"), "user_id")
     )

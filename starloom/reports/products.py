@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.values import cents, or_zero
+from starloom.functions.values import or_zero, total_cents
 from starloom.operators import baskets
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.running import running_totals
@@ -36,22 +38,19 @@ def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
             "product_id", or_zero("revenue_cents").alias("revenue_cents")
         )
     )
+    # Decimals keep sums and comparisons exact where 64 bits would overflow.
     ranked, totals = running_totals(
         catalogue.where("revenue_cents > 0"),
         order=[F.desc("revenue_cents"), F.asc("product_id")],
-        amounts={"position": F.lit(1), "so_far": F.col("revenue_cents")},
-    )
-    # Decimals keep the comparison exact where 64 bits would overflow.
-    earlier = (F.col("so_far") - F.col("revenue_cents")).cast("decimal(20)")
-    total = F.lit(totals["so_far"])
-    abc_class = F.coalesce(
-        *(F.when(earlier * 100 < total.cast("decimal(20)") * limit, name) for name, limit in ABC_LIMITS.items())
+        amounts={"position": F.lit(1), "so_far": F.col("revenue_cents").cast("decimal(19)")},
     )
+    earlier, total = F.col("so_far") - F.col("revenue_cents"), F.lit(Decimal(totals["so_far"]))
+    abc_class = F.coalesce(*(F.when(earlier * 100 < total * limit, name) for name, limit in ABC_LIMITS.items()))
     classed = ranked.select(
         "product_id",
         "revenue_cents",
         "position",
-        (F.col("so_far") / total).alias("cumulative_share"),
+        (F.col("so_far") / total.cast("double")).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
     return union_all([classed, catalogue.where("revenue_cents <= 0").withColumn("abc_class", F.lit("N"))])
@@ -96,7 +95,7 @@ def copurchase_rank(lines: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _sales_per_product(lines: DataFrame) -> DataFrame:
-    totals = (F.count("*").alias("line_count"), F.sum(cents("sale_price")).alias("revenue_cents"))
+    totals = (F.count("*").alias("line_count"), total_cents("sale_price").alias("revenue_cents"))
     return lines.groupBy("product_id").agg(*totals)
 
 

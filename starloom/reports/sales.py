@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.times import is_weekend, iso_year, month_start
-from starloom.functions.values import cents, or_zero
+from starloom.functions.values import or_zero, total_cents
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.running import fill_days
 from starloom.plans.calendar import in_calendar
@@ -23,6 +23,18 @@ _LEVELS = {
 # The fact's dates, and what a line counts as on each of them.
 _MILESTONES = {"created_at": "ordered", "shipped_at": "shipped", "delivered_at": "delivered", "returned_at": "returned"}
 
+# Monthly profit by department, country and center, as Spark SQL over the warehouse's table names.
+STAR_PROFIT = """
+SELECT day.yyyy_mm, product.department, buyer.country, center.name AS center_name, count(*) AS fact_rows,
+    count(DISTINCT buyer.user_id) AS buyer_count, sum(fact.total_sale_price) AS revenue, sum(fact.profit) AS profit
+FROM fact_order_items fact
+JOIN dim_date day ON fact.created_at = day.date_key
+LEFT JOIN dim_products product USING (product_key)
+LEFT JOIN dim_users buyer USING (user_key)
+LEFT JOIN dim_distributions center USING (distribution_center_key)
+GROUP BY ALL
+"""
+
 
 def profit_by_month_category(fact: DataFrame, dim_products: DataFrame, dim_date: DataFrame) -> DataFrame:
     """``monthly_profit`` of a star schema; a fact without a product has no category."""
@@ -121,7 +133,7 @@ def weekly_year_over_year(lines: DataFrame, products: DataFrame) -> DataFrame:
         with_product(lines.where(in_calendar("created_at")), products, "category")
         .withColumns({"iso_year": iso_year("created_at"), "iso_week_of_year": F.weekofyear("created_at")})
         .groupBy("category", "iso_year", "iso_week_of_year")
-        .agg(F.sum(cents("sale_price")).alias("revenue_cents"))
+        .agg(total_cents("sale_price").alias("revenue_cents"))
     )
     year_before = Window.partitionBy("category", "iso_week_of_year").orderBy("iso_year").rangeBetween(-1, -1)
     compared = weekly.withColumn("prior_cents", F.max("revenue_cents").over(year_before))
