@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.declarations.interchange import check_from_expectation, table_from_definition
@@ -68,9 +69,22 @@ class Table:
             raise SchemaMismatch(f"{self.name} lacks the declared columns {missing}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns, picked by name, in declared order and type."""
+        """Exactly the declared columns, picked by name, in declared order and type. An unfit value becomes null."""
         self.require_columns(rows)
-        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema))
+        return rows.selectExpr(*(f"{_cast(field)} AS `{field.name}`" for field in self.schema))
+
+    def pick(self, rows: DataFrame, *others: str) -> DataFrame:
+        """The declared columns and some ``others``, in the types that they have, which a gate can then check."""
+        self.require_columns(rows)
+        return rows.select(*self.columns, *others)
+
+    def count_unfit(self) -> Column:
+        """An aggregate: the values that ``conform`` would turn into null."""
+        return F.expr(" + ".join(f"count(`{field.name}`) - count({_cast(field)})" for field in self.schema))
+
+
+def _cast(field: T.StructField) -> str:
+    return f"TRY_CAST(`{field.name}` AS {field.dataType.simpleString()})"
 
 
 def _field(table: str, column: Mapping) -> T.StructField:

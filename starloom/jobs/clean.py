@@ -2,36 +2,89 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.declarations import BUNDLED, Declarations
 from starloom.jobs.extract import read_raw
-from starloom.operators.joins import union_all
 from starloom.plans import silver
-from starloom.session import run_together
+from starloom.session import run_together, scoped_settings
 from starloom.sources import parquet
 from starloom.sources.snapshot import Tables
 from starloom.sources.zones import DayZones
 
+log = logging.getLogger(__name__)
+
+# Spark would cut a branch that turns out empty from the running plan, and with it the counts taken there.
+_KEEP_EMPTY_BRANCHES = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
+
+
+class Written(NamedTuple):
+    """The rows of a silver table, the values too large for their declared type, and the rows that lost their key so."""
+
+    rows: int
+    unfit_values: int = 0
+    unfit_keys: int = 0
+
+
+class CleaningAccount(NamedTuple):
+    """Where a table's raw records went, and how many values became null for not fitting their silver type."""
+
+    rows_read: int
+    dropped_null: int
+    dropped_repeats: int
+    rows_kept: int
+    unfit_values: int
+
 
 def clean(
     spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED, count_units: bool = False
-) -> dict[str, int]:
-    """Replace the day's four silver tables and return their row counts. Nothing is written if an input is missing."""
-    return write_silver(spark, silver.tables(read_raw(spark, root, day, declared), count_units), root, day, declared)
+) -> dict[str, CleaningAccount]:
+    """Replace the day's four silver tables, and account for the records of all five raw ones on the way.
+
+    Nothing is written if an input is missing.
+    """
+    raw = read_raw(spark, root, day, declared)
+    seen, dated = {name: Observation() for name in raw}, Observation()
+    raw = {
+        name: rows.observe(seen[name], F.count("*").alias("read"), _incomplete(silver.REQUIRED_COLUMNS[name]))
+        for name, rows in raw.items()
+    }
+    orders = silver.known_orders(raw["orders"]).observe(dated, F.count("created_at").alias("rows"))
+    with scoped_settings(spark, _KEEP_EMPTY_BRANCHES):
+        written = write_silver(spark, silver.tables(raw, count_units, orders), root, day, declared)
+    written["orders"] = Written(dated.get["rows"])
+
+    def account(name: str) -> CleaningAccount:
+        read, kept = seen[name].get["read"], written[name]
+        nulls = seen[name].get["incomplete"] + kept.unfit_keys
+        return CleaningAccount(read, nulls, read - nulls - kept.rows, kept.rows, kept.unfit_values)
+
+    return {name: account(name) for name in raw}
 
 
 def write_silver(
     spark: SparkSession, tables: Tables, root: str, day: date, declared: Declarations = BUNDLED
-) -> dict[str, int]:
-    """Replace the day's silver tables with ``tables`` in their declared shape, and return their row counts."""
-    zones = DayZones(root, day)
-    return run_together(
-        spark, lambda name: parquet.write(declared.silver[name].conform(tables[name]), zones.clean(name)), tables
-    )
+) -> dict[str, Written]:
+    """Replace the day's silver tables with ``tables`` in their declared shape."""
+
+    def write(name: str) -> Written:
+        table, keys, narrowed, keyed = declared.silver[name], silver.KEYS[name], Observation(), Observation()
+        table.require_columns(tables[name])
+        rows = table.conform(tables[name].observe(narrowed, table.count_unfit().alias("unfit")))
+        rows = rows.observe(keyed, _incomplete(keys)).dropna(subset=keys)
+        count = parquet.write(rows, DayZones(root, day).clean(name))
+        if unfit := narrowed.get["unfit"]:
+            log.warning("%s: %d values of %s don't fit their declared type and became null", day, unfit, name)
+        return Written(count, unfit, keyed.get["incomplete"])
+
+    return run_together(spark, write, tables)
 
 
 def read_silver(spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED) -> Tables:
@@ -42,25 +95,5 @@ def read_silver(spark: SparkSession, root: str, day: date, declared: Declaration
     )
 
 
-def losses(spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED) -> DataFrame:
-    """Account, from the files, for every raw record of a cleaned day: kept, dropped for a null, or a repeat."""
-    raw = read_raw(spark, root, day, declared)
-    kept = {"orders": silver.order_dates(raw["orders"]), **read_silver(spark, root, day, declared)}
-
-    def counts(name: str) -> DataFrame:
-        incomplete = " OR ".join(f"{column} IS NULL" for column in silver.REQUIRED_COLUMNS[name])
-        before = raw[name].selectExpr("count(*) AS rows_read", f"count_if({incomplete}) AS dropped_null")
-        after = kept[name].selectExpr("count(*) AS rows_kept")
-        return union_all([before, after]).withColumn("table_name", F.lit(name))
-
-    rows_read, dropped_null, rows_kept = F.max("rows_read"), F.max("dropped_null"), F.max("rows_kept")
-    return (
-        union_all(map(counts, raw))
-        .groupBy("table_name")
-        .agg(
-            rows_read.alias("rows_read"),
-            dropped_null.alias("dropped_null"),
-            (rows_read - dropped_null - rows_kept).alias("dropped_repeats"),
-            rows_kept.alias("rows_kept"),
-        )
-    )
+def _incomplete(columns: tuple[str, ...]) -> Column:
+    return F.count_if(F.expr(" OR ".join(f"{column} IS NULL" for column in columns))).alias("incomplete")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.declarations import BUNDLED, Declarations
 from starloom.jobs.clean import read_silver
@@ -19,7 +19,7 @@ def model(
     spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED, stable_keys: bool = False
 ) -> dict[str, int]:
     """Replace the day's four gold tables and return their row counts. Nothing is written if an input is missing."""
-    return write_gold(spark, gold.tables(read_silver(spark, root, day, declared), stable_keys), root, day)
+    return write_gold(spark, gold.tables(read_silver(spark, root, day, declared), stable_keys, declared), root, day)
 
 
 def write_gold(spark: SparkSession, tables: Tables, root: str, day: date) -> dict[str, int]:
@@ -38,4 +38,14 @@ def write_calendar(
     spark: SparkSession, root: str, first: date = calendar.FIRST_DAY, last: date = calendar.LAST_DAY
 ) -> int:
     """Create or replace the calendar dimension beside the warehouse's tables, and return its number of days."""
-    return parquet.write(calendar.dim_date(spark, first, last), files.join(warehouse_folder(root), calendar.NAME))
+    return parquet.write(calendar.dim_date(spark, first, last), _calendar_path(root))
+
+
+def read_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The stored calendar, or the default one if none was ever stored."""
+    path = _calendar_path(root)
+    return parquet.read(spark, path) if files.exists(spark, path) else calendar.dim_date(spark)
+
+
+def _calendar_path(root: str) -> str:
+    return files.join(warehouse_folder(root), calendar.NAME)

@@ -6,12 +6,13 @@ warehouse keeps both versions. With ``stable_keys`` it hashes the id alone, and
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.declarations import BUNDLED
+from starloom.declarations import BUNDLED, Declarations, Table
 from starloom.functions.keys import hashed_key
 from starloom.functions.times import date_key
 from starloom.operators.joins import lookup
@@ -42,9 +43,9 @@ class Dimension:
         """The id and the key of each silver row."""
         return self.keyed(rows, stable_keys).select(self.id, self.key)
 
-    def build(self, rows: DataFrame, stable_keys: bool = False) -> DataFrame:
-        """The dimension table of the silver rows."""
-        return self.keyed(rows, stable_keys).select(*BUNDLED.gold[self.name].columns)
+    def build(self, rows: DataFrame, stable_keys: bool = False, declared: Declarations = BUNDLED) -> DataFrame:
+        """The dimension table of the silver rows. It may declare any of their columns."""
+        return declared.gold[self.name].pick(self.keyed(rows, stable_keys))
 
 
 # Changing one of these column lists, or its order, changes every key in the warehouse.
@@ -103,16 +104,24 @@ def product_keys(products: DataFrame, centers: DataFrame, stable_keys: bool = Fa
     return sourced.select(PRODUCTS.id, PRODUCTS.key, CENTERS.key, "cost")
 
 
-def tables(silver: Tables, stable_keys: bool = False) -> dict[str, DataFrame]:
-    """The four gold tables."""
-    dimensions = {each.name: each.build(silver[each.silver], stable_keys) for each in DIMENSIONS}
-    return {FACT: fact(silver["order_items"], FactKeys.of(silver, stable_keys)), **dimensions}
+def with_line_ids(declared: Declarations) -> Declarations:
+    """The declarations with ``product_id`` on the fact, which tells an order's lines apart whatever their keys."""
+    table = declared.gold[FACT]
+    if PRODUCTS.id in table.columns:
+        return declared
+    schema = T.StructType([*table.schema, declared.silver["order_items"].schema[PRODUCTS.id]])
+    return replace(declared, gold={**declared.gold, FACT: replace(table, schema=schema)})
 
 
-def fact(lines: DataFrame, keys: FactKeys, keep: tuple[str, ...] = ()) -> DataFrame:
+def tables(silver: Tables, stable_keys: bool = False, declared: Declarations = BUNDLED) -> dict[str, DataFrame]:
+    """The four gold tables, with their declared columns."""
+    dimensions = {each.name: each.build(silver[each.silver], stable_keys, declared) for each in DIMENSIONS}
+    return {FACT: fact(silver["order_items"], FactKeys.of(silver, stable_keys), declared.gold[FACT]), **dimensions}
+
+
+def fact(lines: DataFrame, keys: FactKeys, table: Table = BUNDLED.gold[FACT], keep: tuple[str, ...] = ()) -> DataFrame:
     """One fact per line; a key that can't be found is null. ``keep`` names further line columns to carry along."""
-    facts = fact_without_buyer(lookup(lines, keys.users, USERS.id), keys.products)
-    return facts.select(*BUNDLED.gold[FACT].columns, *keep)
+    return table.pick(fact_without_buyer(lookup(lines, keys.users, USERS.id), keys.products), *keep)
 
 
 def fact_without_buyer(lines: DataFrame, products: DataFrame) -> DataFrame:

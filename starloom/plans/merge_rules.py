@@ -6,6 +6,7 @@ from datetime import date
 
 from starloom.operators.merge import MergeRule
 from starloom.plans.gold import CENTERS, DIMENSIONS, FACT, FACT_DAY, PRODUCTS, USERS, Dimension
+from starloom.plans.silver import LINE_KEY
 
 # Facts dated before this day never match.
 GUARD_DAY = date(2015, 1, 1)
@@ -26,6 +27,11 @@ def idempotent_fact_rule() -> MergeRule:
     return MergeRule(FACT_KEYS, _KEYED, frozen=_FIRST_LOADED, replace_by=("order_id",))
 
 
+def line_fact_rule() -> MergeRule:
+    """For a fact that has ``product_id``: a line has one row, whatever becomes of its product, date or buyer."""
+    return MergeRule(LINE_KEY)
+
+
 def dimension_rule(dimension: Dimension) -> MergeRule:
     """A known key takes the source's values and a new one is inserted; no version is ever deleted."""
     return MergeRule((dimension.key,), f"{dimension.key} IS NOT NULL")

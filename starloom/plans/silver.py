@@ -26,12 +26,18 @@ REQUIRED_COLUMNS = {
     "users": ("id",),
     "distribution_centers": ("id",),
 }
+KEYS = {
+    "order_items": LINE_KEY,
+    "products": ("product_id",),
+    "users": ("user_id",),
+    "distribution_centers": ("distribution_center_id",),
+}
 
 
-def tables(source: Tables, count_units: bool = False) -> dict[str, DataFrame]:
-    """The four silver tables. Orders only lend their date to the lines."""
+def tables(source: Tables, count_units: bool = False, orders: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four silver tables. ``orders``, by default the source's ``known_orders``, only date the lines."""
     return {
-        "order_items": order_lines(source["order_items"], known_orders(source["orders"]), count_units),
+        "order_items": order_lines(source["order_items"], orders or known_orders(source["orders"]), count_units),
         "products": products(source["products"]),
         "users": users(source["users"]),
         "distribution_centers": centers(source["distribution_centers"]),
