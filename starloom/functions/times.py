@@ -24,11 +24,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
-def period_start(instant: Column | str, days: int) -> Column:
-    """The first UTC date of the period of ``days`` days that holds an instant."""
-    return F.date_from_unix_date((time_slot(instant, days * DAY) * days).cast("int"))
-
-
 def on_utc_days(instant: str, first: date, last: date) -> Column:
     """Whether an instant falls on the days ``first`` to ``last``, as a range that reaches the file scan."""
     start, end = (datetime.combine(day, time.min, UTC) for day in (first, last + DAY))

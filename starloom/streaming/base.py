@@ -1,4 +1,4 @@
-"""What the streaming jobs share: starting, appending exactly once, and telling new rows from copies."""
+"""What the streaming jobs share: starting, committing exactly once, and telling new rows from copies."""
 
 from __future__ import annotations
 
@@ -8,12 +8,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starloom.declarations import Table
 from starloom.functions.values import FLOATING
-from starloom.session import scoped_settings, small_frame
-from starloom.sources import files, parquet
+from starloom.session import scoped_settings
+from starloom.sources import files
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
@@ -48,6 +47,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def fold(self) -> None:
+        """Make ``result`` cheaper to read without changing it, if the job has a way. Meant to be run about daily."""
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or with an ``interval`` like ``"1 minute"`` keep running."""
         writer = (
@@ -80,21 +82,6 @@ class MergingJob(StreamJob):
                 self.merge(rows, {"batch": batch_id}, scratch)
 
 
-class BatchLog:
-    """A table that grows by one folder per batch. A repeated batch replaces its own folder."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._spark, self._folder, self._schema = spark, folder, schema
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self._schema.names).write.parquet(files.join(self._folder, f"batch={batch_id}"), mode="overwrite")
-
-    def read(self) -> DataFrame:
-        if not files.exists(self._spark, self._folder):
-            return small_frame(self._spark, [], self._schema)
-        return parquet.read(self._spark, self._folder, self._schema).select(*self._schema.names)
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, in the batch that first brings it.
 

@@ -5,33 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starloom.declarations import BUNDLED, Table
-from starloom.jobs import load
-from starloom.operators.merge import MergeRule
+from starloom.declarations import BUNDLED
+from starloom.operators.dedup import greatest_per_key
 from starloom.plans import gold, silver
 from starloom.plans.shop import Shop
 from starloom.session import run_together
-from starloom.sources.scratch import Scratch, stored
-from starloom.streaming.base import MergingJob
+from starloom.sources import files
+from starloom.sources.scratch import stored
+from starloom.streaming.base import StreamJob
+from starloom.streaming.logs import BatchLog
 
 # The product id tells lines of unknown products apart, and the user id is the last tie-break between two states.
 _IDS = ("product_id", "user_id")
 _FACT = BUNDLED.gold[gold.FACT]
-LIVE_FACT = Table(
-    "live_fact", T.StructType([*_FACT.schema, *(T.StructField(name, T.LongType()) for name in _IDS)]), gold.FACT_DAY
-)
-# A line's day follows from its order. As part of the key, it lets a batch read only the days it touches.
-_RULE = MergeRule((*silver.LINE_KEY, gold.FACT_DAY), newer=silver.LINE_PROGRESS)
+_STATES = T.StructType([*_FACT.schema, *(T.StructField(name, T.LongType()) for name in _IDS)])
 
 
-class LiveFact(MergingJob):
+class LiveFact(StreamJob):
     """One fact per order and product. A stored line is replaced only by a further state, never by a late older one.
 
-    Orders, products, users and centers come from ``shop`` and must stay the same for the life of the job's folder.
+    A batch stores the facts that it brings and touches no others, however late they are; the furthest state of a
+    line is picked when the table is read or folded. Orders, products, users and centers come from ``shop`` and must
+    stay the same for the life of the job's folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shop: Shop):
-        super().__init__(spark, folder, [LIVE_FACT])
+        super().__init__(spark, folder)
+        self._states = BatchLog(spark, files.join(folder, "facts"), _STATES)
         static = run_together(spark, stored, [shop.orders, shop.fact_keys.products, shop.fact_keys.users])
         self._orders, *keys = static.values()
         self._keys = gold.FactKeys(*keys)
@@ -39,10 +39,17 @@ class LiveFact(MergingJob):
     def transform(self, items: DataFrame) -> DataFrame:
         return items.select(*silver.LINE_KEY, *silver.LINE_PROGRESS)
 
-    def merge(self, rows: DataFrame, loads: dict[str, int], scratch: Scratch) -> None:
-        facts = scratch.store(gold.fact(silver.order_lines(rows, self._orders), self._keys, keep=_IDS))
-        load.merge(self.tables, {LIVE_FACT.name: facts}, {LIVE_FACT.name: _RULE}, loads)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._states.append(gold.fact(silver.order_lines(batch, self._orders), self._keys, keep=_IDS), batch_id)
+
+    def fold(self) -> None:
+        self._states.fold(_furthest)
 
     def result(self) -> DataFrame:
         measures = (name for name in _FACT.columns if name not in silver.LINE_KEY)
-        return self.tables.current()[LIVE_FACT.name].read().select(*silver.LINE_KEY, *measures)
+        return _furthest(self._states.read()).select(*silver.LINE_KEY, *measures)
+
+
+def _furthest(states: DataFrame) -> DataFrame:
+    derived = (name for name in states.columns if name not in (*silver.LINE_KEY, *silver.LINE_PROGRESS))
+    return greatest_per_key(states, silver.LINE_KEY, [*silver.LINE_PROGRESS, *derived])

@@ -10,7 +10,8 @@ from starloom.operators.joins import lookup, union_all
 from starloom.session import small_frame
 from starloom.sources import files, landed
 from starloom.sources.scratch import Scratch
-from starloom.streaming.base import BatchLog, StreamJob, first_arrivals
+from starloom.streaming.base import StreamJob, first_arrivals
+from starloom.streaming.logs import BatchLog
 
 ITEMS = BUNDLED.source["order_items"]
 LOADED = "loaded"

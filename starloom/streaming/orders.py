@@ -1,8 +1,9 @@
 """Jobs that relate rows across time: items to their order headers, and a user's orders to each other.
 
 Spark's stream joins and session windows keep all state of a key in one task, which a reseller or a bulk order
-would overwhelm. Here the stored tables are the state. They are partitioned into periods of ``period_days`` days, so
-that a batch leaves distant periods alone. That number must stay the same for the life of a folder.
+would overwhelm. Here the stored tables are the state. They are cut into periods of ``period_days`` days, a number
+that must stay the same for the life of a folder. A batch reads only the periods that its rows can reach, and appends
+only what it changes.
 """
 
 from __future__ import annotations
@@ -12,109 +13,114 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.declarations import Table
-from starloom.functions.times import micros, period_start, time_slot
-from starloom.operators.changes import deletes, inserts
+from starloom.functions.times import DAY, micros, time_slot
 from starloom.operators.joins import lookup, union_all
-from starloom.operators.merge import MergeRule
 from starloom.operators.timeline import chain_spans, latest_mark, slot_spans
+from starloom.sources import files
 from starloom.sources.scratch import Scratch
-from starloom.sources.stored_table import Draft, StoredTable, distinct_days
-from starloom.streaming.base import MergingJob
+from starloom.streaming.base import StreamJob
+from starloom.streaming.logs import PeriodLog
 
+_ITEM = ["id", "order_id", "item_created_at"]
+_BURST = ["user_id", "first_at", "last_at", "order_count"]
 
-def _by_period(name: str, **types: str) -> Table:
-    return Table.of(name, {**types, "period": "date"}, partition="period")
 
+class _PeriodJob(StreamJob):
+    def __init__(self, spark: SparkSession, folder: str, period_days: int):
+        super().__init__(spark, folder)
+        self._period = period_days * DAY
 
-HEADERS = _by_period("headers", order_id="bigint", order_created_at="timestamp")
-MATCHES = _by_period(
-    "matches", id="bigint", order_id="bigint", item_created_at="timestamp", order_created_at="timestamp"
-)
-PLACED = _by_period("placed", user_id="bigint", order_id="bigint", created_at="timestamp")
-BURSTS = _by_period("bursts", user_id="bigint", first_at="timestamp", last_at="timestamp", order_count="bigint")
+    def _log(self, name: str, columns: str) -> PeriodLog:
+        return PeriodLog(self.spark, files.join(self.folder, name), columns)
 
+    def _dated(self, rows: DataFrame, at: str) -> DataFrame:
+        return rows.withColumn("period", time_slot(at, self._period))
 
-class ItemsMeetOrders(MergingJob):
+    def _spanned(self, rows: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
+        """Each row once for every ``period`` that its span touches."""
+        return rows.withColumn("period", F.explode(F.sequence(*(time_slot(at, self._period) for at in (start, end)))))
+
+    def _periods(self, rows: DataFrame, start: Column | str, end: Column | str) -> list[int]:
+        """The periods that the rows' spans touch. The calendar bounds their number."""
+        return [row[0] for row in self._spanned(rows, start, end).select("period").distinct().collect()]
+
+
+class ItemsMeetOrders(_PeriodJob):
     """Give each item the latest header of its order that was created at most ``patience`` before it.
 
-    Either may arrive first. An item stays in the table, unmatched, until such a header comes.
+    Either may arrive first. An item is stored unmatched, and again whenever a better header comes.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=1), period_days: int = 7
     ):
-        super().__init__(spark, folder, [HEADERS, MATCHES])
-        self._patience, self._period_days = patience, period_days
+        super().__init__(spark, folder, period_days)
+        self._patience = patience
+        header = "order_id bigint, order_created_at timestamp"
+        self._headers = self._log("headers", header)
+        self._matches = self._log("matches", f"id bigint, item_created_at timestamp, {header}")
 
     def transform(self, items: DataFrame, orders: DataFrame) -> DataFrame:
         units = items.selectExpr("id", "order_id", "created_at AS item_created_at").dropna()
         headers = orders.selectExpr("order_id", "created_at AS order_created_at").dropna()
         return union_all([units, headers])
 
-    def merge(self, rows: DataFrame, loads: dict[str, int], scratch: Scratch) -> None:
-        item = ["id", "order_id", "item_created_at"]
-        headers = rows.where("id IS NULL").select("order_id", "order_created_at").distinct()
-        at = F.coalesce("item_created_at", "order_created_at")
-        near = _periods(rows, _shifted(at, -self._patience), _shifted(at, self._patience), self._period_days)
-
-        def draft_matches(matches: StoredTable) -> Draft:
-            reopened = _sharing(matches.scan(near), headers, "order_id")
-            items = scratch.store(rows.where("id IS NOT NULL").select(item).union(reopened.select(item)).distinct())
-            known = self.tables.version(matches.version)[HEADERS.name].scan(near).drop("period")
-            marks = headers.unionByName(_sharing(known, items, "order_id"))
-            matched = latest_mark(items, marks, "order_id", "item_created_at", "order_created_at", self._patience)
-            source = scratch.store(matched.withColumn("period", period_start("item_created_at", self._period_days)))
-            return matches.merge(source, MergeRule((*item, "period"), newer=("order_created_at",)))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(self.spark) as scratch:
+            rows, at = scratch.store(batch), F.coalesce("item_created_at", "order_created_at")
+            near = self._periods(rows, _shifted(at, -self._patience), _shifted(at, self._patience))
+            headers = rows.where("id IS NULL").select("order_id", "order_created_at").distinct()
 
-        def draft_headers(table: StoredTable) -> Draft:
-            return table.append(headers.withColumn("period", period_start("order_created_at", self._period_days)))
+            reopened = _sharing(self._matches.read(near, batch_id), headers, "order_id")
+            items = union_all([rows.where("id IS NOT NULL"), reopened]).groupBy(_ITEM)
+            items = scratch.store(items.agg(F.max("order_created_at").alias("had"), F.count("period").alias("stored")))
+            marks = union_all([headers, _sharing(self._headers.read(near, batch_id), items, "order_id")])
+            matched = latest_mark(items, marks, "order_id", "item_created_at", "order_created_at", self._patience)
+            news = matched.where("stored = 0 OR NOT greatest(had, order_created_at) <=> had")
 
-        self.tables.commit({MATCHES.name: draft_matches, HEADERS.name: draft_headers}, loads)
+            self._headers.append(self._dated(headers, "order_created_at"), batch_id)
+            self._matches.append(self._dated(news, "item_created_at"), batch_id)
 
     def result(self) -> DataFrame:
-        matches = self.tables.current()[MATCHES.name].read().drop("period")
+        matches = self._matches.read().groupBy(_ITEM).agg(F.max("order_created_at").alias("order_created_at"))
         return matches.withColumn("matched", F.isnotnull("order_created_at"))
 
 
-class OrderBursts(MergingJob):
-    """Group each user's orders that follow each other within ``gap``. A late order can join two stored bursts."""
+class OrderBursts(_PeriodJob):
+    """Group each user's orders that follow each other within ``gap``. A late order can join two stored bursts.
+
+    A burst is stored in every period it touches with the sign 1, and again with -1 once a larger one absorbs it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30), period_days: int = 7):
-        super().__init__(spark, folder, [PLACED, BURSTS])
-        self._gap, self._period_days = gap, period_days
+        super().__init__(spark, folder, period_days)
+        self._gap = gap
+        self._placed = self._log("placed", "user_id bigint, order_id bigint, created_at timestamp")
+        burst = "user_id bigint, first_at timestamp, last_at timestamp, order_count bigint"
+        self._bursts = self._log("bursts", f"{burst}, sign int")
 
     def transform(self, orders: DataFrame) -> DataFrame:
         return orders.select("user_id", "order_id", "created_at").dropna()
 
-    def merge(self, rows: DataFrame, loads: dict[str, int], scratch: Scratch) -> None:
-        def draft_bursts(bursts: StoredTable) -> Draft:
-            # A burst lies in the period of its end, so none before the batch's reach can grow.
-            reach = period_start(_shifted(F.min("created_at"), -self._gap), self._period_days)
-            within_reach = F.unix_date("period") >= F.lit(rows.agg(F.unix_date(reach)).first()[0])
-            known = _sharing(bursts.scan().where(within_reach), rows, "user_id")
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(self.spark) as scratch:
+            rows, at = scratch.store(batch), F.col("created_at")
+            near = self._periods(rows, _shifted(at, -self._gap), _shifted(at, self._gap))
+            known = scratch.store(_standing(_sharing(self._bursts.read(near, batch_id), rows, "user_id")))
             spans = union_all([known, slot_spans(rows, "user_id", "created_at", self._gap)])
             chains = chain_spans(spans, "user_id", self._gap, F.expr("bool_or(order_count IS NULL) AS has_grown"))
             grown = scratch.store(chains.where("has_grown").drop("has_grown"))
 
-            periods = _periods(grown, F.col("first_at"), F.col("last_at"), self._period_days)
-            placed = self.tables.version(bursts.version)[PLACED.name].scan(periods).drop("period").unionByName(rows)
-            recounted = (
-                self._within(placed, "created_at", grown, "inner")
-                .groupBy("user_id", "first_at", "last_at")
-                .agg(F.count_distinct("order_id").alias("order_count"))
-                .withColumn("period", period_start("last_at", self._period_days))
-            )
-            absorbed = self._within(known, "first_at", grown, "left_semi").select(*BURSTS.columns)
-            return bursts.apply(union_all([deletes(absorbed), inserts(recounted)]), ("user_id", "first_at"))
-
-        def draft_placed(table: StoredTable) -> Draft:
-            return table.append(rows.distinct().withColumn("period", period_start("created_at", self._period_days)))
+            placed = union_all([rows, self._placed.read(self._periods(grown, "first_at", "last_at"), batch_id)])
+            recounted = self._within(placed, "created_at", grown, "inner").groupBy("user_id", "first_at", "last_at")
+            recounted = recounted.agg(F.count_distinct("order_id").alias("order_count"), F.lit(1).alias("sign"))
+            absorbed = self._within(known, "first_at", grown, "left_semi").select(*_BURST, F.lit(-1).alias("sign"))
 
-        self.tables.commit({BURSTS.name: draft_bursts, PLACED.name: draft_placed}, loads)
+            self._placed.append(self._dated(rows.distinct(), "created_at"), batch_id)
+            self._bursts.append(self._spanned(recounted.unionByName(absorbed), "first_at", "last_at"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.tables.current()[BURSTS.name].read().drop("period")
+        return _standing(self._bursts.read())
 
     def _within(self, rows: DataFrame, at: str, bursts: DataFrame, how: str) -> DataFrame:
         """Join rows to the burst that holds their instant. A slot as wide as the gap meets at most one burst."""
@@ -123,16 +129,13 @@ class OrderBursts(MergingJob):
         return lookup(slotted, bursts.withColumn("slot", slots), ["user_id", "slot"], how)
 
 
+def _standing(bursts: DataFrame) -> DataFrame:
+    return bursts.groupBy(_BURST).agg(F.sum("sign").alias("sign")).where("sign > 0").drop("sign")
+
+
 def _sharing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
 
 def _shifted(instant: Column, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
-
-
-def _periods(rows: DataFrame, start: Column, end: Column, days: int) -> list[str]:
-    """The names of all periods that the rows' spans from ``start`` to ``end`` touch."""
-    bounds = (F.unix_date(period_start(instant, days)) for instant in (start, end))
-    numbers = rows.select(F.explode(F.sequence(*bounds, F.lit(days))).alias("period"))
-    return distinct_days(numbers.select(F.date_from_unix_date("period").alias("period")), "period")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -41,6 +42,28 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
+    """After the block, the list holds each step of its queries with the rows that it produced or shuffled."""
+    store, steps = spark._jsparkSession.sharedState().statusStore(), []
+
+    def listed(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def newest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    first = newest() + 1
+    yield steps
+    for execution in (number for number in range(first, newest() + 1) if store.execution(number).isDefined()):
+        entries = store.executionMetrics(execution).mkString("\0").split("\0")
+        values = dict(entry.split(" -> ", 1) for entry in entries if entry)
+        for node in listed(store.planGraph(execution).allNodes()):
+            for metric in re.findall(r"(?:number of output rows|shuffle records written),(\d+)", str(node.metrics())):
+                steps.append((node.name().strip(), int(values.get(metric, "0").replace(",", ""))))
+
+
 def table_of(spark: SparkSession, table: Table, *rows: dict) -> DataFrame:
     """Rows of a declared table; columns that a row doesn't name are null."""
     assert all(row.keys() <= set(table.columns) for row in rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -23,7 +23,7 @@ from starloom.streaming.replay import read_feed
 from starloom.streaming.totals import CategorySales, UserQuality
 from tests.odd_shop import write_rows
 from tests.small_shop import DAY, ROWS
-from tests.support import at, rows_of, source_of
+from tests.support import at, measured, rows_of, source_of
 
 SCHEMAS = {name: table.schema for name, table in BUNDLED.source.items()} | {"records": landed.RECORDS}
 
@@ -78,6 +78,29 @@ def test_a_late_older_state_does_not_overwrite_a_fact(spark, root, shop):
     stored = deliver(job, crash=True, order_items=[first | {"status": "Waiting"}, second | shipped])
     assert rows_of(stored, "order_id", "status", "cost") == [(1, "Shipped", 12.0), (2, "Shipped", None)]
 
+    job.fold()
+    assert rows_of(job.result()) == rows_of(stored) and len(job.result().inputFiles()) == 1
+    stored = deliver(job, order_items=[first | {"status": "Waiting"}, second | {"returned_at": at("2025-07-09")}])
+    assert rows_of(stored, "status", "returned_at") == [(None, 20250709), ("Shipped", None)]
+
+
+@pytest.mark.parametrize("kind", [LiveFact, ItemsMeetOrders, OrderBursts])
+def test_one_late_row_costs_its_own_period_however_much_is_stored(spark, root, kind):
+    times = [at("2025-01-04") + timedelta(weeks=n % 20, hours=n // 20) for n in range(1000)]
+    rows = [{"id": n, "order_id": n, "product_id": 1, "user_id": 5, "created_at": time} for n, time in enumerate(times)]
+    static = [Shop(source_of(spark, orders=[{"order_id": n} for n in range(1000)]))] if kind is LiveFact else []
+    job = kind(spark, root, *static)
+    feeds = {LiveFact: ["order_items"], ItemsMeetOrders: ["order_items", "orders"], OrderBursts: ["orders"]}[kind]
+    before = rows_of(deliver(job, **dict.fromkeys(feeds, rows)))
+
+    late = rows[0] | {"created_at": times[0] + timedelta(minutes=1), "status": "Shipped"}
+    with measured(spark) as steps:
+        result = deliver(job, **dict.fromkeys(feeds, [late]))
+    assert len(before) == 1000 and len(set(rows_of(result)) - set(before)) == 1
+    assert max(count for step, count in steps if "Insert" in step) <= 50
+    # The live fact reads none of its own rows, only the thousand orders that date its lines.
+    assert sum(count for step, count in steps if step.startswith("Scan")) <= (1010 if kind is LiveFact else 250)
+
 
 def test_a_unit_counts_once_in_the_running_totals(spark, root, shop):
     job = CategorySales(spark, root, shop.products)
