@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +11,22 @@ from starloom.declarations import BUNDLED, Declarations
 from starloom.plans import extracts
 from starloom.quality.gate import Verdict, run_suites
 from starloom.session import run_together
-from starloom.sources import csv
+from starloom.sources import csv, files
 from starloom.sources.snapshot import Tables
 from starloom.sources.zones import DayZones
 
 
+class Scope(NamedTuple):
+    """What a day's extract left out: other days' orders, and rows of the ``filtered`` tables."""
+
+    incremental: bool = False
+    filtered: tuple[str, ...] = ()
+
+    @property
+    def is_whole(self) -> bool:
+        return not (self.incremental or self.filtered)
+
+
 def check_sources(spark: SparkSession, source: Tables, declared: Declarations = BUNDLED) -> Verdict:
     """Run the suites of the source tables. The bundled ones compare column names and read no rows."""
     return run_suites(spark, source, declared.suites)
@@ -27,9 +39,20 @@ def extract(
     day: date,
     declared: Declarations = BUNDLED,
     incremental: bool = False,
+    where: extracts.Conditions | None = None,
 ) -> None:
-    """Write the five tables as CSV. Only items of extracted orders go out; if ``incremental``, those of ``day``."""
-    write_raw(spark, extracts.tables(source, day if incremental else None), root, day, declared)
+    """Write the five tables as CSV, each without the rows that fail its condition in ``where``.
+
+    If ``incremental``, only the orders of ``day`` go out. Items go out only with their order.
+    """
+    write_raw(spark, extracts.tables(source, day if incremental else None, where), root, day, declared)
+    files.create_record(spark, _scope_path(root, day), Scope(incremental, tuple(where or ()))._asdict())
+
+
+def scope(spark: SparkSession, root: str, day: date) -> Scope:
+    """The scope of a day's raw files. Files that others have landed count as a whole snapshot."""
+    record = files.read_record(spark, _scope_path(root, day))
+    return Scope(record["incremental"], tuple(record["filtered"])) if record else Scope()
 
 
 def write_raw(spark: SparkSession, tables: Tables, root: str, day: date, declared: Declarations = BUNDLED) -> None:
@@ -44,3 +67,8 @@ def read_raw(spark: SparkSession, root: str, day: date, declared: Declarations =
     """The day's raw tables with their declared types. A missing file or a wrong header is an error."""
     zones = DayZones(root, day)
     return run_together(spark, lambda name: csv.read(spark, zones.raw(name), declared.source[name]), declared.source)
+
+
+def _scope_path(root: str, day: date) -> str:
+    """Inside a table's folder, so that it goes when the day is extracted again."""
+    return files.join(DayZones(root, day).raw("orders"), "_scope")

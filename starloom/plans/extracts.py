@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starloom.functions.times import on_utc_days
 from starloom.operators.joins import lookup
 from starloom.sources.snapshot import Tables
 
+Conditions = Mapping[str, Column | str]
 
-def tables(source: Tables, only_day: date | None = None) -> dict[str, DataFrame]:
-    """All source tables, with the orders of ``only_day`` or of all time, and the items of those orders."""
+
+def tables(source: Tables, only_day: date | None = None, where: Conditions | None = None) -> dict[str, DataFrame]:
+    """All source tables, with the orders of ``only_day`` or of all time, and the items of the extracted orders.
+
+    ``where`` gives tables a condition of their own, as a column or as SQL. A row must make it true.
+    """
+    if unknown := sorted((where or {}).keys() - source.keys()):
+        raise ValueError(f"there are conditions for {unknown}, but the tables are {list(source)}")
+    source = {**source, **{name: source[name].where(condition) for name, condition in (where or {}).items()}}
     return {**source, **sales(source, only_day)}
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.declarations import BUNDLED
 from starloom.jobs import extract
+from starloom.operators.joins import union_all
 from starloom.plans import extracts
 from starloom.quality import source_audits
 from starloom.queries import dataset
@@ -15,6 +17,14 @@ from starloom.queries.dataset import LATEST_DAY
 from starloom.sources import csv, landed
 from starloom.sources.zones import DayZones
 
+# This year's standing orders, the items that were kept, the women's range and the adult users.
+CURRENT_BUSINESS = {
+    "orders": "created_at >= TIMESTAMP '2025-01-01 00:00:00Z' AND status != 'Cancelled'",
+    "order_items": "returned_at IS NULL",
+    "products": "department = 'Women'",
+    "users": "age >= 18",
+}
+
 
 def source_column_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source table has exactly the columns that its suite declares."""
@@ -36,6 +46,19 @@ def extract_one_day(spark: SparkSession, data_dir: str, day: date = LATEST_DAY)
     return sales["order_items"]
 
 
+def extract_with_row_filters(
+    spark: SparkSession, data_dir: str, where: extracts.Conditions = CURRENT_BUSINESS
+) -> DataFrame:
+    """Extract the rows that meet their table's condition; the records of the written files per table and id."""
+    root = dataset.new_root(spark)
+    extract.extract(spark, dataset.shop(spark, data_dir).source, root, LATEST_DAY, where=where)
+    ids = union_all(
+        rows.select(F.lit(name).alias("table_name"), F.col(source_audits.ID_COLUMNS[name]).alias("key_value"))
+        for name, rows in extract.read_raw(spark, root, LATEST_DAY).items()
+    )
+    return ids.groupBy(ids.columns).agg(F.count("*").alias("row_count"))
+
+
 def csv_round_trip_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users after being written to the raw zone and read back."""
     path = DayZones(dataset.new_root(spark), LATEST_DAY).raw("users")
