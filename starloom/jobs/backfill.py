@@ -26,7 +26,7 @@ def missed_days(warehouse: Warehouse, first: date, last: date) -> list[date]:
     """The days from ``first`` to ``last`` that neither a daily run nor a backfill has loaded."""
     version = warehouse.current()
     days = (first + offset * DAY for offset in range((last - first).days + 1))
-    return [day for day in days if not version.holds(load.day_load(day))]
+    return [day for day in days if not version.holds(load.day_load(day), load.FIRST_LOAD)]
 
 
 def backfill(
@@ -36,33 +36,38 @@ def backfill(
     last: date,
     days_per_commit: int = 15,
     max_days: int | None = None,
-    guard_day: date = merge_rules.GUARD_DAY,
+    rule: MergeRule = merge_rules.guarded_fact_rule(),
+    stable_keys: bool = False,
+    count_units: bool = False,
 ) -> list[date]:
     """Load the orders of the missed days, or of the first ``max_days`` of them, and return those days.
 
     The result is that of extracting and merging one day after the other. But the source is read once, and one
     commit carries several days and records them, so a backfill that stops is resumed by calling it again.
-    Dimensions that the warehouse has are brought up to date with the first commit.
+    Dimensions that the warehouse has are brought up to date with the first commit. The fact's ``rule`` and
+    the last two choices should be those of the daily runs.
     """
     days = missed_days(warehouse, first, last)[:max_days]
     if not days:
         return []
-    shop, rule = Shop(source), merge_rules.guarded_fact_rule(guard_day)
+    shop = Shop(source)
     with Scratch(warehouse.spark) as scratch:
-        facts = scratch.store(_facts_by_day(shop, days))
+        keys = gold.FactKeys.of({each.silver: shop.entities(each) for each in gold.DIMENSIONS}, stable_keys)
+        facts = scratch.store(gold.fact(_lines_by_day(shop, days, count_units), keys, warehouse.tables[gold.FACT]))
         kept = (each for each in gold.DIMENSIONS if each.name in warehouse.tables)
-        dimensions = {each.name: scratch.store(shop.dimension(each)) for each in kept}
+        dimensions = {each.name: scratch.store(each.keyed(shop.entities(each), stable_keys)) for each in kept}
         for start in range(0, len(days), days_per_commit):
             batch = days[start : start + days_per_commit]
             folded = scratch.store(_fold_days(facts.where(F.col(gold.FACT_DAY).between(batch[0], batch[-1])), rule))
             sources = {gold.FACT: folded, **(dimensions if start == 0 else {})}
-            load.merge(warehouse, sources, merge_rules.star_rules(rule), {load.day_load(day): 0 for day in batch})
+            loads = {load.day_load(day): load.FIRST_LOAD for day in batch}
+            load.merge(warehouse, sources, merge_rules.star_rules(rule), loads)
             log.info("loaded %d days from %s to %s", len(batch), batch[0], batch[-1])
     return days
 
 
-def _facts_by_day(shop: Shop, days: Sequence[date]) -> DataFrame:
-    """The facts of each day's extract. An order with copies on several days has its lines on each of them."""
+def _lines_by_day(shop: Shop, days: Sequence[date], count_units: bool) -> DataFrame:
+    """The lines of each day's extract. An order with copies on several days has its lines on each of them."""
     order_days = (
         shop.source["orders"]
         .where(on_utc_days("created_at", days[0], days[-1]))
@@ -70,8 +75,7 @@ def _facts_by_day(shop: Shop, days: Sequence[date]) -> DataFrame:
         .where(F.col("created_at").isin(list(days)))
         .distinct()
     )
-    lines = silver.order_lines(extracts.items_of(shop.source["order_items"], order_days), order_days)
-    return gold.fact(lines, shop.fact_keys)
+    return silver.order_lines(extracts.items_of(shop.source["order_items"], order_days), order_days, count_units)
 
 
 def _fold_days(facts: DataFrame, rule: MergeRule) -> DataFrame:

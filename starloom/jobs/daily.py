@@ -1,16 +1,16 @@
 """The daily run: check sources, extract, clean, model, validate, stage, merge, publish and tidy up.
 
 A run that stops midway is restarted with the same arguments and goes on after its last finished stage. Runs for
-different dates may overlap; one date is run by one process at a time.
+different dates may overlap, but snapshots are merged in date order only; one date is run by one process at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
-from datetime import date
-from enum import StrEnum
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -18,11 +18,12 @@ from pyspark.sql import SparkSession
 from starloom.declarations import BUNDLED, Declarations
 from starloom.jobs import clean, extract, load, model, validate
 from starloom.jobs.journal import Journal
+from starloom.jobs.validate import OnFailure
 from starloom.operators.merge import MergeRule
-from starloom.plans import merge_rules
+from starloom.plans import gold, merge_rules
 from starloom.quality.gate import Verdict
 from starloom.session import run_together
-from starloom.sources import files
+from starloom.sources import files, zones
 from starloom.sources.snapshot import Tables
 from starloom.sources.staging import Staging
 from starloom.sources.stored_table import Draft, StoredTable
@@ -30,18 +31,12 @@ from starloom.sources.zones import DayZones
 
 log = logging.getLogger(__name__)
 
-
-class OnFailure(StrEnum):
-    """What a run does when a gold check fails. A failed source check always stops it."""
-
-    STOP = "stop"
-    LOG = "log"
-    QUARANTINE = "quarantine"
+POLL_SECONDS = 1.0
 
 
 @dataclass(frozen=True)
 class RunOptions:
-    """The choices that shape a run. Keep ``stable_keys`` the same for the life of a warehouse.
+    """The choices that shape a run. Keep ``stable_keys`` and ``by_line`` the same for the life of a warehouse.
 
     Attributes:
         on_failure: Stop before staging, load anyway, or load all but the failing rows.
@@ -49,7 +44,9 @@ class RunOptions:
         count_units: Give lines their real number of units instead of 1.
         stable_keys: Hash only ids into keys, so that a dimension has one row per id.
         idempotent: Merge facts so that loading them again adds nothing.
-        guard_day: Unless ``idempotent``, facts from before this day never match.
+        guard_day: In the standard merge, facts from before this day never match.
+        by_line: Store the product id on the fact and match on it, so that a line is never stored twice, not even
+            if its product changes, is listed late or is removed. This is idempotent too.
     """
 
     on_failure: OnFailure = OnFailure.STOP
@@ -58,13 +55,20 @@ class RunOptions:
     stable_keys: bool = False
     idempotent: bool = False
     guard_day: date = merge_rules.GUARD_DAY
+    by_line: bool = False
 
     @property
     def rules(self) -> dict[str, MergeRule]:
         """How each gold table is merged."""
+        if self.by_line:
+            return merge_rules.star_rules(merge_rules.line_fact_rule())
         guarded = merge_rules.guarded_fact_rule(self.guard_day)
         return merge_rules.star_rules(merge_rules.idempotent_fact_rule() if self.idempotent else guarded)
 
+    def declarations(self, declared: Declarations) -> Declarations:
+        """``declared``, with the columns that these choices need."""
+        return gold.with_line_ids(declared) if self.by_line else declared
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -94,16 +98,17 @@ def run_day(
     options: RunOptions | None = None,
     until: str | None = None,
     start_over: bool = False,
+    wait: timedelta = timedelta(),
 ) -> RunReport:
     """Run or resume the job for one date, up to and including the stage ``until``.
 
     A failed gate ends the run and shows in the report; the next call starts afresh, as the source may have been
-    mended. A date that is loaded isn't loaded again unless ``start_over`` is set.
+    mended. A date that is loaded, by whatever job, isn't loaded again unless ``start_over`` is set. A snapshot older
+    than the newest loaded day raises ``StaleSnapshot``. So that runs of earlier dates don't end like that, this one
+    holds its merges back for up to ``wait`` while any of them is under way.
     """
-    journal = Journal.latest(spark, DayZones(root, day).runs())
-    if journal.finished("stopped") or (start_over and journal.finished("start")):
-        journal = journal.next_attempt()
-    return _Run(spark, source, root, day, declared, options or RunOptions(), journal).advance(until)
+    options = options or RunOptions()
+    return _Run(spark, source, root, day, options.declarations(declared), options, start_over, wait).advance(until)
 
 
 @dataclass
@@ -114,18 +119,37 @@ class _Run:
     day: date
     declared: Declarations
     options: RunOptions
-    journal: Journal
+    start_over: bool
+    wait: timedelta
 
     def __post_init__(self) -> None:
-        settings = {name: str(value) for name, value in asdict(self.options).items()}
-        if not self.journal.finished("start"):
-            self.journal.record("start", {"run_id": files.unique_name(), "options": settings})
+        self.warehouse = load.open_warehouse(self.spark, self.root, self.declared)
+        self.journal = self._attempt()
         start = self.journal.result("start")
-        if start["options"] != settings:
-            raise ValueError(f"the run for {self.day} began with {start['options']}; use these or start over")
+        self.sequence = start.get("sequence", load.FIRST_LOAD)
         self.staging = Staging(self.spark, self.root, self.declared.gold, start["run_id"])
-        self.warehouse = load.open_warehouse(self.spark, self.root, self.declared)
         self.executed: list[str] = []
+        self._admit = partial(load.refuse_stale, self.day, self.options.incremental)
+
+    def _attempt(self) -> Journal:
+        """The attempt that these arguments resume, or a new one. That takes over the staging of the one before."""
+        journal = Journal.latest(self.spark, DayZones(self.root, self.day).runs())
+        settings = {name: str(value) for name, value in asdict(self.options).items()}
+        run_id = files.unique_name()
+        if start := journal.result("start"):
+            same = start["options"].items() <= settings.items()
+            retried = same and start.get("start_over") and not journal.finished("drop_staging")
+            if not journal.finished("stopped") and (retried or not self.start_over):
+                if not same:
+                    raise ValueError(f"the run for {self.day} began with {start['options']}; use these or start over")
+                return journal
+            journal, run_id = journal.next_attempt(), start["run_id"]
+
+        loaded = self.warehouse.current().loads.get(load.day_load(self.day))
+        sequence = loaded + 1 if self.start_over and loaded is not None else load.FIRST_LOAD
+        start = {"run_id": run_id, "options": settings, "start_over": self.start_over, "sequence": sequence}
+        journal.record("start", start)
+        return journal
 
     def advance(self, until: str | None) -> RunReport:
         steps = self._steps()
@@ -134,14 +158,26 @@ class _Run:
             raise ValueError(f"unknown stage {until!r}; this run has {stages}")
         wanted = stages[: stages.index(until) + 1] if until else stages
 
-        for step in steps:
-            due = [stage for stage in step if stage in wanted and not self.journal.finished(stage)]
-            run_together(self.spark, partial(self._execute, step), due)
-            if self._gate_closed(step):
-                self.journal.record("stopped")
-                break
+        try:
+            if self.warehouse.current().holds(load.day_load(self.day), self.sequence):
+                wanted = wanted[stages.index("publish") :]
+            else:
+                self._admit(self.warehouse.current())
+            for step in steps:
+                due = [stage for stage in step if stage in wanted and not self.journal.finished(stage)]
+                run_together(self.spark, partial(self._execute, step), due)
+                if self._gate_closed(step):
+                    self._stop()
+                    break
+        except load.StaleSnapshot:
+            self._stop()
+            raise
         return self._report()
 
+    def _stop(self) -> None:
+        self.staging.drop()
+        self.journal.record("stopped")
+
     def _steps(self) -> list[dict[str, Callable[[], dict | None]]]:
         """The stages in order. Those of one step run side by side."""
         options, place = self.options, (self.spark, self.root, self.day)
@@ -175,13 +211,23 @@ class _Run:
         return stored.merge(self.staging.read(stored.table.name), self.options.rules[stored.table.name])
 
     def _prepare(self, name: str) -> dict:
+        deadline = time.monotonic() + self.wait.total_seconds()
+        while time.monotonic() < deadline and self._earlier_run_under_way():
+            time.sleep(POLL_SECONDS)
         return asdict(self._draft(self.warehouse.current()[name]))
 
+    def _earlier_run_under_way(self) -> bool:
+        version, days = self.warehouse.current(), zones.days(self.spark, self.root, "runs")
+        unloaded = (day for day in days if day < self.day and not version.holds(load.day_load(day), load.FIRST_LOAD))
+        journals = (Journal.latest(self.spark, DayZones(self.root, day).runs()) for day in unloaded)
+        return not all(journal.finished("stopped") for journal in journals)
+
     def _publish(self) -> dict:
         """The warehouse itself records the load, so a stop right after publishing cannot lead to a second merge."""
-        prepared = {name: Draft.from_json(self.journal.result(f"merge_{name}")) for name in self.declared.gold}
-        loads = {load.day_load(self.day): self.journal.attempt}
-        commit = self.warehouse.commit(dict.fromkeys(prepared, self._draft), loads, prepared)
+        drafts = {name: self.journal.result(f"merge_{name}") for name in self.declared.gold}
+        prepared = {name: Draft.from_json(draft) for name, draft in drafts.items() if draft}
+        loads = {load.day_load(self.day): self.sequence}
+        commit = self.warehouse.commit(dict.fromkeys(drafts, self._draft), loads, prepared, self._admit)
         for name, draft in commit.drafts.items():
             log.info("%s: %s %s", self.day, name, draft.total)
         return {"version": commit.version.number}
@@ -207,6 +253,4 @@ class _Run:
 
 
 def _logged(verdict: Verdict) -> dict:
-    for failure in verdict.failures:
-        log.warning("check failed: %s", failure)
-    return {"outcomes": verdict.outcomes}
+    return {"outcomes": verdict.logged().outcomes}

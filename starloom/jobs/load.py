@@ -3,27 +3,47 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from enum import StrEnum
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.declarations import BUNDLED, Declarations
-from starloom.jobs.journal import FIRST_ATTEMPT
+from starloom.jobs import extract, validate
 from starloom.jobs.model import read_gold
+from starloom.jobs.validate import OnFailure
 from starloom.operators.merge import AmbiguousMerge, MergeRule, conflicts
+from starloom.plans.gold import FACT, with_line_ids
 from starloom.plans.merge_rules import star_rules
 from starloom.quality.checks import any_broken
+from starloom.quality.gate import Verdict
 from starloom.session import run_together, small_frame
 from starloom.sources.snapshot import Tables
 from starloom.sources.staging import Staging
 from starloom.sources.stored_table import DayChange, Draft, StoredTable
-from starloom.sources.warehouse import Commit, Warehouse
+from starloom.sources.warehouse import Commit, Version, Warehouse
 from starloom.sources.zones import warehouse_folder
 
 log = logging.getLogger(__name__)
 
+# The sequence number of a day's first load, whether a daily run, ``load_day`` or a backfill made it.
+FIRST_LOAD = 0
+_DAY_LOADS = "day/"
+
+
+class StaleSnapshot(ValueError):
+    """The warehouse holds a later day, whose values this snapshot would overwrite with older ones."""
+
+
+class LoadOutcome(StrEnum):
+    ALREADY_LOADED = "already_loaded"
+    REFUSED = "refused"
+    LOADED = "loaded"
+
 
 class MergeAccount(NamedTuple):
     """Where a table's staged rows went. ``changed_rows`` are the matched rows in which a value changed."""
@@ -37,14 +57,37 @@ class MergeAccount(NamedTuple):
     rows_after: int
 
 
+@dataclass(frozen=True)
+class LoadReport:
+    """What became of a load. A day that was already loaded isn't checked again, so its verdict is empty."""
+
+    outcome: LoadOutcome
+    verdict: Verdict = Verdict()
+    quarantined_rows: Mapping[str, int] = field(default_factory=dict)
+    accounts: Sequence[MergeAccount] = ()
+
+
 def open_warehouse(spark: SparkSession, root: str, declared: Declarations = BUNDLED) -> Warehouse:
-    """The warehouse under a storage root. Tables that were never loaded are empty and have their declared schema."""
-    return Warehouse(spark, warehouse_folder(root), declared.gold.values())
+    """The warehouse under a storage root. Tables that were never loaded are empty and have their declared schema.
+
+    A fact that was created with line ids is opened with them.
+    """
+    warehouse, by_line = Warehouse(spark, warehouse_folder(root), declared.gold.values()), with_line_ids(declared).gold
+    if warehouse.current().definitions.get(FACT) == by_line[FACT].definition:
+        return Warehouse(spark, warehouse.folder, by_line.values())
+    return warehouse
 
 
 def day_load(day: date) -> str:
     """The name under which the warehouse records that a day is loaded."""
-    return f"day/{day}"
+    return f"{_DAY_LOADS}{day}"
+
+
+def refuse_stale(day: date, incremental: bool, version: Version) -> None:
+    """Raise ``StaleSnapshot`` if a later day is loaded. The orders of a single day may be caught up on at any time."""
+    newest = max((name for name in version.loads if name.startswith(_DAY_LOADS)), default="")
+    if not incremental and newest > day_load(day):
+        raise StaleSnapshot(f"the snapshot of {day} is older than the loaded {newest}")
 
 
 def stage(
@@ -56,12 +99,7 @@ def stage(
     passing_only: bool = False,
 ) -> dict[str, int]:
     """Replace the staging tables with the day's gold rows, or those that pass their row checks; count them."""
-    tables = read_gold(spark, root, day, declared)
-    if passing_only:
-        tables = {name: rows.where(~any_broken(declared.suites[name])) for name, rows in tables.items()}
-    loaded = run_together(spark, lambda name: staging.load(name, tables[name]), tables)
-    log.info("%s: staged %s", day, loaded)
-    return loaded
+    return _stage(spark, read_gold(spark, root, day, declared), staging, declared, passing_only)
 
 
 def merge(
@@ -69,6 +107,7 @@ def merge(
     sources: Tables,
     rules: Mapping[str, MergeRule] | None = None,
     loads: Mapping[str, int] | None = None,
+    admit: Callable[[Version], None] | None = None,
 ) -> Commit:
     """Merge each source into the table of its name. If one merge is refused, none is published."""
     rules = rules or star_rules()
@@ -76,7 +115,7 @@ def merge(
     def draft(stored: StoredTable) -> Draft:
         return stored.merge(sources[stored.table.name], rules[stored.table.name])
 
-    return warehouse.commit(dict.fromkeys(sources, draft), loads)
+    return warehouse.commit(dict.fromkeys(sources, draft), loads, admit=admit)
 
 
 def merge_or_list_conflicts(
@@ -97,22 +136,34 @@ def load_day(
     day: date,
     declared: Declarations = BUNDLED,
     rules: Mapping[str, MergeRule] | None = None,
-) -> list[MergeAccount]:
-    """Stage a day's gold tables, merge them as one transaction, account for their rows, and drop staging.
+    on_failure: OnFailure = OnFailure.STOP,
+) -> LoadReport:
+    """Check a day's gold tables, stage them, merge them as one transaction, and drop staging.
 
-    This is the end of the daily run for those who start its stages one by one. A day that the warehouse already
-    holds is left alone and gives no accounts.
+    This is the end of the daily run for those who start its stages one by one. It trusts no earlier verdict: it
+    checks the very files that it then stages. A day that the warehouse already holds is left alone, and a snapshot
+    older than the newest loaded day raises ``StaleSnapshot``.
     """
     warehouse, staging = open_warehouse(spark, root, declared), Staging(spark, root, declared.gold)
-    if warehouse.current().holds(day_load(day), FIRST_ATTEMPT):
-        return []
+    if warehouse.current().holds(day_load(day), FIRST_LOAD):
+        return LoadReport(LoadOutcome.ALREADY_LOADED)
+    admit = partial(refuse_stale, day, extract.scope(spark, root, day).incremental)
+    admit(warehouse.current())
+
+    tables, quarantining = read_gold(spark, root, day, declared), on_failure == OnFailure.QUARANTINE
+    verdict = validate.check_gold(spark, tables, declared).logged()
+    if not verdict.passed and on_failure == OnFailure.STOP:
+        return LoadReport(LoadOutcome.REFUSED, verdict)
+    quarantined_rows = validate.quarantine(spark, root, day, declared) if quarantining else {}
     try:
-        staged_rows = stage(spark, root, day, staging, declared)
+        staged_rows = _stage(spark, tables, staging, declared, quarantining)
         staged = {name: staging.read(name) for name in staged_rows}
-        commit = merge(warehouse, staged, rules, {day_load(day): FIRST_ATTEMPT})
+        commit = merge(warehouse, staged, rules, {day_load(day): FIRST_LOAD}, admit)
     finally:
         staging.drop()
-    return list(run_together(spark, lambda name: _account(commit, name, staged_rows[name]), commit.drafts).values())
+    accounts = run_together(spark, lambda name: _account(commit, name, staged_rows[name]), commit.drafts)
+    outcome = LoadOutcome.LOADED if commit.drafts else LoadOutcome.ALREADY_LOADED
+    return LoadReport(outcome, verdict, quarantined_rows, list(accounts.values()))
 
 
 def changed_days(commit: Commit, name: str) -> DataFrame:
@@ -129,6 +180,14 @@ def changed_days(commit: Commit, name: str) -> DataFrame:
     return days.selectExpr(f"try_cast(day AS date) AS `{stored.table.partition}`", *counts)
 
 
+def _stage(spark: SparkSession, tables: Tables, staging: Staging, declared: Declarations, passing_only: bool) -> dict:
+    if passing_only:
+        tables = {name: rows.where(~any_broken(declared.suites[name])) for name, rows in tables.items()}
+    loaded = run_together(spark, lambda name: staging.load(name, tables[name]), tables)
+    log.info("staged %s", loaded)
+    return loaded
+
+
 def _account(commit: Commit, name: str, staged_rows: int) -> MergeAccount:
     draft, version = commit.drafts[name], commit.version
     return MergeAccount(

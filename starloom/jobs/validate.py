@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
@@ -12,13 +13,27 @@ from starloom.quality.checks import any_broken, broken_checks
 from starloom.quality.gate import Verdict, run_suites, schema_checks
 from starloom.session import run_together
 from starloom.sources import parquet
+from starloom.sources.snapshot import Tables
 from starloom.sources.zones import DayZones
 
 
+class OnFailure(StrEnum):
+    """What a load does when a gold check fails. A failed source check always stops a run."""
+
+    STOP = "stop"
+    LOG = "log"
+    QUARANTINE = "quarantine"
+
+
 def validate(spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED) -> Verdict:
-    """Check every row of the day's gold tables against their suites, and every column against its declared type."""
+    """The verdict on the day's gold tables."""
+    return check_gold(spark, read_gold(spark, root, day, declared), declared)
+
+
+def check_gold(spark: SparkSession, tables: Tables, declared: Declarations = BUNDLED) -> Verdict:
+    """Check every row against its table's suite, and every column against its declared type."""
     suites = {name: (*declared.suites[name], *schema_checks(table)) for name, table in declared.gold.items()}
-    return run_suites(spark, read_gold(spark, root, day, declared), suites)
+    return run_suites(spark, tables, suites)
 
 
 def quarantine(spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED) -> dict[str, int]:

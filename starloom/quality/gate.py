@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from starloom.quality.checks import ROW_KINDS, Check
 from starloom.session import run_together, small_frame
 from starloom.sources.snapshot import Tables
 
+log = logging.getLogger(__name__)
+
 
 class Outcome(NamedTuple):
     """The result of one check. Checks of the schema count no rows; only a ``columns`` check lists names."""
@@ -65,6 +68,12 @@ class Verdict:
     def passed(self) -> bool:
         return not self.failures
 
+    def logged(self) -> Verdict:
+        """The same verdict, after a warning for each failure."""
+        for failure in self.failures:
+            log.warning("check failed: %s", failure)
+        return self
+
     def require(self) -> None:
         """Raise ``GateFailed`` unless every check passed."""
         if not self.passed:

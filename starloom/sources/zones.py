@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from starloom.sources import files
 
 
@@ -37,6 +40,21 @@ class DayZones:
         return files.join(self.root, zone, self.day.isoformat().replace("-", "/"), *names)
 
 
+def days(spark: SparkSession, root: str, zone: str) -> list[date]:
+    """The dates that have a folder in a zone, in order."""
+    paths, found = [()], []
+    for _ in ("year", "month", "day"):
+        paths = [(*path, name) for path in paths for name in files.children(spark, files.join(root, zone, *path))]
+    for path in paths:
+        with suppress(ValueError):
+            found.append(date.fromisoformat("-".join(path)))
+    return found
+
+
+def erasure_folder(root: str) -> str:
+    return files.join(root, "erasure")
+
+
 def staging_folder(root: str) -> str:
     return files.join(root, "staging")
 
