@@ -7,21 +7,31 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from starloom.declarations import BUNDLED, Declarations, SchemaMismatch
-from starloom.jobs import backfill, clean, daily, extract, history, load, model, report, validate
+from starloom.jobs import backfill, catalog, clean, daily, erase, extract, history, load, model, report, validate
 from starloom.operators.merge import AmbiguousMerge
-from starloom.plans import calendar, merge_rules
+from starloom.plans import calendar, gold, merge_rules
 from starloom.quality.gate import Verdict
 from starloom.session import build_session
+from starloom.sources import parquet
 from starloom.sources.files import MissingInput
-from starloom.sources.snapshot import Snapshot
+from starloom.sources.snapshot import STORED_NAMES, Snapshot
 from starloom.sources.warehouse import CommitConflict
 from starloom.streaming import launch
 
+_REFUSALS = (
+    MissingInput,
+    SchemaMismatch,
+    AmbiguousMerge,
+    CommitConflict,
+    load.StaleSnapshot,
+    report.PartialExtract,
+    erase.LoadUnderWay,
+)
 _FLAG = {"action": "store_true"}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
@@ -38,9 +48,15 @@ _OPTIONS = {
     "--count-units": {**_FLAG, "help": "give lines their real number of units instead of 1"},
     "--stable-keys": {**_FLAG, "help": "hash only ids into keys, so that versions don't pile up"},
     "--idempotent": {**_FLAG, "help": "merge facts so that loading them again adds nothing"},
+    "--by-line": {**_FLAG, "help": "store product ids on the fact, so that no line is ever stored twice"},
     "--guard-day": {**_DAY, "default": merge_rules.GUARD_DAY, "help": "facts from before this day never match"},
     "--until": {"metavar": "STAGE", "help": "stop after this stage"},
     "--start-over": {**_FLAG, "help": "redo all stages, even if the date is loaded"},
+    "--wait-minutes": {"type": float, "default": 0, "help": "how long to let runs of earlier dates merge first"},
+    "--allow-partial": {**_FLAG, "help": "report on an incremental or filtered extract all the same"},
+    "--users": {"required": True, "metavar": "PATH", "help": "a Parquet table with the column user_id"},
+    "--output": {"required": True, "metavar": "PATH", "help": "a new folder for the result, as Parquet"},
+    "--fold": {**_FLAG, "help": "afterwards, fold the stored batches so that reading is cheap"},
     "--keep-versions": {"type": int, "default": 7, "help": "the number of latest versions that readers may still use"},
     "--inbox": {"required": True, "metavar": "FOLDER", "help": "where Parquet files land, in one folder per table"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
@@ -52,10 +68,8 @@ Arguments = argparse.Namespace
 
 def _daily(spark: SparkSession, args: Arguments) -> dict:
     """Run or resume the whole job for one date."""
-    options = daily.RunOptions(**{field.name: getattr(args, field.name) for field in fields(daily.RunOptions)})
-    run = daily.run_day(
-        spark, _source(spark, args), args.root, args.date, args.declarations, options, args.until, args.start_over
-    )
+    course = {"until": args.until, "start_over": args.start_over, "wait": timedelta(minutes=args.wait_minutes)}
+    run = daily.run_day(spark, _source(spark, args), args.root, args.date, args.declarations, _options(args), **course)
     return {
         "ok": not run.stopped_at_gate,
         "executed": run.executed,
@@ -72,18 +86,20 @@ def _extract(spark: SparkSession, args: Arguments) -> dict:
     source = _source(spark, args)
     verdict = extract.check_sources(spark, source, args.declarations)
     if verdict.passed:
-        extract.extract(spark, source, args.root, args.date, args.declarations, args.incremental)
+        extract.extract(spark, source, args.root, args.date, args.declarations, args.incremental, _conditions(args))
     return _summary(verdict)
 
 
 def _clean(spark: SparkSession, args: Arguments) -> dict:
     """Turn the date's raw files into silver tables."""
-    return {"rows": clean.clean(spark, args.root, args.date, args.declarations, args.count_units)}
+    accounts = clean.clean(spark, args.root, args.date, args.declarations, args.count_units)
+    return {name: account._asdict() for name, account in accounts.items()}
 
 
 def _model(spark: SparkSession, args: Arguments) -> dict:
     """Turn the date's silver tables into the star schema."""
-    return {"rows": model.model(spark, args.root, args.date, args.declarations, args.stable_keys)}
+    declared = _options(args).declarations(args.declarations)
+    return {"rows": model.model(spark, args.root, args.date, declared, args.stable_keys)}
 
 
 def _validate(spark: SparkSession, args: Arguments) -> dict:
@@ -92,15 +108,35 @@ def _validate(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _load(spark: SparkSession, args: Arguments) -> dict:
-    """Stage the date's gold tables, merge them into the warehouse as one transaction, and drop staging."""
-    rules = daily.RunOptions(idempotent=args.idempotent, guard_day=args.guard_day).rules
-    accounts = load.load_day(spark, args.root, args.date, args.declarations, rules)
-    return {"merged": [account._asdict() for account in accounts]}
+    """Check the date's gold tables, stage them, merge them into the warehouse as one transaction, and drop staging."""
+    options = _options(args)
+    declared = options.declarations(args.declarations)
+    done = load.load_day(spark, args.root, args.date, declared, options.rules, options.on_failure)
+    return {
+        "ok": done.outcome != load.LoadOutcome.REFUSED,
+        "outcome": done.outcome,
+        "failures": list(map(str, done.verdict.failures)),
+        "quarantined_rows": done.quarantined_rows,
+        "merged": [account._asdict() for account in done.accounts],
+    }
 
 
 def _report(spark: SparkSession, args: Arguments) -> dict:
     """Write reports, audits and predictions from the tables of a modelled date."""
-    return {"rows": report.write_reports(spark, args.root, args.date, args.names, args.declarations)}
+    counts = report.write_reports(spark, args.root, args.date, args.names, args.declarations, args.allow_partial)
+    return {"rows": counts}
+
+
+def _sql(spark: SparkSession, args: Arguments) -> dict:
+    """Run a Spark SQL query over the warehouse's tables and dim_date."""
+    catalog.query(spark, args.root, args.statement, args.declarations).write.parquet(args.output)
+    return {"rows": parquet.read(spark, args.output).count()}
+
+
+def _erase(spark: SparkSession, args: Arguments) -> dict:
+    """Erase users' personal details from every dated folder and the warehouse. Their sales stay."""
+    erased = erase.erase_users(spark, args.root, parquet.read(spark, args.users), args.declarations)
+    return {"erased": [each._asdict() for each in erased if each.affected_rows]}
 
 
 def _stream(spark: SparkSession, args: Arguments) -> dict:
@@ -109,13 +145,17 @@ def _stream(spark: SparkSession, args: Arguments) -> dict:
         spark, args.job, args.root, args.inbox, _source(spark, args), args.interval, args.files_per_batch
     )
     query.awaitTermination()
+    if args.fold:
+        job.fold()
     return {"folder": job.folder, "rows": job.result().count()}
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> dict:
     """Load the orders of the days that no run has loaded."""
-    warehouse = load.open_warehouse(spark, args.root, args.declarations)
-    return {"days": backfill.backfill(warehouse, _source(spark, args), args.first, args.last, guard_day=args.guard_day)}
+    options = _options(args)
+    warehouse = load.open_warehouse(spark, args.root, options.declarations(args.declarations))
+    choices = {"rule": options.rules[gold.FACT], "stable_keys": args.stable_keys, "count_units": args.count_units}
+    return {"days": backfill.backfill(warehouse, _source(spark, args), args.first, args.last, **choices)}
 
 
 def _history(spark: SparkSession, args: Arguments) -> dict:
@@ -148,6 +188,22 @@ def _source(spark: SparkSession, args: Arguments) -> Snapshot:
     return Snapshot.in_folder(spark, args.source, args.prefix)
 
 
+def _options(args: Arguments) -> daily.RunOptions:
+    names = (field.name for field in fields(daily.RunOptions))
+    return daily.RunOptions(**{name: getattr(args, name) for name in names if name in args})
+
+
+def _table_condition(text: str) -> tuple[str, str]:
+    table, _, condition = text.partition(":")
+    if table not in STORED_NAMES or not condition:
+        raise argparse.ArgumentTypeError(f"expected TABLE:CONDITION with one of {list(STORED_NAMES)}")
+    return table, condition
+
+
+def _conditions(args: Arguments) -> dict[str, str]:
+    return {name: " AND ".join(f"({each})" for table, each in args.where if table == name) for name, _ in args.where}
+
+
 def _summary(verdict: Verdict) -> dict:
     return {"ok": verdict.passed, "checks": len(verdict.outcomes), "failures": list(map(str, verdict.failures))}
 
@@ -172,22 +228,27 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **_OPTIONS[option])
         return sub
 
-    choices = ("--on-failure", "--incremental", "--count-units", "--stable-keys", "--idempotent", "--guard-day")
-    command("daily", _daily, "--date", *choices, "--until", "--start-over", reads_source=True)
-    command("extract", _extract, "--date", "--incremental", reads_source=True)
+    shaping, merging = ("--count-units", "--stable-keys"), ("--by-line", "--guard-day")
+    loading, course = ("--on-failure", "--idempotent", *merging), ("--until", "--start-over", "--wait-minutes")
+    command("daily", _daily, "--date", "--incremental", *shaping, *loading, *course, reads_source=True)
+    command("extract", _extract, "--date", "--incremental", reads_source=True).add_argument(
+        "--where", action="append", default=[], type=_table_condition, metavar="TABLE:CONDITION", help="a row filter"
+    )
     command("clean", _clean, "--date", "--count-units")
-    command("model", _model, "--date", "--stable-keys")
+    command("model", _model, "--date", "--stable-keys", "--by-line")
     command("validate", _validate, "--date")
-    command("load", _load, "--date", "--idempotent", "--guard-day")
-    command("backfill", _backfill, "--first", "--last", "--guard-day", reads_source=True)
+    command("load", _load, "--date", *loading)
+    command("backfill", _backfill, "--first", "--last", *shaping, *merging, reads_source=True)
     command("history", _history, "--date")
+    command("erase", _erase, "--users")
+    command("sql", _sql, "--output").add_argument("statement")
     command("status", _status, "--keep-versions")
     dates = command("calendar", _calendar)
     dates.add_argument("--first", **_DAY, default=calendar.FIRST_DAY)
     dates.add_argument("--last", **_DAY, default=calendar.LAST_DAY)
-    reports = command("report", _report, "--date")
+    reports = command("report", _report, "--date", "--allow-partial")
     reports.add_argument("names", nargs="+", choices=report.REPORTS, metavar="name", help="any of: %(choices)s")
-    streams = command("stream", _stream, "--inbox", "--interval", "--files-per-batch", reads_source=True)
+    streams = command("stream", _stream, "--inbox", "--interval", "--files-per-batch", "--fold", reads_source=True)
     streams.add_argument("job", choices=launch.JOBS)
     return parser
 
@@ -199,7 +260,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         result = args.handler(spark or build_session(), args)
-    except (MissingInput, SchemaMismatch, AmbiguousMerge, CommitConflict) as refusal:
+    except _REFUSALS as refusal:
         result = {"ok": False, "error": str(refusal)}
     print(json.dumps(result, default=str, indent=2))
     return 0 if result.get("ok", True) else 1

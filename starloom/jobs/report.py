@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.declarations import BUNDLED, Declarations
 from starloom.functions.times import DAY
+from starloom.jobs import catalog, extract
 from starloom.jobs.clean import read_silver
-from starloom.jobs.extract import read_raw
 from starloom.jobs.history import read_product_history
 from starloom.jobs.load import open_warehouse
-from starloom.jobs.model import read_gold
+from starloom.jobs.model import read_calendar, read_gold
 from starloom.models import buyers, catalogue, fulfilment, recommend
 from starloom.plans import calendar, gold
 from starloom.quality import silver_audits, source_audits, warehouse_audits
@@ -30,21 +30,49 @@ REPEAT_PURCHASE_SPAN = 91 * DAY
 SCORED_SPAN = 180 * DAY
 
 
+class PartialExtract(ValueError):
+    """A report would silently cover only the part of the shop that a day's extract holds."""
+
+
 class DayTables:
-    """What reports read: the tables that a date's run wrote, the calendar, and the warehouse as it is now."""
+    """What reports read, each opened on first use: the tables that a date's run wrote, and the warehouse."""
 
-    def __init__(self, spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED):
-        self._spark, self._root, self.declared = spark, root, declared
+    def __init__(
+        self, spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED, allow_partial: bool = False
+    ):
+        self._spark, self._root, self.declared, self._allow_partial = spark, root, declared, allow_partial
         self.day, self.next_day = day, day + DAY
-        self.silver, self.star = read_silver(spark, root, day, declared), read_gold(spark, root, day, declared)
-        self.lines, self.products = self.silver["order_items"], self.silver["products"]
-        self.users, self.centers = self.silver["users"], self.silver["distribution_centers"]
-        self.fact, self.dim_products = self.star[gold.FACT], self.star[gold.PRODUCTS.name]
-        self.dim_date = calendar.dim_date(spark)
+        self.dim_date = read_calendar(spark, root)
+
+    lines = property(lambda self: self.silver["order_items"])
+    products = property(lambda self: self.silver["products"])
+    users = property(lambda self: self.silver["users"])
+    centers = property(lambda self: self.silver["distribution_centers"])
+    fact = property(lambda self: self.star[gold.FACT])
+    dim_products = property(lambda self: self.star[gold.PRODUCTS.name])
 
     @cached_property
     def raw(self) -> Tables:
-        return read_raw(self._spark, self._root, self.day, self.declared)
+        return self._of_day(extract.read_raw)
+
+    @cached_property
+    def silver(self) -> Tables:
+        return self._of_day(read_silver)
+
+    @cached_property
+    def star(self) -> Tables:
+        return self._of_day(read_gold)
+
+    def _of_day(self, read: Callable[..., Tables]) -> Tables:
+        if not (self._allow_partial or extract.scope(self._spark, self._root, self.day).is_whole):
+            raise PartialExtract(
+                f"the extract of {self.day} is incremental or filtered; report on a whole snapshot, query the "
+                "warehouse, or allow a partial report"
+            )
+        return read(self._spark, self._root, self.day, self.declared)
+
+    def warehouse_query(self, statement: str) -> DataFrame:
+        return catalog.query(self._spark, self._root, statement, self.declared)
 
     @cached_property
     def warehouse_fact(self) -> DataFrame:
@@ -57,6 +85,7 @@ class DayTables:
 
 REPORTS: dict[str, Callable[[DayTables], DataFrame]] = {
     "profit_by_month_category": lambda t: sales.profit_by_month_category(t.fact, t.dim_products, t.dim_date),
+    "warehouse_profit": lambda t: t.warehouse_query(sales.STAR_PROFIT),
     "calendar_activity": lambda t: sales.calendar_activity(t.fact, t.dim_date),
     "calendar_subtotals": lambda t: sales.calendar_subtotals(t.lines),
     "daily_trend": lambda t: sales.daily_trend(t.lines, t.products),
@@ -104,9 +133,17 @@ REPORTS: dict[str, Callable[[DayTables], DataFrame]] = {
 
 
 def write_reports(
-    spark: SparkSession, root: str, day: date, names: Iterable[str], declared: Declarations = BUNDLED
+    spark: SparkSession,
+    root: str,
+    day: date,
+    names: Iterable[str],
+    declared: Declarations = BUNDLED,
+    allow_partial: bool = False,
 ) -> dict[str, int]:
-    """Replace the named reports of a day that is cleaned and modelled, and return their row counts."""
+    """Replace the named reports of a day that is cleaned and modelled, and return their row counts.
+
+    A report on the tables of an incremental or filtered extract raises ``PartialExtract``, unless that is allowed.
+    """
     wanted = {name: REPORTS[name] for name in names}
-    tables, zones = DayTables(spark, root, day, declared), DayZones(root, day)
+    tables, zones = DayTables(spark, root, day, declared, allow_partial), DayZones(root, day)
     return run_together(spark, lambda name: parquet.write(wanted[name](tables), zones.report(name)), wanted)

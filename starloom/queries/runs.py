@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,18 @@ from pyspark.sql import functions as F
 
 from starloom.declarations import BUNDLED
 from starloom.functions.times import DAY
-from starloom.jobs import backfill, clean, extract, load, model, validate
-from starloom.jobs.daily import OnFailure, RunOptions, RunReport, run_day
+from starloom.jobs import backfill, catalog, clean, erase, extract, load, model, validate
+from starloom.jobs.daily import POLL_SECONDS, RunOptions, RunReport, run_day
+from starloom.jobs.validate import OnFailure
 from starloom.operators.joins import lookup, union_all
 from starloom.plans import gold, silver
 from starloom.quality.warehouse_audits import star_links
 from starloom.queries import dataset
 from starloom.queries.dataset import EARLIER_DAY, LATEST_DAY
 from starloom.queries.merges import earlier_warehouse
+from starloom.reports import sales
 from starloom.session import run_together, small_frame
+from starloom.sources.scratch import stored
 from starloom.sources.staging import Staging
 from starloom.sources.warehouse import Version
 
@@ -68,53 +72,130 @@ def daily_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both days with counted units, stable keys and the idempotent merge; the resulting fact by day.
-
-    A changed product or an old date no longer makes a second fact. Only a line that was loaded before its product
-    was listed can still stand beside its keyed successor.
-    """
+    """Run both days with counted units and stable keys, storing one fact per order and product; the fact by day."""
     root = dataset.new_root(spark)
-    options = RunOptions(OnFailure.LOG, count_units=True, stable_keys=True, idempotent=True)
+    options = RunOptions(OnFailure.LOG, count_units=True, stable_keys=True, by_line=True)
     for day in RUN_DAYS:
         run_day(spark, dataset.source(spark, data_dir, day), root, day, options=options)
     return _fact_by_day(load.open_warehouse(spark, root).current())
 
 
 def overlapping_runs_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let both runs draft their merges at once, and show what readers see who open the warehouse in between.
+    """Run both days and a reader at the same time; what the reader found in each version as soon as it appeared.
+
+    Nothing orders the three but the runs' own rule that an earlier date under way merges first. Per version and
+    dimension: the runs loaded, the fact's rows, and how the facts link to the dimension. A lost merge would show in
+    the rows, and a mix of old and new tables as dangling facts.
+    """
+    root = dataset.new_root(spark)
+    warehouse, options = load.open_warehouse(spark, root), RunOptions(OnFailure.LOG)
+
+    def run(day: date) -> RunReport:
+        return run_day(spark, dataset.source(spark, data_dir, day), root, day, options=options, wait=DAY)
+
+    def read(version: Version) -> DataFrame:
+        links = star_links({name: version[name].scan() for name in warehouse.tables})
+        counts = {"version": F.lit(version.number), "runs_loaded": F.lit(len(version.loads))}
+        counts["fact_rows"] = F.expr("linked_facts + unlinked_facts + dangling_facts")
+        return stored(links.withColumns(counts).select(*counts, *links.columns))
+
+    with ThreadPoolExecutor(1) as pool:
+        runs, seen = pool.submit(run_together, spark, run, RUN_DAYS), []
+        while not runs.done() or len(seen) <= warehouse.current().number:
+            if len(seen) <= warehouse.current().number:
+                seen.append(read(warehouse.version(len(seen))))
+            wait([runs], timeout=POLL_SECONDS)
+    runs.result()
+    return union_all(seen)
+
+
+def separate_stages_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call the stages one by one, and try to load the later day unchecked, checked, and with quarantine.
 
-    Both drafts build on the empty warehouse, so the run that publishes second has to merge again. Three readers
-    open the warehouse before, between and after the two publications, and all read only at the end. Per reader and
-    dimension: the runs in its version, the fact's rows, and how the facts link to the dimension. A mix of old and
-    new tables would show as dangling facts.
+    Per attempt and table: the outcome, the checks that fail, the rows set aside and the rows stored afterwards.
     """
     root = dataset.new_root(spark)
     warehouse = load.open_warehouse(spark, root)
-    last_merge = f"merge_{list(warehouse.tables)[-1]}"
-    run_together(spark, lambda day: _run(spark, data_dir, root, day, OnFailure.LOG, until=last_merge), RUN_DAYS)
-    readers = [warehouse.current()]
+
+    def prepare(day: date) -> None:
+        source = dataset.source(spark, data_dir, day)
+        extract.check_sources(spark, source).require()
+        extract.extract(spark, source, root, day)
+        clean.clean(spark, root, day)
+        model.model(spark, root, day)
+
+    def attempt(number: int, day: date, on_failure: OnFailure = OnFailure.STOP) -> list[DataFrame]:
+        report, version = load.load_day(spark, root, day, on_failure=on_failure), warehouse.current()
+        return [
+            version[name].scan().select(
+                F.lit(number).alias("attempt"),
+                F.lit(name).alias("table_name"),
+                F.lit(report.outcome.value).alias("outcome"),
+                F.lit(sum(each.table_name == name for each in report.verdict.failures)).alias("failed_checks"),
+                F.lit(report.quarantined_rows.get(name, 0)).cast("bigint").alias("quarantined_rows"),
+                F.count("*").alias("warehouse_rows"),
+            )
+            for name in warehouse.tables
+        ]
+
+    prepare(EARLIER_DAY)
+    validate.validate(spark, root, EARLIER_DAY)
+    results = attempt(1, EARLIER_DAY)
+    prepare(LATEST_DAY)
+    results += attempt(2, LATEST_DAY)
+    validate.validate(spark, root, LATEST_DAY)
+    return union_all([*results, *attempt(3, LATEST_DAY), *attempt(4, LATEST_DAY, OnFailure.QUARANTINE)])
+
+
+def warehouse_query_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each of the two runs, monthly profit across the whole star, by one SQL query on the table names."""
+    root = dataset.new_root(spark)
+    model.write_calendar(spark, root)
+
+    def after_run(day: date) -> DataFrame:
+        _run(spark, data_dir, root, day, OnFailure.LOG)
+        return catalog.query(spark, root, sales.STAR_PROFIT).select(F.lit(day).alias("run_date"), "*")
+
+    return union_all(map(after_run, RUN_DAYS))
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both days and erase the users that the later snapshot lacks; per stored table, what changed and is left."""
+    root = dataset.new_root(spark)
     for day in RUN_DAYS:
         _run(spark, data_dir, root, day, OnFailure.LOG)
-        readers.append(warehouse.current())
+    earlier, latest = (dataset.source(spark, data_dir, day)["users"].selectExpr("id AS user_id") for day in RUN_DAYS)
+    erased = erase.erase_users(spark, root, earlier.join(latest, "user_id", "left_anti"))
 
-    def view(version: Version) -> DataFrame:
-        links = star_links({name: version[name].scan() for name in warehouse.tables})
-        return links.select(
-            F.lit(version.number).alias("version"),
-            F.lit(len(version.loads)).alias("runs_loaded"),
-            F.expr("linked_facts + unlinked_facts + dangling_facts").alias("fact_rows"),
-            "*",
+    version = load.open_warehouse(spark, root).current()
+    readers = {"raw": extract.read_raw, "clean": clean.read_silver, "modeling": model.read_gold}
+    tables = {(zone, day): read(spark, root, day) for zone, read in readers.items() for day in RUN_DAYS}
+    tables[erase.WAREHOUSE, None] = {name: version[name].scan() for name in (gold.USERS.name, gold.FACT)}
+
+    def left(each: erase.Erased) -> DataFrame:
+        unlinked = F.count_if(F.isnull(gold.USERS.key)) if each.table_name == gold.FACT else F.lit(None)
+        return tables[each.zone, each.run_date][each.table_name].select(
+            F.lit(each.zone).alias("zone"),
+            F.lit(each.run_date).cast("date").alias("run_date"),
+            F.lit(each.table_name).alias("table_name"),
+            F.lit(each.affected_rows).cast("bigint").alias("affected_rows"),
+            F.count("*").alias("rows_after"),
+            unlinked.cast("bigint").alias("unlinked_facts"),
         )
 
-    return union_all(map(view, readers))
+    return union_all(left(each) for each in erased if (each.zone, each.run_date) in tables)
 
 
 def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and clean the latest snapshot; per table, the records read, dropped and kept."""
     root = dataset.new_root(spark)
     extract.extract(spark, dataset.shop(spark, data_dir).source, root, LATEST_DAY)
-    clean.clean(spark, root, LATEST_DAY)
-    return clean.losses(spark, root, LATEST_DAY)
+    accounts, written = clean.clean(spark, root, LATEST_DAY), clean.read_silver(spark, root, LATEST_DAY)
+    # Counting the written files reads only their footers.
+    for name, count in run_together(spark, lambda name: written[name].count(), written).items():
+        accounts[name] = accounts[name]._replace(rows_kept=count)
+    schema = ", ".join(["table_name string", *(f"{count} bigint" for count in clean.CleaningAccount._fields)])
+    return small_frame(spark, ((name, *account) for name, account in accounts.items()), schema).drop("unfit_values")
 
 
 def model_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +238,7 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     load.merge(load.open_warehouse(spark, root), model.read_gold(spark, root, EARLIER_DAY))
     name, *counts = load.MergeAccount._fields
     schema = ", ".join([f"{name} string", *(f"{count} bigint" for count in counts)])
-    return small_frame(spark, load.load_day(spark, root, LATEST_DAY), schema)
+    return small_frame(spark, load.load_day(spark, root, LATEST_DAY, on_failure=OnFailure.LOG).accounts, schema)
 
 
 def backfill_missed_days(
