@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
+from starloom.declarations import BUNDLED
+from starloom.sources.snapshot import STORED_NAMES
+from tests.odd_shop import write_rows
 from tests.support import at
 
 DAY = date(2025, 6, 30)
@@ -24,3 +28,8 @@ ROWS = {
     "distribution_centers": [{"id": 7, "name": "North", "latitude": 53.0, "longitude": 10.0}],
 }
 GOLD_ROWS = {"fact_order_items": 3, "dim_products": 1, "dim_users": 1, "dim_distributions": 1}
+
+
+def write_small_shop(folder: Path, prefix: str = "") -> None:
+    for name, rows in ROWS.items():
+        write_rows(folder / f"{prefix}{STORED_NAMES[name]}.parquet", BUNDLED.source[name].schema, rows)

@@ -10,10 +10,9 @@ from starloom.cli import main
 from starloom.declarations import BUNDLED
 from starloom.jobs.report import REPORTS
 from starloom.sources import parquet
-from starloom.sources.snapshot import STORED_NAMES
 from starloom.sources.zones import DayZones
 from tests.odd_shop import write_rows
-from tests.small_shop import DAY, GOLD_ROWS, ROWS
+from tests.small_shop import DAY, GOLD_ROWS, ROWS, write_small_shop
 from tests.support import rows_of
 
 DATE = f"--date={DAY}"
@@ -21,8 +20,7 @@ DATE = f"--date={DAY}"
 
 @pytest.fixture
 def source(tmp_path) -> str:
-    for name, rows in ROWS.items():
-        write_rows(tmp_path / "source" / f"{STORED_NAMES[name]}.parquet", BUNDLED.source[name].schema, rows)
+    write_small_shop(tmp_path / "source")
     return f"--source={tmp_path / 'source'}"
 
 
@@ -35,9 +33,9 @@ def run(spark, root, capsys):
     return printed
 
 
-def test_the_stages_one_by_one_load_the_day_once(run, source):
+def test_the_stages_one_by_one_load_the_day_once(run, source, tmp_path):
     assert run("extract", DATE, source)["ok"]
-    assert run("clean", DATE)["rows"]["order_items"] == 3
+    assert run("clean", DATE)["order_items"]["rows_kept"] == 3
     assert run("model", DATE)["rows"] == GOLD_ROWS
     assert run("validate", DATE)["failures"] == []
     assert {table["table_name"]: table["inserted_rows"] for table in run("load", DATE)["merged"]} == GOLD_ROWS
@@ -47,6 +45,18 @@ def test_the_stages_one_by_one_load_the_day_once(run, source):
     assert run("status") == {"version": 1, "rows": GOLD_ROWS, "loads": [f"day/{DAY}"], **unneeded}
     assert [run("history", DATE)["applied"] for _ in range(2)] == [True, False]
 
+    buyers, statement = f"{tmp_path}/buyers", "SELECT user_id FROM fact_order_items JOIN dim_users USING (user_key)"
+    assert run("sql", statement, "--output", buyers)["rows"] == 3
+    erased = [(each["zone"], each["affected_rows"]) for each in run("erase", "--users", buyers)["erased"]]
+    people = [(zone, 1) for zone in ("raw", "clean", "modeling", "warehouse", "superseded")]
+    assert sorted(erased) == sorted([*people, ("modeling", 3), ("warehouse", 3)])
+
+
+def test_conditions_on_one_table_all_apply_and_reports_on_the_rest_are_refused(run, source):
+    run("extract", DATE, source, "--where=order_items:sale_price > 5", "--where=order_items:order_id = 2")
+    assert run("clean", DATE)["order_items"]["rows_read"] == 2
+    assert "filtered" in run("report", "repeated_ids", DATE, status=1)["error"]
+
 
 def test_every_report_runs_on_a_modelled_day(spark, root, run, source):
     assert run("daily", DATE, source, "--until=model")["executed"] == ["check_sources", "extract", "clean", "model"]

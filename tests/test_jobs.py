@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.declarations import BUNDLED, Table
 from starloom.jobs import backfill, clean, extract, load, model, validate
 from starloom.jobs.daily import OnFailure, RunOptions, run_day
 from starloom.jobs.journal import Journal
@@ -119,6 +122,54 @@ def test_extracting_again_replaces_that_date_alone(spark, root, source):
     assert [extract.read_raw(spark, root, day)["order_items"].count() for day in (DAY_BEFORE, DAY)] == [4, 0]
 
 
+def test_each_table_is_filtered_alone_but_items_follow_their_orders(spark, root, source):
+    where = {"orders": "order_id = 2", "order_items": F.col("sale_price") > 5, "users": "age >= 18"}
+    extract.extract(spark, source, root, DAY, where=where)
+    counts = {name: rows.count() for name, rows in extract.read_raw(spark, root, DAY).items()}
+    assert counts == {"orders": 1, "order_items": 2, "products": 1, "users": 0, "distribution_centers": 1}
+    (empty,) = Path(DayZones(root, DAY).raw("users")).glob("part-*")
+    assert empty.read_text().strip().split(",") == BUNDLED.source["users"].columns
+
+    assert extract.scope(spark, root, DAY).filtered == tuple(where)
+    extract.extract(spark, source, root, DAY)
+    assert extract.scope(spark, root, DAY).is_whole
+    with pytest.raises(ValueError, match="customers"):
+        extract.extract(spark, source, root, DAY, where={"customers": "true"})
+
+
+def test_cleaning_accounts_for_every_record_even_where_nothing_is_kept(spark, root):
+    orders = [*ROWS["orders"] * 2, {"order_id": 3}]
+    source = source_of(spark, orders=orders, order_items=[{"order_id": 1}], users=[{"age": 3}])
+    extract.extract(spark, source, root, DAY)
+    accounts = clean.clean(spark, root, DAY)
+    assert accounts["orders"] == (5, 1, 2, 2, 0) and accounts["products"] == (0, 0, 0, 0, 0)
+    assert accounts["order_items"] == accounts["users"] == (1, 1, 0, 0, 0)
+
+
+def test_own_silver_types_and_gold_columns_reach_the_warehouse(spark, root):
+    def retyped(table: Table, **types: str) -> Table:
+        names = {field.name: field.dataType.typeName().replace("long", "bigint") for field in table.schema}
+        return Table.of(table.name, names | types)
+
+    declared = replace(
+        BUNDLED,
+        silver={**BUNDLED.silver, "products": retyped(BUNDLED.silver["products"], distribution_center_id="integer")},
+        gold={**BUNDLED.gold, "dim_users": retyped(BUNDLED.gold["dim_users"], created_at="timestamp")},
+    )
+    changed = {
+        "products": [{"id": 10, "distribution_center_id": 2**40}],
+        "users": [{"id": 5, "created_at": at("2025-01-01")}],
+    }
+    assert run_day(spark, source_of(spark, **ROWS | changed), root, DAY, declared).loaded
+    users = load.open_warehouse(spark, root, declared).current()["dim_users"].read()
+    assert rows_of(users, "created_at") == [(at("2025-01-01"),)]
+    assert clean.clean(spark, root, DAY, declared)["products"] == (1, 0, 0, 1, 1)
+
+    narrow = replace(BUNDLED, silver={**BUNDLED.silver, "users": retyped(BUNDLED.silver["users"], user_id="integer")})
+    extract.extract(spark, source_of(spark, users=[{"id": 5}, {"id": 2**40}]), root, DAY)
+    assert clean.clean(spark, root, DAY, narrow)["users"] == (2, 1, 0, 1, 1)
+
+
 @pytest.mark.parametrize("job", [clean.clean, model.model, validate.validate, load.load_day])
 def test_a_job_without_its_input_fails_and_writes_nothing(spark, root, job):
     with pytest.raises(MissingInput, match="2025/06/30"):

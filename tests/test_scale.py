@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.declarations import BUNDLED
+from starloom.jobs import load
 from starloom.operators import baskets
 from starloom.operators.joins import lookup, union_all
-from starloom.operators.ranges import covering_ranges
 from starloom.operators.running import running_totals
-from starloom.plans import extracts
+from starloom.plans import extracts, merge_rules
+from starloom.plans.gold import FACT, FACT_DAY
 from starloom.plans.shop import Shop
 from starloom.queries import analytics, audits, dataset, raw_zone, star
+from starloom.session import small_frame
 from starloom.sources import parquet
 from starloom.sources.scratch import stored
-from tests.support import rows_of, settings
+from starloom.sources.staging import Staging
+from tests.support import measured, rows_of, settings
 
 # A cluster in miniature: no table is small enough to broadcast, and a few kilobytes make a large partition.
 AS_IF_LARGE = {
@@ -37,8 +42,8 @@ ROW_COUNT = 90_000
 
 
 def generated(spark, name: str, count: int, **values: str) -> DataFrame:
-    """A stored source table whose columns are expressions of the row number ``n``, or null."""
-    table = BUNDLED.source[name]
+    """A stored source or gold table whose columns are expressions of the row number ``n``, or null."""
+    table = {**BUNDLED.source, **BUNDLED.gold}[name]
     numbers = spark.range(count, numPartitions=16).toDF("n")
     return stored(table.conform(numbers.selectExpr(*(f"{values.get(c, 'NULL')} AS {c}" for c in table.columns))))
 
@@ -90,6 +95,72 @@ def test_a_busy_day_is_written_by_many_tasks_and_quiet_days_by_one(spark, root):
     assert {files[f"day={day}"] for day in partitions if partitions[day] != partitions["1970-01-01"]} == {1}
 
 
+def test_staging_splits_a_busy_day(spark, root):
+    day = "date_from_unix_date(int(if(n % 3 = 0, 0, 1 + n % 20)))"
+    facts = generated(spark, FACT, ROW_COUNT, status="md5(string(n))", **{FACT_DAY: day})
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        assert Staging(spark, root, BUNDLED.gold).load(FACT, facts) == ROW_COUNT
+    assert len(list(Path(root).rglob("*=1970-01-01/*.parquet"))) >= 3
+
+
+def test_only_the_day_that_changes_is_read_at_full_width(spark, root):
+    columns = {"order_id": "n", "product_key": "'p'", FACT_DAY: "date_add(DATE '2025-01-01', int(n % 30))"}
+    table = load.merge(load.open_warehouse(spark, root), {FACT: generated(spark, FACT, 3000, **columns)}).version[FACT]
+    source = generated(spark, FACT, 3000, **columns, status="if(n = 7, 'Returned', NULL)")
+    with settings(spark, AS_IF_LARGE):
+        changes = table.merge_changes(source, merge_rules.guarded_fact_rule())
+        with measured(spark) as steps:
+            assert rows_of(changes, "action") == [("update",)]
+    assert max(rows for step, rows in steps if step == "Exchange") == 100
+
+
+@pytest.mark.parametrize("rule", [merge_rules.guarded_fact_rule(), merge_rules.idempotent_fact_rule()])
+def test_a_bulk_order_of_unknown_products_is_merged_by_many_tasks(spark, root, rule):
+    columns = {"order_id": "if(n % 3 = 0, 0, n)", "product_key": "if(n % 3 = 0, NULL, 'p')"}
+    columns[FACT_DAY] = "DATE '2025-01-01'"
+    warehouse = load.open_warehouse(spark, root)
+    table = load.merge(warehouse, {FACT: generated(spark, FACT, 3, **columns)}).version[FACT]
+    source = generated(spark, FACT, ROW_COUNT, **columns, status="md5(string(n))")
+    with settings(spark, AS_IF_LARGE):
+        assert largest_share(table.merge_changes(source, rule)) < 0.1
+        total = table.merge(source, rule).total
+    assert (total.inserted, total.updated, total.deleted) == (ROW_COUNT - 2, 2, 1 if rule.replace_by else 0)
+
+
+def bulk_baskets(shape: str) -> np.ndarray:
+    """Which of the baskets, by row, hold which items."""
+    draw = random.Random(0)
+    if shape == "disjoint":
+        return np.repeat(np.eye(6, dtype=bool), 500, axis=1)
+    if shape == "overlapping":
+        return np.random.default_rng(0).random((12, 2400)) < 0.5
+    # Each item of the last basket also lies in two of twelve larger ones, which have all other items in common.
+    holds = np.zeros((13, 2200), bool)
+    for item in range(1000):
+        holds[[12, *draw.sample(range(12), 2)], item] = True
+    holds[:12, 1000:] = True
+    return holds
+
+
+@pytest.mark.parametrize(("shape", "min_baskets"), [("disjoint", 2), ("overlapping", 9), ("covered", 3)])
+def test_bulk_baskets_are_exact_without_a_row_for_each_of_their_pairs(spark, shape, min_baskets):
+    holds = bulk_baskets(shape)
+    shared = holds.T.astype(np.float32) @ holds
+    lines = stored(small_frame(spark, np.argwhere(holds).tolist(), "basket bigint, item bigint"))
+    pairs = np.argwhere(np.triu(shared, 1) >= min_baskets)
+
+    with measured(spark) as steps:
+        found = baskets.frequent_sets(lines, min_baskets, max_size=2)[1]
+    totals = found.selectExpr("count(*)", "nvl(sum((items[0] + 7 * items[1]) * baskets), 0)").first()
+    assert tuple(totals) == (len(pairs), (pairs @ [1, 7]) @ shared[tuple(pairs.T)].astype(int))
+    assert max(rows for _, rows in steps) <= max(len(pairs), 3 * holds.sum())
+
+    with measured(spark) as steps:
+        neighbours = rows_of(baskets.neighbour_counts(baskets.with_sizes(lines)))
+    assert neighbours == [(item, count - 1) for item, count in enumerate((shared > 0).sum(axis=1)) if count > 1]
+    assert max(rows for _, rows in steps) <= 15 * holds.sum() < (holds.sum(axis=1) ** 2).sum() / 30
+
+
 def test_the_pairs_of_huge_baskets_are_never_listed(spark):
     """The 300,000 items of the first basket alone would make 45 billion pairs."""
     contents = [spark.range(300_000), spark.range(200_000, 300_000), spark.range(2), spark.range(2)]
@@ -116,12 +187,6 @@ def test_the_day_filter_reaches_the_scan(spark, datasets, plan):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at.*LessThan\(created_at", plan(orders))
 
 
-def test_id_ranges_reach_the_scan(spark, datasets, plan):
-    wanted = covering_ranges(spark.range(7, 9).toDF("order_id"), "order_id", max_ranges=1)
-    explained = plan(dataset.source(spark, datasets["plain"])["orders"].where(wanted))
-    assert "GreaterThanOrEqual(order_id,7), LessThanOrEqual(order_id,8)" in explained
-
-
 def test_lines_read_only_the_columns_they_need(spark, datasets, plan):
     schemas = re.findall(r"ReadSchema: (.*)", plan(star.silver_order_items(spark, datasets["plain"])))
     assert len(schemas) == 2 and "struct<order_id:bigint,created_at:timestamp>" in schemas
