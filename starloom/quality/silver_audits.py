@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import finite, names_where, normalized
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import union_all
 from starloom.plans.silver import LINE_KEY
 from starloom.sources.snapshot import Tables
 
@@ -58,4 +58,4 @@ def spelling_variants(tables: Tables, columns: Mapping[str, Sequence[str]] = GRO
         F.expr("min_by(spelling, struct(-row_count, spelling)) AS usual_spelling"),
         F.max("row_count").alias("usual_rows"),
     )
-    return lookup(counted, usual, word, "inner").where("spelling != usual_spelling").drop("word")
+    return counted.join(usual, word).where("spelling != usual_spelling").drop("word")

@@ -182,15 +182,6 @@ class StoredTable:
         change = DayChange(inserted=written, deleted=self.row_count)
         return Draft(self.version, {NO_DAY: DayFiles([write], written)}, {NO_DAY: change})
 
-    def _within_reach(self, source: DataFrame, rule: MergeRule) -> DataFrame:
-        """The stored rows that a source could affect, so that a small merge doesn't shuffle a large table."""
-        shared = [key for key in rule.keys if key in (rule.replace_by or rule.keys)]
-        target = self.scan(distinct_days(source, self.table.partition) if self.table.partition in shared else None)
-        ids = [key for key in shared if isinstance(self.table.schema[key].dataType, T.IntegralType)]
-        if ids and self.row_count > SMALL_TABLE_ROWS:
-            return target.where(covering_ranges(source, ids[0]))
-        return target
-
     def _draft(self, changes: DataFrame) -> Draft:
         """Days that only gain rows keep their files. The others are rewritten without the rows named ``before``."""
         by_day = self._count_by_day(changes)
