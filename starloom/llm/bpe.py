@@ -59,13 +59,14 @@ def encode(documents: DataFrame, tokenizer: MergesFile, with_decoded: bool = Fal
 
 
 def decode(rows: DataFrame, tokenizer: MergesFile) -> DataFrame:
-    """Add the text ``decoded`` from ``ids``, special tokens included. Null lists are empty, and null ids skipped."""
+    """Add the text ``decoded`` from ``ids``, special tokens included. A null list is empty; unknown ids are skipped."""
     tokenizers = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def texts(lists: pa.Array) -> pa.Array:
-        return pa.array([tokenizers.value.decode(ids.as_py() or []) for ids in lists], pa.string())
+        return pa.array([tokenizers.value.decode(ids.values.to_numpy()) for ids in lists], pa.string())
 
-    return rows.withColumn("decoded", column_function(rows.sparkSession, texts, "string")(F.array_compact("ids")))
+    ids = F.coalesce(F.array_compact("ids"), F.array())
+    return rows.withColumn("decoded", column_function(rows.sparkSession, texts, "string")(ids))
 
 
 def chunks(content: str) -> Iterator[str]:
@@ -154,6 +155,6 @@ def _assemble(tokenizers: Broadcast, with_decoded: bool, packed: pa.Array, share
         known = {chunk["digest"]: chunk["ids"] for chunk in known or ()}
         ids = encode_text(unpack(content).decode(errors="replace"), tokenizer, known)
         encoded.append(np.frombuffer(ids, tokenizer.id_type).astype(np.int32))
-    decoded = [tokenizer.decode(ids.tolist()) if with_decoded else None for ids in encoded]
+    decoded = [tokenizer.decode(ids) if with_decoded else None for ids in encoded]
     columns = [pa.array(encoded, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
     return pa.StructArray.from_arrays(columns, ["ids", "decoded"])

@@ -6,7 +6,6 @@ import base64
 import hashlib
 import os
 from array import array
-from collections.abc import Callable, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -20,6 +19,9 @@ from tokenizers import Tokenizer
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS, REMEMBERED_WORD_BYTES = 600_000, 32
 
+# Latin, Greek, Cyrillic and Armenian, in which no letter composes with another, and the marks that often end a word.
+_UNCOMPOSED_SCRIPTS, _MARKS = range(0x590), ".,;:!?"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -43,19 +45,23 @@ class MergesFile(TokenizerFile):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, packed as values of ``id_type``."""
-        if self._drops_spaces:
+        if self._words.parted_by_spaces:
             return b"".join(map(self._words.__getitem__, text.encode().split()))
-        return self._encode_whole(text)
+        return self._words.encode(text)
 
-    def decode(self, ids: Sequence[int]) -> str:
-        return self._tokenizer.decode(ids, skip_special_tokens=False)
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``, special tokens included. Ids outside the vocabulary are skipped."""
+        ids = ids[(ids >= 0) & (ids < len(self._tokens))]
+        if self._tokenizer.decoder is None:
+            return " ".join(filter(None, self._tokens[ids].tolist()))
+        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
     def count(self, text: str) -> int:
         return len(self.encode(text)) // self.id_type.itemsize
 
     @cached_property
     def id_type(self) -> np.dtype:
-        return np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        return np.min_scalar_type(len(self._tokens) - 1)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -65,21 +71,13 @@ class MergesFile(TokenizerFile):
         return tokenizer
 
     @cached_property
-    def _drops_spaces(self) -> bool:
-        """Whether white space only parts words, so that a word has the same ids wherever it stands."""
-        splitter = self._tokenizer.pre_tokenizer
-        return splitter is not None and all(
-            [piece for piece, _ in splitter.pre_tokenize_str(f"i{space}n")] == ["i", "n"]
-            and self._encode_whole(f"i{space}n") == self._encode_whole("i") + self._encode_whole("n")
-            for space in " \t\n\v\f\r"
-        )
+    def _tokens(self) -> np.ndarray:
+        numbers = range(max(self._tokenizer.get_vocab().values()) + 1)
+        return np.array(list(map(self._tokenizer.id_to_token, numbers)), object)
 
     @cached_property
     def _words(self) -> _WordMemory:
-        return _WordMemory(self._encode_whole)
-
-    def _encode_whole(self, text: str) -> bytes:
-        return array(self.id_type.char, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return _WordMemory(self._tokenizer, self.id_type.char)
 
 
 class RanksFile(TokenizerFile):
@@ -123,16 +121,47 @@ class PiecesFile(TokenizerFile):
 
 
 class _WordMemory(dict):
-    """The ids of short words. When it is full the newest go, since frequent words tend to have come early."""
+    """The packed ids of short words. When it is full the newest go, since frequent words tend to have come early.
+
+    Normalizing and splitting take the library longer than merging does. So it is asked once what it makes of each
+    letter, and a word of such letters alone goes straight to its merges.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, id_code: str):
+        self._tokenizer, self._merge, self._id_code = tokenizer, tokenizer.model.tokenize, id_code
+        self.parted_by_spaces = all(self._pieces(f"i{space}n") == ["i", "n"] for space in " \t\n\v\f\r")
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
+        # A special token that begins like a word could hide in one.
+        initials = {token.content[:1] for token in tokenizer.get_added_tokens_decoder().values()}
+        hidden = any(initial.isalpha() or initial in _MARKS for initial in initials)
+        letters, filler = [] if hidden else map(chr, _UNCOMPOSED_SCRIPTS), "n" * REMEMBERED_WORD_BYTES
+        within = {letter: self._pieces(f"i{letter}{filler}") for letter in letters if letter.isalpha()}
+        spelled = {letter: pieces[0][1 : -len(filler)] for letter, pieces in within.items() if len(pieces) == 1}
+        self._letters, self._spelling = frozenset(spelled), str.maketrans(spelled)
+        self._marks = "".join(mark for mark in _MARKS if self._pieces(f"in{mark}") == ["in", mark]).encode()
+
+    def encode(self, text: str) -> bytes:
+        return array(self._id_code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
+        if len(word) > REMEMBERED_WORD_BYTES:
+            return self.encode(word.decode())
+        bare = word.rstrip(self._marks)
+        letters = bare.decode()
+        if not letters or not self._letters.issuperset(letters):
+            ids = self.encode(word.decode())
+        elif bare != word:
+            ids = self[bare] + self[word[len(bare) :]]
+        else:
+            ids = array(self._id_code, [token.id for token in self._merge(letters.translate(self._spelling))]).tobytes()
         if len(self) >= REMEMBERED_WORDS:
             for _ in range(REMEMBERED_WORDS // 4):
                 self.popitem()
-        ids = self._encode(word.decode())
-        if len(word) <= REMEMBERED_WORD_BYTES:
-            self[word] = ids
+        self[word] = ids
         return ids
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the merges would be given for ``text``."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
