@@ -14,7 +14,7 @@ from starloom.llm import bpe, queries
 from starloom.llm.vocabularies import MergesFile, tokenizer_path
 from starloom.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, measured, rows_of
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [" ", " ", "  ", "\n", "\r\n", "\t", "\v", "\x1c", "\x85", "\xa0", "　", "́", "ᄀ", "ᅡ"]
@@ -63,6 +63,14 @@ def test_a_passage_gives_the_same_chunks_wherever_it_stands():
     assert "".join(alone) == passage and len(set(alone) - set(embedded)) <= 3 < len(alone) / 8
 
 
+def test_the_chunks_of_many_copies_are_encoded_once(spark):
+    passage, tokenizer = prose(1000, "shared"), MergesFile(tokenizer_path(WORDS))
+    with measured(spark) as steps:
+        found = bpe.encode(documents(spark, enumerate([*[passage] * 50, prose(1000, "alone")])), tokenizer)
+    assert [rows for step, rows in steps if "Insert" in step] == [len(list(bpe.chunks(passage))), 1]
+    assert rows_of(found.where("doc_id < 50"), "ids") == [(ids_of(library(WORDS), passage),)] * 50
+
+
 def test_odd_rows_make_an_exact_round_trip(spark):
     passage, tokenizer = prose(2000, "shared"), MergesFile(tokenizer_path(BYTES))
     texts = [*ODD_TEXTS, passage, passage, f"Before. {passage} After.", prose(50_000, "long"), "ab" * 50_000]
