@@ -12,8 +12,9 @@ axes and thus share a cell of at least one grid.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations, repeat
 
@@ -28,14 +29,16 @@ from starloom.llm.workers import Batches, Steps, column_function, map_batches
 from starloom.operators.joins import lookup
 
 HASH_SEED = 42
+# So many unrelated points may share a point's cell, on average, before further grids are the cheaper choice.
+CHANCE_NEIGHBOURS = 32
 
 
 @dataclass(frozen=True)
 class RangeJoin:
     """How fingerprints are linked. Only ``max_distance`` affects the result.
 
-    Short segments keep most of a fingerprint's entropy. More ``exact_blocks`` give more grids with emptier cells,
-    which pays from some hundred million distinct fingerprints on. A cell is worked on in tiles of ``tile_points``.
+    Short segments keep most of a fingerprint's entropy, and more ``exact_blocks`` give more grids with emptier
+    cells. A cell that is crowded all the same is worked on in tiles of ``tile_points``.
     """
 
     max_distance: int = 3
@@ -49,6 +52,15 @@ class RangeJoin:
         if self.max_distance < 0 or not 0 < self.exact_blocks <= 64 // self.segment_bits - self.max_distance:
             raise ValueError("there must be a segment for each differing bit and for each exact block")
 
+    def sized_for(self, points: int) -> RangeJoin:
+        """The same join with enough ``exact_blocks`` that the comparisons per point don't grow with the corpus."""
+        segments = len(self._shifts)
+        equal_count = math.comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+        for exact in range(self.exact_blocks, segments - self.max_distance + 1):
+            if points * equal_count ** (segments * exact / (exact + self.max_distance)) <= CHANCE_NEIGHBOURS:
+                break
+        return replace(self, exact_blocks=exact)
+
     def point(self, fingerprint: Column) -> Column:
         """The bit count of every segment, stored in the place of that segment."""
         counts = (
@@ -102,6 +114,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, join: RangeJoi
     rows = steps.store(fingerprints(documents.where("doc_id IS NOT NULL"), shingle_words))
     distinct = rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
     distinct = steps.store(distinct.withColumn("point", join.point(F.col("node"))))
+    join = join.sized_for(distinct.count())
 
     roots = union_find.roots(map_batches(_tiles(distinct, join), partial(_link_tiles, join), union_find.STARS))
     members = steps.store(lookup(distinct, roots, "node").selectExpr("node", "nvl(root, node) AS root", "first_id"))

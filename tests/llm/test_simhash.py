@@ -41,9 +41,13 @@ def test_components_are_those_of_all_pairs(spark, join):
     assert 8 < len({row[2] for row in expected}) < len({row[1] for row in expected}) - 20
 
 
-@pytest.mark.parametrize("segment_bits", [2, 4, 8])
-def test_fingerprints_within_the_distance_always_share_a_cell(spark, segment_bits):
-    draw, join = random.Random(segment_bits), RangeJoin(segment_bits=segment_bits)
+def test_a_larger_corpus_gets_more_grids():
+    assert [RangeJoin().sized_for(points).exact_blocks for points in (0, 10**8, 10**9, 10**11)] == [3, 3, 4, 7]
+
+
+@pytest.mark.parametrize("join", [RangeJoin(), RangeJoin().sized_for(10**11), RangeJoin(segment_bits=8)])
+def test_fingerprints_within_the_distance_always_share_a_cell(spark, join):
+    draw = random.Random(0)
     values = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(500))]
     pairs = [(value - 2**63, (value ^ sum(1 << bit for bit in draw.sample(range(64), 3))) - 2**63) for value in values]
     points = small_frame(spark, pairs, "a bigint, b bigint").select(*(join.point(F.col(c)).alias(c) for c in "ab"))
