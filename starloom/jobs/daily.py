@@ -111,6 +111,13 @@ def run_day(
     return _Run(spark, source, root, day, options.declarations(declared), options, start_over, wait).advance(until)
 
 
+def give_up(spark: SparkSession, root: str, day: date) -> None:
+    """Declare that a crashed run won't be resumed. Later dates stop waiting for it, and its next call starts afresh."""
+    journal = Journal.latest(spark, DayZones(root, day).runs())
+    if journal.finished("start"):
+        journal.record("stopped")
+
+
 @dataclass
 class _Run:
     spark: SparkSession

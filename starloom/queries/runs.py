@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.declarations import BUNDLED
 from starloom.functions.times import DAY
 from starloom.jobs import backfill, catalog, clean, erase, extract, load, model, validate
-from starloom.jobs.daily import POLL_SECONDS, RunOptions, RunReport, run_day
+from starloom.jobs.daily import POLL_SECONDS, RunOptions, RunReport, give_up, run_day
 from starloom.jobs.validate import OnFailure
 from starloom.operators.joins import lookup, union_all
 from starloom.plans import gold, silver
@@ -91,7 +91,11 @@ def overlapping_runs_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, options = load.open_warehouse(spark, root), RunOptions(OnFailure.LOG)
 
     def run(day: date) -> RunReport:
-        return run_day(spark, dataset.source(spark, data_dir, day), root, day, options=options, wait=DAY)
+        try:
+            return run_day(spark, dataset.source(spark, data_dir, day), root, day, options=options, wait=DAY)
+        except Exception:
+            give_up(spark, root, day)
+            raise
 
     def read(version: Version) -> DataFrame:
         links = star_links({name: version[name].scan() for name in warehouse.tables})

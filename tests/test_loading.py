@@ -12,7 +12,7 @@ import pytest
 
 from starloom.declarations import BUNDLED
 from starloom.jobs import backfill, catalog, erase, extract, load, model, report, validate
-from starloom.jobs.daily import RunOptions, run_day
+from starloom.jobs.daily import RunOptions, give_up, run_day
 from starloom.jobs.journal import Journal
 from starloom.jobs.load import LoadOutcome, StaleSnapshot
 from starloom.jobs.validate import OnFailure
@@ -85,13 +85,17 @@ def test_an_older_snapshot_never_overwrites_a_newer_one(spark, root):
 
 
 def test_a_faster_later_run_lets_the_earlier_one_merge_first(spark, root):
-    run_day(spark, priced(spark, 1.0), root, DAY_BEFORE, until="check_sources")
+    crashed = DAY_BEFORE - timedelta(days=1)
+    for day in (crashed, DAY_BEFORE):
+        run_day(spark, priced(spark, 1.0), root, day, until="check_sources")
+    give_up(spark, root, crashed)
     with ThreadPoolExecutor(1) as pool:
         later = pool.submit(run_day, spark, priced(spark, 2.0), root, DAY, wait=timedelta(minutes=5))
         while not (later.done() or Journal.latest(spark, DayZones(root, DAY).runs()).finished("stage")):
             wait([later], timeout=0.2)
         assert run_day(spark, priced(spark, 1.0), root, DAY_BEFORE).version == 1
-    assert later.result().version == 2 and stored(spark, root, FACT, "sale_price") == [(2.0,)]
+        assert later.result(timeout=120).version == 2
+    assert stored(spark, root, FACT, "sale_price") == [(2.0,)]
 
 
 def test_a_line_is_stored_once_when_its_product_is_listed_late_or_removed(spark, root):
