@@ -51,7 +51,8 @@ def encode(documents: DataFrame, tokenizer: MergesFile, with_decoded: bool = Fal
         column_function(spark, _compress, "binary")("text").alias("packed"),
     )
     assemble = column_function(spark, partial(_assemble, tokenizers, with_decoded), "ids array<int>, decoded string")
-    rows = lookup(rows, known, "key").select("row", assemble("packed", "chunks").alias("result"))
+    # A broadcast would put both Python steps into one task, and double an executor's workers from then on.
+    rows = lookup(rows, known.hint("merge"), "key").select("row", assemble("packed", "chunks").alias("result"))
     row = F.col("row").withField("ids", F.col("result.ids")).dropFields("text")
     if with_decoded:
         row = row.withField("decoded", F.col("result.decoded"))

@@ -28,6 +28,7 @@ from starloom.llm.workers import Batches, Steps, column_function, gathered, map_
 MAX_VOTERS = 20
 # A term tells of toxicity if at least this share of its texts is toxic and chance explains that with at most e^-8.
 MIN_PRECISION, MIN_EVIDENCE, MAX_CANDIDATES = 0.6, 8.0, 50_000
+_TERMS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ def _count_terms(batches: Batches) -> Batches:
         owners, terms = Terms(part["text"]).distinct()
         return terms, part["toxic"].to_numpy()[owners]
 
-    for terms, toxic in gathered(map(pairs, slices(batches, "text")), 1 << 21):
+    for terms, toxic in gathered(map(pairs, slices(batches, "text")), _TERMS_AT_ONCE):
         places, distinct = pd.factorize(terms)
         yield pa.record_batch({"term": distinct, "texts": np.bincount(places), "toxic": np.bincount(places, toxic)})
 
