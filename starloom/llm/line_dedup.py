@@ -9,12 +9,13 @@ of variants with as many comparisons as it has lines. After that, only lines of
 different components are compared, in tiles of bounded size whose intersections are one matrix product each. The
 components are those that verifying every pair in every bucket would give.
 
-The price of that is work, though no rows, quadratic in a family of lines that share buckets without being alike.
+The price is that the tiles grow with the square of a family of lines that share buckets without being alike.
 """
 
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -22,7 +23,7 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import text, union_find
@@ -65,7 +66,7 @@ class LineLikeness:
         sets = {line: each[text.first_of_runs(each)] for line, each in zip(lines, ordered)}
 
         def jaccard(one: str, other: str) -> float:
-            both = np.sort(np.concatenate([sets[one], sets[other]]))
+            both = np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")
             shared = np.count_nonzero(both[1:] == both[:-1])
             return shared / (len(both) - shared)
 
@@ -75,8 +76,9 @@ class LineLikeness:
         """``alike`` for each of the ``chosen`` lines and every line, from a matrix of the shingles that lines share."""
         hashes, counts = self._shingles(lines)
         shingles, _ = pd.factorize(hashes)
-        cells = np.sort(shingles * len(lines) + np.repeat(np.arange(len(lines)), counts))
-        shingles, owners = np.divmod(cells[text.first_of_runs(cells)], len(lines))
+        cells = np.sort(shingles << 32 | np.repeat(np.arange(len(lines)), counts))
+        cells = cells[text.first_of_runs(cells)]
+        shingles, owners = cells >> 32, cells & 0xFFFFFFFF
         sizes, common = np.bincount(owners), np.bincount(shingles)[shingles] > 1
         columns, owners = np.cumsum(text.first_of_runs(shingles[common])) - 1, owners[common]
 
@@ -89,25 +91,26 @@ class LineLikeness:
         shared[np.arange(len(chosen)), chosen] = sizes[chosen]
         return shared / (sizes[chosen, None] + sizes - shared) >= self.threshold
 
-    def _shingles(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit hashes of all shingles, line after line, and how many each line has."""
-        padded = [line.ljust(self.shingle_chars, "\n") for line in lines]
-        sizes = text.lengths(padded)
-        hashes = text.run_hashes(text.code_points("".join(padded)), self.shingle_chars)
-        within_line = np.ones(len(hashes), bool)
-        within_line[np.cumsum(sizes)[:-1, None] - np.arange(1, self.shingle_chars)] = False
-        return hashes[within_line], sizes - self.shingle_chars + 1
+    def _shingles(self, lines: Sequence[str], kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all shingles, line after line and with repeats, and how many each line has."""
+        padded, overhang = [line.ljust(self.shingle_chars, "\n") for line in lines], np.arange(1, self.shingle_chars)
+        points = text.code_points("".join([*padded, "\n" * len(overhang)])).astype(kind, copy=False)
+        hashes, sizes = text.run_hashes(points, self.shingle_chars), text.lengths(padded)
+        # Windows that reach beyond their line repeat its last shingle instead.
+        ends = np.cumsum(sizes)[:, None]
+        hashes[ends - overhang] = hashes[ends - self.shingle_chars]
+        return hashes, sizes
 
     def _signatures(self, lines: Sequence[str]) -> np.ndarray:
-        """One-permutation MinHash: half of a shingle's hash picks a bin, and each bin keeps its least other half.
+        """One-permutation MinHash: a shingle's hash picks a bin, and each bin keeps its least hash.
 
         An empty bin copies the first filled one in a random order of its own (Shrivastava, "Optimal Densification
         for Fast and Accurate Minwise Hashing", 2017).
         """
-        (hashes, counts), width = self._shingles(lines), self.bands * self.rows
-        bins = ((hashes >> np.uint64(32)) * np.uint64(width) >> np.uint64(32)).view(np.int64)
+        (hashes, counts), width = self._shingles(lines, np.uint32), self.bands * self.rows
+        bins = np.repeat(np.arange(len(lines), dtype=np.uint32) * width, counts) + ((hashes >> 16) * width >> 16)
         least = np.full(len(lines) * width, _NO_SHINGLE, np.uint32)
-        np.minimum.at(least, np.repeat(np.arange(len(lines)) * width, counts) + bins, hashes.astype(np.uint32))
+        np.minimum.at(least, bins.astype(np.intp), hashes)
 
         signatures, empty = least.copy(), np.flatnonzero(least == _NO_SHINGLE)
         for offsets in self._donor_offsets:
@@ -138,7 +141,7 @@ def dedup_lines(
     rows = documents.select(F.struct("*").alias("row"), "doc_id", F.split("text", "\n").alias("lines"))
     rows = rows.join(kept, rows["doc_id"].eqNullSafe(kept["doc_id"]), "left")
 
-    blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(r"\S"), number)))
+    blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(_is_blank(line), number)))
     numbers = F.sort_array(F.array_union(F.coalesce("numbers", F.array()), blanks))
     rows = rows.withColumn("left", F.transform(numbers, lambda number: F.get("lines", number)))
     row = F.col("row").withField("text", F.when(F.isnotnull("lines"), F.array_join("left", "\n")))
@@ -153,7 +156,7 @@ def first_lines(documents: DataFrame, likeness: LineLikeness = LineLikeness()) -
     with Steps(spark) as steps:
         lines = steps.store(_distinct_lines(documents))
         members = steps.store(_shared_buckets(lines, likeness))
-        texts = steps.store(lines.select("node", "line").join(members.select("node").distinct(), "node", "left_semi"))
+        texts = steps.store(lines.join(members.select("node").distinct(), "node", "left_semi"))
 
         hubs = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
         spokes = steps.store(lookup(members, hubs, "bucket").where("node != other"))
@@ -162,14 +165,19 @@ def first_lines(documents: DataFrame, likeness: LineLikeness = LineLikeness()) -
         further = map_batches(tiles, partial(_link_tiles, likeness), union_find.STARS)
         roots = union_find.roots(further.unionByName(roots))
 
-        places = lookup(lines.drop("line"), roots, "node").groupBy(F.coalesce("root", "node"))
-        return Steps(spark).store(places.agg(F.min("place").alias("place")).select("place.*"))
+        linked = lookup(texts.drop("line"), roots, "node").groupBy(F.coalesce("root", "node"))
+        later = texts.select("node").join(linked.agg(F.min_by("node", "place").alias("node")), "node", "left_anti")
+        return Steps(spark).store(lines.join(later, "node", "left_anti").select("place.*"))
+
+
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(string.whitespace)) == ""
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """Each line with its first ``place`` and a ``node`` number, which is arbitrary and fixed only by storing it."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).groupBy("line")
+    lines = lines.where(~_is_blank(F.col("line"))).groupBy("line")
     firsts = lines.agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
     return firsts.withColumn("node", F.monotonically_increasing_id())
 
@@ -251,7 +259,7 @@ def _link_tiles(likeness: LineLikeness, batches: Batches) -> Batches:
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Stars of those pairs of ``node`` and ``other`` whose lines are alike."""
-    pairs = lookup(pairs.select("node", "other").distinct(), texts, "node", "inner")
+    pairs = lookup(pairs.select("node", "other").distinct(), texts.select("node", "line"), "node", "inner")
     pairs = lookup(pairs, texts.selectExpr("node AS other", "line AS other_line"), "other", "inner")
 
     def links(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -31,20 +31,23 @@ def lengths(items: Sequence) -> np.ndarray:
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of unsigned 64-bit values."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+    """A one-to-one scrambling of unsigned values of 32 or 64 bits."""
+    half = values.dtype.type(4 * values.itemsize)
+    values = (values ^ (values >> half)) * _power(values.dtype, 1)
+    return values ^ (values >> half)
 
 
 def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every ``size`` consecutive values, by the position of the first."""
-    values = values.astype(np.uint64, copy=False)
-    count = max(len(values) - size + 1, 0)
-    hashes = values[:count].copy()
-    for offset in range(1, size):
-        hashes *= np.uint64(_ODD)
-        hashes += values[offset : offset + count]
-    return mixed(hashes)
+    """A rolling hash, as wide as the unsigned values, of every ``size`` consecutive ones.
+
+    Each step joins two windows into one of up to twice the width.
+    """
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = values[:-step] * _power(values.dtype, width) + values[step:]
+        width += step
+    return mixed(values)
 
 
 def first_of_runs(values: np.ndarray) -> np.ndarray:
@@ -97,6 +100,10 @@ def _folding() -> np.ndarray:
     return table * in_words
 
 
+def _power(kind: np.dtype, exponent: int) -> np.unsignedinteger:
+    return kind.type(pow(_ODD, exponent, 1 << 8 * kind.itemsize))
+
+
 def _powers(count: int) -> tuple[np.ndarray, ...]:
     """At least ``count`` powers of the hash's base and of its inverse. Only the usual length is remembered."""
     usual = 1 << 19
