@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import text
 from starloom.llm.vocabularies import MergesFile
-from starloom.llm.workers import Batches, Steps, column_function, map_batches
+from starloom.llm.workers import Batches, Steps, column_function, expanding_function, map_batches
 from starloom.operators.joins import lookup
 
 # In characters: what the rolling hash sees, the shortest chunk, and the mean distance from there to the next cut.
@@ -50,7 +50,7 @@ def encode(documents: DataFrame, tokenizer: MergesFile, with_decoded: bool = Fal
         F.xxhash64("text").alias("key"),
         column_function(spark, _compress, "binary")("text").alias("packed"),
     )
-    assemble = column_function(spark, partial(_assemble, tokenizers, with_decoded), "ids array<int>, decoded string")
+    assemble = expanding_function(spark, partial(_assemble, tokenizers, with_decoded), "ids array<int>, decoded string")
     # A broadcast would put both Python steps into one task, and double an executor's workers from then on.
     rows = lookup(rows, known.hint("merge"), "key").select("row", assemble("packed", "chunks").alias("result"))
     row = F.col("row").withField("ids", F.col("result.ids")).dropFields("text")

@@ -54,6 +54,17 @@ def column_function(spark: SparkSession, work: Callable[..., pa.Array], result_t
     return F.arrow_udf(apply, result_type)
 
 
+def expanding_function(spark: SparkSession, work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """A ``column_function`` of bytes and a second argument whose results are far larger, and so leave in slices."""
+    _prepare(spark)
+
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for part in slices((pa.record_batch(list(pair), ["content", "other"]) for pair in batches), "content"):
+            yield work(*part.columns)
+
+    return F.arrow_udf(apply, result_type)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
     """The same rows in pieces of about ``size`` bytes of ``column``. A row is never cut."""
     for batch in batches:
