@@ -21,7 +21,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import text, union_find
@@ -96,37 +96,62 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     Words are parted by ASCII white space, with A-Z in lower case. A bit is set if it is set in over half the XXH64
     hashes of the shingles. A text with too few words is one shingle, and one without words has fingerprint zero.
     """
-
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(each, shingle_words) for each in text.as_bytes(texts)], pa.int64())
-
-    fingerprint = column_function(documents.sparkSession, of_texts, "bigint")
-    return documents.select(F.col("doc_id").cast("long"), fingerprint("text").alias("fingerprint"))
+    fingerprint = _fingerprint_of_text(documents.sparkSession, shingle_words)
+    return documents.select(F.col("doc_id").cast("long"), fingerprint.alias("fingerprint"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, join: RangeJoin = RangeJoin()) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable through links, for every row.
 
-    Null and empty texts are linked like any other. Repeated rows stay, and rows without an id are left out. Rows
-    that share an id but not a text are judged each by its own text.
+    Null and empty texts are linked like any other, and so are rows without an id: a component of only such rows has
+    a null id. Repeated rows stay, and rows that share an id but not a text are judged each by its own text.
     """
     steps = Steps(documents.sparkSession)
-    rows = steps.store(fingerprints(documents.where("doc_id IS NOT NULL"), shingle_words))
-    distinct = rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
-    distinct = steps.store(distinct.withColumn("point", join.point(F.col("node"))))
-    join = join.sized_for(distinct.count())
-
-    roots = union_find.roots(map_batches(_tiles(distinct, join), partial(_link_tiles, join), union_find.STARS))
-    members = steps.store(lookup(distinct, roots, "node").selectExpr("node", "nvl(root, node) AS root", "first_id"))
+    rows = steps.store(fingerprints(documents, shingle_words))
+    members = _members(rows, join, steps)
     labels = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = lookup(members, labels, "root").selectExpr("node AS fingerprint", "component_id")
     return lookup(rows, components, "fingerprint")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, join: RangeJoin = RangeJoin()) -> DataFrame:
-    """The rows, with all their columns, whose id is the smallest of a component. Rows without an id go."""
-    kept = near_duplicates(documents, shingle_words, join).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(documents["*"])
+    """Exactly one row of each component, with all its columns: that of the smallest id, null ids last.
+
+    Ties go to the least fingerprint, then to the row that is least as JSON text. So of repeated rows one stays.
+    """
+    spark = documents.sparkSession
+    steps = Steps(spark)
+    rows = steps.store(fingerprints(documents, shingle_words))
+    first = F.min(F.struct(F.isnull("first_id"), "first_id", "node")).alias("first")
+    kept = _members(rows, join, steps).groupBy("root").agg(first).select("first.first_id", "first.node")
+
+    # An id nearly always names one row. Only the other rows are fingerprinted again, to tell them apart.
+    vague = rows.groupBy(F.col("doc_id").alias("first_id")).count().where("count > 1 OR first_id IS NULL")
+    vague = steps.store(vague.drop("count"))
+    whole = documents.select("doc_id", F.struct("*").alias("row"))
+    named = lookup(whole, kept.join(vague, "first_id", "left_anti").toDF("doc_id", "node"), "doc_id", "left_semi")
+
+    others = whole.join(vague, F.expr("doc_id <=> first_id"), "left_semi").withColumn("text", F.col("row.text"))
+    others = others.withColumn("fingerprint", _fingerprint_of_text(spark, shingle_words))
+    others = steps.store(others.groupBy("doc_id", "fingerprint").agg(F.min_by("row", F.to_json("row")).alias("row")))
+    others = others.join(kept, F.expr("doc_id <=> first_id AND fingerprint = node"), "left_semi")
+    return named.select("row.*").union(others.select("row.*"))
+
+
+def _members(rows: DataFrame, join: RangeJoin, steps: Steps) -> DataFrame:
+    """Each distinct fingerprint as a ``node``, with the ``root`` of its component and the ``first_id`` that has it."""
+    distinct = rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
+    distinct = steps.store(distinct.withColumn("point", join.point(F.col("node"))))
+    join = join.sized_for(distinct.count())
+    roots = union_find.roots(map_batches(_tiles(distinct, join), partial(_link_tiles, join), union_find.STARS))
+    return steps.store(lookup(distinct, roots, "node").selectExpr("node", "nvl(root, node) AS root", "first_id"))
+
+
+def _fingerprint_of_text(spark: SparkSession, shingle_words: int) -> Column:
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(each, shingle_words) for each in text.as_bytes(texts)], pa.int64())
+
+    return column_function(spark, of_texts, "bigint")("text")
 
 
 def _fingerprint(content: bytes, shingle_words: int) -> int:

@@ -40,6 +40,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         gone[name] = {doc_id for (doc_id,) in set(rows_of(before, "doc_id")) - set(rows_of(docs, "doc_id"))}
         assert docs.dtypes == before.dtypes or stage is corpus_pipeline.encode
     assert list(gone.values()) == [set(toxic), set(), {401, 402, 404}, {403}, set()]
+    assert docs.where("doc_id = 5").count() == 1
     trimmed = rows_of(docs.where("doc_id = 400"), "n_chars", "score", "n_tokens", "decoded")
     assert trimmed == [(18, "mine", 6, "a</w> line</w> of</w> its</w> own</w> .</w>")]
 

@@ -54,14 +54,34 @@ def test_fingerprints_within_the_distance_always_share_a_cell(spark, join):
     assert set(rows_of(points.select(F.arrays_overlap(join.cells(F.col("a")), join.cells(F.col("b")))))) == {(True,)}
 
 
-def test_dropping_keeps_repeated_rows_and_all_columns(spark):
-    rows = documents(spark, [(2, "a b c"), (1, "A  B c"), (1, "A  B c"), (4, None), (3, ""), (None, "x y z")])
-    rows = rows.select(F.lit("mine").alias("component_id"), "*")
-    assert rows_of(simhash.drop_near_duplicates(rows)) == [*[("mine", 1, "A  B c")] * 2, ("mine", 3, "")]
+def test_dropping_keeps_one_row_of_each_component_whatever_the_ids(spark):
+    repeated = [(2, "a b c"), (1, "A  B c"), (1, "A  B c"), (4, None), (3, "")]
+    sharing_an_id = [(5, "d e f"), (5, "D e f"), (5, "g h i"), (5, "a b c")]
+    without_an_id = [(None, "x y z"), (None, "x y z"), (None, "u v w"), (None, "g h i")]
+    rows = documents(spark, [*repeated, *sharing_an_id, *without_an_id])
+    rows = rows.select(F.lit("mine").alias("fingerprint"), "*", F.expr("map(1, 2) AS row"))
+    with settings(spark, SPREAD_OUT):
+        kept = simhash.drop_near_duplicates(rows)
+        found = rows_of(kept, "doc_id", "text", "fingerprint")
+    expected = [(None, "u v w"), (None, "x y z"), (1, "A  B c"), (3, ""), (5, "D e f"), (5, "g h i")]
+    assert found == [(*row, "mine") for row in expected] and kept.dtypes == rows.dtypes
+
+
+def test_near_copies_under_one_id_leave_one_row(spark):
+    texts = dict(enumerate(edited(prose(400, "family"), 1, n) for n in range(30)))
+    expected = all_pairs(texts)
+    kept = simhash.drop_near_duplicates(documents(spark, ((7, text) for text in texts.values())))
+    assert kept.count() == len({row[2] for row in expected}) < len({row[1] for row in expected})
+
+
+def test_rows_without_an_id_are_linked_like_any_other(spark):
+    rows = documents(spark, [(None, "a b c"), (9, "a b c"), (None, "x y z")])
+    assert rows_of(simhash.near_duplicates(rows), "doc_id", "component_id") == [(None, None), (None, 9), (9, 9)]
 
 
 def test_an_empty_table_has_no_components(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
+    assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
 def test_a_range_beyond_the_segments_is_refused():
