@@ -41,7 +41,12 @@ class Steps(Scratch):
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow``, on workers that can import this library."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def column_function(spark: SparkSession, work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -87,6 +92,12 @@ def gathered(parts: Iterable[tuple[np.ndarray, ...]], size: int) -> Iterator[tup
         yield tuple(map(np.concatenate, zip(*held)))
 
 
+def _release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would else carry one job's peak into the next."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Bound the size of Arrow batches unless the user has, and send the library to the executors once."""
     with _lock:
