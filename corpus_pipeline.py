@@ -25,7 +25,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Documents left without text are one such group."""
+    """Keep one row, that of the smallest id, of each group of near copies. Those left without text are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
