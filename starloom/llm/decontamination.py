@@ -4,6 +4,10 @@ One pass counts how often the benchmark's word n-grams occur in the corpus, and
 pass cuts out the passages around seeds. These are joined to the items on the seeds, and each pair is scored by a
 Smith-Waterman alignment of its words. Case and punctuation never matter.
 
+A common n-gram may be a stock phrase, or part of a copy that stands in many documents. It is followed up like a seed
+unless an upper bound on the scores around it rules out a copy. So a copy that keeps one n-gram of its item is found
+however often it occurs.
+
 Both passes test n-grams against a Bloom filter of bounded size, so that only those that may be in the benchmark are
 shuffled. The joins decide, so a benchmark too large for the filter costs time but changes no result.
 """
@@ -26,8 +30,11 @@ from starloom.operators.joins import lookup
 MATCH, PENALTY = 2, 1
 # No alignment with a positive score is longer than so many times its item.
 _STRETCH = 1 + MATCH // PENALTY
+_GRAMS = "item bigint, position bigint, gram bigint"
 _PASSAGES = "doc_id bigint, offset bigint, passage string, grams array<bigint>, positions array<bigint>"
 _ALIGNED = "doc_id bigint, item bigint, item_words bigint, score bigint, start bigint, end bigint"
+# So many words around common n-grams are looked up at once.
+_CELLS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -44,8 +51,12 @@ class Seeding:
     block: int = 6
 
 
-def alignments(documents: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
-    """The best alignment of each ``doc_id`` and ``item_id`` that share a seed.
+def alignments(
+    documents: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding(), min_words: int = 8
+) -> DataFrame:
+    """The best alignment of each ``doc_id`` and ``item_id`` that share an n-gram.
+
+    If they share only common ones, it must be worth ``min_words`` equal words. A whole item always holds a seed.
 
     ``score`` is the Smith-Waterman score, ``likeness`` its share of a verbatim copy's, and ``start`` and ``end`` are
     the code point offsets of the aligned passage; of equal scores the earliest is given. Texts that are null or
@@ -55,15 +66,17 @@ def alignments(documents: DataFrame, benchmark: DataFrame, seeding: Seeding = Se
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     items = benchmark.select("item_id", "text").distinct()
     items = steps.store(items.withColumn("item", F.monotonically_increasing_id()))
-    grams = steps.store(map_batches(items, partial(_item_grams, size), "item bigint, position bigint, gram bigint"))
-    seeds = steps.store(_seeds(documents, grams, seeding, steps))
+    grams = steps.store(map_batches(items, partial(_item_grams, size), _GRAMS))
+    shared = steps.store(_shared_grams(documents, grams, seeding, steps))
 
     margin = _STRETCH * ((grams.agg(F.max("position")).first()[0] or 0) + size)
-    passages = map_batches(documents, partial(_passages, _GramFilter(seeds), size, margin), _PASSAGES)
+    leads = _Leads(shared, items, margin, MATCH * min_words)
+    passages = map_batches(documents, partial(_passages, leads, size, margin), _PASSAGES)
     passages = steps.store(passages.withColumn("number", F.monotonically_increasing_id()))
     hits = passages.select("number", F.inline(F.arrays_zip("grams", "positions")).alias("gram", "position"))
-    pairs = lookup(hits, seeds, "gram", "inner").groupBy("number", "item")
-    pairs = pairs.agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    pairs = lookup(hits, shared, "gram", "inner").groupBy("number", "item")
+    needed = F.when(F.bool_or("rare"), 0).otherwise(MATCH * min_words)
+    pairs = pairs.agg(F.min("position").alias("first"), F.max("position").alias("last"), needed.alias("needed"))
     pairs = lookup(pairs, passages.drop("grams", "positions"), "number", "inner")
     aligned = map_batches(lookup(pairs, items.drop("item_id"), "item", "inner"), _align_pairs, _ALIGNED)
 
@@ -88,7 +101,8 @@ def leaks(
     """
     score, likeness = F.col("score"), F.col("likeness")
     edited = (likeness >= min_likeness) & (score >= MATCH * min_words)
-    return alignments(documents, benchmark, seeding).where((likeness == 1) | (score >= MATCH * enough_words) | edited)
+    found = alignments(documents, benchmark, seeding, min(min_words, enough_words))
+    return found.where((likeness == 1) | (score >= MATCH * enough_words) | edited)
 
 
 def drop_leaked(documents: DataFrame, found: DataFrame) -> DataFrame:
@@ -116,6 +130,31 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
+def score_bounds(places: np.ndarray, enough: int) -> np.ndarray:
+    """A score for each word of a passage. The highest is at least that of the best alignment, or else ``enough``.
+
+    ``places`` has a bit for each position, modulo 64, at which the item holds the word. This is Smith-Waterman
+    against a ring of 64 positions, repeated until no score rises, so it holds for items of any length.
+    """
+    kind = np.min_scalar_type(-enough - MATCH - PENALTY)
+    octets = [(places >> shift).astype(np.uint8) for shift in range(0, 64, 8)]
+    equal = (octet & (1 << bit) != 0 for octet in octets for bit in range(8))
+    gains = [each.astype(kind) * (MATCH + PENALTY) - PENALTY for each in equal]
+    gaps = [1 << power for power in range(((enough - 1) // PENALTY).bit_length())]
+    floor, ceiling = np.zeros(len(places), kind), np.full(len(places), enough, kind)
+    before, row, best = None, floor, floor.copy()
+    while not np.array_equal(before, row):
+        before = row
+        for gain in gains:
+            cells = np.maximum(np.maximum(row - PENALTY, gain), floor)
+            np.maximum(cells[1:], row[:-1] + gain[1:], out=cells[1:])
+            row = np.minimum(cells, ceiling)
+            for gap in gaps:
+                np.maximum(row[gap:], row[:-gap] - gap * PENALTY, out=row[gap:])
+            np.maximum(best, row, out=best)
+    return best
+
+
 class _GramFilter:
     """A broadcast Bloom filter of a ``gram`` column, of at most 32 MB. Spark sets its bits."""
 
@@ -139,6 +178,57 @@ class _GramFilter:
         return indexes
 
 
+class _WordPlaces:
+    """A broadcast table of at most 32 MB that tells where a word stands in the items that hold an n-gram.
+
+    Positions are bits, modulo 64. Keys that share a slot only gain bits, so no place is ever missed.
+    """
+
+    SHIFTS, SLOTS_PER_KEY, MAX_SLOTS = (0, 32), 4, 1 << 22
+
+    def __init__(self, grams: DataFrame, items: DataFrame):
+        words = map_batches(items, partial(_item_grams, 1), _GRAMS).groupBy("item", F.col("gram").alias("word"))
+        words = words.agg(F.expr("bit_or(shiftleft(1L, int(position % 64))) AS places"))
+        keys = lookup(grams, words, "item", "inner").selectExpr("gram ^ word AS key", "places")
+        self._mask = min(1 << (self.SLOTS_PER_KEY * keys.count()).bit_length(), self.MAX_SLOTS) - 1
+        slots = F.array(*(F.shiftright("key", shift).bitwiseAND(self._mask) for shift in self.SHIFTS))
+        filled = keys.select(F.explode(slots).alias("slot"), "places").groupBy("slot").agg(F.bit_or("places"))
+        indexes, values = filled.toArrow().columns
+        table = np.zeros(self._mask + 1, np.int64)
+        table[indexes.to_numpy()] = values.to_numpy()
+        self._table = grams.sparkSession.sparkContext.broadcast(table)
+
+    def of(self, grams: np.ndarray, words: np.ndarray) -> np.ndarray:
+        keys = grams ^ words
+        return np.bitwise_and(*(self._table.value[(keys >> shift) & self._mask] for shift in self.SHIFTS))
+
+
+class _Leads:
+    """Picks the n-grams to follow up: all seeds, and the common ones near which a ``needed`` score is possible."""
+
+    def __init__(self, shared: DataFrame, items: DataFrame, margin: int, needed: int):
+        common = shared.where("NOT rare")
+        self._seeds, self._common = _GramFilter(shared.where("rare")), _GramFilter(common)
+        self._places, self._margin, self._needed = _WordPlaces(common, items), margin, needed
+
+    def among(self, words: text.Words, first: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """The ascending indexes of the leads in ``grams``, which start at the words ``first``."""
+        leads, common = [self._seeds.passing(grams)], self._common.passing(grams)
+        if not len(common):
+            return leads[0]
+        hashes, owners = words.ngrams(1)[1], words.owner[first[common]]
+        lows = np.maximum(first[common] - self._margin, words.offsets[owners])
+        sizes = np.minimum(first[common] + self._margin, words.offsets[owners + 1]) - lows
+        for some in np.split(np.arange(len(common)), np.flatnonzero(np.diff(np.cumsum(sizes) // _CELLS)) + 1):
+            counts = sizes[some]
+            starts = np.cumsum(counts) - counts
+            around = np.repeat(lows[some] - starts, counts) + np.arange(counts.sum())
+            places = self._places.of(np.repeat(grams[common[some]], counts), hashes[around])
+            bounds = np.maximum.reduceat(score_bounds(places, self._needed), starts)
+            leads.append(common[some][bounds >= self._needed])
+        return np.unique(np.concatenate(leads))
+
+
 def _item_grams(size: int, batches: Batches) -> Batches:
     for part in slices(batches, "text"):
         words = text.Words(text.as_strings(part["text"]))
@@ -147,7 +237,8 @@ def _item_grams(size: int, batches: Batches) -> Batches:
         yield pa.record_batch({"item": item, "position": position, "gram": grams})
 
 
-def _seeds(documents: DataFrame, grams: DataFrame, seeding: Seeding, steps: Steps) -> DataFrame:
+def _shared_grams(documents: DataFrame, grams: DataFrame, seeding: Seeding, steps: Steps) -> DataFrame:
+    """Each ``gram`` of an ``item`` that occurs in the corpus, and whether it is ``rare`` enough for a seed."""
     wanted = _GramFilter(grams)
 
     def count(batches: Batches) -> Batches:
@@ -164,16 +255,16 @@ def _seeds(documents: DataFrame, grams: DataFrame, seeding: Seeding, steps: Step
     rarest = F.min("count").over(Window.partitionBy("item", F.floor(F.col("position") / seeding.block)))
     rated = lookup(grams, counts, "gram").fillna(0, "count")
     rated = rated.withColumn("most", seeding.rare_count + seeding.rare_share * total + 2 * rarest)
-    return rated.where("count BETWEEN 1 AND most").select("gram", "item").distinct()
+    return rated.where("count > 0").groupBy("gram", "item").agg(F.expr("bool_or(count <= most) AS rare"))
 
 
-def _passages(wanted: _GramFilter, size: int, margin: int, batches: Batches) -> Batches:
-    """The stretches of text within ``margin`` words of a seed, each with its seeds and their word positions."""
+def _passages(leads: _Leads, size: int, margin: int, batches: Batches) -> Batches:
+    """The stretches of text within ``margin`` words of a lead, each with its leads and their word positions."""
     for part in slices(batches, "text"):
         texts = text.as_strings(part["text"])
         words = text.Words(texts)
         first, grams = words.ngrams(size)
-        if not len(hits := wanted.passing(grams)):
+        if not len(hits := leads.among(words, first, grams)):
             continue
         apart = (np.diff(words.owner[first[hits]]) != 0) | (np.diff(first[hits]) > 2 * margin)
         rows = []
@@ -197,7 +288,7 @@ def _align_pairs(batches: Batches) -> Batches:
         highs = np.minimum(origins + part["last"].to_numpy() + _STRETCH * sizes, passages.offsets[1:])
         found = [smith_waterman(item, passage_words[low:high]) for item, low, high in zip(item_words, lows, highs)]
         scores, starts, ends = np.array(found).T.copy()
-        offsets = part["offset"].to_numpy()
+        offsets, needed = part["offset"].to_numpy(), part["needed"].to_numpy()
         spans = {"start": offsets + passages.start[lows + starts], "end": offsets + passages.end[lows + ends - 1]}
         pair = {"doc_id": part["doc_id"], "item": part["item"]}
-        yield pa.record_batch({**pair, "item_words": sizes, "score": scores, **spans})
+        yield pa.record_batch({**pair, "item_words": sizes, "score": scores, **spans}).filter(scores >= needed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, queries
 from starloom.session import small_frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
 from tests.support import rows_of
 
 ITEM = words(40, "item")
@@ -36,6 +37,14 @@ def test_the_alignment_has_the_best_score_and_its_span_earns_it(item, passage):
     assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
+@examples(deadline=None, max_examples=300)
+@given(SEQUENCES, SEQUENCES, st.integers(0, 63), st.sampled_from([4, 16, 200]))
+def test_the_bound_is_the_best_score_wherever_the_words_stand_in_their_item(item, passage, shift, enough):
+    places = [sum(1 << (shift + n) % 64 for n, held in enumerate(item) if held == word) for word in passage]
+    bounds = decontamination.score_bounds(np.array(places, np.uint64).view(np.int64), enough)
+    assert bounds.max(initial=0) == min(textbook_score(item, passage), enough)
+
+
 def test_verbatim_edited_and_partial_copies_are_found_where_they_stand(spark):
     copies = {
         1: " ".join(ITEM),
@@ -66,6 +75,37 @@ def test_a_common_phrase_is_no_seed_but_an_item_that_leaked_everywhere_is_found(
     assert rows_of(found.groupBy("item_id", "likeness").count()) == [(None, 1.0, 200)]
 
 
+@pytest.mark.parametrize("verbatim", [0, 1])
+def test_thousands_of_equally_edited_copies_are_all_found(spark, verbatim):
+    # Corrupted for the test: the first copy keeps ten of the item's trigrams, the second only one.
+    copies = [
+        " ".join("other" if n % 4 == 3 else word for n, word in enumerate(ITEM)),
+        " ".join("other" if n and n % 3 == 0 else word for n, word in enumerate(ITEM)),
+    ]
+    texts = copies * 2000 + [" ".join(ITEM)] * verbatim
+    rows = [(n, f"page {n} {copy} ends {n}") for n, copy in enumerate(texts)]
+    found = decontamination.leaks(documents(spark, rows), items(spark, (1, " ".join(ITEM))))
+    assert rows_of(found.groupBy("score").count()) == [(54 - 12, 2000), (60 - 9, 2000), *[(80, 1)] * verbatim]
+
+
+def test_common_ngrams_find_the_same_leaks_as_aligning_every_pair_that_shares_one(spark):
+    def trigrams(text: str) -> set:
+        return set(zip(*(text.split()[start:] for start in range(3))))
+
+    # Corrupted for the test, with scores on both sides of every limit.
+    benchmark = {size: prose(size, f"item {size}") for size in (5, 12, 20, 40, 150)}
+    copies = [edited(item, size * n // 20, n) for size, item in benchmark.items() for n in range(4, 13)]
+    expected = []
+    for number, copy in enumerate(copies):
+        for size, item in benchmark.items():
+            score = textbook_score(item.split(), copy.split())
+            if trigrams(item) & trigrams(copy) and score >= min(2 * size, 26, max(size, 16)):
+                expected.append((number, size, score))
+    rows, nothing_rare = documents(spark, enumerate(copies)), decontamination.Seeding(rare_count=-1000)
+    found = decontamination.leaks(rows, items(spark, *benchmark.items()), seeding=nothing_rare)
+    assert expected and sorted(rows_of(found, "doc_id", "item_id", "score")) == expected
+
+
 def test_nothing_leaks_from_or_into_an_empty_table(spark):
     assert decontamination.leaks(documents(spark, []), items(spark, (1, "a b c d"))).isEmpty()
     assert decontamination.leaks(documents(spark, [(1, "a b c d")]), items(spark)).isEmpty()
