@@ -5,7 +5,8 @@ few least numbered k-mers are selected, put back into their order in the text, a
 agree on a tuple only if they select the same k-mers and hold them in the same order, so moved and repeated passages
 lower the likeness, which plain MinHash can't see (Marçais et al., "Locality-sensitive hashing for the edit
 distance", 2019). As in one-permutation hashing, each order's range is cut into bins that give a tuple each, so that
-64 tuples cost two sorts.
+64 tuples cost two sorts. A bin with too few k-mers fills its tuple with the next ones of the order, the first
+following the last, so that the tuples of short texts have an order too.
 
 A k-mer is held in one long: 32 bits of its hash, then its position.
 """
@@ -49,8 +50,12 @@ class OrderMinHash:
         lows = F.array(*(F.lit(number * width - (1 << 63)).cast("long") for number in range(self.bins)))
 
         def of_bin(ordered: Column, low: Column, number: Column) -> Column:
-            least = F.slice(ordered, _count_below(ordered, low) + 1, self.tuple_size)
-            return _using(F.filter(least, lambda kmer: F.nvl(kmer < F.get(lows, number + 1), F.lit(True))), _tuple_hash)
+            def from_index(start: Column) -> Column:
+                filled = F.get(ordered, start) <= F.nvl(F.get(lows, number + 1) - 1, F.lit((1 << 63) - 1))
+                following = F.array(*(ordered[(start + step) % F.size(ordered)] for step in range(self.tuple_size)))
+                return F.when(filled, _tuple_hash(F.slice(following, 1, F.size(ordered))))
+
+            return _using(_count_below(ordered, low), from_index)
 
         def of_order(order: Column) -> Column:
             ordered = F.sort_array(F.transform(kmers, lambda kmer: _rehashed(kmer, order)))
@@ -89,7 +94,7 @@ def _rehashed(kmer: Column, salt: Column) -> Column:
 def _tuple_hash(selected: Column) -> Column:
     by_position = F.transform(selected, lambda kmer: F.shiftleft(kmer, 32).bitwiseOR(F.shiftrightunsigned(kmer, 32)))
     contents = F.transform(F.sort_array(by_position), lambda swapped: F.shiftleft(swapped, 32))
-    return F.when(F.size(selected) > 0, F.xxhash64(contents).bitwiseAND(_POSITION))
+    return F.xxhash64(contents).bitwiseAND(_POSITION)
 
 
 def _count_below(ordered: Column, value: Column) -> Column:

@@ -34,7 +34,8 @@ def plain_signature(text: str | None, method: OrderMinHash) -> list[int | None]:
     for order in range(method.orders):
         ranked = sorted((salted(kmer, -1 - order), position) for position, kmer in enumerate(numbered))
         for number in range(method.bins):
-            least = [each for each in ranked if (each[0] + 2**31) * method.bins >> 32 == number][: method.tuple_size]
+            inside = [n for n, each in enumerate(ranked) if (each[0] + 2**31) * method.bins >> 32 == number]
+            least = (ranked[inside[0] :] + ranked[: inside[0]])[: method.tuple_size] if inside else []
             in_text_order = (struct.pack("<q", value << 32) for value, _ in sorted(least, key=lambda each: each[1]))
             tuples.append(spark_hash(*in_text_order) % 2**32 if least else None)
     return tuples
@@ -57,6 +58,14 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
     assert 0.3 < swapped < 0.7 and 0.1 < doubled < 0.5
 
 
+@pytest.mark.parametrize("size", [20, 40])
+def test_swapped_halves_lower_the_likeness_of_short_texts_as_well(spark, size):
+    halves = [(prose(size // 2, n), prose(size // 2, -n)) for n in range(1, 101)]
+    pairs = small_frame(spark, [(f"{a} {b}", f"{b} {a}") for a, b in halves], "text string, swapped string")
+    signature = OrderMinHash().signature
+    assert 0.3 < pairs.agg(F.avg(likeness(signature("text"), signature("swapped")))).first()[0] < 0.55
+
+
 def test_empty_bins_are_shown_and_not_compared(spark):
     rows = small_frame(spark, [([255, None, None, 7], [255, None, 1, 8])], "a array<bigint>, b array<bigint>")
     assert rows_of(rows.select(as_text("a"), likeness("a", "b"))) == [(f"000000ff{'-' * 16}00000007", 1 / 3)]
