@@ -1,7 +1,9 @@
-"""The streaming jobs, each fed a whole table in several batches, with a stop and a restart on the way."""
+"""The streaming jobs, each fed a whole table in several batches by ``run``."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.queries import dataset
@@ -11,41 +13,43 @@ from starloom.streaming.orders import ItemsMeetOrders, OrderBursts
 from starloom.streaming.replay import replay
 from starloom.streaming.totals import CategorySales, UserQuality
 
+Runner = Callable[..., DataFrame]
+
 
-def stream_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landed_csv(spark: SparkSession, data_dir: str, run: Runner = replay) -> DataFrame:
     """Load or quarantine landed order item records; the stored records per file and outcome."""
     job = LandedItems(spark, dataset.new_root(spark), dataset.landed_files(spark, data_dir))
-    return replay(job, dataset.landed_records(spark, data_dir))
+    return run(job, dataset.landed_records(spark, data_dir))
 
 
-def stream_dedup_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_order_items(spark: SparkSession, data_dir: str, run: Runner = replay) -> DataFrame:
     """The item feed without the rows that were delivered before."""
-    return replay(DistinctItems(spark, dataset.new_root(spark)), dataset.shop(spark, data_dir).source["order_items"])
+    return run(DistinctItems(spark, dataset.new_root(spark)), dataset.shop(spark, data_dir).source["order_items"])
 
 
-def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_fact(spark: SparkSession, data_dir: str, run: Runner = replay) -> DataFrame:
     """The fact table, kept current as later states of its lines arrive."""
     shop = dataset.shop(spark, data_dir)
-    return replay(LiveFact(spark, dataset.new_root(spark), shop), shop.source["order_items"])
+    return run(LiveFact(spark, dataset.new_root(spark), shop), shop.source["order_items"])
 
 
-def stream_daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_category_sales(spark: SparkSession, data_dir: str, run: Runner = replay) -> DataFrame:
     """Running units and revenue per day and category."""
     shop = dataset.shop(spark, data_dir)
-    return replay(CategorySales(spark, dataset.new_root(spark), shop.products), shop.source["order_items"])
+    return run(CategorySales(spark, dataset.new_root(spark), shop.products), shop.source["order_items"])
 
 
-def stream_items_meet_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_items_meet_orders(spark: SparkSession, data_dir: str, run: Runner = replay) -> DataFrame:
     """Every item with the order header that came within the hour before it, if one did."""
     source = dataset.shop(spark, data_dir).source
-    return replay(ItemsMeetOrders(spark, dataset.new_root(spark)), source["order_items"], source["orders"])
+    return run(ItemsMeetOrders(spark, dataset.new_root(spark)), source["order_items"], source["orders"])
 
 
-def stream_user_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_quality(spark: SparkSession, data_dir: str, run: Runner = replay) -> DataFrame:
     """Arriving user rows that would fail the gold checks, per month of sign-up."""
-    return replay(UserQuality(spark, dataset.new_root(spark)), dataset.shop(spark, data_dir).source["users"])
+    return run(UserQuality(spark, dataset.new_root(spark)), dataset.shop(spark, data_dir).source["users"])
 
 
-def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_bursts(spark: SparkSession, data_dir: str, run: Runner = replay) -> DataFrame:
     """Each user's orders that follow within half an hour and can be packed together."""
-    return replay(OrderBursts(spark, dataset.new_root(spark)), dataset.shop(spark, data_dir).source["orders"])
+    return run(OrderBursts(spark, dataset.new_root(spark)), dataset.shop(spark, data_dir).source["orders"])

@@ -18,32 +18,17 @@ def read_feed(spark: SparkSession, inbox: str, schema: StructType, files_per_bat
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(inbox)
 
 
-class Feed:
-    """A table's rows, unchanged and in stored order, cut into batches of files that can be delivered to an inbox."""
-
-    def __init__(self, rows: DataFrame, folder: str, batches: int):
-        self._spark, self._schema = rows.sparkSession, rows.schema
-        self._waiting, self._inbox = files.join(folder, "waiting"), files.join(folder, "inbox")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(self._waiting)
-        files.make_folder(self._spark, self._inbox)
-        self._files_per_batch = math.ceil(len(files.children(self._spark, self._waiting)) / batches)
-
-    def deliver(self, batches: int) -> None:
-        for name in files.children(self._spark, self._waiting)[: batches * self._files_per_batch]:
-            files.move(self._spark, files.join(self._waiting, name), files.join(self._inbox, name))
-
-    def stream(self) -> DataFrame:
-        return read_feed(self._spark, self._inbox, self._schema, self._files_per_batch)
-
-
-def replay(job: StreamJob, *tables: DataFrame, batches: int = 3, batches_per_start: int = 2) -> DataFrame:
-    """Run a new job over whole tables, one for each of its streams, and return its result.
-
-    The query stops after every ``batches_per_start`` batches, and a new one resumes from the saved progress.
-    """
-    feeds = [Feed(rows, files.join(job.folder, f"feed-{index}"), batches) for index, rows in enumerate(tables)]
-    for _ in range(math.ceil(batches / batches_per_start)):
-        for feed in feeds:
-            feed.deliver(batches_per_start)
-        job.start(*(feed.stream() for feed in feeds)).awaitTermination()
+def write_feed(rows: DataFrame, folder: str, batches: int) -> int:
+    """Write a table's rows, unchanged, as enough files for ``batches`` batches. Returns the files per batch."""
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    return math.ceil(len(files.children(rows.sparkSession, folder)) / batches)
+
+
+def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
+    """Run a new job over whole tables, one for each of its streams, and return its result."""
+    streams = []
+    for index, rows in enumerate(tables):
+        folder = files.join(job.folder, f"feed-{index}")
+        streams.append(read_feed(rows.sparkSession, folder, rows.schema, write_feed(rows, folder, batches)))
+    job.start(*streams).awaitTermination()
     return job.result()

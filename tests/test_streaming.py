@@ -6,6 +6,7 @@ import math
 import os
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from starloom.streaming.base import StreamJob
 from starloom.streaming.facts import LiveFact
 from starloom.streaming.ingest import DistinctItems, LandedItems
 from starloom.streaming.orders import ItemsMeetOrders, OrderBursts
-from starloom.streaming.replay import read_feed
+from starloom.streaming.replay import read_feed, replay
 from starloom.streaming.totals import CategorySales, UserQuality
 from tests.odd_shop import write_rows
 from tests.small_shop import DAY, ROWS
@@ -70,6 +71,15 @@ def test_a_file_written_long_before_it_lands_is_not_passed_over(spark, root):
     assert rows_of(deliver(job, order_items=[{"id": 3}]), "id") == [(1,), (2,), (3,)]
 
 
+def test_a_replay_is_one_run_in_batches_that_moves_no_file(spark, root, monkeypatch):
+    job, rows = DistinctItems(spark, root), source_of(spark, order_items=[{"id": n} for n in range(6)])["order_items"]
+    monkeypatch.setattr(job, "start", Mock(wraps=job.start))
+    monkeypatch.setattr(files, "move", Mock(wraps=files.move))
+    assert rows_of(replay(job, rows.coalesce(1)), "id") == list(zip(range(6)))
+    assert files.children(spark, files.join(root, "progress", "commits")) == ["0", "1", "2"]
+    assert (job.start.call_count, files.move.call_count) == (1, 0)
+
+
 def test_a_late_older_state_does_not_overwrite_a_fact(spark, root, shop):
     job = LiveFact(spark, root, shop)
     first, second = {"order_id": 1, "product_id": 10}, {"order_id": 2, "product_id": 404}
