@@ -26,8 +26,6 @@ from starloom.sources.scratch import Scratch
 
 # Spark's folder name for a null partition value.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-# A day that only gains rows gains a folder; once it has this many, it is rewritten into one.
-MAX_WRITES_PER_DAY = 8
 
 
 class RangeRequired(ValueError):
@@ -35,7 +33,7 @@ class RangeRequired(ValueError):
 
 
 class DayFiles(NamedTuple):
-    """The writes that make up one day, and their rows."""
+    """A day's write and its rows. It is a list so that published records which name several stay readable."""
 
     writes: list[str]
     rows: int
@@ -183,18 +181,16 @@ class StoredTable:
         return Draft(self.version, {NO_DAY: DayFiles([write], written)}, {NO_DAY: change})
 
     def _draft(self, changes: DataFrame) -> Draft:
-        """Days that only gain rows keep their files. The others are rewritten without the rows named ``before``."""
+        """Rewrite the days that change in one write, without the rows named ``before``."""
         by_day = self._count_by_day(changes)
         if not by_day:
             return Draft(self.version, self.layout, by_day)
-        altered = {day for day, change in by_day.items() if not change.only_adds}
-        crowded = {day for day in by_day.keys() & self.layout if len(self.layout[day].writes) >= MAX_WRITES_PER_DAY}
-        rewritten = (altered | crowded) & self.layout.keys()
+        rewritten = by_day.keys() & self.layout.keys()
 
         rows = changes.where(F.col("action") != DELETE).select("after.*")
         if rewritten:
             kept = self.scan(rewritten)
-            if altered:
+            if not all(change.only_adds for change in by_day.values()):
                 outdated = changes.where(F.col("action") != INSERT).select("before.*")
                 kept = kept.withColumn("_digest", row_digest(kept[name] for name in self.table.columns))
                 kept = merge.join_on_values(kept, outdated, outdated.columns, "left_anti").drop("_digest")
@@ -226,8 +222,7 @@ class StoredTable:
         for day, change in by_day.items():
             earlier = layout.pop(day, DayFiles([], 0))
             if earlier.rows + change.growth:
-                kept = [] if day in rewritten else earlier.writes
-                layout[day] = DayFiles([*kept, write], earlier.rows + change.growth)
+                layout[day] = DayFiles([write], earlier.rows + change.growth)
         return layout
 
     def _new_write(self) -> str:

@@ -74,10 +74,10 @@ def test_only_changed_days_are_written(spark, warehouse):
     assert warehouse.superseded_folders(keep_versions=2) == []
 
 
-def test_a_day_that_keeps_growing_is_compacted(spark, warehouse):
-    orders = range(stored_table.MAX_WRITES_PER_DAY + 1)
+def test_a_day_that_keeps_growing_always_lies_in_one_folder(spark, warehouse):
+    orders = range(9)
     tables = [load.merge(warehouse, facts(spark, (order, None, MONDAY))).version[FACT] for order in orders]
-    assert [len(table.folders()) for table in tables] == [*orders[1:], 1]
+    assert [len(table.folders()) for table in tables] == [1] * len(orders)
     assert rows_of(tables[-1].scan(), "order_id") == list(zip(orders))
 
 
