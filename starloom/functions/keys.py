@@ -36,6 +36,14 @@ CASE
 END
 """
 
+_UNPACKED = """
+CASE
+  WHEN length({value}) < 16 THEN string({value})
+  WHEN length({value}) = 16 THEN lower(hex({value}))
+  ELSE string(substr({value}, 2))
+END
+"""
+
 
 def float_text(column: str) -> Column:
     """The shortest decimal that reads back as the same 32-bit float: ``12.0``, ``5.0E-4``, ``1.25E7``."""
@@ -47,6 +55,28 @@ def hashed_key(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.md5(F.concat_ws(",", *(_as_text(rows.schema[name]) for name in columns)))
 
 
+def packed_sql(text: str) -> str:
+    """SQL for a text as bytes, of which a hashed key takes 16: a shuffle's compression can't shorten hex digits.
+
+    Other texts of that length or more get a byte added, so two texts are equal exactly if their bytes are.
+    """
+    return (
+        f"CASE WHEN octet_length({text}) < 16 THEN binary({text}) "
+        f"WHEN octet_length({text}) = 32 AND lower(hex(unhex({text}))) = {text} THEN unhex({text}) "
+        f"ELSE concat(X'00', binary({text})) END"
+    )
+
+
+def pack_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` with some text columns in the short form of ``packed_sql``, for their way through a shuffle."""
+    return rows.withColumns({name: F.expr(packed_sql(f"`{name}`")) for name in columns})
+
+
+def unpack_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Undo ``pack_keys``."""
+    return rows.withColumns({name: F.expr(_UNPACKED.format(value=f"`{name}`")) for name in columns})
+
+
 def _as_text(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.FloatType):
         return float_text(field.name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.changes import INSERT, UPDATE, deletes, inserts, packed, row_digest
 from starloom.operators.joins import union_all
+from starloom.sources.scratch import stored
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,10 @@ class MergeRule:
         """Whether a row meets ``matchable``; never null."""
         return F.expr(f"({self.matchable}) <=> true") if self.matchable else F.lit(True)
 
+    def key_hash(self) -> Column:
+        """64 bits that are equal for rows with equal keys; never null."""
+        return row_digest(F.col(f"`{key}`") for key in self.keys)
+
 
 class AmbiguousMerge(ValueError):
     """Several source rows match one target row. ``conflicts`` lists all such keys."""
@@ -54,23 +59,28 @@ def refuse_ambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> N
     found = conflicts(target, source, rule)
     example = found.first()
     if example is not None:
-        raise AmbiguousMerge(found, example.asDict())
+        raise AmbiguousMerge(stored(found), example.asDict())
 
 
-def changing_values(target: DataFrame, source: DataFrame, rule: MergeRule, column: str) -> DataFrame:
-    """The values that ``column``, such as a day, has before and after each of the ``matched_changes``, with repeats.
+def unsettled_keys(target: DataFrame, source: DataFrame, rule: MergeRule, day: Column) -> DataFrame:
+    """The ``key_hash`` of each matchable source key, unless both sides hold the key once and with the same values.
 
-    Only keys, that column and a digest are shuffled. Narrowing both sides to these values changes no result.
+    Only two hashes and the day are shuffled. A key's rows on both sides lie between the days ``first`` and ``last``,
+    or have no ``day``. Narrowing both sides alike, to at least these keys and days, changes neither
+    ``matched_changes`` nor ``conflicts``.
     """
-    digest = row_digest(F.col(f"`{name}`") for name in target.columns if name not in rule.frozen)
-
-    def narrow(rows: DataFrame, side: str) -> DataFrame:
-        return rows.where(rule.can_match()).select(*rule.keys, F.struct(column, digest.alias("_digest")).alias(side))
-
-    same_key = " AND ".join(f"mine.`{key}` <=> theirs.`{key}`" for key in rule.keys)
-    offers, held = narrow(source, "offered").alias("mine"), narrow(target, "held").alias("theirs")
-    differing = offers.join(held, F.expr(same_key), "left").where("NOT offered <=> held")
-    return differing.select(F.inline(F.array_compact(F.array("offered", "held")))).select(column)
+    compared = [F.col(f"`{name}`") for name in target.columns if name in rule.keys or name not in rule.frozen]
+    narrow = (rule.key_hash().alias("key_hash"), row_digest([*compared, day]).alias("digest"), day.alias("day"))
+    offers = source.where(rule.can_match()).select(*narrow, F.lit(True).alias("offered"))
+    held = target.where(rule.can_match()).select(*narrow)
+    settled = F.expr("count(offered) = 0 OR count(offered) = 1 AND count(*) = 2 AND bit_xor(digest) = 0")
+    return (
+        union_all([offers, held])
+        .groupBy("key_hash")
+        .agg(settled.alias("settled"), F.min("day").alias("first"), F.max("day").alias("last"))
+        .where("NOT settled")
+        .drop("settled")
+    )
 
 
 def matched_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import packed_sql
 from starloom.functions.times import is_weekend, iso_year, month_start
 from starloom.functions.values import or_zero, total_cents
 from starloom.operators.joins import lookup, union_all
@@ -24,14 +25,21 @@ _LEVELS = {
 _MILESTONES = {"created_at": "ordered", "shipped_at": "shipped", "delivered_at": "delivered", "returned_at": "returned"}
 
 # Monthly profit by department, country and center, as Spark SQL over the warehouse's table names.
-STAR_PROFIT = """
-SELECT day.yyyy_mm, product.department, buyer.country, center.name AS center_name, count(*) AS fact_rows,
+STAR_PROFIT = f"""
+WITH fact AS (
+    SELECT day.yyyy_mm, center.name AS center_name, sold.total_sale_price, sold.profit,
+        {packed_sql("sold.product_key")} AS product_key, {packed_sql("sold.user_key")} AS user_key
+    FROM fact_order_items sold
+    JOIN dim_date day ON sold.created_at = day.date_key
+    LEFT JOIN dim_distributions center USING (distribution_center_key)
+),
+product AS (SELECT {packed_sql("product_key")} AS product_key, department FROM dim_products),
+buyer AS (SELECT {packed_sql("user_key")} AS user_key, user_id, country FROM dim_users)
+SELECT fact.yyyy_mm, product.department, buyer.country, fact.center_name, count(*) AS fact_rows,
     count(DISTINCT buyer.user_id) AS buyer_count, sum(fact.total_sale_price) AS revenue, sum(fact.profit) AS profit
-FROM fact_order_items fact
-JOIN dim_date day ON fact.created_at = day.date_key
-LEFT JOIN dim_products product USING (product_key)
-LEFT JOIN dim_users buyer USING (user_key)
-LEFT JOIN dim_distributions center USING (distribution_center_key)
+FROM fact
+LEFT JOIN product USING (product_key)
+LEFT JOIN buyer USING (user_key)
 GROUP BY ALL
 """
 

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.keys import pack_keys, unpack_keys
 from starloom.session import scoped_settings
 from starloom.sources import files
 
+# Unless the session names a codec. Unlike Spark's default, this one halves the hex digits of hashed keys.
+CODEC = "zstd"
+
 
 def require_finished(spark: SparkSession, path: str) -> None:
     """Raise ``MissingInput`` if there is nothing at ``path``, or only the remains of an unfinished write."""
@@ -39,19 +43,27 @@ def read_partitions(spark: SparkSession, base: str, folders: Sequence[str], sche
         return spark.read.schema(schema).option("basePath", base).parquet(*folders)
 
 
-def write(rows: DataFrame, path: str, partition: str | None = None) -> int:
+def write(rows: DataFrame, path: str, partition: str | None = None, by_day: bool = False) -> int:
     """Replace the whole table at ``path`` and return the number of rows written.
 
-    With a ``partition`` column the rows are rebalanced first: Spark splits a busy day over many files and gives a
-    quiet day a single one.
+    With a ``partition`` column the rows go through ``gather_days`` first, unless they already come ``by_day``.
     """
-    written = Observation()
-    rows = (rows.hint("rebalance", partition) if partition else rows).observe(written, F.count("*").alias("rows"))
-    with many_files(rows.sparkSession) if partition else nullcontext():
-        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition)
+    spark, written = rows.sparkSession, Observation()
+    if partition and not by_day:
+        rows = gather_days(rows, partition)
+    codec = spark.conf.get("spark.sql.parquet.compression.codec", None) or CODEC
+    writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
+    with many_files(spark) if partition else nullcontext():
+        writer.parquet(path, "overwrite", partition, codec)
     return written.get["rows"]
 
 
+def gather_days(rows: DataFrame, partition: str) -> DataFrame:
+    """Rebalance rows for writing: Spark splits a busy day over many files and gives a quiet day a single one."""
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != partition]
+    return unpack_keys(pack_keys(rows, texts).hint("rebalance", partition), texts)
+
+
 def many_files(spark: SparkSession) -> AbstractContextManager:
     """A file takes time however few rows it gets, so Spark must not leave cores idle to make tasks larger."""
     return scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})

@@ -7,7 +7,8 @@ A write's name begins with the number of the version that it is meant for.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -20,12 +21,15 @@ from starloom.declarations import Table
 from starloom.operators import merge
 from starloom.operators.changes import DELETE, INSERT, inserts, row_digest
 from starloom.operators.merge import MergeRule
+from starloom.operators.sieve import sieve, sift
 from starloom.session import small_frame
 from starloom.sources import files, parquet
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import Scratch, stored
 
 # Spark's folder name for a null partition value.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# A change may add a file to its day. A day with this many is gathered anew, so that small files don't pile up.
+CROWDED_FILES = 8
 
 
 class RangeRequired(ValueError):
@@ -84,11 +88,6 @@ def day_name(day: Column) -> Column:
     return F.coalesce(day.cast("string"), F.lit(NO_DAY))
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[str]:
-    """The names of the days in a date column. The calendar bounds their number, not the rows."""
-    return [row[0] for row in rows.select(column).distinct().select(day_name(F.col(column))).collect()]
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table as one version holds it. Its changing methods return a ``Draft`` for ``Warehouse.commit``."""
@@ -136,22 +135,27 @@ class StoredTable:
         writes = {name.removeprefix("write=") for name in files.children(self.spark, self.folder)} - published
         return [self._write_folder(write) for write in sorted(writes) if int(write.partition("-")[0]) <= self.version]
 
-    def merge(self, source: DataFrame, rule: MergeRule) -> Draft:
-        """Draft a merge, or raise ``AmbiguousMerge``. ``source`` is read several times, so it should be stored."""
+    def merge(self, source: DataFrame, rule: MergeRule, by_day: bool = False) -> Draft:
+        """Draft a merge, or raise ``AmbiguousMerge``. ``source`` is read several times, so it should be stored.
+
+        If it is stored ``by_day``, as staging is, a first load needs no shuffle.
+        """
         if not self.layout:
-            return self.append(source)
-        return self.apply(self.merge_changes(source, rule), rule.keys)
-
-    def merge_changes(self, source: DataFrame, rule: MergeRule) -> DataFrame:
-        """The change set of a merge. A narrow join finds the days that change, and only these meet at full width."""
-        source, target, partition = self.table.conform(source), self.scan(), self.table.partition
-        merge.refuse_ambiguous(target, source, rule)
-        changing = F.lit(True)
-        if partition:
-            days = distinct_days(merge.changing_values(target, source, rule, partition), partition)
-            changing = F.expr(f"coalesce(string(`{partition}`), '{NO_DAY}') IN ({', '.join(map(repr, ['', *days]))})")
-        matched = merge.matched_changes(target.where(changing), source.where(changing), rule)
-        return matched.unionByName(merge.unmatchable_changes(target, source, rule))
+            return self.append(source, by_day)
+        with Scratch(self.spark) as scratch:
+            return self.apply(self.merge_changes(source, rule, scratch.store), rule.keys)
+
+    def merge_changes(
+        self, source: DataFrame, rule: MergeRule, store: Callable[[DataFrame], DataFrame] = stored
+    ) -> DataFrame:
+        """The change set of a merge. Hashes find the keys that may change, and only their rows meet at full width."""
+        source, target = self.table.conform(source), self.scan()
+        unsettled = store(merge.unsettled_keys(target, source, rule, self._day))
+        words, changing = sieve(unsettled, F.col("key_hash")), self._may_change(unsettled)
+        offered, _ = sift(source.where(changing), words, rule.key_hash())
+        held, _ = sift(target.where(changing), words, rule.key_hash())
+        merge.refuse_ambiguous(held, offered, rule)
+        return merge.matched_changes(held, offered, rule).unionByName(merge.unmatchable_changes(target, source, rule))
 
     def apply(self, changes: DataFrame, keys: Iterable[str]) -> Draft:
         """Draft the table after a change set, writing only the days that change.
@@ -165,11 +169,11 @@ class StoredTable:
         with Scratch(self.spark) as scratch:
             return self._draft(scratch.store(changes.select("action", before.alias("before"), "after")))
 
-    def append(self, rows: DataFrame) -> Draft:
+    def append(self, rows: DataFrame, by_day: bool = False) -> Draft:
         """Draft the table with ``rows`` added. They are read twice, so they should be stored."""
         if not self.layout and not self.table.partition:
             return self.replace(rows)
-        return self._draft(inserts(self.table.conform(rows)))
+        return self._draft(inserts(self.table.conform(rows)), gathered=by_day)
 
     def replace(self, rows: DataFrame) -> Draft:
         """Draft a table without partitions to hold exactly ``rows``, which may be computed from its present rows."""
@@ -180,22 +184,49 @@ class StoredTable:
         change = DayChange(inserted=written, deleted=self.row_count)
         return Draft(self.version, {NO_DAY: DayFiles([write], written)}, {NO_DAY: change})
 
-    def _draft(self, changes: DataFrame) -> Draft:
-        """Rewrite the days that change in one write, without the rows named ``before``."""
+    @property
+    def _day(self) -> Column:
+        return F.col(f"`{self.table.partition}`") if self.table.partition else F.lit(None).cast("date")
+
+    def _on_days(self, days: Iterable[str]) -> Column:
+        names = ", ".join(map(repr, ["", *days]))
+        return F.expr(f"coalesce(string(`{self.table.partition}`), '{NO_DAY}') IN ({names})")
+
+    def _may_change(self, unsettled: DataFrame) -> Column:
+        """False on the stored days that no unsettled key reaches. The calendar bounds their number, not the rows."""
+        if not self.table.partition:
+            return F.lit(True)
+        spans = unsettled.groupBy("first").agg(F.max("last").alias("last"))
+        days = small_frame(self.spark, zip(self.layout.keys() - {NO_DAY}), "day string")
+        quiet = days.join(F.broadcast(spans), F.expr("date(day) BETWEEN first AND last"), "left_anti")
+        return ~self._on_days(row.day for row in quiet.collect())
+
+    def _draft(self, changes: DataFrame, gathered: bool = False) -> Draft:
+        """Rewrite the days that change in one write, without the rows named ``before``.
+
+        The rows that stay already lie by day, so they go from file to file without a shuffle.
+        """
         by_day = self._count_by_day(changes)
         if not by_day:
             return Draft(self.version, self.layout, by_day)
         rewritten = by_day.keys() & self.layout.keys()
 
         rows = changes.where(F.col("action") != DELETE).select("after.*")
-        if rewritten:
-            kept = self.scan(rewritten)
-            if not all(change.only_adds for change in by_day.values()):
-                outdated = changes.where(F.col("action") != INSERT).select("before.*")
-                kept = kept.withColumn("_digest", row_digest(kept[name] for name in self.table.columns))
-                kept = merge.join_on_values(kept, outdated, outdated.columns, "left_anti").drop("_digest")
-            rows = rows.unionByName(kept)
-        return Draft(self.version, self._write(rows, by_day, rewritten), by_day)
+        kept = self.scan(rewritten)
+        files_per_day = Counter(path.split("/")[-2].rpartition("=")[2] for path in kept.inputFiles())
+        if rewritten and not all(change.only_adds for change in by_day.values()):
+            outdated, digest = changes.where(F.col("action") != INSERT).select("before.*"), F.col("_digest")
+            kept = kept.withColumn("_digest", row_digest(kept[name] for name in self.table.columns))
+            doubtful, kept = sift(kept, sieve(outdated, digest), digest)
+            cleared = merge.join_on_values(doubtful, outdated, outdated.columns, "left_anti")
+            rows, kept = rows.unionByName(cleared.drop("_digest")), kept.drop("_digest")
+        if self.table.partition:
+            if crowded := [day for day, count in files_per_day.items() if count >= CROWDED_FILES]:
+                moving = self._on_days(crowded)
+                rows, kept = rows.unionByName(kept.where(moving)), kept.where(~moving)
+            if crowded or not gathered:
+                rows = parquet.gather_days(rows, self.table.partition)
+        return Draft(self.version, self._write(rows.unionByName(kept), by_day, rewritten), by_day)
 
     def _count_by_day(self, changes: DataFrame) -> dict[str, DayChange]:
         partition, action = self.table.partition, F.col("action")
@@ -214,7 +245,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, by_day: Mapping[str, DayChange], rewritten: set[str]) -> dict[str, DayFiles]:
         write = self._new_write()
         expected = sum(self.layout[day].rows for day in rewritten) + sum(change.growth for change in by_day.values())
-        written = parquet.write(rows, self._write_folder(write), self.table.partition)
+        written = parquet.write(rows, self._write_folder(write), self.table.partition, by_day=True)
         if written != expected:
             raise RuntimeError(f"{self.table.name}: the changes account for {expected} rows, not the {written} written")
 

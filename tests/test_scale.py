@@ -111,7 +111,7 @@ def test_only_the_day_that_changes_is_read_at_full_width(spark, root):
         changes = table.merge_changes(source, merge_rules.guarded_fact_rule())
         with measured(spark) as steps:
             assert rows_of(changes, "action") == [("update",)]
-    assert max(rows for step, rows in steps if step == "Exchange") == 100
+    assert max(rows for step, rows in steps if step == "Exchange") == 1
 
 
 @pytest.mark.parametrize("rule", [merge_rules.guarded_fact_rule(), merge_rules.idempotent_fact_rule()])
