@@ -24,6 +24,7 @@ from starloom.declarations import BUNDLED, Declarations, Table
 from starloom.jobs.load import open_warehouse
 from starloom.operators.changes import deletes, updates
 from starloom.operators.joins import lookup, union_all
+from starloom.operators.sieve import sieve, sift
 from starloom.plans.gold import FACT, USERS
 from starloom.session import run_together
 from starloom.sources import csv, files, parquet, zones
@@ -67,7 +68,8 @@ class _Place:
 
     def replace(self, rows: DataFrame) -> None:
         count = parquet.write(rows, files.join(self._copy.path, "rows"))
-        files.create_record(self.spark, files.join(self._copy.path, "rows", "_finished"), {"rows": count})
+        finished = {"rows": count, "options": csv.options_of(self.spark, self.path) if self.csv_table else {}}
+        files.create_record(self.spark, files.join(self._copy.path, "rows", "_finished"), finished)
         self.settle()
 
     def settle(self) -> None:
@@ -77,7 +79,7 @@ class _Place:
         if finished and files.children(self.spark, copied):
             rows = self.spark.read.parquet(copied)
             if rows.count() == finished["rows"]:
-                (csv.write if self.csv_table else parquet.write)(rows, self.path)
+                (csv.write if self.csv_table else parquet.write)(rows, self.path, **finished.get("options", {}))
         self._copy.remove()
 
     @property
@@ -137,27 +139,38 @@ def _remove_users(place: _Place, ids: DataFrame) -> int:
     if not files.children(place.spark, place.path):
         return 0
     rows, column = place.read(), "id" if place.csv_table else USERS.id
-    if count := lookup(rows, ids.toDF(column), column, "left_semi").count():
-        place.replace(rows.join(ids.toDF(column), column, "left_anti").select(*rows.columns))
+    found = lookup(rows.select(column), ids.toDF(column), column, "left_semi")
+    if count := found.count():
+        doubtful, others = _sifted(rows, found, column)
+        place.replace(others.unionByName(doubtful.join(ids.toDF(column), column, "left_anti")))
     return count
 
 
 def _unlink_facts(place: _Place, keys: DataFrame) -> int:
-    rows = place.read()
-    if count := lookup(rows, keys, USERS.key, "left_semi").count():
-        marked = lookup(rows, keys.withColumn("_erased", F.lit(True)), USERS.key)
-        place.replace(marked.withColumn(USERS.key, F.when(F.isnull("_erased"), F.col(USERS.key))).drop("_erased"))
+    doubtful, others = _sifted(place.read(), keys, USERS.key)
+    if count := lookup(doubtful, keys, USERS.key, "left_semi").count():
+        marked = lookup(doubtful, keys.withColumn("_erased", F.lit(True)), USERS.key)
+        unlinked = marked.withColumn(USERS.key, F.when(F.isnull("_erased"), F.col(USERS.key))).drop("_erased")
+        place.replace(others.unionByName(unlinked))
     return count
 
 
+def _sifted(rows: DataFrame, erased: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``erased`` values, and the others, which need no shuffle."""
+    return sift(rows, sieve(erased, F.xxhash64(column)), F.xxhash64(column))
+
+
 def _erase_from_warehouse(warehouse: Warehouse, ids: DataFrame, keys: DataFrame) -> list[Erased]:
     """Change dimension and fact in one version, or publish none if they hold nothing of the users."""
 
     def draft(stored: StoredTable) -> Draft:
         if stored.table.name == FACT:
-            linked = lookup(stored.scan(), keys, USERS.key, "left_semi")
+            doubtful, _ = _sifted(stored.scan(), keys, USERS.key)
+            linked = lookup(doubtful, keys, USERS.key, "left_semi")
             return stored.apply(updates(linked, {USERS.key: F.lit(None).cast("string")}), [USERS.key])
-        return stored.apply(deletes(lookup(stored.scan(), ids, USERS.id, "left_semi")), [USERS.id])
+        found = lookup(stored.scan().select(USERS.id), ids, USERS.id, "left_semi")
+        doubtful, _ = _sifted(stored.scan(), found, USERS.id)
+        return stored.apply(deletes(lookup(doubtful, ids, USERS.id, "left_semi")), [USERS.id])
 
     version = warehouse.current()
     drafts = run_together(warehouse.spark, lambda name: draft(version[name]), (USERS.name, FACT))

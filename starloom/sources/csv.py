@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.declarations import SchemaMismatch, Table
 from starloom.functions.values import blanks_to_null
+from starloom.sources import files
 from starloom.sources.parquet import require_finished
 
 # A file with quoted line breaks cannot be split among tasks, so its size is limited when it is written.
@@ -20,11 +21,16 @@ _DIALECT = {
 }
 
 
-def write(rows: DataFrame, path: str) -> None:
+def write(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Replace ``path`` with a folder of CSV files, each with a header. Null, empty text and NaN are empty fields."""
     blanks_to_null(rows).write.options(
         **_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSxxx", maxRecordsPerFile=RECORDS_PER_FILE
-    ).csv(path, mode="overwrite", header=True)
+    ).csv(path, mode="overwrite", header=True, compression="gzip" if gzip else None)
+
+
+def options_of(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The options with which ``write`` keeps the format of the files at ``path``."""
+    return {"gzip": True} if any(name.endswith(".gz") for name in files.children(spark, path)) else {}
 
 
 def read(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -99,3 +99,13 @@ def test_unchanged_rows_that_pass_a_full_sieve_stay_as_they_are(spark, warehouse
     commit = load.merge(warehouse, {FACT: source})
     assert sorted(commit.drafts[FACT].changes) == ["2025-01-01", "2025-02-01"]
     assert rows_of(commit.version[FACT].scan()) == rows_of(source)
+
+
+def test_an_erasure_does_not_shuffle_the_facts_of_other_users(spark, root, warehouse):
+    users = generated(spark, "dim_users", 10, user_id="n", user_key=LINES["user_key"])
+    model.write_gold(spark, {FACT: facts(spark), "dim_users": users}, root, DAY)
+    shuffles, _ = full_shuffles(spark, lambda: erase.erase_users(spark, root, spark.sql("SELECT 7 AS user_id")))
+    assert shuffles == 0 and parquet.read(spark, DayZones(root, DAY).modeling("dim_users")).count() == 9
+    expected = rows_of(facts(spark, user_key=f"if(n = 7, NULL, {LINES['user_key']})"))
+    assert rows_of(parquet.read(spark, DayZones(root, DAY).modeling(FACT))) == expected
+    assert rows_of(warehouse.current()[FACT].scan()) == expected
