@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.declarations import BUNDLED, Declarations, Table
-from starloom.functions.keys import hashed_key
+from starloom.functions.keys import hashed_key, pack_keys, unpack_keys
 from starloom.functions.times import date_key
 from starloom.operators.joins import lookup
 from starloom.sources.snapshot import Tables
@@ -121,7 +121,9 @@ def tables(silver: Tables, stable_keys: bool = False, declared: Declarations = B
 
 def fact(lines: DataFrame, keys: FactKeys, table: Table = BUNDLED.gold[FACT], keep: tuple[str, ...] = ()) -> DataFrame:
     """One fact per line; a key that can't be found is null. ``keep`` names further line columns to carry along."""
-    return table.pick(fact_without_buyer(lookup(lines, keys.users, USERS.id), keys.products), *keep)
+    users, products = pack_keys(keys.users, [USERS.key]), pack_keys(keys.products, [PRODUCTS.key])
+    facts = fact_without_buyer(lookup(lines, users, USERS.id), products)
+    return table.pick(unpack_keys(facts, [USERS.key, PRODUCTS.key]), *keep)
 
 
 def fact_without_buyer(lines: DataFrame, products: DataFrame) -> DataFrame:

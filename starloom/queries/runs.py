@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.declarations import BUNDLED
+from starloom.functions.keys import pack_keys
 from starloom.functions.times import DAY
 from starloom.jobs import backfill, catalog, clean, erase, extract, load, model, validate
 from starloom.jobs.daily import POLL_SECONDS, RunOptions, RunReport, give_up, run_day
@@ -64,9 +65,10 @@ def daily_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in RUN_DAYS:
         _run(spark, data_dir, root, day, OnFailure.QUARANTINE)
     version = load.open_warehouse(spark, root).current()
-    facts = version[gold.FACT].scan()
-    for dimension in gold.DIMENSIONS:
-        facts = lookup(facts, version[dimension.name].read().select(dimension.key, dimension.id), dimension.key)
+    facts = pack_keys(version[gold.FACT].scan(), [dimension.key for dimension in gold.DIMENSIONS])
+    for dimension in (gold.CENTERS, gold.USERS, gold.PRODUCTS):
+        members = version[dimension.name].read().select(dimension.key, dimension.id)
+        facts = lookup(facts, pack_keys(members, [dimension.key]), dimension.key)
     ids = (dimension.id for dimension in gold.DIMENSIONS)
     return facts.select("order_id", *ids, "status", gold.FACT_DAY, "total_sale_price", "profit")
 

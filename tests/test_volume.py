@@ -109,3 +109,16 @@ def test_an_erasure_does_not_shuffle_the_facts_of_other_users(spark, root, wareh
     expected = rows_of(facts(spark, user_key=f"if(n = 7, NULL, {LINES['user_key']})"))
     assert rows_of(parquet.read(spark, DayZones(root, DAY).modeling(FACT))) == expected
     assert rows_of(warehouse.current()[FACT].scan()) == expected
+
+
+def test_keys_join_the_lines_packed(spark):
+    products = spark.range(COUNT).selectExpr(
+        "id AS product_id", "md5(string(id)) AS product_key", "'c' AS distribution_center_key", "1F AS cost"
+    )
+    users = spark.range(COUNT).selectExpr("id AS user_id", "md5(string(id)) AS user_key")
+    items = generated(spark, "order_items", COUNT, order_id="n", product_id="n", user_id="n")
+    lines = stored(silver.order_lines(items, silver.known_orders(generated(spark, "orders", COUNT, order_id="n"))))
+    plain = BUNDLED.gold[FACT].pick(gold.fact_without_buyer(lookup(lines, users, "user_id"), products))
+    fact = gold.fact(lines, gold.FactKeys(products, users))
+    assert shuffled_bytes(spark, fact.toArrow) < 0.85 * shuffled_bytes(spark, plain.toArrow)
+    assert rows_of(fact) == rows_of(plain)
