@@ -215,7 +215,7 @@ class _Run:
         extract.extract(self.spark, self.source, self.root, self.day, self.declared, self.options.incremental)
 
     def _draft(self, stored: StoredTable) -> Draft:
-        return stored.merge(self.staging.read(stored.table.name), self.options.rules[stored.table.name])
+        return stored.merge(self.staging.read(stored.table.name), self.options.rules[stored.table.name], by_day=True)
 
     def _prepare(self, name: str) -> dict:
         deadline = time.monotonic() + self.wait.total_seconds()

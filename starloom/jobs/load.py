@@ -108,12 +108,16 @@ def merge(
     rules: Mapping[str, MergeRule] | None = None,
     loads: Mapping[str, int] | None = None,
     admit: Callable[[Version], None] | None = None,
+    by_day: bool = False,
 ) -> Commit:
-    """Merge each source into the table of its name. If one merge is refused, none is published."""
+    """Merge each source into the table of its name. If one merge is refused, none is published.
+
+    ``by_day`` says that the sources are stored partitioned like their tables, as in staging.
+    """
     rules = rules or star_rules()
 
     def draft(stored: StoredTable) -> Draft:
-        return stored.merge(sources[stored.table.name], rules[stored.table.name])
+        return stored.merge(sources[stored.table.name], rules[stored.table.name], by_day)
 
     return warehouse.commit(dict.fromkeys(sources, draft), loads, admit=admit)
 
@@ -158,7 +162,7 @@ def load_day(
     try:
         staged_rows = _stage(spark, tables, staging, declared, quarantining)
         staged = {name: staging.read(name) for name in staged_rows}
-        commit = merge(warehouse, staged, rules, {day_load(day): FIRST_LOAD}, admit)
+        commit = merge(warehouse, staged, rules, {day_load(day): FIRST_LOAD}, admit, by_day=True)
     finally:
         staging.drop()
     accounts = run_together(spark, lambda name: _account(commit, name, staged_rows[name]), commit.drafts)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.declarations import Table
@@ -129,5 +129,12 @@ def _count_failures(rows: DataFrame, checks: Mapping[int, Check]) -> tuple[int,
 
 
 def _repeated_rows(rows: DataFrame, column: str) -> int:
-    copies = rows.select(F.col(column).alias("value")).where("value IS NOT NULL").groupBy("value").count()
-    return copies.where("count > 1").agg(F.sum("count")).first()[0] or 0
+    """The rows whose non-null value occurs again. The values themselves are only shuffled if a hash of them does."""
+    values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
+
+    def repeated(key: Column) -> int:
+        return values.groupBy(key).count().where("count > 1").agg(F.sum("count")).first()[0] or 0
+
+    if values.dtypes == [("value", "string")] and not repeated(F.xxhash64("value")):
+        return 0
+    return repeated(F.col("value"))

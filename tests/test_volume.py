@@ -122,3 +122,17 @@ def test_keys_join_the_lines_packed(spark):
     fact = gold.fact(lines, gold.FactKeys(products, users))
     assert shuffled_bytes(spark, fact.toArrow) < 0.85 * shuffled_bytes(spark, plain.toArrow)
     assert rows_of(fact) == rows_of(plain)
+
+
+def test_a_first_load_shuffles_the_facts_only_into_staging(spark, root):
+    tables = {name: table_of(spark, table) for name, table in BUNDLED.gold.items()} | {FACT: facts(spark)}
+    model.write_gold(spark, tables, root, DAY)
+    shuffles, _ = full_shuffles(spark, lambda: load.load_day(spark, root, DAY, on_failure=OnFailure.LOG))
+    loaded = load.open_warehouse(spark, root).current()[FACT].scan()
+    assert shuffles == 1 and len(loaded.inputFiles()) == 3 and rows_of(loaded) == rows_of(tables[FACT])
+
+
+def test_a_unique_check_shuffles_texts_only_if_some_repeat(spark):
+    rows, suite = spark.range(COUNT, numPartitions=1).selectExpr("md5(string(id)) AS key"), [Check("unique", "key")]
+    assert shuffled_bytes(spark, lambda: gate.run_suite("keys", rows, suite)) < 20 * COUNT
+    assert gate.run_suite("keys", rows.union(rows.limit(2)), suite)[0].failed_rows == 4
