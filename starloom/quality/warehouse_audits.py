@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import pack_keys
 from starloom.functions.times import month_label, month_start
 from starloom.operators.changes import UPDATE, changed_columns, compare
 from starloom.operators.joins import lookup, union_all
@@ -28,8 +29,10 @@ def star_links(star: Tables) -> DataFrame:
     """Per dimension: its rows, those that facts use, and the facts whose key is found, null or dangling."""
 
     def links(dimension: gold.Dimension) -> DataFrame:
-        members = star[dimension.name].groupBy(dimension.key).agg(F.count("*").alias("members"))
-        uses = star[gold.FACT].groupBy(dimension.key).agg(F.count("*").alias("facts"))
+        members, uses = (
+            pack_keys(star[table], [dimension.key]).groupBy(dimension.key).agg(F.count("*").alias(count))
+            for table, count in ((dimension.name, "members"), (gold.FACT, "facts"))
+        )
         totals = {
             "dim_rows": "members",
             "referenced_rows": "if(facts IS NOT NULL, members, 0)",

@@ -136,3 +136,11 @@ def test_a_unique_check_shuffles_texts_only_if_some_repeat(spark):
     rows, suite = spark.range(COUNT, numPartitions=1).selectExpr("md5(string(id)) AS key"), [Check("unique", "key")]
     assert shuffled_bytes(spark, lambda: gate.run_suite("keys", rows, suite)) < 20 * COUNT
     assert gate.run_suite("keys", rows.union(rows.limit(2)), suite)[0].failed_rows == 4
+
+
+def test_links_are_counted_on_packed_keys(spark):
+    columns = {each.key: "md5(string(n))" for each in gold.DIMENSIONS}
+    star = {name: generated(spark, name, COUNT, **columns).coalesce(2) for name in BUNDLED.gold}
+    links = warehouse_audits.star_links(star)
+    assert shuffled_bytes(spark, links.toArrow) < 6 * 28 * COUNT
+    assert rows_of(links, "linked_facts", "dangling_facts") == [(COUNT, 0)] * 3
