@@ -57,8 +57,8 @@ def clean(
         for name, rows in raw.items()
     }
     orders = silver.known_orders(raw["orders"]).observe(dated, F.count("created_at").alias("rows"))
-    with scoped_settings(spark, _KEEP_EMPTY_BRANCHES):
-        written = write_silver(spark, silver.tables(raw, count_units, orders), root, day, declared)
+    with scoped_settings(spark, _KEEP_EMPTY_BRANCHES | silver.BULK_SETTINGS):
+        written = write_silver(spark, silver.tables(raw, count_units, orders, bulk=True), root, day, declared)
     written["orders"] = Written(dated.get["rows"])
 
     def account(name: str) -> CleaningAccount:

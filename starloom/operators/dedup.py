@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import FLOATING
+from starloom.operators.sieve import sieve, sift
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -22,3 +23,11 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
     grouped = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)).groupBy(*keys)
     best = grouped.agg(F.max(F.struct(*ranking, *signs)).alias("_best"), *aggregates)
     return best.select(*keys, *(f"_best.`{name}`" for name in ranking), *best.columns[len(keys) + 1 :])
+
+
+def greatest_of_repeats(rows: DataFrame, key: str, ranking: Sequence[str]) -> DataFrame:
+    """``greatest_per_key`` for wide rows: they are read three times, but only those of repeated keys are shuffled."""
+    rows, hashed = rows.where(f"`{key}` IS NOT NULL").select(key, *ranking), F.xxhash64(key)
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    doubtful, single = sift(rows, sieve(repeated, hashed), hashed)
+    return single.unionByName(greatest_per_key(doubtful, [key], ranking))

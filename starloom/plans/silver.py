@@ -2,6 +2,9 @@
 
 The source enforces nothing, so ids come twice and disagree. Of such rows the greatest stays whole, which makes
 the choice the same in every run.
+
+With ``bulk`` the same rows come from plans that shuffle less, for jobs that write whole tables. Run these under
+``BULK_SETTINGS``.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import utc_date
 from starloom.functions.values import blanks_to_null
-from starloom.operators.dedup import greatest_per_key
+from starloom.operators.dedup import greatest_of_repeats, greatest_per_key
 from starloom.operators.joins import lookup
 from starloom.sources.snapshot import Tables
 
@@ -32,14 +35,18 @@ KEYS = {
     "users": ("user_id",),
     "distribution_centers": ("distribution_center_id",),
 }
+# Lets Spark split the join of a huge order although the grouping after it then needs a shuffle of its own.
+BULK_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
-def tables(source: Tables, count_units: bool = False, orders: DataFrame | None = None) -> dict[str, DataFrame]:
+def tables(
+    source: Tables, count_units: bool = False, orders: DataFrame | None = None, bulk: bool = False
+) -> dict[str, DataFrame]:
     """The four silver tables. ``orders``, by default the source's ``known_orders``, only date the lines."""
     return {
-        "order_items": order_lines(source["order_items"], orders or known_orders(source["orders"]), count_units),
-        "products": products(source["products"]),
-        "users": users(source["users"]),
+        "order_items": order_lines(source["order_items"], orders or known_orders(source["orders"]), count_units, bulk),
+        "products": products(source["products"], bulk),
+        "users": users(source["users"], bulk),
         "distribution_centers": centers(source["distribution_centers"]),
     }
 
@@ -55,10 +62,11 @@ def order_dates(orders: DataFrame) -> DataFrame:
     return known_orders(orders.where("created_at IS NOT NULL"))
 
 
-def order_lines(items: DataFrame, dated_orders: DataFrame, count_units: bool = False) -> DataFrame:
+def order_lines(items: DataFrame, dated_orders: DataFrame, count_units: bool = False, bulk: bool = False) -> DataFrame:
     """One line per order and product, for the orders in ``dated_orders`` and with their date.
 
-    A line's quantity is 1, or with ``count_units`` the number of distinct units among its rows.
+    A line's quantity is 1, or with ``count_units`` the number of distinct units among its rows. With ``bulk``, which
+    takes one row per order, dating and deduplication share one shuffle.
     """
     typed = blanks_to_null(items).withColumns(
         {
@@ -68,8 +76,15 @@ def order_lines(items: DataFrame, dated_orders: DataFrame, count_units: bool = F
     )
     # Inside a struct, a null id counts as one more unit.
     quantity = F.count_distinct(F.struct("id")).cast("int") if count_units else F.lit(1)
-    lines = greatest_per_key(typed, LINE_KEY, LINE_PROGRESS, quantity.alias("item_quantity"))
-    return lookup(lines, dated_orders, "order_id", "inner").select(
+    quantity = quantity.alias("item_quantity")
+    if bulk:
+        # As in ``lookup``, the orders get a partitioning of their own, without which the join is never split.
+        dates = dated_orders.selectExpr("greatest(order_id, order_id) AS order_id", "created_at")
+        dated = typed.drop("created_at").join(dates, "order_id")
+        lines = greatest_per_key(dated, LINE_KEY, LINE_PROGRESS, quantity, F.max("created_at").alias("created_at"))
+    else:
+        lines = lookup(greatest_per_key(typed, LINE_KEY, LINE_PROGRESS, quantity), dated_orders, "order_id", "inner")
+    return lines.select(
         *LINE_KEY,
         "user_id",
         "status",
@@ -82,7 +97,7 @@ def order_lines(items: DataFrame, dated_orders: DataFrame, count_units: bool = F
     )
 
 
-def products(source: DataFrame) -> DataFrame:
+def products(source: DataFrame, bulk: bool = False) -> DataFrame:
     """One row per product, without the list price. A null cost or an unknown center is kept as it is."""
     return _one_row_per_id(
         source,
@@ -94,10 +109,11 @@ def products(source: DataFrame) -> DataFrame:
         "department",
         "sku",
         "distribution_center_id",
+        bulk=bulk,
     )
 
 
-def users(source: DataFrame) -> DataFrame:
+def users(source: DataFrame, bulk: bool = False) -> DataFrame:
     """One row per user, with a username in place of the two names. Implausible values are left to the gold checks."""
     return _one_row_per_id(
         source,
@@ -115,6 +131,7 @@ def users(source: DataFrame) -> DataFrame:
         "traffic_source",
         "created_at",
         "concat_ws(' ', first_name, last_name) AS username",
+        bulk=bulk,
     )
 
 
@@ -125,8 +142,8 @@ def centers(source: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_per_id(source: DataFrame, *expressions: str) -> DataFrame:
+def _one_row_per_id(source: DataFrame, *expressions: str, bulk: bool = False) -> DataFrame:
     """The greatest row per value of the first expression, comparing the others in turn."""
     typed = blanks_to_null(source).selectExpr(*expressions)
     key, *attributes = typed.columns
-    return greatest_per_key(typed, [key], attributes)
+    return greatest_of_repeats(typed, key, attributes) if bulk else greatest_per_key(typed, [key], attributes)

@@ -144,3 +144,18 @@ def test_links_are_counted_on_packed_keys(spark):
     links = warehouse_audits.star_links(star)
     assert shuffled_bytes(spark, links.toArrow) < 6 * 28 * COUNT
     assert rows_of(links, "linked_facts", "dangling_facts") == [(COUNT, 0)] * 3
+
+
+@pytest.mark.parametrize("count_units", [False, True])
+def test_cleaning_shuffles_the_items_once(spark, root, count_units):
+    source = source_of(spark) | {
+        "orders": generated(spark, "orders", 9, order_id="n", created_at="timestamp_seconds(nullif(n, 0) * 86400)"),
+        "order_items": generated(spark, "order_items", COUNT, id="n", order_id="n % 10", product_id="n % 2500"),
+        "users": generated(spark, "users", 50, id="nullif(n % 40, 0)", age="n"),
+    }
+    extract.write_raw(spark, source, root, DAY)
+    shuffles, accounts = full_shuffles(spark, lambda: clean.clean(spark, root, DAY, count_units=count_units))
+    assert shuffles == 1 and accounts["users"] == (50, 2, 9, 39, 0)
+    written = clean.read_silver(spark, root, DAY)
+    for name, rows in silver.tables(source, count_units).items():
+        assert rows_of(written[name]) == rows_of(BUNDLED.silver[name].conform(rows))
