@@ -6,9 +6,11 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.times import on_utc_days
 from starloom.operators.joins import lookup
+from starloom.operators.sieve import sieve, sift
 from starloom.sources.snapshot import Tables
 
 Conditions = Mapping[str, Column | str]
@@ -28,11 +30,21 @@ def tables(source: Tables, only_day: date | None = None, where: Conditions | Non
 def sales(source: Tables, only_day: date | None = None) -> dict[str, DataFrame]:
     """The orders of ``only_day`` or of all time, and their items."""
     orders = source["orders"]
-    if only_day is not None:
-        orders = orders.where(on_utc_days("created_at", only_day, only_day))
+    if only_day is None:
+        return {"orders": orders, "order_items": without_orphans(source["order_items"], orders)}
+    orders = orders.where(on_utc_days("created_at", only_day, only_day))
     return {"orders": orders, "order_items": items_of(source["order_items"], orders)}
 
 
+def without_orphans(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """``items_of`` for orders that cover most items: ids find the orphans, and the other items aren't shuffled."""
+    items, hashed = items.where("order_id IS NOT NULL"), F.xxhash64("order_id")
+    known = orders.select("order_id").distinct().withColumn("known", F.lit(True))
+    orphans = items.select("order_id").distinct().join(known, "order_id", "left").where("known IS NULL")
+    doubtful, others = sift(items, sieve(orphans, hashed), hashed)
+    return others.unionByName(items_of(doubtful, orders))
+
+
 def items_of(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The items whose order is among ``orders``, unchanged and as often as they were there."""
     return lookup(items, orders.select("order_id").distinct(), "order_id", "left_semi").select(*items.columns)

@@ -159,3 +159,10 @@ def test_cleaning_shuffles_the_items_once(spark, root, count_units):
     written = clean.read_silver(spark, root, DAY)
     for name, rows in silver.tables(source, count_units).items():
         assert rows_of(written[name]) == rows_of(BUNDLED.silver[name].conform(rows))
+
+
+def test_an_extract_does_not_shuffle_the_items_of_known_orders(spark):
+    orders = generated(spark, "orders", 196, order_id="nullif(n % 98, 0)")
+    items = generated(spark, "order_items", COUNT, id="n", order_id="nullif(n % 100, 0)")
+    extracted = extracts.sales({"orders": orders, "order_items": items})["order_items"]
+    assert full_shuffles(spark, lambda: rows_of(extracted)) == (0, rows_of(items.where("order_id < 98")))
