@@ -13,8 +13,9 @@ from starloom.sources.snapshot import Tables
 class Shop:
     """The silver and gold tables of a snapshot as plans over its source tables, each built on first use."""
 
-    def __init__(self, source: Tables):
+    def __init__(self, source: Tables, bulk: bool = False):
         self.source = source
+        self.bulk = bulk
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -22,15 +23,15 @@ class Shop:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return silver.order_lines(self.source["order_items"], self.orders)
+        return silver.order_lines(self.source["order_items"], self.orders, bulk=self.bulk)
 
     @cached_property
     def products(self) -> DataFrame:
-        return silver.products(self.source["products"])
+        return silver.products(self.source["products"], self.bulk)
 
     @cached_property
     def users(self) -> DataFrame:
-        return silver.users(self.source["users"])
+        return silver.users(self.source["users"], self.bulk)
 
     @cached_property
     def centers(self) -> DataFrame:

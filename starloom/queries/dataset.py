@@ -26,9 +26,9 @@ def source(spark: SparkSession, data_dir: str, day: date = LATEST_DAY) -> Snapsh
     return Snapshot.in_folder(spark, data_dir, PREFIXES[day])
 
 
-def shop(spark: SparkSession, data_dir: str, day: date = LATEST_DAY) -> Shop:
+def shop(spark: SparkSession, data_dir: str, day: date = LATEST_DAY, bulk: bool = False) -> Shop:
     """A day's source tables with their declared schemas, and the silver and gold tables that follow from them."""
-    return Shop(Snapshot.in_folder(spark, data_dir, PREFIXES[day], BUNDLED))
+    return Shop(Snapshot.in_folder(spark, data_dir, PREFIXES[day], BUNDLED), bulk)
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

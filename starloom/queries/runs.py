@@ -22,7 +22,7 @@ from starloom.queries import dataset
 from starloom.queries.dataset import EARLIER_DAY, LATEST_DAY
 from starloom.queries.merges import earlier_warehouse
 from starloom.reports import sales
-from starloom.session import run_together, small_frame
+from starloom.session import run_together, scoped_settings, small_frame
 from starloom.sources.scratch import stored
 from starloom.sources.staging import Staging
 from starloom.sources.warehouse import Version
@@ -270,7 +270,12 @@ def _run(
 
 def _modelled_root(spark: SparkSession, data_dir: str, days: Iterable[date]) -> str:
     root = dataset.new_root(spark)
-    run_together(spark, lambda day: model.write_gold(spark, dataset.shop(spark, data_dir, day).star, root, day), days)
+
+    def write(day: date) -> None:
+        model.write_gold(spark, dataset.shop(spark, data_dir, day, bulk=True).star, root, day)
+
+    with scoped_settings(spark, silver.BULK_SETTINGS):
+        run_together(spark, write, days)
     return root
 
 

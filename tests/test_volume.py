@@ -166,3 +166,13 @@ def test_an_extract_does_not_shuffle_the_items_of_known_orders(spark):
     items = generated(spark, "order_items", COUNT, id="n", order_id="nullif(n % 100, 0)")
     extracted = extracts.sales({"orders": orders, "order_items": items})["order_items"]
     assert full_shuffles(spark, lambda: rows_of(extracted)) == (0, rows_of(items.where("order_id < 98")))
+
+
+def test_a_bulk_plan_still_spreads_a_huge_order_over_many_tasks(spark):
+    columns = {"order_id": "if(n % 3 = 0, 0, n)", "product_id": "n", "status": "md5(string(n))"}
+    source = {
+        "order_items": generated(spark, "order_items", ROW_COUNT, **columns),
+        "orders": generated(spark, "orders", ROW_COUNT, order_id="n"),
+    }
+    with settings(spark, AS_IF_LARGE | silver.BULK_SETTINGS):
+        assert largest_share(Shop(source, bulk=True).lines) < 0.1
