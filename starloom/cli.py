@@ -48,6 +48,7 @@ _OPTIONS = {
     "--count-units": {**_FLAG, "help": "give lines their real number of units instead of 1"},
     "--stable-keys": {**_FLAG, "help": "hash only ids into keys, so that versions don't pile up"},
     "--idempotent": {**_FLAG, "help": "merge facts so that loading them again adds nothing"},
+    "--gzip": {**_FLAG, "help": "compress the raw CSV files"},
     "--by-line": {**_FLAG, "help": "store product ids on the fact, so that no line is ever stored twice"},
     "--guard-day": {**_DAY, "default": merge_rules.GUARD_DAY, "help": "facts from before this day never match"},
     "--until": {"metavar": "STAGE", "help": "stop after this stage"},
@@ -230,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
 
     shaping, merging = ("--count-units", "--stable-keys"), ("--by-line", "--guard-day")
     loading, course = ("--on-failure", "--idempotent", *merging), ("--until", "--start-over", "--wait-minutes")
-    command("daily", _daily, "--date", "--incremental", *shaping, *loading, *course, reads_source=True)
+    command("daily", _daily, "--date", "--incremental", "--gzip", *shaping, *loading, *course, reads_source=True)
     command("extract", _extract, "--date", "--incremental", reads_source=True).add_argument(
         "--where", action="append", default=[], type=_table_condition, metavar="TABLE:CONDITION", help="a row filter"
     )

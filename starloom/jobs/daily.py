@@ -47,6 +47,7 @@ class RunOptions:
         guard_day: In the standard merge, facts from before this day never match.
         by_line: Store the product id on the fact and match on it, so that a line is never stored twice, not even
             if its product changes, is listed late or is removed. This is idempotent too.
+        gzip: Compress the raw CSV files. Whoever else reads them must be able to unpack them.
     """
 
     on_failure: OnFailure = OnFailure.STOP
@@ -56,6 +57,7 @@ class RunOptions:
     idempotent: bool = False
     guard_day: date = merge_rules.GUARD_DAY
     by_line: bool = False
+    gzip: bool = False
 
     @property
     def rules(self) -> dict[str, MergeRule]:
@@ -212,7 +214,8 @@ class _Run:
         return any(not self._verdict(gate).passed for gate in gates if gate in step)
 
     def _extract(self) -> None:
-        extract.extract(self.spark, self.source, self.root, self.day, self.declared, self.options.incremental)
+        incremental, gzip = self.options.incremental, self.options.gzip
+        extract.extract(self.spark, self.source, self.root, self.day, self.declared, incremental, gzip=gzip)
 
     def _draft(self, stored: StoredTable) -> Draft:
         return stored.merge(self.staging.read(stored.table.name), self.options.rules[stored.table.name], by_day=True)

@@ -40,12 +40,14 @@ def extract(
     declared: Declarations = BUNDLED,
     incremental: bool = False,
     where: extracts.Conditions | None = None,
+    gzip: bool = False,
 ) -> None:
     """Write the five tables as CSV, each without the rows that fail its condition in ``where``.
 
-    If ``incremental``, only the orders of ``day`` go out. Items go out only with their order.
+    If ``incremental``, only the orders of ``day`` go out. Items go out only with their order. ``gzip`` compresses
+    the files in each table's folder.
     """
-    write_raw(spark, extracts.tables(source, day if incremental else None, where), root, day, declared)
+    write_raw(spark, extracts.tables(source, day if incremental else None, where), root, day, declared, gzip)
     files.create_record(spark, _scope_path(root, day), Scope(incremental, tuple(where or ()))._asdict())
 
 
@@ -55,12 +57,16 @@ def scope(spark: SparkSession, root: str, day: date) -> Scope:
     return Scope(record["incremental"], tuple(record["filtered"])) if record else Scope()
 
 
-def write_raw(spark: SparkSession, tables: Tables, root: str, day: date, declared: Declarations = BUNDLED) -> None:
+def write_raw(
+    spark: SparkSession, tables: Tables, root: str, day: date, declared: Declarations = BUNDLED, gzip: bool = False
+) -> None:
     """Replace the day's raw files of the given tables, with the columns in declared order."""
     zones = DayZones(root, day)
-    run_together(
-        spark, lambda name: csv.write(tables[name].select(*declared.source[name].columns), zones.raw(name)), tables
-    )
+
+    def write(name: str) -> None:
+        csv.write(tables[name].select(*declared.source[name].columns), zones.raw(name), gzip)
+
+    run_together(spark, write, tables)
 
 
 def read_raw(spark: SparkSession, root: str, day: date, declared: Declarations = BUNDLED) -> Tables:

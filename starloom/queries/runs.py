@@ -76,7 +76,7 @@ def daily_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both days with counted units and stable keys, storing one fact per order and product; the fact by day."""
     root = dataset.new_root(spark)
-    options = RunOptions(OnFailure.LOG, count_units=True, stable_keys=True, by_line=True)
+    options = RunOptions(OnFailure.LOG, count_units=True, stable_keys=True, by_line=True, gzip=True)
     for day in RUN_DAYS:
         run_day(spark, dataset.source(spark, data_dir, day), root, day, options=options)
     return _fact_by_day(load.open_warehouse(spark, root).current())
@@ -90,7 +90,7 @@ def overlapping_runs_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     the rows, and a mix of old and new tables as dangling facts.
     """
     root = dataset.new_root(spark)
-    warehouse, options = load.open_warehouse(spark, root), RunOptions(OnFailure.LOG)
+    warehouse, options = load.open_warehouse(spark, root), RunOptions(OnFailure.LOG, gzip=True)
 
     def run(day: date) -> RunReport:
         try:
@@ -126,7 +126,7 @@ def separate_stages_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     def prepare(day: date) -> None:
         source = dataset.source(spark, data_dir, day)
         extract.check_sources(spark, source).require()
-        extract.extract(spark, source, root, day)
+        extract.extract(spark, source, root, day, gzip=True)
         clean.clean(spark, root, day)
         model.model(spark, root, day)
 
@@ -265,7 +265,8 @@ def _run(
     on_failure: OnFailure = OnFailure.STOP,
     until: str | None = None,
 ) -> RunReport:
-    return run_day(spark, dataset.source(spark, data_dir, day), root, day, options=RunOptions(on_failure), until=until)
+    options = RunOptions(on_failure, gzip=True)
+    return run_day(spark, dataset.source(spark, data_dir, day), root, day, options=options, until=until)
 
 
 def _modelled_root(spark: SparkSession, data_dir: str, days: Iterable[date]) -> str:

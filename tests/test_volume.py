@@ -176,3 +176,14 @@ def test_a_bulk_plan_still_spreads_a_huge_order_over_many_tasks(spark):
     }
     with settings(spark, AS_IF_LARGE | silver.BULK_SETTINGS):
         assert largest_share(Shop(source, bulk=True).lines) < 0.1
+
+
+def test_gzipped_raw_files_are_cleaned_and_stay_gzipped_when_users_are_erased(spark, root):
+    source = source_of(spark, **(ROWS | {"users": [*ROWS["users"], {"id": 6, "city": "Lima"}]}))
+    run_day(spark, source, root, DAY, options=RunOptions(gzip=True), until="clean")
+    assert pq.read_table(DayZones(root, DAY).clean("order_items")).num_rows == 3
+    erase.erase_users(spark, root, spark.sql("SELECT 5L AS user_id"))
+    assert {path.suffix for path in Path(root, "raw").rglob("part-*")} == {".gz"}
+    parts = Path(DayZones(root, DAY).raw("users")).glob("part-*")
+    text = b"".join(gzip.decompress(path.read_bytes()) for path in parts)
+    assert text.startswith(b"id,") and b"Lima" in text and b"ann@" not in text
