@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from starloom.declarations import BUNDLED
 from starloom.jobs import history, load
 from starloom.operators import changes
-from starloom.plans import gold, merge_rules
+from starloom.plans import gold, merge_rules, silver
 from starloom.plans.shop import Shop
 from starloom.queries import dataset
 from starloom.queries.dataset import EARLIER_DAY, LATEST_DAY
-from starloom.session import run_together
+from starloom.session import run_together, scoped_settings
 from starloom.sources.scratch import stored
 from starloom.sources.warehouse import Warehouse
 
@@ -86,7 +86,8 @@ def fact_date_range_read(
 
 def earlier_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse of the fact table alone, loaded with the earlier snapshot."""
-    return _holding(gold.FACT, dataset.shop(spark, data_dir, EARLIER_DAY).fact)
+    with scoped_settings(spark, silver.BULK_SETTINGS):
+        return _holding(gold.FACT, dataset.shop(spark, data_dir, EARLIER_DAY, bulk=True).fact)
 
 
 def fact_before_merge(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
@@ -98,10 +99,11 @@ def _before_merge(
     spark: SparkSession, data_dir: str, name: str, build: Callable[[Shop], DataFrame]
 ) -> tuple[Warehouse, DataFrame]:
     def prepare(day: date) -> Warehouse | DataFrame:
-        rows = build(dataset.shop(spark, data_dir, day))
+        rows = build(dataset.shop(spark, data_dir, day, bulk=True))
         return _holding(name, rows) if day == EARLIER_DAY else stored(rows)
 
-    sides = run_together(spark, prepare, (EARLIER_DAY, LATEST_DAY))
+    with scoped_settings(spark, silver.BULK_SETTINGS):
+        sides = run_together(spark, prepare, (EARLIER_DAY, LATEST_DAY))
     return sides[EARLIER_DAY], sides[LATEST_DAY]
 
 

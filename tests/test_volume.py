@@ -187,3 +187,9 @@ def test_gzipped_raw_files_are_cleaned_and_stay_gzipped_when_users_are_erased(sp
     parts = Path(DayZones(root, DAY).raw("users")).glob("part-*")
     text = b"".join(gzip.decompress(path.read_bytes()) for path in parts)
     assert text.startswith(b"id,") and b"Lima" in text and b"ann@" not in text
+
+
+def test_repeating_an_idempotent_merge_shuffles_only_hashes(spark, warehouse):
+    source, rules = facts(spark), merge_rules.star_rules(merge_rules.idempotent_fact_rule())
+    shuffles, commit = full_shuffles(spark, lambda: load.merge(warehouse, {FACT: source}, rules))
+    assert shuffles == 1 and not commit.drafts[FACT].changes
