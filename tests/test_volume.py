@@ -193,3 +193,10 @@ def test_repeating_an_idempotent_merge_shuffles_only_hashes(spark, warehouse):
     source, rules = facts(spark), merge_rules.star_rules(merge_rules.idempotent_fact_rule())
     shuffles, commit = full_shuffles(spark, lambda: load.merge(warehouse, {FACT: source}, rules))
     assert shuffles == 1 and not commit.drafts[FACT].changes
+
+
+def test_rows_that_the_source_lost_stay_unshuffled_and_are_reconciled_as_stale(spark, warehouse):
+    source = facts(spark, order_id="if(n < 3, -1 - n, n)")
+    shuffles, commit = full_shuffles(spark, lambda: load.merge(warehouse, {FACT: source}))
+    months = warehouse_audits.reconcile(commit.version[FACT].scan(), source)
+    assert shuffles == 1 and rows_of(months, "warehouse_rows", "stale_rows") == [(COUNT + 3, 3)]
