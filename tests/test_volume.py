@@ -200,3 +200,19 @@ def test_rows_that_the_source_lost_stay_unshuffled_and_are_reconciled_as_stale(s
     shuffles, commit = full_shuffles(spark, lambda: load.merge(warehouse, {FACT: source}))
     months = warehouse_audits.reconcile(commit.version[FACT].scan(), source)
     assert shuffles == 1 and rows_of(months, "warehouse_rows", "stale_rows") == [(COUNT + 3, 3)]
+
+
+def test_a_row_moves_between_days_without_a_shuffle_of_these_days(spark, warehouse):
+    source = facts(spark, **{FACT_DAY: f"if(n = 0, DATE '2025-01-03', {LINES[FACT_DAY]})"})
+    untouched = warehouse.current()[FACT].folders(["2025-01-02"])
+    shuffles, commit = full_shuffles(spark, lambda: load.merge(warehouse, {FACT: source}))
+    assert shuffles == 1 and commit.version[FACT].folders(["2025-01-02"]) == untouched
+    assert rows_of(commit.version[FACT].scan()) == rows_of(source)
+
+
+def test_small_files_do_not_pile_up_in_a_day(spark, root):
+    warehouse, rows = load.open_warehouse(spark, root), facts(spark)
+    scattered = load.merge(warehouse, {FACT: rows.repartition(10)}, by_day=True).version[FACT]
+    assert len(scattered.scan(["2025-01-01"]).inputFiles()) == 10
+    merged = load.merge(warehouse, {FACT: generated(spark, FACT, 1, **(LINES | {"status": "'Late'"}))}).version[FACT]
+    assert len(merged.scan(["2025-01-01"]).inputFiles()) == 1 and merged.scan().count() == COUNT
