@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.values import normalized
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, union_all
 from starloom.operators.running import running_totals
 from starloom.sources.scratch import stored
 
 # A user's own purchases outweigh the crowd's habits once there are more than this many.
 _PRIOR_PURCHASES = 10
-_BLOCK = 1024
+_BLOCK = 32
+_ROWS_PER_TASK = 500_000
 
 
 def recommendations(lines: DataFrame, products: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -40,38 +41,51 @@ def recommendations(lines: DataFrame, products: DataFrame, cutoff: date, count:
     # All aisles lie end to end on one shelf, each with its most popular products first.
     stocked = catalogue.select("product_id", "buyers", F.explode("aisles").alias("aisle"))
     shelf, _ = running_totals(stocked, [F.asc("aisle"), F.desc("buyers"), F.asc("product_id")], {"place": F.lit(1)})
-    shelf = stored(shelf.withColumn("share", F.col("buyers") / history.count()))
+    purchases = history.count()
+    shelf = stored(shelf.withColumn("share", F.col("buyers") / purchases))
     aisles = shelf.groupBy("aisle").agg(
         F.min("place").alias("start"), F.max("place").alias("end"), F.sum("share").alias("aisle_share")
     )
 
     owned = F.col("count")
-    visits = (
-        lookup(history, catalogue, "product_id", "inner")
-        .select("user_id", F.explode("aisles").alias("aisle"))
-        .groupBy("user_id", "aisle")
-        .count()
-    )
-    reach = lookup(visits, aisles, "aisle", "inner").select(
-        "user_id",
-        "start",
-        F.least("end", F.col("start") + owned + count - 1).alias("end"),
-        (1 + owned / (_PRIOR_PURCHASES * F.col("aisle_share"))).alias("lift"),
+    visited = lookup(history, catalogue, "product_id", "inner").select("user_id", F.explode("aisles").alias("aisle"))
+    visits = _grouped(visited, 3 * purchases, "user_id", "aisle").count()
+    reach = stored(
+        lookup(visits, stored(aisles), "aisle", "inner").select(
+            "user_id",
+            "start",
+            F.least("end", F.col("start") + owned + count - 1).alias("end"),
+            (1 + owned / (_PRIOR_PURCHASES * F.col("aisle_share"))).alias("lift"),
+        )
     )
+    offers = _each_place(reach, shelf).selectExpr("user_id", "product_id", "share * lift AS score")
+    offer_count = reach.selectExpr("sum(end - start + 1)").first()[0] or 0
+    pairs = union_all([offers, history.withColumn("bought", F.lit(True))])
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(_each_place(reach), shelf, "place", "inner")
-        .groupBy("user_id", "product_id")
-        .agg(F.max(F.col("share") * F.col("lift")).alias("score"))
-        .join(history, ["user_id", "product_id"], "left_anti")
+        _grouped(pairs, offer_count + purchases, "user_id", "product_id")
+        .agg(F.max("score").alias("score"), F.max("bought").alias("bought"))
+        .where("bought IS NULL")
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
         .select("user_id", "position", "product_id", "score")
     )
 
 
-def _each_place(ranges: DataFrame) -> DataFrame:
-    """One row per ``place`` from ``start`` to ``end``. A reseller's long range is dealt out to many tasks in blocks."""
-    blocks = ranges.withColumn("start", F.explode(F.sequence("start", "end", F.lit(_BLOCK))))
-    places = F.sequence("start", F.least("end", F.col("start") + _BLOCK - 1))
-    return blocks.repartition("user_id", "start").withColumn("place", F.explode(places))
+def _grouped(rows: DataFrame, row_count: int, *keys: str) -> GroupedData:
+    """Group in tasks of a bounded number of rows. Spark would size them by shuffled bytes, of which these have few."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK + 1)
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+def _each_place(ranges: DataFrame, shelf: DataFrame) -> DataFrame:
+    """One row per product from place ``start`` to ``end``.
+
+    Ranges meet the shelf in blocks, so the join never holds a row per place, and a reseller's long range is dealt
+    out to many tasks.
+    """
+    stock = F.collect_list(F.struct("place", "product_id", "share")).alias("stock")
+    blocks = shelf.groupBy(F.expr(f"place DIV {_BLOCK}").alias("block")).agg(stock)
+    wanted = ranges.withColumn("block", F.explode(F.expr(f"sequence(start DIV {_BLOCK}, end DIV {_BLOCK})")))
+    places = lookup(wanted, blocks, "block", "inner").select(*ranges.columns, F.inline("stock"))
+    return places.where(F.col("place").between(F.col("start"), F.col("end")))

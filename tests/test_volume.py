@@ -216,3 +216,12 @@ def test_small_files_do_not_pile_up_in_a_day(spark, root):
     assert len(scattered.scan(["2025-01-01"]).inputFiles()) == 10
     merged = load.merge(warehouse, {FACT: generated(spark, FACT, 1, **(LINES | {"status": "'Late'"}))}).version[FACT]
     assert len(merged.scan(["2025-01-01"]).inputFiles()) == 1 and merged.scan().count() == COUNT
+
+
+def test_recommendations_join_the_shelf_in_blocks(spark):
+    bought = spark.range(COUNT).selectExpr("id AS user_id", "id % 100 AS product_id", "DATE '2025-01-01' AS created_at")
+    products = table_of(spark, BUNDLED.silver["products"])
+    with settings(spark, NO_BROADCAST), measured(spark) as steps:
+        offers = rows_of(recommend.recommendations(bought, products, date(2025, 4, 1), 40).drop("score"))
+    assert max(rows for step, rows in steps if "Join" in step) < 10 * COUNT
+    assert offers == [(user, n + 1, n + (n >= user % 100)) for user in range(COUNT) for n in range(40)]
