@@ -225,3 +225,12 @@ def test_recommendations_join_the_shelf_in_blocks(spark):
         offers = rows_of(recommend.recommendations(bought, products, date(2025, 4, 1), 40).drop("score"))
     assert max(rows for step, rows in steps if "Join" in step) < 10 * COUNT
     assert offers == [(user, n + 1, n + (n >= user % 100)) for user in range(COUNT) for n in range(40)]
+
+
+def test_conflicts_are_found_in_one_shuffle_of_hashes(spark, warehouse):
+    source = stored(facts(spark).union(generated(spark, FACT, 2, **LINES)))
+
+    def conflicts() -> list[tuple]:
+        return rows_of(load.merge_or_list_conflicts(warehouse, FACT, source), "order_id", "source_rows")
+
+    assert full_shuffles(spark, conflicts) == (1, [(0, 2), (1, 2)])
