@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import pack_keys
 from starloom.functions.times import month_label, month_start
 from starloom.operators.changes import UPDATE, changed_columns, compare
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import union_all
 from starloom.plans import gold, merge_rules, silver
 from starloom.quality.checks import Check, any_broken, broken_columns
 from starloom.session import small_frame
@@ -96,21 +96,26 @@ def match_prospects(fact: DataFrame, guard_day: date = merge_rules.GUARD_DAY) ->
 def reconcile(warehouse_fact: DataFrame, source_fact: DataFrame) -> DataFrame:
     """Rows and revenue per month on both sides. A stale row is one whose key the source no longer has at all."""
     keys = list(merge_rules.FACT_KEYS)
-    backed = source_fact.select(*keys).dropna().distinct().withColumn("backed", F.lit(True))
     month, revenue = month_start(gold.FACT_DAY).alias("month"), F.col("total_sale_price")
-    stale = F.isnotnull("product_key") & F.isnull("backed")
+    held, offered = (
+        pack_keys(fact.where("product_key IS NOT NULL"), ["product_key"]) for fact in (warehouse_fact, source_fact)
+    )
+    # Without the unknown products no key is frequent, so the join can share the shuffle of ``distinct``.
+    backed = offered.select(*keys).distinct().withColumn("backed", F.lit(True))
+    stale = held.select(*keys, month).join(backed, keys, "left").where("backed IS NULL")
     sides = [
         source_fact.select(month, F.lit(True).alias("in_source"), revenue.alias("offered")),
-        lookup(warehouse_fact, backed, keys).select(month, stale.alias("stale"), revenue.alias("held")),
+        warehouse_fact.select(month, F.lit(True).alias("in_warehouse"), revenue.alias("held")),
+        stale.select("month", F.lit(True).alias("stale")),
     ]
     monthly = (
         union_all(sides)
         .groupBy("month")
         .agg(
             F.count("in_source").alias("source_rows"),
-            F.count("stale").alias("warehouse_rows"),
-            (F.count("stale") - F.count("in_source")).alias("excess_rows"),
-            F.count_if("stale").alias("stale_rows"),
+            F.count("in_warehouse").alias("warehouse_rows"),
+            (F.count("in_warehouse") - F.count("in_source")).alias("excess_rows"),
+            F.count("stale").alias("stale_rows"),
             F.sum("offered").alias("source_revenue"),
             F.sum("held").alias("warehouse_revenue"),
         )

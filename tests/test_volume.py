@@ -234,3 +234,13 @@ def test_conflicts_are_found_in_one_shuffle_of_hashes(spark, warehouse):
         return rows_of(load.merge_or_list_conflicts(warehouse, FACT, source), "order_id", "source_rows")
 
     assert full_shuffles(spark, conflicts) == (1, [(0, 2), (1, 2)])
+
+
+def test_a_reconciliation_shuffles_the_packed_keys_of_each_side_once(spark):
+    held, source = facts(spark).coalesce(2), facts(spark, order_id="if(n < 3, NULL, n)").coalesce(2)
+
+    def months() -> list[tuple]:
+        return rows_of(warehouse_audits.reconcile(held, source), "source_rows", "warehouse_rows", "stale_rows")
+
+    assert full_shuffles(spark, months) == (2, [(COUNT, COUNT, 3)])
+    assert shuffled_bytes(spark, months) < 2 * 32 * COUNT
