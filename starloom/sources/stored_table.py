@@ -138,7 +138,7 @@ class StoredTable:
     def merge(self, source: DataFrame, rule: MergeRule, by_day: bool = False) -> Draft:
         """Draft a merge, or raise ``AmbiguousMerge``. ``source`` is read several times, so it should be stored.
 
-        If it is stored ``by_day``, as staging is, a first load needs no shuffle.
+        A first load reads it only once or, if it is stored ``by_day`` as staging is, needs no shuffle.
         """
         if not self.layout:
             return self.append(source, by_day)
@@ -170,9 +170,14 @@ class StoredTable:
             return self._draft(scratch.store(changes.select("action", before.alias("before"), "after")))
 
     def append(self, rows: DataFrame, by_day: bool = False) -> Draft:
-        """Draft the table with ``rows`` added. They are read twice, so they should be stored."""
+        """Draft the table with ``rows`` added.
+
+        They are read twice, and so should be stored, if the table has rows already or if they come ``by_day``.
+        """
         if not self.layout and not self.table.partition:
             return self.replace(rows)
+        if not self.layout and not by_day:
+            return self._first_days(rows)
         return self._draft(inserts(self.table.conform(rows)), gathered=by_day)
 
     def replace(self, rows: DataFrame) -> Draft:
@@ -201,6 +206,16 @@ class StoredTable:
         quiet = days.join(F.broadcast(spans), F.expr("date(day) BETWEEN first AND last"), "left_anti")
         return ~self._on_days(row.day for row in quiet.collect())
 
+    def _first_days(self, rows: DataFrame) -> Draft:
+        """Fill an empty table. The days are counted in the written files, so that ``rows`` are computed once."""
+        write = self._new_write()
+        folder = self._write_folder(write)
+        parquet.write(self.table.conform(rows), folder, self.table.partition)
+        counted = parquet.read(self.spark, folder, self.table.schema).groupBy(self._day.alias("day")).count()
+        days = counted.withColumn("day", day_name(F.col("day"))).collect()
+        layout = {day: DayFiles([write], count) for day, count in days}
+        return Draft(self.version, layout, {day: DayChange(inserted=count) for day, count in days})
+
     def _draft(self, changes: DataFrame, gathered: bool = False) -> Draft:
         """Rewrite the days that change in one write, without the rows named ``before``.
 

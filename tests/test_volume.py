@@ -244,3 +244,14 @@ def test_a_reconciliation_shuffles_the_packed_keys_of_each_side_once(spark):
 
     assert full_shuffles(spark, months) == (2, [(COUNT, COUNT, 3)])
     assert shuffled_bytes(spark, months) < 2 * 32 * COUNT
+
+
+def test_a_first_load_computes_its_rows_once_and_counts_every_day(spark, root):
+    rows = facts(spark, **{FACT_DAY: f"if(n % 3 = 2, NULL, {LINES[FACT_DAY]})"})
+    warehouse = load.open_warehouse(spark, root)
+    assert not load.merge(warehouse, {FACT: rows.where("order_id < 0")}).version[FACT].layout
+    shuffles, commit = full_shuffles(spark, lambda: load.merge(warehouse, {FACT: rows.distinct()}))
+    # One shuffle makes the rows distinct, and one gathers their days.
+    assert shuffles == 2 and rows_of(commit.version[FACT].scan()) == rows_of(rows)
+    days = rows_of(load.changed_days(commit, FACT), FACT_DAY, "rows_before", "inserted_rows", "rows_after")
+    assert days == [(day, 0, COUNT // 3, COUNT // 3) for day in (None, date(2025, 1, 1), date(2025, 1, 2))]
