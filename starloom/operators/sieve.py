@@ -6,16 +6,21 @@ exact join must follow. Its size is bounded, which makes it safe to broadcast: m
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most rows of a sieve, each with 64 bits.
 _WORDS = 2**20
+# Where in a hash its bits are chosen, clear of the part that chooses the row. With a single bit per key, the rows
+# let through by mistake would grow as the keys times the rows even in a sieve that is nearly empty.
+_BIT_PLACES = (0, 32, 40, 48)
 
 
 def sieve(rows: DataFrame, hashed: Column) -> DataFrame:
     """The sieve of the keys of ``rows``. ``hashed`` is a key's 64-bit hash, and never null."""
-    return rows.groupBy(_word(hashed).alias("_word")).agg(F.bit_or(_bit(hashed)).alias("_bits"))
+    return rows.groupBy(_word(hashed).alias("_word")).agg(F.bit_or(_mask(hashed)).alias("_bits"))
 
 
 def sift(rows: DataFrame, words: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
@@ -23,14 +28,19 @@ def sift(rows: DataFrame, words: DataFrame, hashed: Column) -> tuple[DataFrame,
 
     A hash depends on the key's type, which must be the one that the sieve was made from.
     """
-    marked = rows.join(F.broadcast(words), _word(hashed) == F.col("_word"), "left")
-    caught = F.coalesce("_bits", F.lit(0)).bitwiseAND(_bit(hashed)) != 0
-    return marked.where(caught).drop(*words.columns), marked.where(~caught).drop(*words.columns)
+    own, added = F.col("_hash"), ("_hash", *words.columns)
+    marked = rows.withColumn("_hash", hashed).join(F.broadcast(words), _word(own) == F.col("_word"), "left")
+    caught = F.coalesce("_bits", F.lit(0)).bitwiseAND(_mask(own)) == _mask(own)
+    return marked.where(caught).drop(*added), marked.where(~caught).drop(*added)
 
 
 def _word(hashed: Column) -> Column:
     return F.shiftright(hashed, 6).bitwiseAND(_WORDS - 1)
 
 
+def _mask(hashed: Column) -> Column:
+    return reduce(lambda a, b: a.bitwiseOR(b), (_bit(F.shiftright(hashed, place)) for place in _BIT_PLACES))
+
+
 def _bit(hashed: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))

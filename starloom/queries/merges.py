@@ -100,7 +100,7 @@ def _before_merge(
 ) -> tuple[Warehouse, DataFrame]:
     def prepare(day: date) -> Warehouse | DataFrame:
         rows = build(dataset.shop(spark, data_dir, day, bulk=True))
-        return _holding(name, rows) if day == EARLIER_DAY else stored(rows)
+        return _holding(name, rows) if day == EARLIER_DAY else stored(rows, compact=True)
 
     with scoped_settings(spark, silver.BULK_SETTINGS):
         sides = run_together(spark, prepare, (EARLIER_DAY, LATEST_DAY))

@@ -51,13 +51,17 @@ def write(rows: DataFrame, path: str, partition: str | None = None, by_day: bool
     spark, written = rows.sparkSession, Observation()
     if partition and not by_day:
         rows = gather_days(rows, partition)
-    codec = spark.conf.get("spark.sql.parquet.compression.codec", None) or CODEC
     writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
     with many_files(spark) if partition else nullcontext():
-        writer.parquet(path, "overwrite", partition, codec)
+        writer.parquet(path, "overwrite", partition, codec(spark))
     return written.get["rows"]
 
 
+def codec(spark: SparkSession) -> str:
+    """The codec that tables are written with."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or CODEC
+
+
 def gather_days(rows: DataFrame, partition: str) -> DataFrame:
     """Rebalance rows for writing: Spark splits a busy day over many files and gives a quiet day a single one."""
     texts = [name for name, kind in rows.dtypes if kind == "string" and name != partition]

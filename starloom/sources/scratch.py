@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources import files
+from starloom.sources import files, parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,10 +33,13 @@ class Scratch:
         self._folder.remove_at_exit()
         self.path = self._folder.path
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and read them back: this cuts their lineage and tells Spark their true size."""
+    def store(self, rows: DataFrame, compact: bool = False) -> DataFrame:
+        """Compute ``rows`` once and read them back: this cuts their lineage and tells Spark their true size.
+
+        ``compact`` takes the codec of the lasting tables, which pays for rows with hashed keys.
+        """
         path = files.join(self.path, files.unique_name())
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=parquet.codec(self._spark) if compact else None)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:
@@ -64,6 +67,6 @@ class Latest:
         return rows
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, compact: bool = False) -> DataFrame:
     """``rows``, computed once and kept until the application ends."""
-    return Scratch(rows.sparkSession).store(rows)
+    return Scratch(rows.sparkSession).store(rows, compact)

@@ -167,7 +167,7 @@ class StoredTable:
         identity = (value.alias(name) for name, value in old.items() if name in {*keys, self.table.partition})
         before = F.struct(*identity, row_digest(old.values()).alias("_digest"))
         with Scratch(self.spark) as scratch:
-            return self._draft(scratch.store(changes.select("action", before.alias("before"), "after")))
+            return self._draft(scratch.store(changes.select("action", before.alias("before"), "after"), compact=True))
 
     def append(self, rows: DataFrame, by_day: bool = False) -> Draft:
         """Draft the table with ``rows`` added.

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.declarations import BUNDLED
 from starloom.functions import keys
@@ -255,3 +256,17 @@ def test_a_first_load_computes_its_rows_once_and_counts_every_day(spark, root):
     assert shuffles == 2 and rows_of(commit.version[FACT].scan()) == rows_of(rows)
     days = rows_of(load.changed_days(commit, FACT), FACT_DAY, "rows_before", "inserted_rows", "rows_after")
     assert days == [(day, 0, COUNT // 3, COUNT // 3) for day in (None, date(2025, 1, 1), date(2025, 1, 2))]
+
+
+def test_a_crowded_sieve_keeps_all_its_keys_and_lets_few_others_through(spark):
+    members, strangers, hashed = spark.range(4_000_000), spark.range(-100_000, 0), F.xxhash64("id")
+    words = stored(sieve.sieve(members, hashed))
+    assert sieve.sift(members, words, hashed)[1].count() == 0
+    assert sieve.sift(strangers, words, hashed)[0].count() < 1000
+
+
+def test_hashed_keys_take_fewer_bytes_than_digits_in_a_compact_copy(spark):
+    rows = spark.range(COUNT, numPartitions=1).selectExpr("md5(string(id)) AS key")
+    copy = stored(rows, compact=True)
+    assert sum(Path(path.removeprefix("file:")).stat().st_size for path in copy.inputFiles()) < 25 * COUNT
+    assert rows_of(copy) == rows_of(rows)
