@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.changes import INSERT, UPDATE, deletes, inserts, packed, row_digest
 from starloom.operators.joins import union_all
-from starloom.sources.scratch import stored
+from starloom.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,12 @@ def refuse_ambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> N
     """Raise ``AmbiguousMerge`` on any conflict. The target is only read if the source repeats a key."""
     if _repeated_keys(source, rule).isEmpty():
         return
-    found = conflicts(target, source, rule)
+    scratch = Scratch(source.sparkSession)
+    found = scratch.store(conflicts(target, source, rule), compact=True)
     example = found.first()
     if example is not None:
-        raise AmbiguousMerge(stored(found), example.asDict())
+        raise AmbiguousMerge(found, example.asDict())
+    scratch.remove()
 
 
 def unsettled_keys(target: DataFrame, source: DataFrame, rule: MergeRule, day: Column) -> DataFrame:

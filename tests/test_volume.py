@@ -18,7 +18,7 @@ from starloom.jobs import clean, erase, extract, load, model
 from starloom.jobs.daily import RunOptions, run_day
 from starloom.jobs.validate import OnFailure
 from starloom.models import recommend
-from starloom.operators import sieve
+from starloom.operators import merge, sieve
 from starloom.operators.joins import lookup
 from starloom.plans import extracts, gold, merge_rules, silver
 from starloom.plans.gold import FACT, FACT_DAY
@@ -270,3 +270,11 @@ def test_hashed_keys_take_fewer_bytes_than_digits_in_a_compact_copy(spark):
     copy = stored(rows, compact=True)
     assert sum(Path(path.removeprefix("file:")).stat().st_size for path in copy.inputFiles()) < 25 * COUNT
     assert rows_of(copy) == rows_of(rows)
+
+
+def test_a_refusal_joins_the_repeated_keys_to_the_target_once(spark):
+    target = facts(spark)
+    with settings(spark, NO_BROADCAST), measured(spark) as steps, pytest.raises(merge.AmbiguousMerge) as refusal:
+        merge.refuse_ambiguous(target, target.union(target), merge_rules.guarded_fact_rule())
+    assert [rows for step, rows in steps if "Join" in step] == [COUNT]
+    assert rows_of(refusal.value.conflicts, "order_id", "source_rows") == [(n, 2) for n in range(COUNT)]
